@@ -19,6 +19,17 @@ def rmspe(predicted: Column, actual: Column) -> Column:
     return 100 * rmspe_ratio(predicted, actual)
 
 
+def constant_squared_error(forecast: Column, inverse_mean: Column, inverse_variance: Column) -> Column:
+    """The mean squared relative error of one forecast for many rows, from the moments of 1 / actual."""
+    bias = forecast * inverse_mean - 1
+    return bias * bias + forecast * forecast * inverse_variance
+
+
+def rmspe_of_mean(actual: Column) -> Column:
+    """The RMSPE in percent of predicting a group's own mean, without a second pass over the group."""
+    return 100 * F.sqrt(constant_squared_error(F.avg(actual), F.avg(1 / actual), F.var_pop(1 / actual)))
+
+
 def rmspe_of_sum(squared_error_sum: Column, n_rows: Column) -> Column:
     """The RMSPE in percent from sums, which unlike the error itself add up across groups."""
     return 100 * F.sqrt(F.try_divide(squared_error_sum, n_rows))

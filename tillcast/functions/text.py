@@ -17,20 +17,14 @@ _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
+    """The texts of a line's fields; null if the quoting is broken. Lines without quotes need no pattern."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def header_names(line: Column) -> Column:
-    """The names in a header line, null for an unnamed column; null as a whole if the quoting is broken."""
-    return F.transform(split_fields(line), unquote)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_value(text: Column, data_type: str) -> Column:

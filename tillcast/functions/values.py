@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL text. It may hold dots, commas or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots, commas or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def is_finite(value: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError, MalformedDateError
-from tillcast.functions.text import parse_value
+from tillcast.functions.text import parse_value, split_fields
 from tillcast.functions.values import named
-from tillcast.layouts import DAYS, STORES, Field, Layout
+from tillcast.layouts import DAYS, INDEX_HEADERS, STORES, Field, Layout
 from tillcast.operators.columns import distinct_names
 from tillcast.operators.merges import latest_per_key
 from tillcast.sources.deliveries import (
@@ -42,11 +42,14 @@ class DayTable:
         earlier = [f"{load}/files" for load in self._loads.published()]
         loaded = read_folders(self.spark, earlier, "file_id bigint, file_name string") if earlier else None
         with self._loads.publish() as load:
-            records = write_records(read_lines(self.spark, delivery, loaded), DAYS, f"{load}/records")
+            records = write_records(self.spark, delivery, DAYS, f"{load}/records", loaded)
             if strict:
                 _stop_at_malformed_date(read_quarantine(self.spark, [f"{load}/records"]))
             write_table(records.select("file_id", "file_name").distinct(), f"{load}/files")
 
+    def exists(self) -> bool:
+        return self._loads.latest() is not None
+
     def rows(self) -> DataFrame:
         """The accepted lines: `file_id`, `line_no` and the typed sales columns."""
         return read_accepted(self.spark, self._records(), DAYS)
@@ -79,7 +82,7 @@ class StoreTable:
     def load(self, delivery: Delivery) -> None:
         """Replace the table by the last accepted line of each store. Damaged lines go to the quarantine."""
         with self._versions.publish() as version:
-            write_records(read_lines(self.spark, delivery), STORES, f"{version}/records")
+            write_records(self.spark, delivery, STORES, f"{version}/records")
             latest = latest_store_lines(read_accepted(self.spark, [f"{version}/records"], STORES))
             write_table(latest.select(*STORES.names, "file_id", "line_no"), f"{version}/table")
 
@@ -103,16 +106,19 @@ def latest_store_lines(lines: DataFrame) -> DataFrame:
 
 def check_day_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
     """Per file: its lines, how many are accepted, how many are damaged by cause, and the headers it lacks."""
-    outcome = F.when(is_data_line(), F.coalesce("reason", F.lit("accepted")))
-    lines = parse_lines(read_lines(spark, delivery), DAYS).select("file_id", "header", outcome.alias("outcome"))
+    lines = parse_lines(read_lines(spark, delivery, DAYS), DAYS)
+    lines = lines.withColumn("outcome", F.when(is_data_line(), F.coalesce("reason", F.lit("accepted"))))
     counts = [
         F.count_if(F.col("outcome") == name).alias(f"n_{name}")
         for name in ("accepted", "bad_shape", "bad_date", "bad_number")
     ]
-    expected = F.lit([field.header for field in DAYS.fields])
-    missing = F.array_join(F.coalesce(F.array_except(expected, "header"), expected), ",")
-    per_file = lines.groupBy("file_id", "header").agg(F.count("outcome").alias("n_lines"), *counts)
-    return per_file.withColumn("missing_columns", missing).drop("header")
+    missing = F.filter(F.lit(DAYS.headers), lambda _, number: F.get("header.positions", number) < 0)
+    return (
+        lines.groupBy("file_id", "file_name", "header")
+        .agg(F.count("outcome").alias("n_lines"), *counts)
+        .withColumn("missing_columns", F.array_join(missing, ","))
+        .drop("header")
+    )
 
 
 def load_as_delivered(
@@ -123,18 +129,17 @@ def load_as_delivered(
     Known columns that no file has are left out. Unknown ones keep their header as their name, unless it
     clashes with another or one of `taken`, and become numbers if all their values are.
     """
-    lines = read_lines(spark, delivery)
-    headers = _headers(lines)
-    unknown = sorted(headers - {field.header for field in known.fields})
+    headers = _headers(read_lines(spark, delivery, known))
+    unknown = sorted(headers - {*known.headers, *INDEX_HEADERS})
     names = distinct_names(unknown, taken=[*known.names, *_LINE_COLUMNS, *taken])
     kept = [field for field in known.fields if field.header in headers or field.name in known.required]
     layout = Layout((*kept, *[Field(*pair, "string") for pair in zip(unknown, names)]), known.required)
-    write_records(lines, layout, folder)
+    write_records(spark, delivery, layout, folder)
     return _with_numbers(read_accepted(spark, [folder], layout), names)
 
 
 def _headers(lines: DataFrame) -> set[str]:
-    names = lines.where(F.col("line_no") == 1).select(F.explode("header")).dropna().distinct()
+    names = lines.where(F.col("line_no") == 1).select(F.explode(split_fields(F.col("line_text")))).distinct()
     found = {name for (name,) in names.take(MAX_HEADERS + 1)}
     if len(found) > MAX_HEADERS:
         raise InputError(f"the files name over {MAX_HEADERS} different columns; do they lack their header line?")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillcast.jobs.ingest import DayTable, StoreTable
 from tillcast.jobs.prepare import publish_enriched_stores
 from tillcast.jobs.score import evaluate
-from tillcast.models.boosting import COMPACT, LOG_TARGET, PLAIN_TARGET, BoostingSettings, RoundError, error_curve
+from tillcast.models.boosting import COMPACT, LOG_TARGET, PLAIN_TARGET, BoostingSettings
 from tillcast.models.early_stopping import best_round, boost_until_stalled
+from tillcast.models.ensembles import RoundError, error_curve
 from tillcast.models.forecaster import Forecaster, TrainingSet, forecaster_versions, load_forecaster, promote
 from tillcast.operators.digests import fingerprint
 from tillcast.operators.merges import merge_reports
@@ -30,7 +31,7 @@ TUNING_CANDIDATES = tuple(
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A published forecaster with the rows that it was learned from."""
+    """A published forecaster with the rows that it was learned from, and the curve if it stopped early."""
 
     training: TrainingSet
     forecaster: Forecaster
@@ -39,7 +40,8 @@ class TrainingRun:
     def summary(self) -> DataFrame:
         """One row: the sizes, and in percent the error of the mean and the model's validation error."""
         training, features = self.training, self.training.features
-        sizes = (features.n_rows, features.stores.count(), training.n_valid, self.forecaster.ensemble.getNumTrees)
+        n_trees = best_round(self.curve) if self.curve else self.forecaster.ensemble.getNumTrees
+        sizes = (features.n_rows, features.stores.count(), training.n_valid, n_trees)
         return small_table(
             training.rows.sparkSession,
             [(*sizes, training.constant_rmspe, training.valid_rmspe(self.forecaster))],

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from tillcast.functions.values import quoted
+
 
 class Field(NamedTuple):
     header: str
@@ -21,9 +23,13 @@ class Layout:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def headers(self) -> list[str]:
+        return [field.header for field in self.fields]
+
     @property
     def schema(self) -> str:
-        return ", ".join(f"`{field.name.replace('`', '``')}` {field.type}" for field in self.fields)
+        return ", ".join(f"{quoted(field.name)} {field.type}" for field in self.fields)
 
 
 DAYS = Layout(
@@ -60,5 +66,8 @@ ENRICHED_STORES = Layout(
     (*STORES.fields, Field("CustomerPerDay", "customer_per_day", "bigint")), required=STORES.required
 )
 
+# What an index column without a name is called in a file, by Spark, and after a round trip through pandas.
+INDEX_HEADERS = ("", "_c0", "Unnamed: 0")
+
 STORE_DAY = ("store_id", "sale_date")
 LABEL = "sales_amount"

@@ -1,24 +1,16 @@
-"""Boosted regression trees with MLlib.
+"""Boosted regression trees: their settings, and training for a fixed number of rounds with MLlib."""
 
-The functions take rows with `features` (a vector), `sales_amount` and `side`.
-"""
-
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.errors import rmspe_ratio
 from tillcast.functions.scales import TARGET_SCALES, TargetScale
 from tillcast.layouts import LABEL
 from tillcast.operators.splits import is_train
-from tillcast.sources.scratch import checkpointed, shared_folder
+from tillcast.sources.scratch import shared_folder
 
-TREES_PER_PASS = 30
 # Every task carries the trees grown since the last checkpoint, so deep trees want frequent checkpoints.
 CHECKPOINT_INTERVAL = 3
 
@@ -27,9 +19,13 @@ CHECKPOINT_INTERVAL = 3
 class BoostingSettings:
     """How to grow an ensemble under squared error.
 
-    The first tree is the starting estimate and counts in full; each later one corrects `rate` of the
-    remaining error. `row_sample` is drawn per tree and `column_sample` per split. With a `patience`,
-    training ends once that many rounds in a row bring no new lowest validation error.
+    Each round adds a tree that corrects `rate` of the remaining error. `row_sample` is drawn per tree and
+    `column_sample` per split.
+
+    Without a `patience`, MLlib's booster runs all rounds; its first tree is the starting estimate and counts
+    in full. With one, boosting starts from the mean and ends once that many rounds in a row bring no new
+    lowest validation error. It then renews the residuals every `rounds_per_step` rounds. At a low rate they
+    hardly change from round to round, and ten rounds to a step take a tenth of the passes over the rows.
     """
 
     rounds: int
@@ -41,12 +37,13 @@ class BoostingSettings:
     seed: int = 10
     bins: int = 64
     patience: int | None = None
+    rounds_per_step: int = 1
 
     def __post_init__(self) -> None:
         if self.target_scale not in TARGET_SCALES:
             raise ValueError(f"unknown target scale {self.target_scale!r}; choose from {list(TARGET_SCALES)}")
-        if self.rounds < 1 or (self.patience is not None and self.patience < 1):
-            raise ValueError("rounds and patience must be at least 1")
+        if any(count is not None and count < 1 for count in (self.rounds, self.patience, self.rounds_per_step)):
+            raise ValueError("rounds, patience and rounds_per_step must be at least 1")
 
     @property
     def scale(self) -> TargetScale:
@@ -71,21 +68,14 @@ _TUNED = {"depth": 10, "rate": 0.03, "target_scale": "log2", "row_sample": 0.9,
 
 PLAIN_TARGET = BoostingSettings(rounds=200, depth=10, rate=0.3)
 LOG_TARGET = BoostingSettings(rounds=30, **_TUNED)
-EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, **_TUNED)
+EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, rounds_per_step=10, **_TUNED)
 COMPACT = BoostingSettings(rounds=10, depth=8, rate=0.7, target_scale="log2", bins=128)
 
 TRAINERS = {"plain": PLAIN_TARGET, "log": LOG_TARGET, "early-stopping": EARLY_STOPPING, "compact": COMPACT}
 
 
-class RoundError(NamedTuple):
-    """Each side's RMSPE, as a fraction and in plain sales, with the trees up to one round."""
-
-    train_rmspe: float
-    valid_rmspe: float | None
-
-
 def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
-    """Grow `settings.rounds` trees on the training side."""
+    """Grow `settings.rounds` trees on the training side of rows with `features`, `sales_amount` and `side`."""
     shared_folder(rows.sparkSession)
     learner = GBTRegressor(
         maxIter=settings.rounds,
@@ -96,49 +86,3 @@ def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> GBTRegressionMo
         **settings.tree_params,
     )
     return learner.fit(rows.where(is_train()).select("features", settings.label.alias("label")))
-
-
-def combine_trees(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """Fitted trees as one MLlib ensemble, through the constructor that only the JVM API exposes."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(spark._jvm.double, len(trees))
-    for number, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        java_trees[number], java_weights[number] = tree._java_obj, float(weight)
-    ensemble = regression.GBTRegressionModel("ensemble", java_trees, java_weights, trees[0].numFeatures)
-    return GBTRegressionModel._from_java(ensemble)
-
-
-def add_output(rows: DataFrame, ensemble: GBTRegressionModel) -> DataFrame:
-    """Add an ensemble's prediction to the rows' running `output`."""
-    scored = ensemble.transform(rows)
-    return scored.withColumn("output", F.col("output") + F.col("prediction")).drop("prediction")
-
-
-def errors_by_round(
-    rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float], scale: TargetScale
-) -> list[RoundError]:
-    """The errors as each of a few trees is added to the rows' running `output`, from one pass."""
-    steps = []
-    for number, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        one_tree = combine_trees(rows.sparkSession, [tree], [weight])
-        rows = one_tree.setPredictionCol(f"step_{number}").transform(rows)
-        steps.append(F.col(f"step_{number}"))
-    _, *outputs = accumulate(steps, initial=F.col("output"))
-    errors = F.array(*[rmspe_ratio(scale.to_sales(output), F.col(LABEL)) for output in outputs])
-    by_side = dict(rows.groupBy("side").agg(errors).collect())
-    return [RoundError(*pair) for pair in zip(by_side["train"], by_side.get("valid", [None] * len(trees)))]
-
-
-def error_curve(rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale) -> list[RoundError]:
-    """The errors after every round of a fitted ensemble."""
-    trees, weights = ensemble.trees, ensemble.treeWeights
-    rows, curve = rows.withColumn("output", F.lit(0.0)), []
-    for first in range(0, len(trees), TREES_PER_PASS):
-        part = slice(first, first + TREES_PER_PASS)
-        curve += errors_by_round(rows, trees[part], weights[part], scale)
-        if len(curve) < len(trees):
-            rows = checkpointed(add_output(rows, combine_trees(rows.sparkSession, trees[part], weights[part])))
-    return curve

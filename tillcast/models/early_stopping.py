@@ -1,40 +1,44 @@
 """Boosting that ends when the validation error stalls, and that goes on where a stopped run left off.
 
-MLlib's booster can neither continue from saved trees nor wait out a number of bad rounds. Here MLlib grows
-one tree per round on the current residuals. Every few rounds form a stage, whose errors are measured in one
-pass and saved together with its trees.
+MLlib's booster can neither continue from saved trees nor wait out a number of bad rounds. Here the ensemble
+starts from the mean label, and MLlib grows the trees of each step on the current residuals. A few steps form
+a stage, whose errors are measured in one pass and saved together with its trees.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
-from tillcast.models.boosting import BoostingSettings, RoundError, add_output, combine_trees, errors_by_round
+from tillcast.models.boosting import BoostingSettings
+from tillcast.models.ensembles import RoundError, WeightedTree, add_output, combine, errors_by_round, members
 from tillcast.operators.splits import is_train, is_valid
 from tillcast.sources import files
 from tillcast.sources.scratch import checkpointed
 from tillcast.sources.versions import Versions
 
-ROUNDS_PER_STAGE = 20
+ROUNDS_PER_STAGE = 30
 
 
-def best_round(curve: Sequence[RoundError]) -> int:
-    """The earliest round, counted from 1, with the least validation error; 0 before the first."""
-    return min(range(1, len(curve) + 1), key=lambda round_no: curve[round_no - 1].valid_rmspe, default=0)
+def best_round(curve: Sequence[RoundError], patience: int | None = None) -> int:
+    """The earliest round, counted from 1, with the least validation error; 0 before the first round.
 
-
-def last_round(curve: Sequence[RoundError], settings: BoostingSettings) -> int:
-    """The round at which training ends, or would end if no later round brought a new lowest error."""
+    With a `patience`, rounds that come after it has run out do not count.
+    """
     best = 0
     for round_no, errors in enumerate(curve, start=1):
-        if round_no > best + settings.patience:
+        if patience is not None and round_no > best + patience:
             break
         if best == 0 or errors.valid_rmspe < curve[best - 1].valid_rmspe:
             best = round_no
-    return min(settings.rounds, best + settings.patience)
+    return best
+
+
+def last_round(curve: Sequence[RoundError], settings: BoostingSettings) -> int:
+    """The round at which training ends, or would end if no later round brought a new lowest error."""
+    return min(settings.rounds, best_round(curve, settings.patience) + settings.patience)
 
 
 def boost_until_stalled(
@@ -42,52 +46,45 @@ def boost_until_stalled(
 ) -> tuple[GBTRegressionModel, list[RoundError]]:
     """The ensemble as of the best round, and the errors of all rounds up to the end.
 
-    Stages already saved in `progress_dir` are taken over, so it must belong to these rows and settings.
+    The ensemble's first member is the mean, as a tree without splits. Stages already saved in `progress_dir`
+    are taken over, so that folder must belong to these rows and settings.
     """
     if rows.where(is_valid()).isEmpty():
         raise InputError("early stopping needs validation rows")
-    spark = rows.sparkSession
-    stages = Versions(spark, progress_dir)
-    trees, curve = [], []
+    spark, stages = rows.sparkSession, Versions(rows.sparkSession, progress_dir)
+    rows = rows.withColumn("output", F.lit(0.0))
+    trees, curve = [WeightedTree(DecisionTreeRegressor(maxDepth=0).fit(_residuals(rows, settings)), 1.0)], []
     for folder in stages.published():
-        trees += GBTRegressionModel.load(f"{folder}/trees").trees
+        trees += members(GBTRegressionModel.load(f"{folder}/trees"))
         curve += [RoundError(*errors) for errors in files.read_json(spark, f"{folder}/errors.json")]
 
-    rows, n_added = rows.withColumn("output", F.lit(0.0)), 0
-    while len(trees) < (end := last_round(curve, settings)):
-        if trees:
-            rows = checkpointed(_add_trees(rows, trees[n_added:], n_added, settings))
-            n_added = len(trees)
-        stage = []
-        for round_no in range(n_added + 1, min(end, n_added + rounds_per_stage) + 1):
-            stage.append(_fit_tree(_add_trees(rows, stage, n_added, settings), settings, round_no))
-        weights = _weights(n_added, len(stage), settings)
-        errors = errors_by_round(rows, stage, weights, settings.scale)
+    not_in_output = list(trees)
+    while len(curve) < (end := last_round(curve, settings)):
+        rows, stage = checkpointed(add_output(rows, not_in_output)), []
+        while len(stage) < min(rounds_per_stage, end - len(curve)):
+            stage += _grow_step(add_output(rows, stage), settings, n_earlier=len(curve) + len(stage))
+        errors = errors_by_round(rows, stage, settings.scale)
         with stages.publish() as folder:
-            combine_trees(spark, stage, weights).save(f"{folder}/trees")
+            combine(spark, stage).save(f"{folder}/trees")
             files.write_json(spark, f"{folder}/errors.json", errors)
-        trees += stage
-        curve += errors
+        trees, curve, not_in_output = trees + stage, curve + errors, stage
 
     curve = curve[:end]
-    best = best_round(curve)
-    return combine_trees(spark, trees[:best], _weights(0, best, settings)), curve
+    return combine(spark, trees[: 1 + best_round(curve)]), curve
 
 
-def _weights(n_earlier: int, n_trees: int, settings: BoostingSettings) -> list[float]:
-    return [settings.rate if n_earlier + number else 1.0 for number in range(n_trees)]
+def _residuals(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
+    return rows.where(is_train()).select("features", (settings.label - F.col("output")).alias("label"))
 
 
-def _add_trees(
-    rows: DataFrame, trees: Sequence[DecisionTreeRegressionModel], n_earlier: int, settings: BoostingSettings
-) -> DataFrame:
-    if not trees:
-        return rows
-    return add_output(rows, combine_trees(rows.sparkSession, trees, _weights(n_earlier, len(trees), settings)))
+def _grow_step(rows: DataFrame, settings: BoostingSettings, n_earlier: int) -> list[WeightedTree]:
+    """The trees of the next `rounds_per_step` rounds, each on its own sample of rows and columns.
 
-
-def _fit_tree(rows: DataFrame, settings: BoostingSettings, round_no: int) -> DecisionTreeRegressionModel:
-    """A tree on the residuals. It is grown as a forest of one because only forests sample rows and columns."""
-    residuals = rows.where(is_train()).select("features", (settings.label - F.col("output")).alias("label"))
-    forest = RandomForestRegressor(numTrees=1, bootstrap=False, seed=settings.seed + round_no, **settings.tree_params)
-    return forest.fit(residuals).trees[0]
+    They are grown as one forest and so share their passes over the rows. Every tree takes `rate` of the
+    residual that the step's earlier trees would have left, which is (1 - rate)^n of the one it was fitted to.
+    """
+    forest = RandomForestRegressor(
+        numTrees=settings.rounds_per_step, bootstrap=False, seed=settings.seed + n_earlier, **settings.tree_params
+    )
+    trees = forest.fit(_residuals(rows, settings)).trees
+    return [WeightedTree(tree, settings.rate * (1 - settings.rate) ** n) for n, tree in enumerate(trees)]

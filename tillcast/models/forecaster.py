@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
-from tillcast.functions.errors import rmspe
+from tillcast.functions.errors import rmspe, rmspe_of_mean
 from tillcast.layouts import LABEL, STORE_DAY
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.operators.cleaning import clean_days
@@ -106,13 +106,14 @@ class TrainingSet:
         # Only target encoding reads labels, so only it has to know the sides.
         features = plan.fit(split if plan.encoding.target else days, stores, folder)
         matrix = FeatureMatrix.fit(features.transform(days), features.layout, folder)
-        rows = features.transform(split, keep=["side"]).select(LABEL, "side", matrix.vector().alias("features"))
-        rows = checkpointed(rows.repartition(_task_count(history.sparkSession, features.n_rows)))
+        table = features.transform(split, keep=["side"]).repartition(_task_count(history.sparkSession, features.n_rows))
+        rows = checkpointed(table.select(LABEL, "side", matrix.vector().alias("features")))
 
-        n_train, n_valid, mean = rows.agg(F.count_if(is_train()), F.count_if(is_valid()), F.avg(LABEL)).first()
+        n_train, n_valid, mean, constant_rmspe = rows.agg(
+            F.count_if(is_train()), F.count_if(is_valid()), F.avg(LABEL), rmspe_of_mean(F.col(LABEL))
+        ).first()
         if not n_train:
             raise InputError("the history has no selling day of a known store to train on")
-        constant_rmspe = rows.agg(rmspe(F.lit(mean), F.col(LABEL))).first()[0]
         return cls(folder, features, matrix, rows, n_valid, mean, constant_rmspe)
 
     def fit(self, settings: BoostingSettings) -> Forecaster:

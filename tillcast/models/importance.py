@@ -15,12 +15,10 @@ def rank_features(spark: SparkSession, forecaster: Forecaster) -> DataFrame:
     MLlib's own importances add the trees' gains unweighted, although the trees enter the ensemble at
     different rates. The gains are therefore read from the saved nodes and put on one scale first.
     """
-    rate = forecaster.settings.rate
-    # A step of `rate` removes rate * (2 - rate) of a gain. MLlib's booster measures gains on doubled residuals.
-    later_weight = rate * (2 - rate) / (1 if forecaster.settings.patience else 4)
     nodes = spark.read.parquet(f"{forecaster.folder}/trees/data").select("treeID", "nodeData.*")
-    removed = F.when(F.col("treeID") == 0, 1.0).otherwise(later_weight) * F.col("gain") * F.col("rawCount")
-    per_input = dict(nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex").agg(F.sum(removed)).collect())
+    removed = F.lit(_gain_weights(forecaster))[F.col("treeID")] * F.col("gain") * F.col("rawCount")
+    splits = nodes.where(F.col("leftChild") >= 0)
+    per_input = dict(splits.groupBy("split.featureIndex").agg(F.sum(removed)).collect())
 
     per_feature = defaultdict(float, dict.fromkeys(forecaster.features.encoding.vocabularies, 0.0))
     for number, feature in enumerate(forecaster.matrix.inputs):
@@ -33,3 +31,12 @@ def rank_features(spark: SparkSession, forecaster: Forecaster) -> DataFrame:
         [(name, shares[name], rank_no) for rank_no, name in enumerate(ranked, start=1)],
         "feature_name string, importance double, rank_no int",
     )
+
+
+def _gain_weights(forecaster: Forecaster) -> list[float]:
+    """How much of each tree's gains the ensemble realizes: a step of size s removes s * (2 - s) of them."""
+    weights = forecaster.ensemble.treeWeights
+    if forecaster.settings.patience:
+        return [weight * (2 - weight) for weight in weights]
+    # MLlib's later trees are fitted to doubled residuals: twice the step, and four times the gain.
+    return [1.0, *[weight * (1 - weight) for weight in weights[1:]]]

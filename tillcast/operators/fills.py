@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillcast.exceptions import NothingToFillError
-from tillcast.functions.values import observed, total, truncated_quotient
+from tillcast.functions.values import observed, quoted
 from tillcast.operators.columns import present
 
 
@@ -60,38 +60,33 @@ def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fill_statistics(tallied: DataFrame, rules: FillRules, by: Sequence[str] = ()) -> DataFrame:
     """Per `by` and `column_name`: `n_present`, `n_missing`, and `fill_value` as text, null without values."""
     entries = [_mean_entry(name) for name in rules.mean] + [_mode_entry(tallied, name) for name in rules.mode]
-    per_value = add_tallies(
-        tallied.select(*by, "n_rows", F.inline(F.array(*entries))), [*by, "column_name", "number", "text"]
-    )
-    n_present = total("n_present")
-    mean = truncated_quotient(F.sum("value_sum"), n_present).cast("string")
-    candidate = F.struct((-F.col("n_present")).alias("rarity"), "number", "text")
-    mode = F.min(F.when(F.col("text").isNotNull(), candidate))["text"]
+    spread = tallied.select(*by, "n_rows", F.expr(f"posexplode(array({', '.join(entries)})) AS (at, entry)"))
+    spread = spread.select(*by, "n_rows", F.get(F.lit([*rules.mean, *rules.mode]), "at").alias("column_name"), "entry.*")
+    per_value = add_tallies(spread, [*by, "column_name", "number", "text"])
+    mode = "min_by(text, struct(-n_present, number, text)) FILTER (WHERE text IS NOT NULL)"
+    truncated_mean = "string(sum(value_sum) DIV nullif(sum(n_present), 0))"
     return per_value.groupBy(*by, "column_name").agg(
-        n_present.alias("n_present"),
-        (total("n_rows") - n_present).alias("n_missing"),
-        F.coalesce(mode, mean).alias("fill_value"),
+        F.expr("sum(n_present) AS n_present"),
+        F.expr("sum(n_rows - n_present) AS n_missing"),
+        F.expr(f"coalesce({mode}, {truncated_mean}) AS fill_value"),
     )
 
 
-def _mean_entry(name: str) -> Column:
-    return _entry(name, F.lit(None), F.lit(None), F.col(f"{name}_count"), F.col(f"{name}_sum"))
+def _mean_entry(name: str) -> str:
+    return _entry(n_present=quoted(f"{name}_count"), value_sum=quoted(f"{name}_sum"))
 
 
-def _mode_entry(tallied: DataFrame, name: str) -> Column:
-    value = F.col(name)
-    number = value if isinstance(tallied.schema[name].dataType, NumericType) else F.lit(None)
-    return _entry(name, number, value, F.when(value.isNotNull(), F.col("n_rows")), F.lit(None))
+def _mode_entry(tallied: DataFrame, name: str) -> str:
+    value = quoted(name)
+    number = value if isinstance(tallied.schema[name].dataType, NumericType) else "NULL"
+    return _entry(n_present=f"if({value} IS NULL, 0, n_rows)", number=number, text=value)
 
 
-def _entry(name: str, number: Column, text: Column, n_present: Column, value_sum: Column) -> Column:
+def _entry(n_present: str, value_sum: str = "NULL", number: str = "NULL", text: str = "NULL") -> str:
     """One column's part of a tally row. `number` is there so that tied numbers sort as numbers."""
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        number.cast("double").alias("number"),
-        text.cast("string").alias("text"),
-        n_present.alias("n_present"),
-        value_sum.cast("decimal(38,6)").alias("value_sum"),
+    return (
+        f"struct(double({number}) AS number, string({text}) AS text, {n_present} AS n_present, "
+        f"CAST({value_sum} AS DECIMAL(38, 6)) AS value_sum)"
     )
 
 

@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import shuffle_width
+
 HOT_SHARE = 0.001
 
 
@@ -41,8 +43,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot_keys = [row.item for row in frequent_items(rows, key, HOT_SHARE).collect()]
     if not hot_keys:
         return rows.join(lookup, list(keys), how)
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_salts = F.when(key.isin(hot_keys), n_salts).otherwise(1)
+    key_salts = F.when(key.isin(hot_keys), shuffle_width(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % key_salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

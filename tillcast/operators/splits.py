@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import named
+from tillcast.session import shuffle_width
 
 VALID_SHARE = 0.3
 SPLIT_SEED = 42
@@ -39,7 +40,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     many = (
         counted.where(n_copies > COPIES_PER_RUN)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), n_copies, F.lit(COPIES_PER_RUN))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first")
+        .repartition(shuffle_width(rows.sparkSession), "_first")
     )
     last = F.least(first + (COPIES_PER_RUN - 1), n_copies)
     return few.unionByName(many).withColumn("_copy_no", F.explode(F.sequence(first, last)))

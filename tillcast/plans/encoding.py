@@ -132,7 +132,7 @@ class FittedEncoding:
         rows = self.with_lookups(rows)
         if not self.plan.one_hot:
             return rows
-        bits = [self._indicator(rows, column, value) for column, value in self.indicators]
+        bits = [bit for column in self.vocabularies for bit in self._bits(rows, column)]
         return rows.withColumn(ONE_HOT, F.array(*bits).cast("array<int>"))
 
     def transform_joined(self, days: DataFrame, stores: DataFrame) -> DataFrame:
@@ -171,7 +171,6 @@ class FittedEncoding:
             F.array_compact(F.array(*positions)).alias("hot_positions"),
         ]
 
-    def _indicator(self, rows: DataFrame, column: str, value: str) -> Column:
-        if column not in rows.columns:
-            return F.lit(False)
-        return F.col(column).eqNullSafe(F.lit(value).cast(self.tables.types[column]))
+    def _bits(self, rows: DataFrame, column: str) -> list[Column]:
+        text = (F.col(column) if column in rows.columns else F.lit(None)).cast("string")
+        return [F.call_function("int", F.equal_null(text, F.lit(value))) for value in self.vocabularies[column]]

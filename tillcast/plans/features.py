@@ -32,6 +32,7 @@ from tillcast.operators.fills import (
 from tillcast.operators.footfall import FOOTFALL_SUMS, open_count, store_footfall
 from tillcast.operators.joins import join_stores
 from tillcast.plans.encoding import ONE_HOT, EncodingPlan, FittedEncoding
+from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.scratch import new_folder, stored
 from tillcast.sources.tables import write_table
@@ -90,10 +91,12 @@ class FeaturePlan:
         require_columns(stores, ["store_id"])
         spark, stores = history.sparkSession, stores.drop(*BOOKKEEPING)
 
-        tallied, day_fills = _tally_days(history, self)
-        store_fills = fit_fills(stores, self.store_fills)
-        enriched = _enrich(apply_fills(stores, store_fills), tallied, day_fills)
-        encoding = self.encoding.fit(_with_store_columns(tallied, enriched), f"{path}/encoding")
+        (tallied, day_fills), store_fills = run_concurrently(
+            spark, lambda: _tally_days(history, self), lambda: fit_fills(stores, self.store_fills)
+        )
+        stores = apply_fills(stores, store_fills)
+        encoding = self.encoding.fit(_with_store_columns(tallied, stores), f"{path}/encoding")
+        enriched = _enrich(stores, tallied, day_fills)
         encoded_stores = write_table(encoding.with_lookups(enriched), f"{path}/stores")
 
         unused = {*self.dropped, *BOOKKEEPING}

@@ -1,6 +1,7 @@
 """The last step before a learner: one complete list of numbers per row."""
 
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,7 +47,7 @@ class FeatureMatrix:
 
     def array(self) -> Column:
         """The inputs of a feature table's row as `array<double>`."""
-        bits = (F.col(ONE_HOT)[number].cast("double") for number in range(len(self.inputs)))
+        bits = (F.expr(f"double({ONE_HOT}[{number}])") for number in count())
         return F.array(
             *[
                 next(bits) if kind == "indicator" else F.coalesce(_finite(name), F.lit(self.means[name]))

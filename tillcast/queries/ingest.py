@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import parse_value, split_fields, unquote
+from tillcast.functions.text import parse_value
 from tillcast.jobs.ingest import DayTable, StoreTable, check_day_files
 from tillcast.jobs.prepare import export_wide_features, load_any_layout
-from tillcast.sources.deliveries import field_text, is_data_line, table_lines
+from tillcast.layouts import Field, Layout
+from tillcast.sources.deliveries import is_data_line, parse_lines, table_lines
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table, read_tables
 
@@ -27,14 +28,15 @@ def ingest_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sales file, the columns that it lacks and its damaged lines by cause."""
-    return check_day_files(spark, read_table(spark, data_dir, "day_files"))
+    return check_day_files(spark, read_table(spark, data_dir, "day_files")).drop("file_name")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text in the sales files' Date column, with its lines and the date it is read as, if any."""
-    lines = table_lines(read_table(spark, data_dir, "day_files")).where(is_data_line())
-    fields = lines.select(field_text(split_fields(F.col("line_text")), "Date").alias("field"))
-    texts = fields.groupBy(unquote(F.col("field")).alias("date_text")).agg(F.count("*").alias("n_lines"))
+    layout = Layout((Field("Date", "date_text", "string"),))
+    lines = table_lines(read_table(spark, data_dir, "day_files"), layout)
+    untyped = parse_lines(lines.where(is_data_line()), layout)
+    texts = untyped.groupBy("date_text").agg(F.count("*").alias("n_lines"))
     return texts.withColumn("sale_date", parse_value(F.col("date_text"), "date"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.errors import rmspe_of_sum
+from tillcast.functions.errors import constant_squared_error, rmspe_of_sum
 from tillcast.functions.values import total
 from tillcast.layouts import LABEL
 from tillcast.operators.cleaning import selling_days
@@ -56,6 +56,4 @@ def baseline_errors(history: DataFrame, holdout: DataFrame, stores: DataFrame) -
 
 
 def _squared_errors(forecast: Column) -> Column:
-    """The sum of (forecast / sales - 1)^2 over a cell, from the mean and variance of 1 / sales."""
-    bias = forecast * F.col("inverse_mean") - 1
-    return F.col("n") * (bias * bias + forecast * forecast * F.col("inverse_var"))
+    return F.col("n") * constant_squared_error(forecast, F.col("inverse_mean"), F.col("inverse_var"))

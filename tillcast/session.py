@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,18 +17,26 @@ def build_session(job_name: str) -> SparkSession:
     return (
         SparkSession.builder.appName(f"tillcast {job_name}")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 4
-) -> list[Result]:
-    """Apply `work` to the items from several threads, so that their Spark jobs share the executors.
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks to spread uneven work over: the session's shuffle partitions, or all its cores."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Boosting is a long chain of short jobs that leaves executors idle between them; a second chain fills
-    those gaps. The threads inherit the caller's job group, so cancelling it stops them all.
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any], parallelism: int = 4) -> list[Any]:
+    """Call independent steps from several threads, so that their Spark jobs share the executors.
+
+    Boosting above all is a long chain of short jobs that leaves executors idle between them; a second chain
+    fills those gaps. The threads inherit the caller's job group, so cancelling it stops them all.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    return run_concurrently(spark, *[partial(work, item) for item in items])

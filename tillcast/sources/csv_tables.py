@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.text import parse_value
 from tillcast.functions.values import named
-from tillcast.layouts import Layout
+from tillcast.layouts import INDEX_HEADERS, Layout
 from tillcast.operators.columns import require_columns
 
 _DIALECT = {
@@ -13,8 +13,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# What an index column without a name is called by Spark and, after a round trip, by pandas.
-_INDEX_NAMES = ("_c0", "Unnamed: 0")
 # Spark reads its null text as null even in quotes. Naming a text that never occurs keeps "" apart from null.
 _UNUSED_TEXT = "\x00\x00"
 
@@ -30,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     A column may go by its name or by its delivery header. An unnamed index column is dropped, and any other
     column stays as text.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_TEXT).csv(path).drop(*_INDEX_NAMES)
+    text = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_TEXT).csv(path).drop(*INDEX_HEADERS)
     known = {key: field for field in layout.fields for key in (field.header, field.name)}
     rows = text.select(
         *[

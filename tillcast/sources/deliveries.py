@@ -1,16 +1,19 @@
 """Delivered CSV files as numbered lines, and those lines as typed records.
 
 A delivery is either a table of whole files (`file_id`, `file_name`, `csv_text`) or the path of a file or
-folder. Both become rows of `file_id`, `file_name`, `header` (the file's column names), `line_no` and
-`line_text`. Lines end in LF or CRLF, even inside quotes, so an open quote spoils one line and no more.
+folder. Both become rows of `file_id`, `file_name`, `line_no`, `line_text` and `header`, which says where the
+file has the wanted columns. Lines end in LF or CRLF, even inside quotes, so an open quote spoils one line and
+no more.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.text import header_names, parse_value, split_fields, unquote
+from tillcast.functions.text import parse_value, split_fields
 from tillcast.layouts import Layout
+from tillcast.operators.columns import align_columns
 from tillcast.operators.ranking import with_rank
+from tillcast.session import shuffle_width
 from tillcast.sources import files
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import read_folders, write_table
@@ -19,42 +22,46 @@ Delivery = DataFrame | str
 
 LINES_PER_BLOCK = 1000
 QUARANTINE_SCHEMA = "file_id bigint, file_name string, line_no bigint, line_text string, reason string"
+_FILE_COLUMNS = ("file_id", "file_name", "header")
 
 
-def read_lines(spark: SparkSession, delivery: Delivery, loaded: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, delivery: Delivery, layout: Layout, loaded: DataFrame | None = None
+) -> DataFrame:
     """All lines of a delivery, leaving out the files that `loaded` lists by `file_id` and `file_name`."""
     if isinstance(delivery, str):
-        return folder_lines(spark, delivery, loaded)
+        return folder_lines(spark, delivery, layout, loaded)
     if loaded is not None:
         delivery = delivery.join(loaded, "file_id", "left_anti")
-    return table_lines(delivery)
+    return table_lines(delivery, layout)
 
 
-def table_lines(delivered: DataFrame) -> DataFrame:
+def table_lines(delivered: DataFrame, layout: Layout) -> DataFrame:
     """The lines of a table of files. Every file has a line 1, even if its text is null.
 
     File sizes are very uneven, so files are cut into blocks of lines that are spread over the cluster.
     """
-    lines = F.split(F.coalesce("csv_text", F.lit("")), r"\r?\n")
+
+    def block_from(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
+
+    text = F.replace(F.coalesce("csv_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(
-        starts, lambda start: F.struct(start.alias("start"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
-    )
-    spark = delivered.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    file_columns = ("file_id", "file_name", "header")
+    line_no = (F.col("start") + F.col("offset")).cast("bigint")
     return (
-        delivered.select("file_id", "file_name", lines.alias("lines"))
-        .withColumn("header", header_names(F.col("lines")[0]))
-        .select(*file_columns, F.inline(blocks))
-        .repartition(n_tasks, "file_id", "start")
-        .select(*file_columns, "start", F.posexplode_outer("block").alias("offset", "line_text"))
-        .select(*file_columns, (F.col("start") + F.col("offset")).cast("bigint").alias("line_no"), "line_text")
+        delivered.select("file_id", "file_name", F.split(text, "\n").alias("lines"))
+        .withColumn("header", _bind_header(F.get("lines", 0), layout))
+        .select(*_FILE_COLUMNS, F.inline(F.transform(starts, block_from)))
+        .repartition(shuffle_width(delivered.sparkSession), "file_id", "start")
+        .select(*_FILE_COLUMNS, "start", F.posexplode_outer("block").alias("offset", "line_text"))
+        .select(*_FILE_COLUMNS, line_no.alias("line_no"), "line_text")
     )
 
 
-def folder_lines(spark: SparkSession, path: str, loaded: DataFrame | None = None) -> DataFrame:
-    """The lines of the files at a path, numbered in name order after the files already `loaded`.
+def folder_lines(
+    spark: SparkSession, path: str, layout: Layout, loaded: DataFrame | None = None
+) -> DataFrame:
+    """The lines of the files at a path. Files are numbered in name order, after those already `loaded`.
 
     Spark reads a large file in several splits. A first pass counts the lines of each split, which tells the
     second pass where each split's numbering starts and what its file's header is.
@@ -83,12 +90,24 @@ def folder_lines(spark: SparkSession, path: str, loaded: DataFrame | None = None
         "file_name",
         "split",
         "file_id",
-        header_names(F.first("first_line").over(in_file)).alias("header"),
+        F.first("first_line").over(in_file).alias("header"),
         (lines_before + 1 - F.col("first_position")).alias("shift"),
     )
-    return lines.join(stored(numbering, "line-numbering"), ["file_name", "split"]).select(
-        "file_id", "file_name", "header", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    numbering = stored(numbering.withColumn("header", _bind_header(F.col("header"), layout)), "numbering")
+    line_no = F.col("position") + F.col("shift")
+    numbered = lines.join(numbering, ["file_name", "split"])
+    return numbered.select(*_FILE_COLUMNS, line_no.alias("line_no"), "line_text")
+
+
+def _bind_header(line: Column, layout: Layout) -> Column:
+    """A header's `n_fields`, null if it is broken, and the `positions` of the layout's fields, -1 if absent."""
+    names = split_fields(line)
+
+    def position(header: Column) -> Column:
+        return F.coalesce(F.array_position(names, header), F.lit(0)).cast("int") - 1
+
+    positions = F.transform(F.lit(layout.headers), position)
+    return F.struct(F.array_size(names).alias("n_fields"), positions.alias("positions"))
 
 
 def is_data_line() -> Column:
@@ -96,38 +115,36 @@ def is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def field_text(fields: Column, header: str) -> Column:
-    """The field under the first column of that name, quotes still on; null if the file has no such column."""
-    return F.get(fields, (F.array_position("header", header) - 1).cast("int"))
-
-
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's typed columns to each line, and `reason`, which is null for an acceptable line.
 
-    The reason is the first that applies of 'bad_shape' (broken quoting in the line or the header, or another
-    number of fields than the header), 'bad_date', 'bad_number' and 'no_<name>' for a required field.
+    Absent columns and empty fields give null. The reason is the first that applies of 'bad_shape' (broken
+    quoting in the line or the header, or another number of fields than the header), 'bad_date', 'bad_number'
+    and 'no_<name>' for a required field.
     """
-    text = {field: f"_text_{number}" for number, field in enumerate(layout.fields)}
+    texts = F.transform("header.positions", lambda at: F.nullif(F.get("_fields", at), F.lit("")))
+    text = {field: F.get("_texts", number) for number, field in enumerate(layout.fields)}
     parsed = (
         lines.withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumns({name: field_text(F.col("_fields"), field.header) for field, name in text.items()})
-        .withColumns({name: unquote(F.col(name)) for name in text.values()})
-        .withColumns({field.name: parse_value(F.col(name), field.type) for field, name in text.items()})
+        .withColumn("_texts", texts)
+        .withColumns({field.name: parse_value(text[field], field.type) for field in layout.fields})
     )
-    well_shaped = F.coalesce(F.array_size("_fields") == F.array_size("header"), F.lit(False))
+    well_shaped = F.coalesce(F.array_size("_fields") == F.col("header.n_fields"), F.lit(False))
     reason = F.when(~well_shaped, "bad_shape")
     for cause, types in (("bad_date", {"date"}), ("bad_number", {"int", "bigint", "double"})):
         for field in layout.fields:
             if field.type in types:
-                reason = reason.when(F.col(text[field]).isNotNull() & F.col(field.name).isNull(), cause)
+                reason = reason.when(text[field].isNotNull() & F.col(field.name).isNull(), cause)
     for name in layout.required:
         reason = reason.when(F.col(name).isNull(), f"no_{name}")
-    return parsed.select(*lines.columns, *layout.names, reason.alias("reason"))
+    return align_columns(parsed.withColumn("reason", reason), [*lines.columns, *layout.names, "reason"])
 
 
-def write_records(lines: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    """Parse the lines once, and write typed rows and quarantined lines to their own parts of a folder."""
-    rejected = F.col("reason").isNotNull()
+def write_records(
+    spark: SparkSession, delivery: Delivery, layout: Layout, folder: str, loaded: DataFrame | None = None
+) -> DataFrame:
+    """Parse a delivery once, and write typed rows and quarantined lines to their own parts of a folder."""
+    lines, rejected = read_lines(spark, delivery, layout, loaded), F.col("reason").isNotNull()
     records = parse_lines(lines.where(is_data_line()), layout).drop("header")
     records = records.withColumns(
         {

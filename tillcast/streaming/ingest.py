@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.sales import is_selling
 from tillcast.functions.values import total
 from tillcast.layouts import DAYS, LABEL
-from tillcast.sources.deliveries import read_accepted, table_lines, write_records
+from tillcast.sources.deliveries import read_accepted, write_records
 from tillcast.streaming.runner import run_stream
 from tillcast.streaming.sinks import BatchFolders, UpsertTable
 
@@ -38,7 +38,7 @@ def load_arriving_files(day_files: DataFrame, output: str, every: str | None = N
     totals = UpsertTable(spark, f"{output}/daily_totals", schema, ["sale_date"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        write_records(table_lines(batch), DAYS, records.of(batch_id))
+        write_records(spark, batch, DAYS, records.of(batch_id))
         dates = read_accepted(spark, [records.of(batch_id)], DAYS).select("sale_date").dropna().distinct()
         touched = [day for (day,) in dates.collect()]
         rows = read_accepted(spark, records.complete(), DAYS).where(F.col("sale_date").isin(touched))
