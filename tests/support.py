@@ -32,6 +32,10 @@ SCHEMAS = {
 class Stop(Exception):
     """Stands for a job being killed at the point where it is raised."""
 
+    @classmethod
+    def here(cls, *_) -> None:
+        raise cls
+
 
 def day(store_id: int | None, sale_date: str | None, sales_amount: float | None = 100.0, **others) -> tuple:
     """A sales row with ordinary values in the columns that are not given."""

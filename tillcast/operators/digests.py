@@ -18,5 +18,7 @@ def fingerprint(tables: Sequence[DataFrame], settings: Any = None) -> str:
 
 
 def _digest(table: DataFrame) -> list[str]:
-    row_hash = F.xxhash64(*map(named, table.columns)).cast("decimal(20,0)")
+    columns = [named(name) for name in table.columns]
+    # The hash passes over nulls, so which columns are null has to be hashed too.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
     return [str(value) for value in table.agg(F.count("*"), F.sum(row_hash)).first()]
