@@ -23,7 +23,7 @@ from tillcast.queries import reference_sql
 from tillcast.queries.forecasting import BACKTEST_CUTS
 from tillcast.sources import files
 from tillcast.sources.tables import read_table, read_tables, table_path
-from tillcast.streaming.reports import append_predictions
+from tillcast.streaming.reports import ScoredReports
 from tillcast.streaming.runner import read_feed
 
 TINY = BoostingSettings(rounds=2, depth=3, rate=0.5, target_scale="log1p")
@@ -64,7 +64,9 @@ class TestScoring:
     def test_the_stream_predicts_what_the_batch_does(self, spark, trained, odd_dir, output):
         feed = read_feed(spark, table_path(odd_dir, "day_reports"), files_per_batch=1)
         at_once = trained[1].predict(read_table(spark, odd_dir, "day_reports").distinct(), keep=["report_id"])
-        assert_same_rows(append_predictions(feed, load_forecaster(spark, trained[0]), output), at_once)
+        job = ScoredReports(spark, output)
+        job.run(feed, load_forecaster(spark, trained[0]).predict)
+        assert_same_rows(job.read(), at_once)
 
     def test_an_absent_input_is_named(self, trained, holdout):
         with pytest.raises(MissingColumnError, match="customers"):

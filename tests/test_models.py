@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, column, day, store, table
 from tillcast.functions.errors import rmspe_ratio
-from tillcast.models import early_stopping, ensembles
+from tillcast.models import early_stopping
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import best_round, boost_until_stalled, last_round
-from tillcast.models.ensembles import RoundError, error_curve
+from tillcast.models.ensembles import RoundError, errors_by_round
 from tillcast.models.multipliers import fit_multipliers
 from tillcast.models.store_models import StoreModels
 from tillcast.queries.forecasting import fit_sales_multipliers
@@ -48,11 +48,10 @@ class TestFixedRounds:
         first, second = (column(fit_ensemble(each, settings).transform(rows), "prediction") for each in (rows, spoiled))
         assert first == second
 
-    def test_each_point_of_the_curve_is_the_error_of_that_many_rounds(self, spark, monkeypatch):
-        monkeypatch.setattr(ensembles, "TREES_PER_PASS", 2)
+    def test_each_point_of_the_curve_is_the_error_of_that_many_rounds(self, spark):
         rows = learning_rows(spark, "1000 + 400 * a + 200 * b + 9 * c")
-        settings = BoostingSettings(rounds=3, depth=1, rate=0.5, target_scale="log2")
-        curve = error_curve(rows, fit_ensemble(rows, settings), settings.scale)
+        settings = BoostingSettings(rounds=3, depth=3, rate=0.5, target_scale="log2")
+        curve = errors_by_round(rows, fit_ensemble(rows, settings), settings.scale)
         shorter = [fit_ensemble(rows, replace(settings, rounds=rounds)) for rounds in (1, 2, 3)]
         assert [point.valid_rmspe for point in curve] == pytest.approx([valid_error(rows, e, settings) for e in shorter])
 

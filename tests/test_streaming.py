@@ -10,12 +10,13 @@ from tests.support import Stop, assert_same_rows, run_sql
 from tillcast.jobs.ingest import DayTable
 from tillcast.queries import reference_sql
 from tillcast.queries.features import fit_on_history
-from tillcast.sources.deliveries import read_quarantine
 from tillcast.sources.tables import read_table, small_table, write_table
-from tillcast.streaming import monitors, reports, sinks
-from tillcast.streaming.ingest import load_arriving_files
+from tillcast.streaming import sinks
+from tillcast.streaming.ingest import ArrivingFiles
+from tillcast.streaming.monitors import RunningFootfall, WeeklyErrors
+from tillcast.streaming.reports import FeedGaps, LatestReports, ScoredReports
 from tillcast.streaming.runner import read_feed
-from tillcast.streaming.sinks import AppendTable, BatchFolders, UpsertTable
+from tillcast.streaming.sinks import UpsertTable
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def stop_and_resume(spark, odd_dir, tmp_path, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
             patch.setattr(sinks, "write_table", write_then_stop)
             job(read_feed(spark, feed, files_per_batch=1))
-        return job(read_feed(spark, feed, files_per_batch=1))
+        job(read_feed(spark, feed, files_per_batch=1))
 
     return run
 
@@ -42,56 +43,63 @@ def assert_batch_result(rows, name: str, folder: str) -> None:
 
 
 def test_files(spark, stop_and_resume, odd_dir, output, tmp_path):
-    totals = stop_and_resume("day_files", lambda feed: load_arriving_files(feed, output))
-    assert_batch_result(totals, "stream_ingest_day_files", odd_dir)
+    job = ArrivingFiles(spark, output)
+    stop_and_resume("day_files", job.run)
+    assert_batch_result(job.read(), "stream_ingest_day_files", odd_dir)
     at_once = DayTable(spark, f"{tmp_path}/at_once")
     at_once.load(read_table(spark, odd_dir, "day_files"))
-    batches = BatchFolders(spark, f"{output}/records").complete()
-    assert_same_rows(read_quarantine(spark, batches), at_once.quarantine())
+    assert_same_rows(job.rows(), at_once.rows())
+    assert_same_rows(job.quarantine(), at_once.quarantine())
 
 
 def test_upserted_reports(spark, stop_and_resume, odd_dir, output):
-    latest = stop_and_resume("day_reports", lambda feed: reports.upsert_reports(feed, output), 4)
-    assert_batch_result(latest, "stream_upsert_day_reports", odd_dir)
+    job = LatestReports(spark, output)
+    stop_and_resume("day_reports", job.run, writes_before_stop=4)
+    assert_batch_result(job.read(), "stream_upsert_day_reports", odd_dir)
     keyless = read_table(spark, odd_dir, "day_reports").where("store_id IS NULL OR sale_date IS NULL")
-    assert_same_rows(AppendTable(spark, f"{output}/quarantine", keyless.schema).read(), keyless.distinct())
+    assert_same_rows(job.quarantine(), keyless.distinct())
 
 
-def test_fill_values(stop_and_resume, odd_dir, output):
-    gaps = stop_and_resume("day_reports", lambda feed: reports.watch_fill_values(feed, output))
-    assert_batch_result(gaps, "stream_fill_values", odd_dir)
+def test_fill_values(spark, stop_and_resume, odd_dir, output):
+    job = FeedGaps(spark, output)
+    stop_and_resume("day_reports", job.run)
+    assert_batch_result(job.read(), "stream_fill_values", odd_dir)
 
 
 def test_features(spark, stop_and_resume, odd_dir, output):
     _, features = fit_on_history(spark, odd_dir)
-    rows = stop_and_resume("day_reports", lambda feed: reports.append_features(feed, features, output))
-    assert_batch_result(rows, "stream_scoring_features", odd_dir)
+    job = ScoredReports(spark, output)
+    stop_and_resume("day_reports", lambda feed: job.run(feed, features.transform))
+    assert_batch_result(job.read(), "stream_scoring_features", odd_dir)
 
 
 def test_footfall(spark, stop_and_resume, odd_dir, output):
-    stores = read_table(spark, odd_dir, "stores")
-    footfall = stop_and_resume("history_days", lambda feed: monitors.track_footfall(feed, stores, output))
-    assert_batch_result(footfall, "stream_store_traffic", odd_dir)
+    job = RunningFootfall(spark, output)
+    stop_and_resume("history_days", job.run)
+    assert_batch_result(job.read(read_table(spark, odd_dir, "stores")), "stream_store_traffic", odd_dir)
 
 
-def test_weekly_errors(stop_and_resume, odd_dir, output):
-    errors = stop_and_resume("forecast_log", lambda feed: monitors.track_weekly_errors(feed, output))
-    assert_batch_result(errors, "stream_weekly_rmspe", odd_dir)
+def test_weekly_errors(spark, stop_and_resume, odd_dir, output):
+    job = WeeklyErrors(spark, output)
+    stop_and_resume("forecast_log", job.run)
+    assert_batch_result(job.read(), "stream_weekly_rmspe", odd_dir)
 
 
 def test_a_whole_feed_delivered_again_changes_nothing(spark, odd_dir, tmp_path, output):
+    job = LatestReports(spark, output)
     for _ in range(2):
         read_table(spark, odd_dir, "day_reports").write.mode("append").parquet(f"{tmp_path}/feed")
-        latest = reports.upsert_reports(read_feed(spark, f"{tmp_path}/feed"), output)
-    assert_batch_result(latest, "stream_upsert_day_reports", odd_dir)
+        job.run(read_feed(spark, f"{tmp_path}/feed"))
+    assert_batch_result(job.read(), "stream_upsert_day_reports", odd_dir)
 
 
 def test_snapshots_and_replays_keep_the_latest_row_of_each_key(spark, output):
     def changes(batch_id: int):
         return small_table(spark, [(None, batch_id), (batch_id, batch_id)], "key int, value int")
 
-    table = UpsertTable(spark, output, changes(0).schema, ["key"], snapshot_every=2)
-    assert table.read().count() == 0
+    table = UpsertTable(spark, output, ["key"], snapshot_every=2)
+    with pytest.raises(FileNotFoundError):
+        table.read()
     for batch_id in (0, 1, 2, 2, 3):
         table.upsert(changes(batch_id), batch_id)
     with pytest.raises(Exception, match="cut short"):

@@ -22,8 +22,9 @@ from tillcast.models.forecaster import load_forecaster
 from tillcast.plans.features import FeaturePlan
 from tillcast.session import build_session
 from tillcast.sources import files
-from tillcast.streaming import monitors, reports
-from tillcast.streaming.ingest import load_arriving_files
+from tillcast.streaming.ingest import ArrivingFiles
+from tillcast.streaming.monitors import RunningFootfall, WeeklyErrors
+from tillcast.streaming.reports import FeedGaps, LatestReports, ScoredReports
 from tillcast.streaming.runner import read_feed
 
 Arguments = argparse.Namespace
@@ -222,48 +223,51 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("stream-files", "feed output", **_STREAM_OPTIONS)
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Load sales files as they arrive, and keep totals per trading day."""
-    load_arriving_files(read_feed(spark, args.feed), args.output, args.every)
+    ArrivingFiles(spark, args.output).run(read_feed(spark, args.feed), args.every)
 
 
 @command("stream-reports", "feed output", **_STREAM_OPTIONS)
 def _stream_reports(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of the latest report on each store-day."""
-    reports.upsert_reports(read_feed(spark, args.feed), args.output, args.every)
+    LatestReports(spark, args.output).run(read_feed(spark, args.feed), args.every)
 
 
 @command("stream-gaps", "feed output", **_STREAM_OPTIONS)
 def _stream_gaps(spark: SparkSession, args: Arguments) -> DataFrame:
     """Watch the reports' gaps and fill values per day of receipt."""
-    gaps = reports.watch_fill_values(read_feed(spark, args.feed), args.output, args.every)
-    return gaps.orderBy("received_on", "column_name")
+    gaps = FeedGaps(spark, args.output)
+    gaps.run(read_feed(spark, args.feed), args.every)
+    return gaps.read().orderBy("received_on", "column_name")
 
 
 @command("stream-features", "feed model_dir output", **_STREAM_OPTIONS)
 def _stream_features(spark: SparkSession, args: Arguments) -> None:
     """Turn arriving reports into the serving forecaster's features."""
     features = load_forecaster(spark, args.model_dir).features
-    reports.append_features(read_feed(spark, args.feed), features, args.output, args.every)
+    ScoredReports(spark, args.output).run(read_feed(spark, args.feed), features.transform, args.every)
 
 
 @command("stream-predictions", "feed model_dir output", **_STREAM_OPTIONS)
 def _stream_predictions(spark: SparkSession, args: Arguments) -> None:
     """Score arriving reports with the serving forecaster."""
     forecaster = load_forecaster(spark, args.model_dir)
-    reports.append_predictions(read_feed(spark, args.feed), forecaster, args.output, args.every)
+    ScoredReports(spark, args.output).run(read_feed(spark, args.feed), forecaster.predict, args.every)
 
 
 @command("stream-footfall", "feed stores output", **_STREAM_OPTIONS)
 def _stream_footfall(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each store's footfall current as sales days arrive."""
-    stores = open_stores(spark, args.stores)
-    return monitors.track_footfall(read_feed(spark, args.feed), stores, args.output, args.every)
+    footfall = RunningFootfall(spark, args.output)
+    footfall.run(read_feed(spark, args.feed), args.every)
+    return footfall.read(open_stores(spark, args.stores))
 
 
 @command("stream-errors", "feed output", **_STREAM_OPTIONS)
 def _stream_errors(spark: SparkSession, args: Arguments) -> DataFrame:
     """Monitor each model's weekly percentage error as logged forecasts arrive."""
-    errors = monitors.track_weekly_errors(read_feed(spark, args.feed), args.output, args.every)
-    return errors.orderBy("model_name", "week_start")
+    errors = WeeklyErrors(spark, args.output)
+    errors.run(read_feed(spark, args.feed), args.every)
+    return errors.read().orderBy("model_name", "week_start")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -71,7 +71,7 @@ class Backfill:
         pending = set(self.pending())
         if not pending.issuperset(months):
             self._record(pending.union(months))
-        days = self.history.where(reduce(or_, map(self._in_month, months))).hint("rebalance", "sale_date")
+        days = self.history.where(reduce(or_, map(self._in_month, months)))
         writer = self._rows(days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("sale_month").parquet(self._table_path)
         self._record(pending.difference(months))

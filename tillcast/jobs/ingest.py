@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError, MalformedDateError
-from tillcast.functions.text import parse_value, split_fields
+from tillcast.functions.text import parse_value
 from tillcast.functions.values import named
 from tillcast.layouts import DAYS, INDEX_HEADERS, STORES, Field, Layout
 from tillcast.operators.columns import distinct_names
 from tillcast.operators.merges import latest_per_key
 from tillcast.sources.deliveries import (
     Delivery,
+    header_names,
     is_data_line,
     parse_lines,
     read_accepted,
@@ -129,7 +130,7 @@ def load_as_delivered(
     Known columns that no file has are left out. Unknown ones keep their header as their name, unless it
     clashes with another or one of `taken`, and become numbers if all their values are.
     """
-    headers = _headers(read_lines(spark, delivery, known))
+    headers = _headers(spark, delivery)
     unknown = sorted(headers - {*known.headers, *INDEX_HEADERS})
     names = distinct_names(unknown, taken=[*known.names, *_LINE_COLUMNS, *taken])
     kept = [field for field in known.fields if field.header in headers or field.name in known.required]
@@ -138,9 +139,8 @@ def load_as_delivered(
     return _with_numbers(read_accepted(spark, [folder], layout), names)
 
 
-def _headers(lines: DataFrame) -> set[str]:
-    names = lines.where(F.col("line_no") == 1).select(F.explode(split_fields(F.col("line_text")))).distinct()
-    found = {name for (name,) in names.take(MAX_HEADERS + 1)}
+def _headers(spark: SparkSession, delivery: Delivery) -> set[str]:
+    found = {name for (name,) in header_names(spark, delivery).take(MAX_HEADERS + 1)}
     if len(found) > MAX_HEADERS:
         raise InputError(f"the files name over {MAX_HEADERS} different columns; do they lack their header line?")
     return found

@@ -11,7 +11,7 @@ from tillcast.jobs.prepare import publish_enriched_stores
 from tillcast.jobs.score import evaluate
 from tillcast.models.boosting import COMPACT, LOG_TARGET, PLAIN_TARGET, BoostingSettings
 from tillcast.models.early_stopping import best_round, boost_until_stalled
-from tillcast.models.ensembles import RoundError, error_curve
+from tillcast.models.ensembles import RoundError, errors_by_round
 from tillcast.models.forecaster import Forecaster, TrainingSet, forecaster_versions, load_forecaster, promote
 from tillcast.operators.digests import fingerprint
 from tillcast.operators.merges import merge_reports
@@ -51,7 +51,7 @@ class TrainingRun:
     def rounds(self) -> DataFrame:
         """One row per round, with the error of the mean and each side's error as fractions."""
         training, forecaster = self.training, self.forecaster
-        curve = self.curve or error_curve(training.rows, forecaster.ensemble, forecaster.settings.scale)
+        curve = self.curve or errors_by_round(training.rows, forecaster.ensemble, forecaster.settings.scale)
         best = best_round(curve) if training.n_valid else None
         return small_table(
             training.rows.sparkSession,

@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.layouts import DAYS, STORE_DAY
+from tillcast.operators.calendar import within_dates_of
 from tillcast.operators.fills import add_tallies
-from tillcast.operators.footfall import FOOTFALL_SUMS, footfall_tally, store_footfall
+from tillcast.operators.footfall import FOOTFALL_SUMS, footfall_tally, known_footfall
 from tillcast.operators.joins import join_lookup
-from tillcast.operators.merges import (
-    has_store_day,
-    in_reported_span,
-    merge_reports,
-    merge_revisions,
-    winning_reports,
-)
+from tillcast.operators.merges import has_store_day, merge_reports, merge_revisions, winning_reports
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import write_table
 from tillcast.sources.versions import Versions
@@ -60,7 +55,7 @@ def refresh_footfall(history: DataFrame, reports: DataFrame, stores: DataFrame,
 
     reported_before = applied.join(incoming, list(STORE_DAY), "left_semi")
     first_reported = incoming.select(*STORE_DAY).join(applied, list(STORE_DAY), "left_anti")
-    replaced_days = join_lookup(history.where(in_reported_span(incoming)), first_reported, STORE_DAY, "left_semi")
+    replaced_days = join_lookup(history.where(within_dates_of(incoming)), first_reported, STORE_DAY, "left_semi")
     superseded = replaced_days.select(*DAYS.names).unionByName(reported_before.select(*DAYS.names))
     winners = winning_reports(incoming.unionByName(reported_before))
 
@@ -69,12 +64,8 @@ def refresh_footfall(history: DataFrame, reports: DataFrame, stores: DataFrame,
     with versions.publish() as folder:
         write_table(applied.join(incoming, list(STORE_DAY), "left_anti").unionByName(winners), f"{folder}/applied")
         after = write_table(changed.where(F.col("n_rows") > 0), f"{folder}/tally")
-        table = write_table(_known_footfall(after, stores), f"{folder}/table")
-    return _side_by_side(_known_footfall(before, stores), table)
-
-
-def _known_footfall(tallied: DataFrame, stores: DataFrame) -> DataFrame:
-    return store_footfall(tallied).join(stores, "store_id", "left_semi")
+        table = write_table(known_footfall(after, stores), f"{folder}/table")
+    return _side_by_side(known_footfall(before, stores), table)
 
 
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -63,9 +63,10 @@ def boost_until_stalled(
         rows, stage = checkpointed(add_output(rows, not_in_output)), []
         while len(stage) < min(rounds_per_stage, end - len(curve)):
             stage += _grow_step(add_output(rows, stage), settings, n_earlier=len(curve) + len(stage))
-        errors = errors_by_round(rows, stage, settings.scale)
+        grown = combine(spark, stage)
+        errors = errors_by_round(rows, grown, settings.scale)
         with stages.publish() as folder:
-            combine(spark, stage).save(f"{folder}/trees")
+            grown.save(f"{folder}/trees")
             files.write_json(spark, f"{folder}/errors.json", errors)
         trees, curve, not_in_output = trees + stage, curve + errors, stage
 

@@ -3,10 +3,13 @@
 The functions take rows with `features` (a vector), `sales_amount` and `side`.
 """
 
+import re
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +17,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.errors import rmspe_ratio
 from tillcast.functions.scales import TargetScale
 from tillcast.layouts import LABEL
-from tillcast.operators.splits import is_train, is_valid
-from tillcast.sources.scratch import checkpointed
-
-TREES_PER_PASS = 30
+from tillcast.operators.splits import is_train
 
 
 class WeightedTree(NamedTuple):
@@ -44,7 +44,7 @@ def combine(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegression
     for number, (tree, weight) in enumerate(trees):
         java_trees[number], java_weights[number] = tree._java_obj, float(weight)
     ensemble = regression.GBTRegressionModel("ensemble", java_trees, java_weights, trees[0].tree.numFeatures)
-    return GBTRegressionModel._from_java(ensemble)
+    return GBTRegressionModel(ensemble)
 
 
 def add_output(rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
@@ -55,25 +55,31 @@ def add_output(rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
     return scored.withColumn("output", F.col("output") + F.col("prediction")).drop("prediction")
 
 
-def errors_by_round(rows: DataFrame, trees: Sequence[WeightedTree], scale: TargetScale) -> list[RoundError]:
-    """The errors as each of a few trees is added to the rows' running `output`, from one pass."""
-    steps = []
-    for number, (tree, weight) in enumerate(trees):
-        rows = tree.setPredictionCol(f"step_{number}").transform(rows)
-        steps.append(weight * F.col(f"step_{number}"))
-    _, *outputs = accumulate(steps, initial=F.col("output"))
-    staged = rows.select("side", LABEL, F.posexplode(F.array(*outputs)).alias("number", "output"))
-    sales = scale.to_sales(F.col("output"))
-    sides = [rmspe_ratio(F.when(side, sales), F.col(LABEL)) for side in (is_train(), is_valid())]
-    return [RoundError(*errors) for _, *errors in sorted(staged.groupBy("number").agg(*sides).collect())]
-
-
-def error_curve(rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale) -> list[RoundError]:
-    """The errors after every tree of a fitted ensemble."""
-    trees, rows, curve = members(ensemble), rows.withColumn("output", F.lit(0.0)), []
-    for first in range(0, len(trees), TREES_PER_PASS):
-        part = trees[first : first + TREES_PER_PASS]
-        curve += errors_by_round(rows, part, scale)
-        if len(curve) < len(trees):
-            rows = checkpointed(add_output(rows, part))
-    return curve
+def errors_by_round(rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale) -> list[RoundError]:
+    """The errors as each tree is added to the rows' running `output`, if they have one, from one pass."""
+    start = F.col("output") if "output" in rows.columns else F.lit(0.0)
+    reached = ensemble.transform(rows, {ensemble.leafCol: "leaves"})
+    running_sums = _running_sums(ensemble)(vector_to_array(F.col("leaves"), "float32"))
+    staged = reached.select("side", LABEL, start.alias("start"), F.posexplode(running_sums).alias("number", "added"))
+    sales = scale.to_sales(F.col("start") + F.col("added"))
+    measured = staged.groupBy("number", is_train()).agg(rmspe_ratio(sales, F.col(LABEL)))
+    errors = {(number, on_train): error for number, on_train, error in measured.collect()}
+    return [RoundError(errors[number, True], errors.get((number, False))) for number in range(ensemble.getNumTrees)]
+
+
+def _running_sums(ensemble: GBTRegressionModel):
+    """A function from the leaves that a row reaches to the weighted sums of the first 1, 2, ... trees.
+
+    MLlib numbers a tree's leaves in the order in which it prints them.
+    """
+    printed = [(re.findall(r"Predict: (\S+)", tree.toDebugString), weight) for tree, weight in members(ensemble)]
+    values = np.array([weight * float(value) for leaves, weight in printed for value in leaves])
+    first_leaf = np.cumsum([0, *[len(leaves) for leaves, _ in printed[:-1]]])
+
+    @F.arrow_udf("array<double>")
+    def running_sums(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().reshape(-1, len(first_leaf)).astype(int)
+        sums = values[first_leaf + reached].cumsum(axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(first_leaf)), sums.ravel())
+
+    return running_sums

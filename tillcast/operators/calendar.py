@@ -1,4 +1,4 @@
-"""The calendar features of sales rows that carry their store's columns."""
+"""Calendar features and date ranges of sales rows."""
 
 from collections.abc import Sequence
 
@@ -30,3 +30,11 @@ def calendar_features(columns: Sequence[str]) -> dict[str, Column]:
 def with_calendar_features(rows: DataFrame) -> DataFrame:
     """Add the months since the competitor opened, the months in the running promotion, and the week."""
     return rows.withColumns(calendar_features(rows.columns))
+
+
+def within_dates_of(rows: DataFrame) -> Column:
+    """True from the first to the last `sale_date` of the rows. A scan uses this range to skip other files."""
+    first, last = rows.agg(F.min(F.unix_date("sale_date")), F.max(F.unix_date("sale_date"))).first()
+    if first is None:
+        return F.lit(False)
+    return F.col("sale_date").between(*[F.date_from_unix_date(F.lit(day)) for day in (first, last)])

@@ -20,7 +20,7 @@ from tillcast.operators.ranking import with_rank
 from tillcast.operators.splits import is_train
 from tillcast.sources import files
 from tillcast.sources.scratch import stored
-from tillcast.sources.tables import write_table
+from tillcast.sources.tables import read_folders, write_table
 
 LOOKUP_COLUMNS = {
     "column_name": "string",
@@ -30,6 +30,7 @@ LOOKUP_COLUMNS = {
     "row_share": "double",
     "target_value": "double",
 }
+_LOOKUP_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in LOOKUP_COLUMNS.items())
 
 
 def label_sums(days: DataFrame) -> list[Column]:
@@ -93,7 +94,8 @@ class CategoryTables:
                 counts = counts.withColumn("label_code", F.lit(None).cast("bigint"))
             target = smoothed_mean(F.col("label_sum"), F.col("label_count"), F.lit(label_mean), midpoint, width)
             lookups = counts.withColumns({"row_share": F.col("n_rows") / n_rows, "target_value": target})
-            write_table(lookups.select(*LOOKUP_COLUMNS), f"{path}/lookups", partition_by=["column_name"])
+            column_no = F.array_position(F.lit(list(columns)), F.col("column_name")).alias("column_no")
+            write_table(lookups.select(*LOOKUP_COLUMNS, column_no), f"{path}/lookups", partition_by=["column_no"])
         types = {name: tallied.schema[name].dataType.simpleString() for name in columns}
         summary = {"types": types, "n_rows": n_rows, "label_mean": label_mean}
         files.write_json(spark, f"{path}/categories.json", summary)
@@ -104,10 +106,12 @@ class CategoryTables:
         return cls(spark, path, **files.read_json(spark, f"{path}/categories.json"))
 
     def lookups(self, *columns: str) -> DataFrame:
-        """The saved lookups of the named columns, with each category as text."""
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in LOOKUP_COLUMNS.items())
-        saved = self.spark.read.schema(schema).parquet(f"{self.path}/lookups")
-        return saved.where(F.col("column_name").isin(*columns)).select(*LOOKUP_COLUMNS)
+        """The saved lookups of the named columns, with each category as text.
+
+        Only those columns' folders are opened, so a small lookup is sized as small beside a large one.
+        """
+        numbers = [number for number, name in enumerate(self.types, start=1) if name in columns]
+        return read_folders(self.spark, [f"{self.path}/lookups/column_no={n}" for n in numbers], _LOOKUP_SCHEMA)
 
     def attach(self, rows: DataFrame, column: str, **measures: str) -> DataFrame:
         """Add measures of each row's category, as `new_name="measure"`; null for null and unseen values."""

@@ -44,3 +44,8 @@ def store_footfall(tallied: DataFrame, fill: Column | None = None) -> DataFrame:
     fill = mean_customers(tallied) if fill is None else fill
     totals = tallied.select("store_id", "n_rows", customers_total(fill).alias("customers_total"), "open_count")
     return totals.withColumn("customer_per_day", floored_quotient(F.floor("customers_total"), F.col("open_count")))
+
+
+def known_footfall(tallied: DataFrame, stores: DataFrame) -> DataFrame:
+    """The footfall of the stores in `stores`. The other rows of the tally still count in its mean."""
+    return store_footfall(tallied).join(stores, "store_id", "left_semi")

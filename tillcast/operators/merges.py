@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.values import named
 from tillcast.layouts import DAYS, STORE_DAY, STORES
+from tillcast.operators.calendar import within_dates_of
 from tillcast.operators.joins import join_lookup
 from tillcast.sources.scratch import stored
 
@@ -36,28 +37,20 @@ def winning_reports(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports.where(has_store_day()), STORE_DAY, REPORT_ORDER)
 
 
-def in_reported_span(reports: DataFrame) -> Column:
-    """True for store-days from the first to the last reported date. No other history needs to be joined."""
-    first, last = reports.agg(F.min(F.unix_date("sale_date")), F.max(F.unix_date("sale_date"))).first()
-    if first is None:
-        return F.lit(False)
-    span = [F.date_from_unix_date(F.lit(day)) for day in (first, last)]
-    return has_store_day() & F.col("sale_date").between(*span)
-
-
 def merge_reports(history: DataFrame, reports: DataFrame) -> DataFrame:
     """The history with each reported store-day replaced by its latest report, or added.
 
-    `report_id` is the winner's, and `outcome` is 'kept', 'replaced' or 'inserted'.
+    `report_id` is the winner's, and `outcome` is 'kept', 'replaced' or 'inserted'. Only the history between the
+    first and the last reported date is joined.
     """
     winners = stored(winning_reports(reports), "winning-reports")
-    in_span = in_reported_span(winners)
+    keys, in_span = winners.select(*STORE_DAY), has_store_day() & within_dates_of(winners)
     recent = history.where(in_span).select(*DAYS.names)
-    unreported = join_lookup(recent, winners.select(*STORE_DAY), STORE_DAY, "left_anti")
+    unreported = join_lookup(recent, keys, STORE_DAY, "left_anti")
     kept = history.where(~in_span).select(*DAYS.names).unionByName(unreported)
 
-    known = recent.select(*STORE_DAY).distinct().withColumn("outcome", F.lit("replaced"))
-    reported = winners.join(known, list(STORE_DAY), "left").select(
+    known = join_lookup(recent.select(*STORE_DAY), keys, STORE_DAY, "left_semi").distinct()
+    reported = winners.join(known.withColumn("outcome", F.lit("replaced")), list(STORE_DAY), "left").select(
         *DAYS.names, "report_id", F.coalesce("outcome", F.lit("inserted")).alias("outcome")
     )
     unchanged = {"report_id": F.lit(None).cast("bigint"), "outcome": F.lit("kept")}

@@ -75,8 +75,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row with its side of the repeatable 70/30 split that the trainers use."""
     history, stores = read_tables(spark, data_dir, "history_days", "stores")
-    split = with_side(clean_days(history))
-    return join_stores(split, stores.select("store_id")).select(*STORE_DAY, LABEL, "side")
+    training_rows = join_stores(clean_days(history), stores.select("store_id")).select(*history.columns)
+    return with_side(training_rows).select(*STORE_DAY, LABEL, "side")
 
 
 def backfill_feature_months(spark: SparkSession, data_dir: str) -> DataFrame:

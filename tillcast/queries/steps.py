@@ -21,7 +21,7 @@ from tillcast.operators.calendar import CALENDAR_FEATURES, with_calendar_feature
 from tillcast.operators.cleaning import clean_days, complete_rows, selling_days
 from tillcast.operators.columns import align_columns
 from tillcast.operators.fills import DAY_FILLS, STORE_FILLS, FillRules, apply_fills, fill_gaps, fit_fills
-from tillcast.operators.footfall import footfall_tally, store_footfall
+from tillcast.operators.footfall import footfall_tally, known_footfall
 from tillcast.operators.joins import join_stores
 from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import DEFAULT_ENCODING, RAW_INPUTS
@@ -97,7 +97,7 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known store's usual footfall, with the total and the count that it is the quotient of."""
     history, stores = read_tables(spark, data_dir, "history_days", "stores")
-    return store_footfall(stored(footfall_tally(history), "footfall-tally")).join(stores, "store_id", "left_semi")
+    return known_footfall(stored(footfall_tally(history), "footfall-tally"), stores)
 
 
 def store_customer_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that read a table as a stream until it is used up, and return the tables that the stream kept."""
+"""Queries that read a table as a stream until it is used up, and return what the stream has kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,9 +7,9 @@ from tillcast.queries.features import fit_on_history
 from tillcast.queries.forecasting import save_compact_model
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import read_table, table_path
-from tillcast.streaming.ingest import load_arriving_files
-from tillcast.streaming.monitors import track_footfall, track_weekly_errors
-from tillcast.streaming.reports import append_features, append_predictions, upsert_reports, watch_fill_values
+from tillcast.streaming.ingest import ArrivingFiles
+from tillcast.streaming.monitors import RunningFootfall, WeeklyErrors
+from tillcast.streaming.reports import FeedGaps, LatestReports, ScoredReports
 from tillcast.streaming.runner import read_feed
 
 
@@ -19,37 +19,50 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_ingest_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales files as they arrive, each exactly once, and keep totals per trading day."""
-    return load_arriving_files(_feed(spark, data_dir, "day_files"), new_folder(spark, "stream"))
+    job = ArrivingFiles(spark, new_folder(spark, "arriving-files"))
+    job.run(_feed(spark, data_dir, "day_files"))
+    return job.read()
 
 
 def stream_upsert_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest figures of each store-day from a feed of late, corrected and redelivered reports."""
-    return upsert_reports(_feed(spark, data_dir, "day_reports"), new_folder(spark, "stream"))
+    job = LatestReports(spark, new_folder(spark, "latest-reports"))
+    job.run(_feed(spark, data_dir, "day_reports"))
+    return job.read()
 
 
 def stream_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feed's gaps and the values that would fill them, per day of receipt."""
-    return watch_fill_values(_feed(spark, data_dir, "day_reports"), new_folder(spark, "stream"))
+    job = FeedGaps(spark, new_folder(spark, "feed-gaps"))
+    job.run(_feed(spark, data_dir, "day_reports"))
+    return job.read()
 
 
 def stream_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving reports into model features, from the state fitted on the history."""
     _, features = fit_on_history(spark, data_dir)
-    return append_features(_feed(spark, data_dir, "day_reports"), features, new_folder(spark, "stream"))
+    job = ScoredReports(spark, new_folder(spark, "report-features"))
+    job.run(_feed(spark, data_dir, "day_reports"), features.transform)
+    return job.read()
 
 
 def stream_predict_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each arriving report with a saved forecaster, to set expected beside reported sales."""
     forecaster = load_forecaster(spark, save_compact_model(spark, data_dir))
-    return append_predictions(_feed(spark, data_dir, "day_reports"), forecaster, new_folder(spark, "stream"))
+    job = ScoredReports(spark, new_folder(spark, "report-predictions"))
+    job.run(_feed(spark, data_dir, "day_reports"), forecaster.predict)
+    return job.read()
 
 
 def stream_store_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's footfall per day and share of rows current as history rows arrive."""
-    stores = read_table(spark, data_dir, "stores")
-    return track_footfall(_feed(spark, data_dir, "history_days"), stores, new_folder(spark, "stream"))
+    job = RunningFootfall(spark, new_folder(spark, "running-footfall"))
+    job.run(_feed(spark, data_dir, "history_days"))
+    return job.read(read_table(spark, data_dir, "stores"))
 
 
 def stream_weekly_rmspe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each model's percentage error week by week, late rows included."""
-    return track_weekly_errors(_feed(spark, data_dir, "forecast_log"), new_folder(spark, "stream"))
+    job = WeeklyErrors(spark, new_folder(spark, "weekly-errors"))
+    job.run(_feed(spark, data_dir, "forecast_log"))
+    return job.read()

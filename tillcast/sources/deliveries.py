@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.text import parse_value, split_fields
 from tillcast.layouts import Layout
 from tillcast.operators.columns import align_columns
+from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_rank
 from tillcast.session import shuffle_width
-from tillcast.sources import files
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import read_folders, write_table
 
@@ -45,11 +45,10 @@ def table_lines(delivered: DataFrame, layout: Layout) -> DataFrame:
     def block_from(start: Column) -> Column:
         return F.struct(start.alias("start"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
 
-    text = F.replace(F.coalesce("csv_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
     line_no = (F.col("start") + F.col("offset")).cast("bigint")
     return (
-        delivered.select("file_id", "file_name", F.split(text, "\n").alias("lines"))
+        delivered.select("file_id", "file_name", F.split(_with_plain_line_ends("csv_text"), "\n").alias("lines"))
         .withColumn("header", _bind_header(F.get("lines", 0), layout))
         .select(*_FILE_COLUMNS, F.inline(F.transform(starts, block_from)))
         .repartition(shuffle_width(delivered.sparkSession), "file_id", "start")
@@ -58,35 +57,25 @@ def table_lines(delivered: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def folder_lines(
-    spark: SparkSession, path: str, layout: Layout, loaded: DataFrame | None = None
-) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str, layout: Layout, loaded: DataFrame | None = None) -> DataFrame:
     """The lines of the files at a path. Files are numbered in name order, after those already `loaded`.
 
-    Spark reads a large file in several splits. A first pass counts the lines of each split, which tells the
-    second pass where each split's numbering starts and what its file's header is.
+    Spark reads a large file in several splits, so a line's number depends on the splits before it. The lines
+    are stored before they are counted, because a second scan might cut the files in other places.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+    new_files = _new_files(spark, path, loaded)
+    oldest = F.timestamp_micros(F.lit(new_files.agg(F.min(F.unix_micros("modified"))).first()[0] or 0))
+    recent = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_modification_time") >= oldest)
+    lines = stored(_with_positions(recent), "lines")
+
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("n_lines"),
         F.min("position").alias("first_position"),
         F.min_by("line_text", "position").alias("first_line"),
     )
-    last_id = 0
-    if loaded is not None:
-        splits = splits.join(loaded, "file_name", "left_anti")
-        last_id = loaded.agg(F.max("file_id")).first()[0] or 0
-    splits = stored(splits, "file-splits")
-
-    file_ids = with_rank(splits.select("file_name").distinct(), ["file_name"], "file_id", start=last_id + 1)
     in_file = Window.partitionBy("file_name").orderBy("split")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    numbering = splits.join(file_ids, "file_name").select(
+    numbering = splits.join(new_files, "file_name").select(
         "file_name",
         "split",
         "file_id",
@@ -94,9 +83,43 @@ def folder_lines(
         (lines_before + 1 - F.col("first_position")).alias("shift"),
     )
     numbering = stored(numbering.withColumn("header", _bind_header(F.col("header"), layout)), "numbering")
-    line_no = F.col("position") + F.col("shift")
-    numbered = lines.join(numbering, ["file_name", "split"])
-    return numbered.select(*_FILE_COLUMNS, line_no.alias("line_no"), "line_text")
+    numbered = join_lookup(lines, numbering, ["file_name", "split"])
+    return numbered.select(*_FILE_COLUMNS, (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def header_names(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """Every `name` that occurs in the header of a delivered file."""
+    if isinstance(delivery, str):
+        starts = spark.read.text(delivery, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+        headers = _with_positions(starts).groupBy("file_name").agg(F.min_by("line_text", "position").alias("header"))
+    else:
+        headers = delivery.select(F.substring_index(_with_plain_line_ends("csv_text"), "\n", 1).alias("header"))
+    return headers.select(F.explode(split_fields(F.col("header"))).alias("name")).distinct()
+
+
+def _with_plain_line_ends(text: str) -> Column:
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n"))
+
+
+def _with_positions(text: DataFrame) -> DataFrame:
+    """The lines of a text scan with their file, their split, and a position that counts up within the split."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+
+
+def _new_files(spark: SparkSession, path: str, loaded: DataFrame | None) -> DataFrame:
+    """`file_name`, `modified` and a new `file_id` of each file that is not loaded yet. No content is read."""
+    listing = spark.read.format("binaryFile").load(path)
+    listing = listing.select(F.col("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("modified"))
+    last_id = 0
+    if loaded is not None:
+        listing = listing.join(loaded, "file_name", "left_anti")
+        last_id = loaded.agg(F.max("file_id")).first()[0] or 0
+    return with_rank(listing, ["file_name"], "file_id", start=last_id + 1)
 
 
 def _bind_header(line: Column, layout: Layout) -> Column:
@@ -166,5 +189,4 @@ def read_quarantine(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 
 def _read_status(spark: SparkSession, folders: list[str], status: str, schema: str) -> DataFrame:
-    parts = [f"{folder}/status={status}" for folder in folders]
-    return read_folders(spark, [part for part in parts if files.exists(spark, part)], schema)
+    return read_folders(spark, [f"{folder}/status={status}" for folder in folders], schema)

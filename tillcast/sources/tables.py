@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.sources import files
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,7 +28,8 @@ def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[s
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
-    """Several Parquet folders as one table, which is empty if there are none."""
+    """Those of the Parquet folders that exist, as one table. A partition without rows has no folder."""
+    folders = [folder for folder in folders if files.exists(spark, folder)]
     return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
 

@@ -1,4 +1,7 @@
-"""Structured Streaming jobs. Each keeps its checkpoint beside its tables and resumes from there.
+"""Structured Streaming jobs.
+
+Each is a class over an output folder. `run` processes a feed and resumes from the checkpoint in that folder;
+`read` gives the current result, also from another process while the stream is running.
 
 There are no watermarks: corrections come up to half a year late, and no row is ever too late to count.
 """

@@ -1,48 +1,51 @@
 """Loading sales files as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.sales import is_selling
 from tillcast.functions.values import total
 from tillcast.layouts import DAYS, LABEL
-from tillcast.sources.deliveries import read_accepted, write_records
+from tillcast.operators.calendar import within_dates_of
+from tillcast.operators.joins import join_lookup
+from tillcast.sources.deliveries import read_accepted, read_quarantine, write_records
+from tillcast.sources.scratch import stored
 from tillcast.streaming.runner import run_stream
-from tillcast.streaming.sinks import BatchFolders, UpsertTable
+from tillcast.streaming.sinks import AppendTable, UpsertTable
 
 
-def daily_totals(rows: DataFrame) -> DataFrame:
-    """Per trading day of the accepted lines: its lines, files, stores, selling lines and sales."""
-    return (
-        rows.where(F.col("sale_date").isNotNull())
-        .groupBy("sale_date")
-        .agg(
+class ArrivingFiles:
+    """The typed and the quarantined lines of all files that have arrived, and totals per trading day."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark, self.output = spark, output
+        self._records = AppendTable(spark, f"{output}/records")
+        self._totals = UpsertTable(spark, f"{output}/daily_totals", ["sale_date"])
+
+    def run(self, day_files: DataFrame, every: str | None = None) -> None:
+        run_stream(day_files, self.output, self._load, every)
+
+    def read(self) -> DataFrame:
+        """Per trading day: its lines, files, stores, selling lines and sales."""
+        return self._totals.read()
+
+    def rows(self) -> DataFrame:
+        return read_accepted(self.spark, self._records.complete_folders(), DAYS)
+
+    def quarantine(self) -> DataFrame:
+        return read_quarantine(self.spark, self._records.complete_folders())
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
+        """Distinct stores do not add up across batches, so the days that a batch touches are counted again."""
+        folder = self._records.folder(batch_id)
+        write_records(self.spark, batch, DAYS, folder)
+        dates = stored(read_accepted(self.spark, [folder], DAYS).select("sale_date").distinct(), "touched-days")
+        touched = join_lookup(self.rows().where(within_dates_of(dates)), dates, ["sale_date"], "left_semi")
+        totals = touched.groupBy("sale_date").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("file_id").alias("n_files"),
             F.count_distinct("store_id").alias("n_stores"),
             F.count_if(is_selling()).alias("n_selling"),
             total(F.when(is_selling(), F.col(LABEL))).alias("sales_total"),
         )
-    )
-
-
-def load_arriving_files(day_files: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Add each file's typed and quarantined lines to `<output>/records`, and keep `daily_totals` current.
-
-    Distinct stores do not add up across batches, so the days that a batch touches are counted again from the
-    typed table. The filter on those days reaches the scan, which skips the files of other days.
-    """
-    spark = day_files.sparkSession
-    records = BatchFolders(spark, f"{output}/records")
-    schema = daily_totals(read_accepted(spark, [], DAYS)).schema
-    totals = UpsertTable(spark, f"{output}/daily_totals", schema, ["sale_date"])
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        write_records(spark, batch, DAYS, records.of(batch_id))
-        dates = read_accepted(spark, [records.of(batch_id)], DAYS).select("sale_date").dropna().distinct()
-        touched = [day for (day,) in dates.collect()]
-        rows = read_accepted(spark, records.complete(), DAYS).where(F.col("sale_date").isin(touched))
-        totals.upsert(daily_totals(rows), batch_id)
-
-    run_stream(day_files, output, load, every)
-    return totals.read()
+        self._totals.upsert(totals, batch_id)

@@ -1,34 +1,50 @@
 """Running aggregates. Spark's state holds the sums, and each batch stores the groups that it changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import week_start
-from tillcast.operators.footfall import footfall_tally, store_footfall
+from tillcast.operators.footfall import footfall_tally, known_footfall
 from tillcast.reports.accuracy import error_sums
 from tillcast.streaming.runner import run_stream
 from tillcast.streaming.sinks import UpsertTable
 
 
-def track_footfall(days: DataFrame, stores: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Each known store's footfall per day and share of the rows, over all days that have arrived.
-
-    The mean that fills gaps and the total behind the shares move with every row. They are applied on reading,
-    so that a batch has to write only the stores that it has rows for.
-    """
-    tallied = footfall_tally(days)
-    table = UpsertTable(days.sparkSession, f"{output}/footfall_tally", tallied.schema, ["store_id"])
-    run_stream(tallied, output, table.upsert, every)
-    known = store_footfall(table.read()).join(stores, "store_id", "left_semi")
-    n_known_rows = table.read().join(stores, "store_id", "left_semi").agg(F.sum("n_rows")).scalar()
-    return known.withColumn("store_freq", F.col("n_rows") / n_known_rows)
-
-
-def track_weekly_errors(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Each model's percentage error per week, over all forecasts that have arrived."""
-    day, keys = F.col("sale_date"), ["model_name", "week_start"]
-    dated = log.where(day.isNotNull()).withColumn("week_start", week_start(day))
-    weekly = error_sums(dated, keys).select(*keys, "n_used", "n_skipped", "rmspe")
-    table = UpsertTable(log.sparkSession, f"{output}/weekly_errors", weekly.schema, keys)
-    run_stream(weekly, output, table.upsert, every)
-    return table.read()
+class RunningFootfall:
+    """Each store's footfall over all sales days that have arrived."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.output = output
+        self._tally = UpsertTable(spark, f"{output}/footfall_tally", ["store_id"])
+
+    def run(self, days: DataFrame, every: str | None = None) -> None:
+        run_stream(footfall_tally(days), self.output, self._tally.upsert, every)
+
+    def read(self, stores: DataFrame) -> DataFrame:
+        """Each known store's footfall per day and share of the rows.
+
+        The mean that fills gaps and the total behind the shares move with every row. They are applied here,
+        so that a batch has to write only the stores that it has rows for.
+        """
+        tallied = self._tally.read()
+        n_known_rows = tallied.join(stores, "store_id", "left_semi").agg(F.sum("n_rows")).scalar()
+        return known_footfall(tallied, stores).withColumn("store_freq", F.col("n_rows") / n_known_rows)
+
+
+class WeeklyErrors:
+    """Each model's percentage error per week, over all logged forecasts that have arrived."""
+
+    KEYS = ("model_name", "week_start")
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.output = output
+        self._table = UpsertTable(spark, f"{output}/weekly_errors", self.KEYS)
+
+    def run(self, log: DataFrame, every: str | None = None) -> None:
+        day = F.col("sale_date")
+        dated = log.where(day.isNotNull()).withColumn("week_start", week_start(day))
+        weekly = error_sums(dated, self.KEYS).select(*self.KEYS, "n_used", "n_skipped", "rmspe")
+        run_stream(weekly, self.output, self._table.upsert, every)
+
+    def read(self) -> DataFrame:
+        return self._table.read()

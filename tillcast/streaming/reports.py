@@ -2,102 +2,81 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.layouts import DAYS, STORE_DAY
-from tillcast.models.forecaster import Forecaster
 from tillcast.operators.cleaning import clean_days, selling_days
 from tillcast.operators.fills import DAY_FILLS, add_tallies, fill_statistics, tally
 from tillcast.operators.merges import REPORT_ORDER, has_store_day, latest_per_key
-from tillcast.plans.features import FittedFeatures
-from tillcast.sources.tables import small_table
-from tillcast.streaming.runner import first_deliveries, run_stream
+from tillcast.streaming.runner import run_on_first_deliveries
 from tillcast.streaming.sinks import AppendTable, UpsertTable
 
 
-def for_each_new_report(
-    reports: DataFrame, output: str, handle_batch: Callable[[DataFrame, int], None], every: str | None
-) -> None:
-    """Run a stream whose batches hold the reports that have not come before.
+class LatestReports:
+    """The latest report on each store-day. Reports without a store or a date are quarantined."""
 
-    A batch is cached while it is handled, because each new reading of it would go through the state again.
-    """
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.output = output
+        self._table = UpsertTable(spark, f"{output}/store_days", STORE_DAY, _latest_report)
+        self._quarantine = AppendTable(spark, f"{output}/quarantine")
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            batch.persist().count()
-            handle_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def run(self, reports: DataFrame, every: str | None = None) -> None:
+        run_on_first_deliveries(reports, "report_id", self.output, self._upsert, every)
 
-    run_stream(first_deliveries(reports, "report_id"), output, handle_cached, every)
+    def read(self) -> DataFrame:
+        """The day columns as last reported, that report's `report_id`, and the day's `n_reports`."""
+        return self._table.read().select(*DAYS.names, "report_id", "n_reports")
 
+    def quarantine(self) -> DataFrame:
+        return self._quarantine.read()
 
-def upsert_reports(reports: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep `<output>/store_days` at the latest report on each store-day, with the number of its reports.
-
-    Reports without a store or a date go to `<output>/quarantine`.
-    """
-    spark = reports.sparkSession
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.where(has_store_day()).withColumn("n_reports", F.lit(1).cast("bigint"))
-
-    table = UpsertTable(spark, f"{output}/store_days", counted(reports).schema, STORE_DAY, _latest_report)
-    quarantine = AppendTable(spark, f"{output}/quarantine", reports.schema)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch.where(~has_store_day()), batch_id)
-        table.upsert(_latest_report(counted(batch), STORE_DAY), batch_id)
-
-    for_each_new_report(reports, output, upsert, every)
-    return table.read().select(*DAYS.names, "report_id", "n_reports")
+    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
+        self._quarantine.append(batch.where(~has_store_day()), batch_id)
+        counted = batch.where(has_store_day()).withColumn("n_reports", F.lit(1))
+        self._table.upsert(_latest_report(counted, STORE_DAY), batch_id)
 
 
 def _latest_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(rows, keys, REPORT_ORDER, summed=["n_reports"])
 
 
-def watch_fill_values(reports: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Per day of receipt and column: the values, the gaps, and the value that would fill them."""
-    by = ["received_on"]
-    selling = clean_days(reports).select(
-        "report_id", F.to_date("received_at").alias("received_on"), *DAY_FILLS.strategies
-    )
-    schema, keys = tally(selling, DAY_FILLS, by).schema, [*by, *DAY_FILLS.mode]
-    table = UpsertTable(reports.sparkSession, f"{output}/fill_tally", schema, keys, add_tallies)
+class FeedGaps:
+    """The gaps in the selling reports, per day of receipt."""
+
+    BY = ("received_on",)
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.output = output
+        self._tally = UpsertTable(spark, f"{output}/fill_tally", [*self.BY, *DAY_FILLS.mode], add_tallies)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(tally(batch, DAY_FILLS, by), batch_id)
+    def run(self, reports: DataFrame, every: str | None = None) -> None:
+        received_on = F.to_date("received_at").alias("received_on")
+        selling = clean_days(reports).select("report_id", received_on, *DAY_FILLS.strategies)
+        run_on_first_deliveries(selling, "report_id", self.output, self._add, every)
 
-    for_each_new_report(selling, output, add, every)
-    return fill_statistics(table.read(), DAY_FILLS, by)
+    def read(self) -> DataFrame:
+        """Per day of receipt and column: the values, the gaps, and the value that would fill them."""
+        return fill_statistics(self._tally.read(), DAY_FILLS, self.BY)
 
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        self._tally.upsert(tally(batch, DAY_FILLS, self.BY), batch_id)
 
-def append_features(
-    reports: DataFrame, features: FittedFeatures, output: str, every: str | None = None
-) -> DataFrame:
-    """Add the features of each selling report of a trained store to `<output>/features`, once."""
-    return _append_once(reports, features.transform, output, "features", every)
 
+class ScoredReports:
+    """One derived row for each selling report of a trained store, however often the report is delivered."""
 
-def append_predictions(
-    reports: DataFrame, forecaster: Forecaster, output: str, every: str | None = None
-) -> DataFrame:
-    """Add the expected sales of each selling report of a trained store to `<output>/predictions`, once."""
-    return _append_once(reports, forecaster.predict, output, "predictions", every)
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.output = output
+        self._table = AppendTable(spark, f"{output}/scored_reports")
 
+    def run(self, reports: DataFrame, derive: Callable[..., DataFrame], every: str | None = None) -> None:
+        """`derive` is the `transform` of fitted features or the `predict` of a forecaster."""
 
-def _append_once(
-    reports: DataFrame, derive: Callable[..., DataFrame], output: str, name: str, every: str | None
-) -> DataFrame:
-    spark = reports.sparkSession
-    schema = derive(small_table(spark, [], reports.schema.toDDL()), keep=["report_id"]).schema
-    table = AppendTable(spark, f"{output}/{name}", schema)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self._table.append(derive(batch, keep=["report_id"]), batch_id)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(derive(batch, keep=["report_id"]), batch_id)
+        run_on_first_deliveries(selling_days(reports), "report_id", self.output, append, every)
 
-    for_each_new_report(selling_days(reports), output, append, every)
-    return table.read()
+    def read(self) -> DataFrame:
+        return self._table.read()

@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BYTES_PER_CORE_AND_BATCH = 256 * 1024**2
+BatchHandler = Callable[[DataFrame, int], None]
+
+BATCH_BYTES_PER_CORE = 256 * 1024**2
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,30 +22,13 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A file source takes a single file only when it is named by a pattern.
     folder, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def first_deliveries(messages: DataFrame, key: str) -> DataFrame:
-    """Each message once, in the micro-batch in which its key first arrives. Needs the update output mode.
-
-    `dropDuplicates` would send all copies of a message to one task. An aggregate merges them before the
-    shuffle. In a stream `current_timestamp` is the batch's own time, the same on replay, so a message is new
-    exactly when it was first and last seen at the same time.
-    """
-    seen = messages.withColumn("_seen_at", F.current_timestamp()).groupBy(key)
-    seen = seen.agg(
-        F.any_value(F.struct(*messages.columns)).alias("message"),
-        (F.min("_seen_at") == F.max("_seen_at")).alias("is_new"),
-    )
-    return seen.where("is_new").select("message.*")
-
-
-def run_stream(
-    rows: DataFrame, output: str, handle_batch: Callable[[DataFrame, int], None], every: str | None = None
-) -> None:
+def run_stream(rows: DataFrame, output: str, handle_batch: BatchHandler, every: str | None = None) -> None:
     """Hand each micro-batch's new or changed rows to `handle_batch`, with the batch's number.
 
     The call returns once all that has arrived is processed, or with `every`, such as '1 minute', keeps going.
@@ -59,6 +44,35 @@ def run_stream(
         query.stop()
 
 
+def run_on_first_deliveries(
+    messages: DataFrame, key: str, output: str, handle_batch: BatchHandler, every: str | None = None
+) -> None:
+    """Run a stream whose batches hold only the messages whose key has not come before, each once.
+
+    `dropDuplicates` would send all copies of a message to one task; an aggregate merges them before the
+    shuffle. In a stream `current_timestamp` is the batch's own time, the same on replay, so a message is new
+    exactly when it was first and last seen at the same time.
+    """
+    seen = (
+        messages.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.any_value(F.struct(*messages.columns)).alias("message"),
+            (F.min("_seen_at") == F.max("_seen_at")).alias("is_new"),
+        )
+    )
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        # Every reading of an uncached batch would go through the state store again.
+        try:
+            batch.persist().count()
+            handle_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_stream(seen.where("is_new").select("message.*"), output, handle_cached, every)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that never expires outgrows the heap, so it goes to RocksDB unless the session names a store."""

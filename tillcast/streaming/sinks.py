@@ -9,89 +9,94 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.operators.merges import latest_per_key
 from tillcast.sources import files
-from tillcast.sources.tables import read_folders, write_table
+from tillcast.sources.tables import write_table
 
 BATCHES_PER_SNAPSHOT = 32
 
 
 @dataclass(frozen=True)
-class BatchFolders:
+class AppendTable:
+    """A table to which each batch adds its rows."""
+
     spark: SparkSession
     path: str
 
-    def of(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
-
-    def complete(self) -> list[str]:
-        """The completely written folders, oldest first. Batches run in turn, so only the last can be partial."""
-        folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)]
-        return folders[:-1] if folders and not files.exists(self.spark, f"{folders[-1]}/_SUCCESS") else folders
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        write_table(rows, self.folder(batch_id))
 
+    def read(self) -> DataFrame:
+        return _scan(self.spark, self.path, self.complete_folders())
 
-class AppendTable:
-    """A table to which each batch adds its rows."""
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch-{batch_id:010d}"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.folders, self.schema = spark, BatchFolders(spark, path), schema
+    def complete_folders(self) -> list[str]:
+        """The written folders, oldest first. Batches run in turn, so only the last one can be partial."""
+        folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)]
+        if folders and not files.exists(self.spark, f"{folders[-1]}/_SUCCESS"):
+            return folders[:-1]
+        return folders
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_table(rows, self.folders.of(batch_id))
 
-    def read(self) -> DataFrame:
-        return read_folders(self.spark, self.folders.complete(), self.schema.toDDL())
+def latest_batch_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return latest_per_key(rows, keys, ["batch_id"])
 
 
+@dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, which a batch changes at the cost of its own rows only.
 
     A batch writes its changes, and reading merges them with the last snapshot. Every `snapshot_every` batches
     write a new snapshot instead, which bounds the reader's work. `merge` reduces any rows, which carry their
-    `batch_id`, to one per key; by default the latest batch wins.
+    `batch_id`, to one per key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
-        snapshot_every: int = BATCHES_PER_SNAPSHOT,
-    ) -> None:
-        self.spark, self.schema, self.keys, self.snapshot_every = spark, schema, keys, snapshot_every
-        self.merge = merge or (lambda rows, keys: latest_per_key(rows, keys, ["batch_id"]))
-        self.changes = BatchFolders(spark, f"{path}/changes")
-        self.snapshots = BatchFolders(spark, f"{path}/snapshots")
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_batch_wins
+    snapshot_every: int = BATCHES_PER_SNAPSHOT
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record a batch's rows, which must have one row per key."""
-        rows, number = rows.select(*self.schema.names), F.lit(batch_id).cast("bigint")
+        number = F.lit(batch_id).cast("bigint")
+        rows = rows.withColumn("batch_id", number)
         if batch_id % self.snapshot_every:
-            write_table(rows.withColumn("batch_id", number), self.changes.of(batch_id))
+            self._changes.append(rows, batch_id)
             return
         if earlier := self._live_folders(before=batch_id):
-            rows = self._merged(self._scan(earlier).unionByName(rows.withColumn("batch_id", number)))
-        write_table(rows.withColumn("batch_id", number), self.snapshots.of(batch_id))
+            rows = self._merged(rows.unionByName(_scan(self.spark, self.path, earlier)))
+        self._snapshots.append(rows.withColumn("batch_id", number), batch_id)
 
     def read(self) -> DataFrame:
         folders = self._live_folders()
-        rows = self._scan(folders)
-        return self._merged(rows) if len(folders) > 1 else rows.drop("batch_id")
+        rows = _scan(self.spark, self.path, folders)
+        return (self._merged(rows) if len(folders) > 1 else rows).drop("batch_id")
+
+    @property
+    def _changes(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/changes")
+
+    @property
+    def _snapshots(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/snapshots")
 
     def _live_folders(self, before: float = float("inf")) -> list[str]:
-        snapshot = [folder for folder in self.snapshots.complete() if _batch_id(folder) < before][-1:]
+        snapshot = [folder for folder in self._snapshots.complete_folders() if _batch_id(folder) < before][-1:]
         since = _batch_id(snapshot[0]) if snapshot else -1
-        return snapshot + [folder for folder in self.changes.complete() if since < _batch_id(folder) < before]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return read_folders(self.spark, folders, f"{self.schema.toDDL()}, batch_id bigint")
+        return snapshot + [folder for folder in self._changes.complete_folders() if since < _batch_id(folder) < before]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows, self.keys).select(*self.schema.names)
+        return self.merge(rows, self.keys).select(*rows.columns)
+
+
+def _scan(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        raise FileNotFoundError(f"no batch has been written to {path}")
+    return spark.read.parquet(*folders)
 
 
 def _batch_id(folder: str) -> int:
