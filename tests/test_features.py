@@ -139,6 +139,12 @@ class TestFeaturePlan:
         assert matrix.means["rain.mm"] == 2.5 and matrix.means["customer_per_day"] == 5
         assert not {"note", "sales_amount"} & {feature.name for feature in matrix.inputs}
 
+    @pytest.mark.parametrize("data_type, customers", [("bigint", 2**63 - 1), ("int", -7), ("double", 9.5)])
+    def test_footfall_is_rounded_down_whatever_the_type(self, history, stores, output, data_type, customers):
+        same = history.withColumns({"customers": F.lit(customers).cast(data_type), "is_open": F.lit(1)})
+        fitted = FeaturePlan().fit(same, stores, output)
+        assert set(column(fitted.stores, "customer_per_day")) == {customers // 1}
+
     def test_calendar_features_can_be_encoded(self, history, stores, output):
         fitted = FeaturePlan(encoding=EncodingPlan(frequency=["week_of_year"])).fit(history, stores, output)
         assert sorted(column(fitted.transform(history), "week_of_year_freq")) == [0.2, 0.8, 0.8, 0.8, 0.8]

@@ -53,7 +53,8 @@ class TestFixedRounds:
         settings = BoostingSettings(rounds=3, depth=3, rate=0.5, target_scale="log2")
         curve = errors_by_round(rows, fit_ensemble(rows, settings), settings.scale)
         shorter = [fit_ensemble(rows, replace(settings, rounds=rounds)) for rounds in (1, 2, 3)]
-        assert [point.valid_rmspe for point in curve] == pytest.approx([valid_error(rows, e, settings) for e in shorter])
+        errors = [valid_error(rows, ensemble, settings) for ensemble in shorter]
+        assert [point.valid_rmspe for point in curve] == pytest.approx(errors)
 
 
 class TestEarlyStopping:

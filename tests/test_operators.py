@@ -25,6 +25,12 @@ class TestFills:
         assert filled.collect() == [(-2, 2.5), (-3, 3.25), (-3, 2.0), (-2, 2.0)]
         assert filled.dtypes == rows.dtypes
 
+    def test_mean_is_exact_where_the_sum_outgrows_64_bits(self, spark):
+        values = [2**63 - 1, 2**63 - 2, 2**63 - 9, -5]
+        rows = small_table(spark, [(value, -value) for value in values], "a bigint, b bigint")
+        mean = sum(values) // 4
+        assert fit_fills(rows, FillRules(mean=["a", "b"])) == {"a": str(mean), "b": str(-mean)}
+
     def test_tied_modes_go_to_the_smallest_number_or_text(self, spark):
         rows = small_table(spark, [(10, "10"), (2, "2"), *[(None, None)] * 3], "number int, text string")
         assert fit_fills(rows, FillRules(mode=["number", "text"])) == {"number": "2", "text": "10"}
@@ -99,9 +105,9 @@ class TestSplit:
 
 
 class TestColumns:
-    def test_alignment_orders_drops_and_adds_indicators(self, spark):
+    def test_alignment_orders_columns_and_drops_extra_ones(self, spark):
         rows = small_table(spark, [(1, 2, 3)], "b int, extra int, `a.x` int")
-        assert align_columns(rows, ["a.x", "new", "b"], indicators=["new"]).collect() == [(3, 0, 1)]
+        assert align_columns(rows, ["a.x", "b"]).collect() == [(3, 1)]
         with pytest.raises(MissingColumnError, match="new"):
             align_columns(rows, ["a.x", "new"])
 

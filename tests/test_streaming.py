@@ -25,8 +25,8 @@ def stop_and_resume(spark, odd_dir, tmp_path, monkeypatch):
         feed, writes = f"{tmp_path}/feed", count(1)
         read_table(spark, odd_dir, feed_name).repartition(3).write.parquet(feed)
 
-        def write_then_stop(*args):
-            write_table(*args)
+        def write_then_stop(*args, **options):
+            write_table(*args, **options)
             if next(writes) == writes_before_stop:
                 raise Stop
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
+
+WIDE_INTEGER = "decimal(38,0)"
 
 
 def quoted(name: str) -> str:
@@ -33,6 +35,17 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def exact_sum(rows: DataFrame, name: str) -> Column:
+    """The sum of a column's values. Whole numbers give a decimal, which no 64-bit values can overflow.
+
+    Their upper and lower halves are added up apart, which is several times faster than adding decimals.
+    """
+    if not isinstance(rows.schema[name].dataType, IntegralType):
+        return F.sum(observed(rows, name))
+    upper, lower = f"sum({quoted(name)} DIV {2**32})", f"sum({quoted(name)} % {2**32})"
+    return F.expr(f"CAST({upper} AS {WIDE_INTEGER}) * {2**32} + {lower}")
+
+
 def truncated_quotient(dividend: Column, count: Column) -> Column:
     """`dividend / count` rounded toward zero without passing through a double; null if the count is 0."""
     return F.when(count > 0, F.call_function("div", dividend, count))

@@ -100,8 +100,9 @@ class Backfill:
 
     def _in_month(self, month: str) -> Column:
         """A plain range of dates, which the scan can use to skip other months' files."""
-        day = F.col("sale_date")
-        return day.isNull() if month == NO_MONTH else day.between(*[F.lit(end).cast("date") for end in self.spans[month]])
+        if month == NO_MONTH:
+            return F.col("sale_date").isNull()
+        return F.col("sale_date").between(*[F.lit(day).cast("date") for day in self.spans[month]])
 
 
 def _spans(history: DataFrame) -> dict[str, list[str | None]]:

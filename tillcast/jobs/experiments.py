@@ -16,7 +16,7 @@ from tillcast.session import map_concurrently
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import small_table
 
-_ERRORS = "n_scored bigint, constant_rmspe double, rmspe double"
+_ERRORS = "constant_rmspe double, rmspe double"
 
 
 def _try_plan(
@@ -41,7 +41,7 @@ def compare_plans(
     errors = {name: row for name, (_, row) in zip(plans, results)}
     best = min(errors, key=lambda name: errors[name].rmspe if errors[name].n_scored else float("inf"))
     rows = [(name, *row, name == best) for name, row in errors.items()]
-    return small_table(spark, rows, f"plan string, {_ERRORS}, is_best boolean")
+    return small_table(spark, rows, f"plan string, n_scored bigint, {_ERRORS}, is_best boolean")
 
 
 def store_encoding_plans(base: FeaturePlan = FeaturePlan()) -> dict[str, FeaturePlan]:
@@ -73,5 +73,5 @@ def backtest(
         n_train, errors = _try_plan(history.where(day < cut), stores, month, plan, settings)
         return cut, n_train, *errors
 
-    results = small_table(spark, map_concurrently(spark, test_cut, cut_dates), f"cut_date date, n_train bigint, {_ERRORS}")
-    return results.withColumnRenamed("n_scored", "n_test")
+    results = map_concurrently(spark, test_cut, cut_dates)
+    return small_table(spark, results, f"cut_date date, n_train bigint, n_test bigint, {_ERRORS}")

@@ -16,6 +16,7 @@ from tillcast.sources.deliveries import (
     header_names,
     is_data_line,
     parse_lines,
+    parse_records,
     read_accepted,
     read_lines,
     read_quarantine,
@@ -43,7 +44,7 @@ class DayTable:
         earlier = [f"{load}/files" for load in self._loads.published()]
         loaded = read_folders(self.spark, earlier, "file_id bigint, file_name string") if earlier else None
         with self._loads.publish() as load:
-            records = write_records(self.spark, delivery, DAYS, f"{load}/records", loaded)
+            records = write_records(parse_records(self.spark, delivery, DAYS, loaded), f"{load}/records")
             if strict:
                 _stop_at_malformed_date(read_quarantine(self.spark, [f"{load}/records"]))
             write_table(records.select("file_id", "file_name").distinct(), f"{load}/files")
@@ -83,7 +84,7 @@ class StoreTable:
     def load(self, delivery: Delivery) -> None:
         """Replace the table by the last accepted line of each store. Damaged lines go to the quarantine."""
         with self._versions.publish() as version:
-            write_records(self.spark, delivery, STORES, f"{version}/records")
+            write_records(parse_records(self.spark, delivery, STORES), f"{version}/records")
             latest = latest_store_lines(read_accepted(self.spark, [f"{version}/records"], STORES))
             write_table(latest.select(*STORES.names, "file_id", "line_no"), f"{version}/table")
 
@@ -127,15 +128,17 @@ def load_as_delivered(
 ) -> DataFrame:
     """The accepted lines with the columns that the files do have; the rest is quarantined in `folder`.
 
-    Known columns that no file has are left out. Unknown ones keep their header as their name, unless it
-    clashes with another or one of `taken`, and become numbers if all their values are.
+    A known column may go by its header or, in an exported table, by its name; if no file has it, it is left out.
+    An unknown one is named after its header, apart from the others and from `taken`, and becomes a number if all
+    its values are.
     """
     headers = _headers(spark, delivery)
-    unknown = sorted(headers - {*known.headers, *INDEX_HEADERS})
+    fields = [field if field.header in headers else field._replace(header=field.name) for field in known.fields]
+    kept = [field for field in fields if field.header in headers or field.name in known.required]
+    unknown = sorted(headers - {field.header for field in kept} - set(INDEX_HEADERS))
     names = distinct_names(unknown, taken=[*known.names, *_LINE_COLUMNS, *taken])
-    kept = [field for field in known.fields if field.header in headers or field.name in known.required]
     layout = Layout((*kept, *[Field(*pair, "string") for pair in zip(unknown, names)]), known.required)
-    write_records(spark, delivery, layout, folder)
+    write_records(parse_records(spark, delivery, layout), folder)
     return _with_numbers(read_accepted(spark, [folder], layout), names)
 
 

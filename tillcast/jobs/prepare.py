@@ -8,10 +8,12 @@ from tillcast.operators.calendar import CALENDAR_FEATURES
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.fills import DAY_FILLS, FillRules, apply_fills, count_gaps, fit_fills
 from tillcast.plans.features import BOOKKEEPING, FeaturePlan, FittedFeatures
+from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.csv_tables import read_csv, write_csv
 from tillcast.sources.deliveries import Delivery
 from tillcast.sources.tables import write_table
+from tillcast.sources.versions import Versions
 
 
 def publish_clean_history(history: DataFrame, output: str, rules: FillRules = DAY_FILLS) -> DataFrame:
@@ -19,7 +21,7 @@ def publish_clean_history(history: DataFrame, output: str, rules: FillRules = DA
     days = clean_days(history)
     fills = fit_fills(days, rules)
     filled = apply_fills(days.withColumn("n_filled", count_gaps(days, list(fills))), fills)
-    table = write_table(filled, f"{output}/clean_history")
+    table = write_table(filled, f"{output}/clean_history", replace=True)
     files.write_json(history.sparkSession, f"{output}/fill_values.json", fills)
     return table
 
@@ -38,10 +40,17 @@ def read_enriched_stores(spark: SparkSession, path: str) -> DataFrame:
 def load_any_layout(
     spark: SparkSession, day_files: Delivery, store_files: Delivery, output: str, plan: FeaturePlan = FeaturePlan()
 ) -> tuple[DataFrame, DataFrame]:
-    """The history and the store table with whatever columns their files have, under names that do not clash."""
+    """The history and the store table with whatever columns their files have.
+
+    Each run keeps its typed and its quarantined lines in a version of `<output>/inputs`.
+    """
     derived = (*DAYS.names, *ENRICHED_STORES.names, *CALENDAR_FEATURES, *plan.encoding.outputs, *BOOKKEEPING)
-    history = load_as_delivered(spark, day_files, DAYS, f"{output}/day_records", derived)
-    stores = load_as_delivered(spark, store_files, STORES, f"{output}/store_records", (*derived, *history.columns))
+    with Versions(spark, f"{output}/inputs").publish() as folder:
+        history, stores = run_concurrently(
+            spark,
+            lambda: load_as_delivered(spark, day_files, DAYS, f"{folder}/days", derived),
+            lambda: load_as_delivered(spark, store_files, STORES, f"{folder}/stores", derived),
+        )
     return history, latest_store_lines(stores)
 
 
@@ -50,4 +59,4 @@ def export_wide_features(
 ) -> DataFrame:
     """Write the training table with one named column per indicator, for tools that cannot read arrays."""
     features = plan.fit(history, stores, f"{output}/fitted_features")
-    return write_table(features.widen(features.transform(history)), f"{output}/wide_features")
+    return write_table(features.widen(features.transform(history)), f"{output}/wide_features", replace=True)

@@ -54,7 +54,7 @@ def write_predictions(
     days: DataFrame, model_dir: str, output: str, options: ScoringOptions = ScoringOptions()
 ) -> DataFrame:
     """Replace `<output>/predictions` by a prediction for every row that the forecaster can score."""
-    return write_table(options.load(model_dir, days).predict(days), f"{output}/predictions")
+    return write_table(options.load(model_dir, days).predict(days), f"{output}/predictions", replace=True)
 
 
 def write_forecasts(
@@ -68,7 +68,7 @@ def write_forecasts(
     shown = present([*STORE_DAY, "promo"], planned.columns)
     forecaster = options.load(model_dir, planned)
     predicted = forecaster.predict(planned.withColumn("as_planned", F.struct(*shown)), keep=["as_planned"])
-    forecasts = write_table(predicted.select("as_planned.*", "predicted_sales"), f"{output}/forecasts")
+    forecasts = write_table(predicted.select("as_planned.*", "predicted_sales"), f"{output}/forecasts", replace=True)
 
     n_planned, n_forecast = planned.count(), forecasts.count()
     report = {"n_planned": n_planned, "n_forecast": n_forecast, "n_no_trained_store": n_planned - n_forecast}

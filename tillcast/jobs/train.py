@@ -17,7 +17,7 @@ from tillcast.operators.digests import fingerprint
 from tillcast.operators.merges import merge_reports
 from tillcast.operators.splits import VALID_SHARE
 from tillcast.plans.features import FeaturePlan
-from tillcast.session import map_concurrently
+from tillcast.session import map_concurrently, run_concurrently
 from tillcast.sources.deliveries import Delivery
 from tillcast.sources.tables import small_table
 from tillcast.sources.versions import Versions
@@ -105,8 +105,7 @@ def train_from_files(
     """
     with Versions(spark, f"{model_dir}/inputs").publish() as folder:
         days, stores = DayTable(spark, f"{folder}/days"), StoreTable(spark, f"{folder}/stores")
-        days.load(day_files)
-        stores.load(store_files)
+        run_concurrently(spark, lambda: days.load(day_files), lambda: stores.load(store_files))
     history = days.rows()
     summary = train(history, stores.rows(), model_dir, settings, plan).summary()
     return summary.select(F.lit(history.count()).cast("bigint").alias("n_accepted"), "*")
@@ -176,16 +175,17 @@ def retrain(
     rows that both can score.
     """
     spark = history.sparkSession
+    valid_share = VALID_SHARE if settings.patience else 0
 
-    def obtain(candidate: str) -> Forecaster:
-        if candidate == "retrained":
-            merged = merge_reports(history, reports)
-            return train(merged, stores, f"{model_dir}/candidate", settings, plan, valid_share=0).forecaster
-        if forecaster_versions(spark, model_dir).latest():
-            return load_forecaster(spark, model_dir)
-        return train(history, stores, model_dir, settings, plan, valid_share=0).forecaster
+    def learn(days: DataFrame, folder: str) -> Forecaster:
+        return train(days, stores, folder, settings, plan, valid_share).forecaster
 
-    current, retrained = map_concurrently(spark, obtain, ["current", "retrained"])
+    is_deployed = forecaster_versions(spark, model_dir).latest() is not None
+    current, retrained = run_concurrently(
+        spark,
+        lambda: load_forecaster(spark, model_dir) if is_deployed else learn(history, model_dir),
+        lambda: learn(merge_reports(history, reports), f"{model_dir}/candidate"),
+    )
     old = _errors_on_shared_stores(current, retrained, holdout)
     new = _errors_on_shared_stores(retrained, current, holdout)
     improved = new.n_scored > 0 and new.rmspe < old.rmspe

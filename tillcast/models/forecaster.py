@@ -59,8 +59,7 @@ class Forecaster:
         """The `keep` columns, the store, the date, the sales if known, and `predicted_sales` in plain sales."""
         table = self.features.transform(days, keep)
         scored = self.score(table.withColumn("features", self.matrix.vector()))
-        names = dict.fromkeys([*keep, *STORE_DAY, LABEL, "predicted_sales"])
-        return align_columns(scored, present(names, scored.columns))
+        return align_columns(scored, present([*keep, *STORE_DAY, LABEL, "predicted_sales"], scored.columns))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_sales` to rows that have their `features` vector."""

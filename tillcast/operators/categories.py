@@ -95,7 +95,7 @@ class CategoryTables:
             target = smoothed_mean(F.col("label_sum"), F.col("label_count"), F.lit(label_mean), midpoint, width)
             lookups = counts.withColumns({"row_share": F.col("n_rows") / n_rows, "target_value": target})
             column_no = F.array_position(F.lit(list(columns)), F.col("column_name")).alias("column_no")
-            write_table(lookups.select(*LOOKUP_COLUMNS, column_no), f"{path}/lookups", partition_by=["column_no"])
+            write_table(lookups.select(*LOOKUP_COLUMNS, column_no), f"{path}/lookups", ["column_no"], replace=True)
         types = {name: tallied.schema[name].dataType.simpleString() for name in columns}
         summary = {"types": types, "n_rows": n_rows, "label_mean": label_mean}
         files.write_json(spark, f"{path}/categories.json", summary)

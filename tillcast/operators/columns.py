@@ -3,15 +3,19 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillcast.exceptions import MissingColumnError
 from tillcast.functions.values import named
 
 
+def unique(names: Iterable[str]) -> tuple[str, ...]:
+    """The names in their order, each once."""
+    return tuple(dict.fromkeys(names))
+
+
 def present(names: Iterable[str], columns: Sequence[str]) -> tuple[str, ...]:
-    """Those of the names that are among the columns. Rules for absent columns are skipped this way."""
-    return tuple(name for name in names if name in columns)
+    """Those of the names that are among the columns, each once. Rules for absent columns are skipped this way."""
+    return unique(name for name in names if name in columns)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -20,11 +24,10 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnError(f"the input lacks the column {', '.join(absent)}")
 
 
-def align_columns(rows: DataFrame, names: Sequence[str], indicators: Iterable[str] = ()) -> DataFrame:
-    """Exactly the named columns in that order. An absent indicator is 0; any other absence is an error."""
-    unseen = set(indicators) - set(rows.columns)
-    require_columns(rows, [name for name in names if name not in unseen])
-    return rows.select(*[F.lit(0).alias(name) if name in unseen else named(name) for name in names])
+def align_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Exactly the named columns in that order. An absent one stops the job by name."""
+    require_columns(rows, names)
+    return rows.select(*map(named, names))
 
 
 def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

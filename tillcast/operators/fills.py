@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillcast.exceptions import NothingToFillError
-from tillcast.functions.values import observed, quoted
-from tillcast.operators.columns import present
+from tillcast.functions.values import exact_sum, observed, quoted
+from tillcast.operators.columns import present, unique
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ STORE_FILLS = FillRules(
 
 def tally(rows: DataFrame, rules: FillRules, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """Group by `by` and the mode columns: `n_rows`, `<name>_sum` and `<name>_count` per mean column, `extra`."""
-    keys = [observed(rows, name).alias(name) for name in dict.fromkeys([*by, *rules.mode])]
-    sums = [F.sum(observed(rows, name)).alias(f"{name}_sum") for name in rules.mean]
+    keys = [observed(rows, name).alias(name) for name in unique([*by, *rules.mode])]
+    sums = [exact_sum(rows, name).alias(f"{name}_sum") for name in rules.mean]
     counts = [F.count(observed(rows, name)).alias(f"{name}_count") for name in rules.mean]
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *sums, *counts, *extra)
 
@@ -60,9 +60,9 @@ def add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fill_statistics(tallied: DataFrame, rules: FillRules, by: Sequence[str] = ()) -> DataFrame:
     """Per `by` and `column_name`: `n_present`, `n_missing`, and `fill_value` as text, null without values."""
     entries = [_mean_entry(name) for name in rules.mean] + [_mode_entry(tallied, name) for name in rules.mode]
-    spread = tallied.select(*by, "n_rows", F.expr(f"posexplode(array({', '.join(entries)})) AS (at, entry)"))
-    spread = spread.select(*by, "n_rows", F.get(F.lit([*rules.mean, *rules.mode]), "at").alias("column_name"), "entry.*")
-    per_value = add_tallies(spread, [*by, "column_name", "number", "text"])
+    column_name = F.get(F.lit([*rules.mean, *rules.mode]), "pos").alias("column_name")
+    spread = tallied.select(*by, "n_rows", F.posexplode(F.array(*entries)))
+    per_value = add_tallies(spread.select(*by, "n_rows", column_name, "col.*"), [*by, "column_name", "number", "text"])
     mode = "min_by(text, struct(-n_present, number, text)) FILTER (WHERE text IS NOT NULL)"
     truncated_mean = "string(sum(value_sum) DIV nullif(sum(n_present), 0))"
     return per_value.groupBy(*by, "column_name").agg(
@@ -72,19 +72,19 @@ def fill_statistics(tallied: DataFrame, rules: FillRules, by: Sequence[str] = ()
     )
 
 
-def _mean_entry(name: str) -> str:
+def _mean_entry(name: str) -> Column:
     return _entry(n_present=quoted(f"{name}_count"), value_sum=quoted(f"{name}_sum"))
 
 
-def _mode_entry(tallied: DataFrame, name: str) -> str:
+def _mode_entry(tallied: DataFrame, name: str) -> Column:
     value = quoted(name)
     number = value if isinstance(tallied.schema[name].dataType, NumericType) else "NULL"
     return _entry(n_present=f"if({value} IS NULL, 0, n_rows)", number=number, text=value)
 
 
-def _entry(n_present: str, value_sum: str = "NULL", number: str = "NULL", text: str = "NULL") -> str:
+def _entry(n_present: str, value_sum: str = "NULL", number: str = "NULL", text: str = "NULL") -> Column:
     """One column's part of a tally row. `number` is there so that tied numbers sort as numbers."""
-    return (
+    return F.expr(
         f"struct(double({number}) AS number, string({text}) AS text, {n_present} AS n_present, "
         f"CAST({value_sum} AS DECIMAL(38, 6)) AS value_sum)"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.values import floored_quotient, truncated_quotient
+from tillcast.functions.values import WIDE_INTEGER, floored_quotient, truncated_quotient
 from tillcast.operators.cleaning import selling_days
 from tillcast.operators.fills import FillRules, tally
 
@@ -32,7 +32,8 @@ def mean_customers(tallied: DataFrame) -> Column:
 
 def customers_total(fill: Column) -> Column:
     """The customers of a tally row, each gap counting as `fill`."""
-    return F.coalesce("customers_sum", F.lit(0)) + (F.col("n_rows") - F.col("customers_count")) * fill
+    n_gaps = F.col("n_rows") - F.col("customers_count")
+    return F.floor(F.coalesce("customers_sum", F.lit(0)) + n_gaps * fill.cast(WIDE_INTEGER))
 
 
 def store_footfall(tallied: DataFrame, fill: Column | None = None) -> DataFrame:
@@ -41,9 +42,14 @@ def store_footfall(tallied: DataFrame, fill: Column | None = None) -> DataFrame:
     Gaps count as `fill`, by default the tally's own mean. `customer_per_day` is rounded down, and is null
     for a store that never says whether it is open.
     """
-    fill = mean_customers(tallied) if fill is None else fill
-    totals = tallied.select("store_id", "n_rows", customers_total(fill).alias("customers_total"), "open_count")
-    return totals.withColumn("customer_per_day", floored_quotient(F.floor("customers_total"), F.col("open_count")))
+    customers = customers_total(mean_customers(tallied) if fill is None else fill)
+    return tallied.withColumn("customers", customers).select(
+        "store_id",
+        "n_rows",
+        F.col("customers").cast("bigint").alias("customers_total"),
+        "open_count",
+        floored_quotient(F.col("customers"), F.col("open_count")).alias("customer_per_day"),
+    )
 
 
 def known_footfall(tallied: DataFrame, stores: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Joins from a large table with hot keys to a lookup table that has one row per key."""
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.sketches import frequent_items
 from tillcast.session import shuffle_width
 
+# A key is hot from this share of the rows on, so there are never more than a thousand hot keys.
 HOT_SHARE = 0.001
 
 
@@ -47,19 +48,3 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salted = rows.withColumn("_salt", F.spark_partition_id() % key_salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def frequent_items(rows: DataFrame, item: Column, least_share: float) -> DataFrame:
-    """The at most `1 / least_share` non-null items whose estimated `share` of all `n_rows` reaches it.
-
-    One pass fills a fixed-size sketch per task, so nothing per item is shuffled. The sketch has ten counters
-    for each item that could qualify, which keeps an estimate within a third of `least_share`.
-    """
-    n_items = ceil(1 / least_share) + 1
-    sketch = F.call_function("approx_top_k", item, F.lit(n_items), F.lit(10 * n_items))
-    return (
-        rows.agg(F.count("*").alias("n_rows"), sketch.alias("items"))
-        .select("n_rows", F.inline("items"))
-        .select("item", "n_rows", (F.col("count") / F.col("n_rows")).alias("share"))
-        .where(F.col("item").isNotNull() & (F.col("share") >= least_share))
-    )

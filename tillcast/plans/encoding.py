@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
 from tillcast.operators.categories import CategoryTables
-from tillcast.operators.columns import present
+from tillcast.operators.columns import present, unique
 from tillcast.operators.joins import join_stores
 from tillcast.sources import files
 from tillcast.sources.scratch import stored
@@ -55,8 +55,8 @@ class EncodingPlan:
         return cls(**config)
 
     @property
-    def columns(self) -> list[str]:
-        return list(dict.fromkeys(name for encoder in ENCODERS for name in getattr(self, encoder)))
+    def columns(self) -> tuple[str, ...]:
+        return unique(name for encoder in ENCODERS for name in getattr(self, encoder))
 
     @property
     def replaced(self) -> set[str]:

@@ -18,7 +18,7 @@ from tillcast.layouts import LABEL, STORE_DAY
 from tillcast.operators.calendar import CALENDAR_FEATURES, calendar_features, with_calendar_features
 from tillcast.operators.categories import CategoryTables, label_sums
 from tillcast.operators.cleaning import clean_days
-from tillcast.operators.columns import align_columns, distinct_names, present, require_columns
+from tillcast.operators.columns import align_columns, distinct_names, present, require_columns, unique
 from tillcast.operators.fills import (
     DAY_FILLS,
     STORE_FILLS,
@@ -90,6 +90,7 @@ class FeaturePlan:
         require_columns(history, ["store_id", LABEL])
         require_columns(stores, ["store_id"])
         spark, stores = history.sparkSession, stores.drop(*BOOKKEEPING)
+        stores = stores.toDF(*distinct_names(stores.columns, taken=set(history.columns) - {"store_id"}))
 
         (tallied, day_fills), store_fills = run_concurrently(
             spark, lambda: _tally_days(history, self), lambda: fit_fills(stores, self.store_fills)
@@ -97,12 +98,12 @@ class FeaturePlan:
         stores = apply_fills(stores, store_fills)
         encoding = self.encoding.fit(_with_store_columns(tallied, stores), f"{path}/encoding")
         enriched = _enrich(stores, tallied, day_fills)
-        encoded_stores = write_table(encoding.with_lookups(enriched), f"{path}/stores")
+        encoded_stores = write_table(encoding.with_lookups(enriched), f"{path}/stores", replace=True)
 
         unused = {*self.dropped, *BOOKKEEPING}
         needed = {*STORE_DAY, *encoding.plan.columns}
-        joined = list(dict.fromkeys([*history.columns, *enriched.columns]))
-        derived = [*joined, *calendar_features(joined), *encoding.plan.outputs]
+        joined = [*history.columns, *enriched.columns]
+        derived = unique([*joined, *calendar_features(joined), *encoding.plan.outputs])
         columns = [name for name in derived if name not in unused | encoding.plan.replaced]
         state = {
             "plan": asdict(self),
@@ -170,16 +171,17 @@ class FittedFeatures:
         An absent input stops the job, unless it is the label or named in `optional`.
         """
         require_columns(days, [name for name in self.day_inputs if name not in (LABEL, *optional)])
-        days = align_columns(days, list(dict.fromkeys([*keep, *present(self.day_inputs, days.columns)])))
+        days = align_columns(days, unique([*keep, *present(self.day_inputs, days.columns)]))
         filled = apply_fills(clean_days(days), self.day_fills)
         encoded = self.encoding.transform(_with_store_columns(filled, self.stores))
-        return align_columns(encoded, present(dict.fromkeys([*keep, *STORE_DAY, *self.columns]), encoded.columns))
+        return align_columns(encoded, present([*keep, *STORE_DAY, *self.columns], encoded.columns))
 
     def widen(self, table: DataFrame) -> DataFrame:
         """A transformed table with `one_hot` spread over one column `<column>_<value>` per indicator."""
         if ONE_HOT not in table.columns:
             return table
-        names = distinct_names([f.name for f in self.layout if f.kind == "indicator"], taken=table.columns)
+        indicators = [feature.name for feature in self.layout if feature.kind == "indicator"]
+        names = distinct_names(indicators, taken=table.columns)
         columns = [named(name) for name in table.columns]
         at = table.columns.index(ONE_HOT)
         columns[at : at + 1] = [F.col(ONE_HOT)[number].alias(name) for number, name in enumerate(names)]
@@ -200,8 +202,10 @@ class FittedFeatures:
 
     def with_stores(self, enriched: DataFrame) -> "FittedFeatures":
         """The same state with another enriched store table, such as a corrected copy of the published CSV."""
-        enriched = apply_fills(align_columns(enriched, self.enriched_stores.columns), self.store_fills)
-        return replace(self, stores=self.encoding.encoded_stores(enriched))
+        saved = self.enriched_stores.schema
+        require_columns(enriched, saved.names)
+        typed = enriched.select(*[named(field.name).cast(field.dataType).alias(field.name) for field in saved])
+        return replace(self, stores=self.encoding.encoded_stores(apply_fills(typed, self.store_fills)))
 
 
 def _tally_days(days: DataFrame, plan: FeaturePlan) -> tuple[DataFrame, dict[str, str]]:
@@ -210,7 +214,7 @@ def _tally_days(days: DataFrame, plan: FeaturePlan) -> tuple[DataFrame, dict[str
     encoded = ["sale_date" if name in CALENDAR_FEATURES else name for name in plan.encoding.columns]
     summed, extra = rules, label_sums(days)
     if {"customers", "is_open"} <= set(days.columns):
-        summed = replace(rules, mean=tuple(dict.fromkeys([*rules.mean, "customers"])))
+        summed = replace(rules, mean=unique([*rules.mean, "customers"]))
         extra.append(open_count())
     by = ["store_id", *present(encoded, days.columns)]
     tallied = stored(tally(clean_days(days), summed, by, extra), "day-tally")
@@ -223,7 +227,7 @@ def _enrich(stores: DataFrame, tallied: DataFrame, day_fills: dict[str, str]) ->
     if "customer_per_day" in stores.columns or "open_count" not in tallied.columns:
         return stores.join(tallied.select("store_id").distinct(), "store_id")
     per_store = add_tallies(tallied.select("store_id", *FOOTFALL_SUMS), ["store_id"])
-    fill = F.lit(day_fills.get("customers", 0)).cast(tallied.schema["customers_sum"].dataType)
+    fill = F.lit(day_fills.get("customers", 0))
     return stores.join(store_footfall(per_store, fill).select("store_id", "customer_per_day"), "store_id")
 
 

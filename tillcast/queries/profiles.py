@@ -84,7 +84,8 @@ def weekly_sales_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each column of the training rows has, to choose its encoder."""
     history, stores = read_tables(spark, data_dir, "history_days", "stores")
-    values = {name: F.col(name) for name in (*STORE_DAY, "customers", *DEFAULT_ENCODING.one_hot, "competition_distance")}
+    columns = (*STORE_DAY, "customers", *DEFAULT_ENCODING.one_hot, "competition_distance")
+    values = {name: F.col(name) for name in columns}
     values["store_day"] = F.when(F.col("sale_date").isNotNull(), F.xxhash64(*STORE_DAY))
     return estimates.distinct_counts(join_stores(selling_days(history), stores), values)
 

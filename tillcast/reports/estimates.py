@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.joins import frequent_items
+from tillcast.operators.sketches import frequent_items, sketch_table
 from tillcast.reports.accuracy import restore_forecasts
 
 # A percentile is off by at most 1 / PERCENTILE_ACCURACY of the rows.
@@ -27,7 +27,7 @@ def distinct_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
                 F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
             )
         )
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return sketch_table(rows, F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def column_percentiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
@@ -38,7 +38,7 @@ def column_percentiles(rows: DataFrame, columns: Sequence[str], percentiles: Seq
         )
         for name in columns
     ]
-    per_column = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    per_column = sketch_table(rows, F.array(*entries).alias("entries")).select(F.inline("entries"))
     return _row_per_percentile(per_column, "column_name", "n_values", percentiles)
 
 

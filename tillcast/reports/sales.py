@@ -97,6 +97,6 @@ def weekly_totals(history: DataFrame, stores: DataFrame) -> DataFrame:
         "n_rows",
         "n_stores",
         "sales_total",
-        customers_total(mean_customers(type_weeks)).alias("customers_total"),
+        customers_total(mean_customers(type_weeks)).cast("bigint").alias("customers_total"),
         (F.col("sales_total") / F.col("n_rows")).alias("mean_sales"),
     )

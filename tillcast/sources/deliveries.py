@@ -113,8 +113,8 @@ def _with_positions(text: DataFrame) -> DataFrame:
 
 def _new_files(spark: SparkSession, path: str, loaded: DataFrame | None) -> DataFrame:
     """`file_name`, `modified` and a new `file_id` of each file that is not loaded yet. No content is read."""
-    listing = spark.read.format("binaryFile").load(path)
-    listing = listing.select(F.col("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("modified"))
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "modificationTime")
+    listing = listing.toDF("file_name", "modified")
     last_id = 0
     if loaded is not None:
         listing = listing.join(loaded, "file_name", "left_anti")
@@ -163,19 +163,23 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return align_columns(parsed.withColumn("reason", reason), [*lines.columns, *layout.names, "reason"])
 
 
-def write_records(
-    spark: SparkSession, delivery: Delivery, layout: Layout, folder: str, loaded: DataFrame | None = None
+def parse_records(
+    spark: SparkSession, delivery: Delivery, layout: Layout, loaded: DataFrame | None = None
 ) -> DataFrame:
-    """Parse a delivery once, and write typed rows and quarantined lines to their own parts of a folder."""
+    """Each data line of a delivery, typed, with its `status`. Only a 'rejected' line keeps its text."""
     lines, rejected = read_lines(spark, delivery, layout, loaded), F.col("reason").isNotNull()
     records = parse_lines(lines.where(is_data_line()), layout).drop("header")
-    records = records.withColumns(
+    return records.withColumns(
         {
             "line_text": F.when(rejected, F.col("line_text")),
             "status": F.when(rejected, "rejected").otherwise("accepted"),
         }
     )
-    return write_table(records, folder, partition_by=["status"])
+
+
+def write_records(records: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write typed rows and quarantined lines to their own parts of a folder, so that lines are parsed once."""
+    return write_table(records, folder, ["status"], replace)
 
 
 def read_accepted(spark: SparkSession, folders: list[str], layout: Layout) -> DataFrame:

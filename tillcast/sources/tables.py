@@ -33,9 +33,9 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows as the Parquet table at `path`, in place of an earlier one, and read them back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+    """Write the rows as a Parquet table and read them back. Only with `replace` may `path` already exist."""
+    rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from tillcast.functions.values import total
 from tillcast.layouts import DAYS, LABEL
 from tillcast.operators.calendar import within_dates_of
 from tillcast.operators.joins import join_lookup
-from tillcast.sources.deliveries import read_accepted, read_quarantine, write_records
+from tillcast.sources.deliveries import parse_records, read_accepted, read_quarantine, write_records
 from tillcast.sources.scratch import stored
 from tillcast.streaming.runner import run_stream
 from tillcast.streaming.sinks import AppendTable, UpsertTable
@@ -38,7 +38,7 @@ class ArrivingFiles:
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         """Distinct stores do not add up across batches, so the days that a batch touches are counted again."""
         folder = self._records.folder(batch_id)
-        write_records(self.spark, batch, DAYS, folder)
+        write_records(parse_records(self.spark, batch, DAYS), folder, replace=True)
         dates = stored(read_accepted(self.spark, [folder], DAYS).select("sale_date").distinct(), "touched-days")
         touched = join_lookup(self.rows().where(within_dates_of(dates)), dates, ["sale_date"], "left_semi")
         totals = touched.groupBy("sale_date").agg(

@@ -25,7 +25,7 @@ class AppendTable:
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_table(rows, self.folder(batch_id))
+        write_table(rows, self.folder(batch_id), replace=True)
 
     def read(self) -> DataFrame:
         return _scan(self.spark, self.path, self.complete_folders())
