@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support import run_sql
+from tillcast.models.boosting import COMPACT
 from tillcast.queries import forecasting, reference_sql, steps, streams
 
 DAY = ["store_id", "sale_date", "sales_amount"]
@@ -195,12 +196,12 @@ def test_train_gbt_log_target(result, exact):
 
 
 def test_early_stopping_curve(result):
-    assert_stopping_rule(result, rounds=10, patience=2)
+    assert_stopping_rule(result, rounds=COMPACT.rounds, patience=2)
 
 
 def test_persist_model(result):
-    assert list(result.round_no) == list(range(1, 11))
-    assert (result.n_nodes > 1).all() and (result.depth <= 8).all()
+    assert list(result.round_no) == list(range(1, COMPACT.rounds + 1))
+    assert (result.n_nodes > 1).all() and (result.depth <= COMPACT.depth).all()
 
 
 def test_predict_sales(result, exact):

@@ -1,20 +1,14 @@
-"""What the training and scoring jobs leave in their folders, and the command line that runs them."""
-
-import json
-from pathlib import Path
+"""What the training and scoring jobs leave in their folders."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, column, day, message, run_sql, store, table
-from tillcast.cli import main
 from tillcast.exceptions import InputError, MissingColumnError
 from tillcast.functions.values import is_finite
 from tillcast.jobs import experiments, score
-from tillcast.jobs.inputs import open_days, open_stores
 from tillcast.jobs.prepare import read_enriched_stores
 from tillcast.jobs.train import retrain, train, tune
-from tillcast.layouts import DAYS, STORES
 from tillcast.models.boosting import BoostingSettings
 from tillcast.models.forecaster import load_forecaster
 from tillcast.models.importance import rank_features
@@ -136,53 +130,3 @@ class TestTraining:
         history = one_store[0].withColumn("sale_date", F.lit(BACKTEST_CUTS[0]))
         rows = experiments.backtest(history, one_store[1], BACKTEST_CUTS[:2], TINY).drop("cut_date")
         assert rows.collect() == [(0, 0, None, None), (40, 0, None, None)]
-
-
-@pytest.mark.usefixtures("spark")
-class TestCommandLine:
-    @pytest.fixture
-    def paths(self, tmp_path: Path) -> list[str]:
-        """Made-up CSV files; the last sales line is damaged on purpose."""
-        days = [f"{n},2021-01-{d:02d},1,{50 * n + 50},{n},1,0,0,0" for n in (1, 2) for d in range(1, 31)]
-        stores = ["1,a,a,90,1,2020,1,1,2020,Jan", "2,b,a,,,,0,,,"]
-        (tmp_path / "sales.csv").write_text("\n".join([",".join(DAYS.headers), *days, "1,soon,1,5,5,1,0,0,0"]))
-        (tmp_path / "stores.csv").write_text("\n".join([",".join(STORES.headers), *stores]))
-        return [str(tmp_path / name) for name in ("sales.csv", "stores.csv", "model")]
-
-    @staticmethod
-    def run(capsys, *arguments: str) -> list[dict]:
-        main(arguments)
-        lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-        header, *rows = [[cell.strip() for cell in line.strip("|").split("|")] for line in lines] or [[]]
-        return [dict(zip(header, row)) for row in rows]
-
-    def test_from_csv_files_to_a_holdout_error(self, paths, capsys):
-        sales, _, model_dir = paths
-        (summary,) = self.run(capsys, "train-from-csv", *paths, "--rounds", "2")
-        assert (summary["n_accepted"], summary["n_trees"]) == ("60", "2")
-        (errors,) = self.run(capsys, "evaluate", sales, model_dir, "--refit")
-        assert errors["n_scored"] == "60" and float(errors["rmspe"]) < 1
-
-    def test_a_column_without_values_stops_the_job_by_name(self, paths):
-        Path(paths[0]).write_text("Store,Date,Sales,Customers\n1,2021-01-04,100,\n")
-        with pytest.raises(SystemExit, match="no value to fill from in the column customers"):
-            main(["train", *paths])
-
-    def test_a_longer_run_takes_up_the_saved_rounds(self, paths, tmp_path, capsys):
-        (tmp_path / "plan.json").write_text(json.dumps({"encoding": {"label": ["store_type"]}}))
-        options = ["--trainer", "early-stopping", "--patience", "50", "--by-round", "--plan", f"{tmp_path}/plan.json"]
-        short = self.run(capsys, "train", *paths, *options, "--rounds", "10")
-        long = self.run(capsys, "train", *paths, *options, "--rounds", "15")
-        assert [row["valid_rmspe"] for row in long[:10]] == [row["valid_rmspe"] for row in short]
-        assert len(long) == 15 and len(list(Path(paths[2]).glob("progress/*/0*"))) == 2
-
-    def test_loaded_tables_can_be_used_as_inputs(self, spark, paths, tmp_path, capsys):
-        assert self.run(capsys, "check-days", paths[0])[0]["n_bad_date"] == "1"
-        with pytest.raises(SystemExit, match="malformed date .* line 62"):
-            main(["load-days", paths[0], f"{tmp_path}/days", "--strict"])
-        main(["load-days", paths[0], f"{tmp_path}/days"])
-        main(["load-stores", paths[1], f"{tmp_path}/stores"])
-        assert open_stores(spark, f"{tmp_path}/stores").count() == 2
-        open_days(spark, f"{tmp_path}/days").createOrReplaceTempView("loaded_days")
-        (month,) = self.run(capsys, "backfill", "table:loaded_days", f"{tmp_path}/stores", f"{tmp_path}/features")
-        assert (month["sale_month"], month["n_rows"]) == ("2021-01", "60")

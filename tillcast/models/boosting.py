@@ -6,6 +6,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.exceptions import InputError
 from tillcast.functions.scales import TARGET_SCALES, TargetScale
 from tillcast.layouts import LABEL
 from tillcast.operators.splits import is_train
@@ -36,14 +37,15 @@ class BoostingSettings:
     column_sample: float = 1.0
     seed: int = 10
     bins: int = 64
+    min_leaf_rows: int = 1
     patience: int | None = None
     rounds_per_step: int = 1
 
     def __post_init__(self) -> None:
         if self.target_scale not in TARGET_SCALES:
-            raise ValueError(f"unknown target scale {self.target_scale!r}; choose from {list(TARGET_SCALES)}")
+            raise InputError(f"unknown target scale {self.target_scale!r}; choose from {list(TARGET_SCALES)}")
         if any(count is not None and count < 1 for count in (self.rounds, self.patience, self.rounds_per_step)):
-            raise ValueError("rounds, patience and rounds_per_step must be at least 1")
+            raise InputError("rounds, patience and rounds_per_step must be at least 1")
 
     @property
     def scale(self) -> TargetScale:
@@ -59,6 +61,7 @@ class BoostingSettings:
         return {
             "maxDepth": self.depth,
             "maxBins": self.bins,
+            "minInstancesPerNode": self.min_leaf_rows,
             "subsamplingRate": self.row_sample,
             "featureSubsetStrategy": "all" if self.column_sample == 1 else str(self.column_sample),
         }
@@ -69,7 +72,7 @@ _TUNED = {"depth": 10, "rate": 0.03, "target_scale": "log2", "row_sample": 0.9,
 PLAIN_TARGET = BoostingSettings(rounds=200, depth=10, rate=0.3)
 LOG_TARGET = BoostingSettings(rounds=30, **_TUNED)
 EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, rounds_per_step=10, **_TUNED)
-COMPACT = BoostingSettings(rounds=10, depth=8, rate=0.7, target_scale="log2", bins=128)
+COMPACT = BoostingSettings(rounds=12, depth=6, rate=0.7, target_scale="log2", bins=256, min_leaf_rows=10)
 
 TRAINERS = {"plain": PLAIN_TARGET, "log": LOG_TARGET, "early-stopping": EARLY_STOPPING, "compact": COMPACT}
 

@@ -1,6 +1,7 @@
 """Joins from a large table with hot keys to a lookup table that has one row per key."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tillcast.operators.sketches import frequent_items
 from tillcast.session import shuffle_width
 
-# A key is hot from this share of the rows on, so there are never more than a thousand hot keys.
+# Keys below this share of the rows are left to adaptive execution, so at most a thousand keys are salted.
 HOT_SHARE = 0.001
+# Pieces are hashed to tasks, so they have to be well smaller than a task's share to come out even.
+PIECES_PER_TASK = 8
 
 
 def join_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
@@ -35,16 +38,19 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key's rows over all tasks and copies its lookup row to each.
+    """A shuffle join that cuts each hot key's rows into pieces and copies its lookup row to every piece.
 
-    The salt is the number of the row's input partition. Unlike a random number it is the same when a lost
-    task is run again, and unlike a hash of the row it also spreads exact copies.
+    The salt comes from the number of the row's input partition. Unlike a random number it is the same when a
+    lost task is run again, and unlike a hash of the row it also spreads exact copies.
     """
     key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
-    hot_keys = [row.item for row in frequent_items(rows, key, HOT_SHARE).collect()]
-    if not hot_keys:
+    n_pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    hot = {row.item: ceil(row.share * n_pieces) for row in frequent_items(rows, key, HOT_SHARE).collect()}
+    hot = {item: pieces for item, pieces in hot.items() if pieces > 1}
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    key_salts = F.when(key.isin(hot_keys), shuffle_width(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % key_salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
+    pieces_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.when(key.isin(*hot), pieces_of[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
