@@ -25,7 +25,7 @@ CSV_VALUES = {
     "bigint": ["1", "2", "3.00", "007", "-4", "9223372036854775807", ""],
 }
 CSV_DAMAGE = ["2021-02-30", "2021-1-2", "0000-01-01", "1.5", "1e3", " 1", "+1", "1.", "2147483648", "9" * 20]
-CSV_DAMAGE += ["١", "NaN", '"open', 'in"side', '"a"b', "one,more", "1\r", "1 "]
+CSV_DAMAGE += ["١", "NaN", '"open', 'in"side', '"a"b', "one,more", "1\r", "1\u2028"]
 
 
 def csv_text(rng: random.Random, layout: Layout) -> str | None:

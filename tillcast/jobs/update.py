@@ -23,7 +23,10 @@ def read_published(spark: SparkSession, output: str, part: str = "table") -> Dat
 
 
 def publish_merged_history(history: DataFrame, reports: DataFrame, output: str) -> DataFrame:
-    """Upsert the reports into the history. Those without a store or a date go to the quarantine."""
+    """Upsert the reports into the history. Those without a store or a date go to the quarantine.
+
+    A report always wins over the history, so pass the whole feed, not only its newest part.
+    """
     return _publish(merge_reports(history, reports), reports.where(~has_store_day()), output)
 
 
@@ -43,7 +46,7 @@ def refresh_footfall(history: DataFrame, reports: DataFrame, stores: DataFrame,
 
     Beside the table lie its tally and the reports that stand in for history days. A refresh takes what the new
     reports supersede out of the tally and puts the winners in, so only the first run reads the whole history.
-    A report that comes again supersedes itself and changes nothing.
+    A report that comes again supersedes itself and changes nothing. `history` must be the same in every run.
     """
     spark, reports = history.sparkSession, reports.select("report_id", "received_at", *DAYS.names)
     versions = Versions(spark, output)

@@ -166,15 +166,15 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def parse_records(
     spark: SparkSession, delivery: Delivery, layout: Layout, loaded: DataFrame | None = None
 ) -> DataFrame:
-    """Each data line of a delivery, typed, with its `status`. Only a 'rejected' line keeps its text."""
-    lines, rejected = read_lines(spark, delivery, layout, loaded), F.col("reason").isNotNull()
-    records = parse_lines(lines.where(is_data_line()), layout).drop("header")
-    return records.withColumns(
-        {
-            "line_text": F.when(rejected, F.col("line_text")),
-            "status": F.when(rejected, "rejected").otherwise("accepted"),
-        }
-    )
+    """The lines of a delivery, typed, with their `status`: 'header', 'accepted' or 'rejected'.
+
+    Empty lines are skipped. Only headers and rejected lines keep their text.
+    """
+    is_header = F.col("line_no") == 1
+    lines = read_lines(spark, delivery, layout, loaded).where(is_header | is_data_line())
+    status = F.when(is_header, "header").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    records = parse_lines(lines, layout).drop("header").withColumn("status", status)
+    return records.withColumn("line_text", F.when(F.col("status") != "accepted", F.col("line_text")))
 
 
 def write_records(records: DataFrame, folder: str, replace: bool = False) -> DataFrame:
