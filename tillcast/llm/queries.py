@@ -1,6 +1,11 @@
-"""The corpus operators with their production settings, on a data folder that holds each table as `<name>.parquet`."""
+"""The corpus operators with their production settings, on a data folder that holds each table as `<name>.parquet`.
+
+Where plain SQL can state a query's result, `sql/<name>.sql` does, in DuckDB's dialect. The tests hold the two against
+each other.
+"""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +65,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
-    return piece_checksums(pack_examples(read_table(spark, data_dir, "documents"), word_vocabulary(), fill_gaps=True))
+    pieces = pack_examples(read_table(spark, data_dir, "documents"), word_vocabulary(), fill_gaps=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +101,5 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(path, end_id=2, by_word=True)
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
+def reference_sql(name: str) -> str:
+    return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
