@@ -33,7 +33,8 @@ def test_words_are_cut_at_ascii_white_space_and_hashed_whole(texts):
 @settings(deadline=None)
 @given(st.lists(TEXTS, max_size=4))
 def test_the_word_cache_gives_the_same_values_when_it_starts_afresh(batches):
-    def spell(words: list[str]) -> Ragged:
+    def spell(words: pa.Array) -> Ragged:
+        words = words.to_pylist()
         return Ragged(np.array([ord(letter) for word in words for letter in word], int), offsets_of([*map(len, words)]))
 
     cache = WordCache(spell, max_words=3)

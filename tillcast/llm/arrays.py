@@ -34,6 +34,10 @@ class Ragged:
         sizes = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, sizes)], offsets_of(sizes))
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        offsets = np.concatenate([self.offsets, self.offsets[-1] + other.offsets[1:]])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def sums(self) -> np.ndarray:
         """The sum of each row, modulo 2^64."""
         running = np.zeros(len(self.values) + 1, np.uint64)
@@ -82,7 +86,9 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size, one range after the other."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    numbers = np.repeat(starts - offsets[:-1], sizes)
+    numbers += np.arange(offsets[-1])
+    return numbers
 
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

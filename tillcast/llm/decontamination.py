@@ -136,7 +136,7 @@ def _vocabulary(items: DataFrame, n_words: int) -> BloomFilter:
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = pc.ascii_split_whitespace(rows["text"]).flatten().unique()
-            yield pa.record_batch({"key": Tokens.of(words.to_pylist()).vocabulary_keys()})
+            yield pa.record_batch({"key": Tokens.of(words).vocabulary_keys()})
 
     return build_bloom_filter(items.select("text").mapInArrow(list_words, "key long"), n_words)
 

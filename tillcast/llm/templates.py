@@ -5,13 +5,13 @@ benchmark's own vocabulary, and so alike for a question and for its copy in capi
 the benchmark never writes in lower case is a name if the benchmark has it or if it is capitalised.
 """
 
-import unicodedata
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import xxhash
 
 from tillcast.llm.arrays import Ragged, offsets_of, range_hashes, ranges, scramble
 from tillcast.llm.bloom import BloomFilter
@@ -27,19 +27,19 @@ _TOKEN = regex.compile(
     regex.VERSION1,
 )
 # English words for numbers.
-_NUMBER_WORDS = frozenset(
+_NUMBER_WORDS = tuple(
     """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion""".split()
 )
 # Units of length, area, volume, mass, time, speed, money, data and others. They count only next to a number.
-_UNIT_WORDS = frozenset(
+_UNIT_WORDS = tuple(
     """mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet ft
     yard mile acre hectare ml l milliliter millilitre liter litre cup pint quart gallon mg g kg milligram gram kilogram
     ton tonne ounce oz pound lb second sec minute min hour hr h day week month year mph kph dollar cent euro penny pence
     yen yuan rupee peso usd eur gbp byte kb mb gb tb percent degree watt kw kwh volt joule calorie""".split()
 )
 # English words that open sentences, and so are capitalised without being names.
-_OPENERS = frozenset(
+_OPENERS = tuple(
     """a after an and as at before but by calculate each every find for from given he her his how i if in it its of on
     she suppose that the their then there they this to we what when where which while who why with you""".split()
 )
@@ -54,17 +54,22 @@ class Tokens:
     may_be_name: np.ndarray
 
     @classmethod
-    def of(cls, words: list[str]) -> "Tokens":
-        by_word = [_TOKEN.findall(unicodedata.normalize("NFKC", word)) for word in words]
-        coded = pa.array([token for tokens in by_word for token in tokens], pa.string()).dictionary_encode()
-        spellings, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        folded = [spelling.casefold() for spelling in spellings]
-        kinds = np.array([_kind_of(token) for token in folded], np.uint64)
-        hashes = np.array([xxhash.xxh3_64_intdigest(token.encode()) for token in folded], np.uint64)
+    def of(cls, words: pa.Array) -> "Tokens":
+        words = pc.utf8_normalize(words, "NFKC")
+        is_mixed = pc.invert(pc.match_substring_regex(words, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"))
+        parted = pa.array([" ".join(_TOKEN.findall(word)) for word in words.filter(is_mixed).to_pylist()], words.type)
+        by_word = pc.replace_with_mask(pc.ascii_rtrim(words, string.punctuation), is_mixed, parted)
+        spellings = pc.ascii_split_whitespace(by_word.filter(pc.not_equal(by_word, ""))).flatten()
+        folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(spellings)), "ß", "ss")
+        initials = pc.utf8_slice_codeunits(spellings, 0, 1)
+        is_number = pc.or_(pc.utf8_is_decimal(initials), pc.is_in(folded, pa.array(_NUMBER_WORDS)))
+        is_sign = pc.match_substring_regex(initials, r"[\p{Sc}%°]")
+        is_unit = pc.or_(is_sign, pc.is_in(folded, pa.array([*_UNIT_WORDS, *[f"{unit}s" for unit in _UNIT_WORDS]])))
+        kinds = np.select([np.asarray(is_number), np.asarray(is_unit)], [NUMBER, UNIT], WORD).astype(np.uint64)
         return cls(
-            Ragged((hashes << 2 | kinds)[places], offsets_of([len(tokens) for tokens in by_word])),
-            np.array([spelling[0].isupper() for spelling in spellings], bool)[places],
-            ((kinds == WORD) & np.array([token not in _OPENERS for token in folded], bool))[places],
+            Ragged(split_words(folded).hashes() << 2 | kinds, split_words(by_word).offsets),
+            np.asarray(pc.utf8_is_upper(initials)),
+            (kinds == WORD) & ~np.asarray(pc.is_in(folded, pa.array(_OPENERS))),
         )
 
     def vocabulary_keys(self) -> np.ndarray:
@@ -114,13 +119,6 @@ def template_windows(tokens: Ragged, widths: np.ndarray) -> tuple[np.ndarray, np
     return hashes.view(np.int64), starts
 
 
-def _kind_of(token: str) -> int:
-    if token[0].isdigit() or token in _NUMBER_WORDS:
-        return NUMBER
-    is_sign = unicodedata.category(token[0])[0] in "SP"
-    return UNIT if is_sign or token in _UNIT_WORDS or token.removesuffix("s") in _UNIT_WORDS else WORD
-
-
 def _in_any_case(values: np.ndarray) -> np.ndarray:
     return scramble(values).view(np.int64)
 

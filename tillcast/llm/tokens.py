@@ -42,10 +42,10 @@ class Vocabulary:
             rows = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
             return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of([len(row) for row in rows]))
 
-        def encode_words(words: list[str]) -> Ragged:
+        def encode_words(words: pa.Array) -> Ragged:
             ids, sizes = [], np.zeros(len(words), np.int64)
             for start in range(0, len(words), WORDS_PER_CALL):
-                some = words[start : start + WORDS_PER_CALL]
+                some = words[start : start + WORDS_PER_CALL].to_pylist()
                 encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
                 ids += encoding.ids
                 sizes[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))

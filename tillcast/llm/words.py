@@ -51,34 +51,32 @@ def split_words(texts: pa.Array) -> Words:
 class WordCache:
     """Applies a costly function of a word to whole texts, calling it once per distinct word.
 
-    `expand` turns a list of words into one row of values for each, and into none for the empty word. The cache
+    `expand` turns an array of words into one row of values for each, and into none for the empty word. The cache
     starts afresh once it holds `max_words`.
     """
 
-    def __init__(self, expand: Callable[[list[str]], Ragged], max_words: int = 400_000):
+    def __init__(self, expand: Callable[[pa.Array], Ragged], max_words: int = 600_000):
         self._expand, self._max_words = expand, max_words
-        self._rows: dict[str, int] = {}
-        self._table = expand([])
+        self._clear()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """For each text, the values of all its words in order."""
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         words = lists.flatten().dictionary_encode()
-        rows = self._rows_of(words.dictionary.to_numpy(zero_copy_only=False))
-        by_word = self._table.take(rows[words.indices.to_numpy()])
+        by_word = self._values_of(words.dictionary).take(words.indices.to_numpy())
         return Ragged(by_word.values, by_word.offsets[lists.offsets.to_numpy()])
 
-    def _rows_of(self, words: np.ndarray) -> np.ndarray:
+    def _values_of(self, distinct: pa.Array) -> Ragged:
         if len(self._rows) > self._max_words or len(self._table.values) > 16 * self._max_words:
-            self._rows, self._table = {}, self._expand([])
+            self._clear()
+        words = distinct.to_numpy(zero_copy_only=False)
         rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
-        is_new = rows < 0
-        new_words = words[is_new].tolist()
-        rows[is_new] = len(self._rows) + np.arange(len(new_words))
-        self._rows.update(zip(new_words, count(len(self._rows))))
-        known, added = self._table, self._expand(new_words)
-        self._table = Ragged(
-            np.concatenate([known.values, added.values]),
-            np.concatenate([known.offsets, known.offsets[-1] + added.offsets[1:]]),
-        )
-        return rows
+        if len(new := np.flatnonzero(rows < 0)):
+            rows[new] = len(self._rows) + np.arange(len(new))
+            self._rows.update(zip(words[new], count(len(self._rows))))
+            self._table = self._table.followed_by(self._expand(distinct.take(new)))
+        return self._table.take(rows)
+
+    def _clear(self) -> None:
+        self._rows: dict[str, int] = {}
+        self._table = self._expand(pa.array([], pa.string()))
