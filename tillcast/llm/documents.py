@@ -1,6 +1,6 @@
 """Carrying findings about documents back to their rows, without moving more text than is needed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.sources.scratch import stored
@@ -8,6 +8,17 @@ from tillcast.sources.scratch import stored
 # What tells documents apart. With the hash, findings about one text never reach another under the same id.
 DOCUMENT = ["doc_id", "text_hash"]
 MAX_BROADCAST_BYTES = 64 << 20
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Pass rows to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default lets a batch of documents grow to tens of megabytes, which every task then holds several times.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
