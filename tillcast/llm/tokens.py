@@ -1,5 +1,6 @@
 """Token ids of many texts, by a tokenizer file of the `tokenizers` library."""
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -7,21 +8,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import Ragged, offsets_of
 from tillcast.llm.words import WordCache
 
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 2048
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# A run of Latin-1 letters, and whatever follows it from an ASCII character on.
+_PLAIN_WORD = rf"(?s)^(?P<letters>[{_LETTERS}]+)(?P<rest>[^A-Za-z\x{{80}}-\x{{10FFFF}}].*)?$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the tasks, and the id that ends every example.
 
-    Set `by_word` for a tokenizer that drops white space and never joins across it. Each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space and takes every run of letters on its own. Each distinct
+    word is then encoded once per task, which gives the same ids many times faster.
     """
 
     definition: str
@@ -37,18 +41,32 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return WordCache(_word_encoder(tokenizer)) if self.by_word else lambda texts: _encode(tokenizer, texts)
 
-        def encode_texts(texts: pa.Array) -> Ragged:
-            rows = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-            return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of([len(row) for row in rows]))
 
-        def encode_words(words: pa.Array) -> Ragged:
-            ids, sizes = [], np.zeros(len(words), np.int64)
-            for start in range(0, len(words), WORDS_PER_CALL):
-                some = words[start : start + WORDS_PER_CALL].to_pylist()
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids += encoding.ids
-                sizes[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-            return Ragged(np.array(ids, ID_TYPE), offsets_of(sizes))
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    rows = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+    return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of([len(row) for row in rows]))
 
-        return WordCache(encode_words) if self.by_word else encode_texts
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
+    """Most of a tokenizer's time goes into normalising and splitting, so plain runs of letters go straight to its model."""
+    split, normalise, tokenize = tokenizer.pre_tokenizer, tokenizer.normalizer, tokenizer.model.tokenize
+    spellings = {ord(letter): split.pre_tokenize_str(normalise.normalize_str(letter))[0][0] for letter in _LETTERS}
+
+    def encode_letters(runs: pa.Array) -> Ragged:
+        ids, ends = [], [0]
+        for run in runs.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(run.translate(spellings))]
+            ends.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(ends))
+
+    def encode_words(words: pa.Array) -> Ragged:
+        letters, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        letters, rests = letters.fill_null("").dictionary_encode(), pc.coalesce(rests, words).dictionary_encode()
+        parts = encode_letters(letters.dictionary).followed_by(_encode(tokenizer, rests.dictionary))
+        in_turn = np.stack([letters.indices.to_numpy(), len(letters.dictionary) + rests.indices.to_numpy()], axis=1)
+        ids = parts.take(in_turn.ravel())
+        return Ragged(ids.values, ids.offsets[::2])
+
+    return encode_words
