@@ -3,6 +3,7 @@ from math import exp
 from pathlib import Path
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -19,13 +20,21 @@ from tests.support import (
 from tillcast.exceptions import InputError, MissingColumnError, NothingToFillError
 from tillcast.jobs.backfill import Backfill
 from tillcast.jobs.prepare import publish_clean_history
+from tillcast.jobs.train import train
+from tillcast.models.boosting import BoostingSettings
 from tillcast.operators.categories import category_tally
-from tillcast.plans import encoding
+from tillcast.plans import encoding, matrix
 from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import FeaturePlan, FittedFeatures
 from tillcast.plans.matrix import FeatureMatrix
 from tillcast.queries import encoders, profiles, reference_sql, steps, updates
-from tillcast.queries.features import feature_matrix, feature_schema, scoring_features, training_features
+from tillcast.queries.features import (
+    enriched_stores,
+    feature_matrix,
+    feature_schema,
+    scoring_features,
+    training_features,
+)
 from tillcast.sources import files
 from tillcast.sources.tables import read_table, read_tables
 
@@ -134,10 +143,10 @@ class TestFeaturePlan:
         extended = history.withColumns({"rain.mm": F.lit(2.5), "note": F.lit("x"), "report_id": F.lit(7)})
         fitted = FeaturePlan().fit(extended, stores.withColumn("customer_per_day", F.lit(5)), output)
         rows = fitted.transform(extended)
-        matrix = FeatureMatrix.fit(rows, fitted.layout, output)
+        inputs = FeatureMatrix.fit(rows, fitted.layout, output)
         assert "note" in rows.columns and "report_id" not in rows.columns
-        assert matrix.means["rain.mm"] == 2.5 and matrix.means["customer_per_day"] == 5
-        assert not {"note", "sales_amount"} & {feature.name for feature in matrix.inputs}
+        assert inputs.means["rain.mm"] == 2.5 and inputs.means["customer_per_day"] == 5
+        assert not {"note", "sales_amount"} & {feature.name for feature in inputs.inputs}
 
     @pytest.mark.parametrize("data_type, customers", [("bigint", 2**63 - 1), ("int", -7), ("double", 9.5)])
     def test_footfall_is_rounded_down_whatever_the_type(self, history, stores, output, data_type, customers):
@@ -188,10 +197,25 @@ class TestEncodingPlan:
         assert ordered(fitted.transform(days), *fitted.plan.outputs) == [([1, 0], 0, 1 / 3, 75), busy, busy]
         assert fitted.tables.lookups("promo").count() == 0
 
-    def test_too_wide_a_dense_vocabulary_is_refused_not_cut(self, history, stores, output, monkeypatch):
-        monkeypatch.setattr(encoding, "MAX_DENSE_INDICATORS", 2)
-        with pytest.raises(InputError, match="sparse_one_hot"):
-            EncodingPlan(one_hot=["store_id"]).fit(category_tally(history, stores, []), output)
+
+class TestLargeVocabulary:
+    @pytest.mark.parametrize("query", [scoring_features, feature_schema, steps.assemble_features, steps.encode_columns])
+    def test_a_vocabulary_in_a_table_gives_the_same_results(self, spark, odd_dir, monkeypatch, query):
+        for module in (encoding, matrix):
+            monkeypatch.setattr(module, "MAX_INLINE_INDICATORS", 2)
+        assert_same_rows(query(spark, odd_dir), run_sql(reference_sql(query.__name__), odd_dir))
+
+    def test_six_thousand_intervals_are_encoded_and_learned_from(self, spark, tmp_path, output):
+        stores = table(spark, "stores", [store(n, promo_interval=f"{n:04d}") for n in range(6000)])
+        history = table(spark, "history_days", [day(n, "2021-01-04", 900 if n == 4321 else 100) for n in range(6000)])
+        for name, rows in {"stores": stores, "history_days": history}.items():
+            rows.write.parquet(f"{tmp_path}/{name}.parquet")
+        assert enriched_stores(spark, str(tmp_path)).count() == 6000
+        bits = training_features(spark, str(tmp_path)).where("store_id = 4321").first().one_hot
+        assert (len(bits), [at for at, bit in enumerate(bits) if bit]) == (6003, [0, 1, 2 + 4321, 6002])
+        run = train(history, stores, output, BoostingSettings(rounds=1, depth=1, rate=0.3), valid_share=0)
+        assert isinstance(run.training.rows.first().features, SparseVector)
+        assert column(run.forecaster.predict(history).where("predicted_sales > 500"), "store_id") == [4321]
 
 
 class TestSavedLayout:

@@ -12,6 +12,7 @@ from tillcast.models.boosting import COMPACT
 from tillcast.queries import forecasting, reference_sql, steps, streams
 
 DAY = ["store_id", "sale_date", "sales_amount"]
+SETTINGS = ["depth", "rate", "target_scale", "row_sample", "column_sample"]
 
 
 def query_of(test_name: str):
@@ -128,6 +129,28 @@ def test_predict_holdout_sales(result, exact):
     assert 0 < rmspe(result.predicted_sales, result) < rmspe(exact.mean, result) / 2
 
 
+def test_predict_with_updated_stores(result, exact, data_dir):
+    footfall = exact.refreshed.query("n_rows_after > 0").set_index("store_id").customer_per_day_after
+    stores = run_sql(reference_sql("merge_store_revisions"), data_dir).to_pandas().set_index("store_id")
+    holdout = run_sql("SELECT * FROM holdout_days WHERE store_id IS NOT NULL", data_dir).to_pandas()
+    assert_same_days(result, holdout[(holdout.sales_amount > 0) & holdout.store_id.isin(footfall.index)])
+    assert np.array_equal(result.customer_per_day, result.store_id.map(footfall), equal_nan=True)
+    revised = result.store_id.map(stores.competition_distance)
+    assert (result.competition_distance == revised)[revised.notna()].all()
+    assert_same_days(result[result.predicted_before.notna()], exact.scored)
+    assert 0 < rmspe(result.predicted_sales, result) < 0.75 * rmspe(exact.mean, result)
+
+
+def test_explain_sales_predictions(result, exact):
+    assert_same_days(result, exact.scored)
+    parts = np.stack(result.contributions)
+    assert parts.shape[1] == 15
+    assert np.allclose(result.base_sales + parts.sum(axis=1), result.predicted_sales, rtol=1e-9)
+    assert result.base_sales.unique() == pytest.approx([exact.mean], rel=0.01)
+    assert np.corrcoef(result.customers, parts[:, 1])[0, 1] > 0.5
+    assert 0 < rmspe(result.predicted_sales, result) < rmspe(exact.mean, result) / 2
+
+
 def test_stream_predict_sales(result, exact):
     assert_same_days(result, exact.reported, ["report_id", *DAY])
     assert 0 < rmspe(result.predicted_sales, result) < rmspe(exact.mean, result) / 2
@@ -189,14 +212,17 @@ def test_retrain_and_promote(result, exact):
 
 def test_train_gbt(result, exact):
     assert_summary(result.squeeze(), exact.training)
+    assert list(result.loc[0, ["n_trees", *SETTINGS]]) == [200, 10, 0.3, "identity", 1, 1]
 
 
 def test_train_gbt_log_target(result, exact):
     assert_summary(result.squeeze(), exact.training)
+    assert list(result.loc[0, ["n_trees", *SETTINGS]]) == [30, 10, 0.03, "log2", 0.9, 0.7]
 
 
 def test_early_stopping_curve(result):
-    assert_stopping_rule(result, rounds=COMPACT.rounds, patience=2)
+    assert_stopping_rule(result, rounds=30, patience=100)
+    assert list(result.loc[0, ["patience", *SETTINGS]]) == [100, 10, 0.03, "log2", 0.9, 0.7]
 
 
 def test_persist_model(result):

@@ -1,5 +1,7 @@
 """What the training and scoring jobs leave in their folders."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillcast.functions.values import is_finite
 from tillcast.jobs import experiments, score
 from tillcast.jobs.prepare import read_enriched_stores
 from tillcast.jobs.train import retrain, train, tune
+from tillcast.layouts import STORES
 from tillcast.models.boosting import BoostingSettings
 from tillcast.models.forecaster import load_forecaster
 from tillcast.models.importance import rank_features
@@ -16,7 +19,7 @@ from tillcast.plans.features import FORECAST_PLAN
 from tillcast.queries import reference_sql
 from tillcast.queries.forecasting import BACKTEST_CUTS
 from tillcast.sources import files
-from tillcast.sources.tables import read_table, read_tables, table_path
+from tillcast.sources.tables import read_table, read_tables, small_table, table_path
 from tillcast.streaming.reports import ScoredReports
 from tillcast.streaming.runner import read_feed
 
@@ -82,6 +85,47 @@ class TestScoring:
         assert forecasts.collect() == [(1, None, None, pytest.approx(100))]
         assert files.read_json(spark, f"{output}/forecast_report.json")["n_no_trained_store"] == 2
 
+    def test_pass_through_columns_may_be_absent_or_unreadable(self, one_store, output):
+        history, stores = one_store
+        extended = history.withColumns({"Remark": F.lit("dry"), "Rain": F.lit(2.5)})
+        forecaster = train(extended, stores, output, TINY, valid_share=0).forecaster
+        assert_same_rows(forecaster.predict(history.withColumn("Rain", F.lit("n/a"))), forecaster.predict(extended))
+        with pytest.raises(MissingColumnError, match="Rain"):
+            forecaster.predict(history)
+
+    def test_each_split_credits_its_input_with_the_change_in_value(self, spark, one_store, output):
+        train(*one_store, output, BoostingSettings(rounds=2, depth=1, rate=0.5), valid_share=0)
+        busiest = score.write_explanations(one_store[0], output, output).where("sales_amount = 180").first()
+        parts = dict(zip(files.read_json(spark, f"{output}/explained_inputs.json"), busiest.contributions, strict=True))
+        assert (busiest.base_sales, busiest.predicted_sales) == pytest.approx((140, 175))
+        assert {name: part for name, part in parts.items() if part} == pytest.approx({"promo": 30, "school_holiday": 5})
+
+
+def test_updated_stores_reach_scoring_whole_or_not_at_all(spark, output, monkeypatch):
+    def served() -> dict:
+        return dict(load_forecaster(spark, output).predict(days)["store_id", "predicted_sales"].collect())
+
+    days = table(spark, "history_days", [day(n, "2021-01-04", 100 * n) for n in (1, 2, 3)])
+    near, far = {"competition_distance": 10}, {"competition_distance": 900}
+    settings = BoostingSettings(rounds=1, depth=1, rate=1)
+    train(days, table(spark, "stores", [store(1, **near), store(2, **far)]), output, settings, valid_share=0)
+    revised = table(spark, "stores", [store(1, **far), store(2, **far), store(3, store_type="new", **near)])
+    footfall = small_table(spark, [(1, 10), (2, 10), (3, None)], "store_id bigint, customer_per_day bigint")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "touch", Stop.here)
+        score.update_stores(output, revised, footfall)
+    with pytest.raises(InputError, match="store 2 more than once"):
+        score.update_stores(output, revised.union(revised.where("store_id = 2")), footfall)
+    with pytest.raises(InputError, match="customer_per_day holds the malformed value 'many'"):
+        score.update_stores(output, revised, footfall.withColumn("customer_per_day", F.lit("many")))
+    assert served() == {1: 100, 2: 200}
+
+    score.update_stores(output, revised, footfall)
+    assert served() == {1: 200, 2: 200, 3: 100}
+    assert_same_rows(read_enriched_stores(spark, f"{output}/enriched_stores").select(*STORES.names), revised)
+    compared = score.write_updated_predictions(days, output, output)["store_id", "store_freq", "predicted_before"]
+    assert sorted(compared.collect()) == [(1, 0.5, 100), (2, 0.5, 200), (3, 0, None)]
+
 
 class TestTraining:
     def test_a_stopped_run_leaves_the_earlier_forecaster_serving(self, spark, one_store, output, monkeypatch):
@@ -125,6 +169,9 @@ class TestTraining:
 
         assert serving_after(10) == [True, False, 100]
         assert serving_after(450) == [False, True, 450]
+        assert read_enriched_stores(spark, f"{output}/enriched_stores").count() == 2
+        moved = shutil.move(output, f"{output}-moved")
+        assert round(load_forecaster(spark, moved).predict(holdout).first().predicted_sales) == 450
 
     def test_a_backtest_cut_without_past_or_future_has_no_errors(self, one_store):
         history = one_store[0].withColumn("sale_date", F.lit(BACKTEST_CUTS[0]))

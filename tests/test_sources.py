@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import Stop, assert_same_rows, store, table
+from tillcast.exceptions import InputError
 from tillcast.layouts import ENRICHED_STORES, STORES
 from tillcast.sources import files
 from tillcast.sources.csv_tables import read_csv, write_csv
@@ -56,3 +57,10 @@ def test_csv_from_a_data_frame_tool_is_read_without_its_index(spark, tmp_path: P
     rows = read_csv(spark, str(path), ENRICHED_STORES)
     assert rows.dtypes == [("store_id", "bigint"), ("promo_interval", "string"), ("customer_per_day", "bigint")]
     assert rows.collect() == [(7, "Jan,Apr", 713), (8, None, None)]
+
+
+def test_a_malformed_number_in_a_csv_stops_the_job_by_name(spark, tmp_path: Path):
+    path = tmp_path / "stores.csv"
+    path.write_text('Store,CustomerPerDay\n7,""\n8,"1,200"\n')
+    with pytest.raises(InputError, match="CustomerPerDay holds the malformed value '1,200'"):
+        read_csv(spark, str(path), ENRICHED_STORES)

@@ -4,6 +4,8 @@ Spark's CSV reader binds all files of a read to one header and repairs bad quoti
 each have a layout of their own and their damage has to be reported, so their lines are split here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive so that a long line takes linear time and no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_YEAR = r"((?!0000)[0-9]{4})"
+_TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
 
+STRICT_DATES = ("iso",)
+COMMON_DATES = ("compact", "year-first", "year-last", "with-time")
+
 
 def split_fields(line: Column) -> Column:
     """The texts of a line's fields; null if the quoting is broken. Lines without quotes need no pattern."""
@@ -27,12 +33,43 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_value(text: Column, data_type: str) -> Column:
-    """Text as a 'date' (yyyy-MM-dd), 'double', 'int', 'bigint' or 'string'. '3.0' is a whole number."""
+def parse_date(text: Column, spellings: Sequence[str] = STRICT_DATES) -> Column:
+    """The real date that the text spells in one of these ways, or in any other that is given as a Spark pattern:
+
+    - `iso`: yyyy-MM-dd.
+    - `compact`: yyyyMMdd.
+    - `year-first`: year, month and day, parted twice by '-', '/' or '.'. Month and day have one or two digits.
+    - `year-last`: month, day and year likewise. The day comes first only if the first number exceeds 12.
+    - `with-time`: any of the others may be followed by a space or 'T' and HH:mm or HH:mm:ss, which is dropped.
+    """
+    if "with-time" in spellings:
+        text = F.regexp_replace(text, _TIME_OF_DAY, "")
+
+    def rewritten(pattern: str, as_iso: str) -> Column:
+        pattern = rf"\A{pattern}\z"
+        return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, as_iso).try_cast("date"))
+
+    def read(spelling: str) -> Column:
+        if spelling == "iso":
+            return F.when(text.rlike(rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"), text.try_cast("date"))
+        if spelling == "compact":
+            return rewritten(_YEAR + "([0-9]{2})([0-9]{2})", "$1-$2-$3")
+        if spelling == "year-first":
+            return rewritten(_YEAR + r"([-/.])([0-9]{1,2})\2([0-9]{1,2})", "$1-$3-$4")
+        if spelling == "year-last":
+            day_first = rewritten(r"(1[3-9]|[23][0-9])([-/.])([0-9]{1,2})\2" + _YEAR, "$4-$3-$1")
+            return F.coalesce(day_first, rewritten(r"([0-9]{1,2})([-/.])([0-9]{1,2})\2" + _YEAR, "$4-$1-$3"))
+        return F.try_to_date(text, spelling)
+
+    return F.coalesce(*map(read, [spelling for spelling in spellings if spelling != "with-time"] or STRICT_DATES))
+
+
+def parse_value(text: Column, data_type: str, dates: Sequence[str] = STRICT_DATES) -> Column:
+    """Text as a 'date' spelled as in `dates`, a 'double', 'int', 'bigint' or 'string'. '3.0' is a whole number."""
     if data_type == "string":
         return text
     if data_type == "date":
-        return F.when(text.rlike(_DATE), text.try_cast("date"))
+        return parse_date(text, dates)
     if data_type == "double":
         return F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))

@@ -7,7 +7,7 @@ from tillcast.layouts import DAYS, ENRICHED_STORES, STORES
 from tillcast.operators.calendar import CALENDAR_FEATURES
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.fills import DAY_FILLS, FillRules, apply_fills, count_gaps, fit_fills
-from tillcast.plans.features import BOOKKEEPING, FeaturePlan, FittedFeatures
+from tillcast.plans.features import BOOKKEEPING, FeaturePlan
 from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.csv_tables import read_csv, write_csv
@@ -26,10 +26,10 @@ def publish_clean_history(history: DataFrame, output: str, rules: FillRules = DA
     return table
 
 
-def publish_enriched_stores(features: FittedFeatures, output: str) -> str:
+def publish_enriched_stores(enriched: DataFrame, output: str) -> str:
     """Overwrite the CSV of filled stores with their usual footfall, and return its path."""
     path = f"{output}/enriched_stores"
-    write_csv(features.enriched_stores, path)
+    write_csv(enriched, path)
     return path
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.sales import is_selling
+from tillcast.jobs.prepare import publish_enriched_stores
 from tillcast.layouts import LABEL, STORE_DAY
-from tillcast.models.forecaster import Forecaster, load_forecaster
-from tillcast.operators.columns import present, require_columns
+from tillcast.models.explanations import explain
+from tillcast.models.forecaster import Forecaster, load_forecaster, store_updates
+from tillcast.operators.columns import align_columns, present, require_columns
+from tillcast.operators.joins import join_lookup
 from tillcast.sources import files
+from tillcast.sources.csv_tables import write_csv
 from tillcast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -57,6 +61,46 @@ def write_predictions(
     return write_table(options.load(model_dir, days).predict(days), f"{output}/predictions", replace=True)
 
 
+def write_explanations(
+    days: DataFrame, model_dir: str, output: str, options: ScoringOptions = ScoringOptions()
+) -> DataFrame:
+    """Replace `<output>/explanations` by each prediction's parts; `<output>/explained_inputs.json` names them."""
+    forecaster = options.load(model_dir, days)
+    explained = write_table(explain(forecaster, days), f"{output}/explanations", replace=True)
+    names = [feature.name for feature in forecaster.matrix.inputs]
+    files.write_json(days.sparkSession, f"{output}/explained_inputs.json", names)
+    return explained
+
+
+def update_stores(model_dir: str, stores: DataFrame, footfall: DataFrame) -> None:
+    """Let the serving forecaster score from the current stores, with their refreshed `customer_per_day`, from now on.
+
+    Stores without a row in `footfall` have no sales, and are left out. Gaps are filled as in training, and trees and
+    encodings stay as they are. The new table takes effect in one step, and is then copied over the enriched CSV.
+    """
+    spark = stores.sparkSession
+    require_columns(footfall, ["store_id", "customer_per_day"])
+    current = stores.drop("customer_per_day").join(footfall.select("store_id", "customer_per_day"), "store_id")
+    enriched = load_forecaster(spark, model_dir, as_trained=True).features.with_stores(current).enriched_stores
+    with store_updates(spark, model_dir).publish() as folder:
+        write_csv(enriched, folder)
+    publish_enriched_stores(enriched, model_dir)
+
+
+def write_updated_predictions(days: DataFrame, model_dir: str, output: str) -> DataFrame:
+    """Replace `<output>/predictions` by the features and the `predicted_sales` from the updated stores.
+
+    `predicted_before` is the prediction from the stores as they were in training, and null for a new store.
+    """
+    trained, updated = (load_forecaster(days.sparkSession, model_dir, as_trained) for as_trained in (True, False))
+    known = trained.predict(days.withColumn("as_given", F.struct("*")), keep=["as_given"])
+    new = join_lookup(days, trained.features.stores.select("store_id"), ["store_id"], "left_anti")
+    compared = known.select("as_given.*", F.col("predicted_sales").alias("predicted_before"))
+    scored = updated.score(updated.inputs_of(compared.unionByName(new, allowMissingColumns=True), ["predicted_before"]))
+    shown = present([*STORE_DAY, *updated.features.columns, "predicted_before", "predicted_sales"], scored.columns)
+    return write_table(align_columns(scored, shown), f"{output}/predictions", replace=True)
+
+
 def write_forecasts(
     planned: DataFrame, model_dir: str, output: str, options: ScoringOptions = ScoringOptions()
 ) -> DataFrame:

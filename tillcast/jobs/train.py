@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.text import STRICT_DATES
 from tillcast.jobs.ingest import DayTable, StoreTable
 from tillcast.jobs.prepare import publish_enriched_stores
 from tillcast.jobs.score import evaluate
@@ -51,7 +52,8 @@ class TrainingRun:
     def rounds(self) -> DataFrame:
         """One row per round, with the error of the mean and each side's error as fractions."""
         training, forecaster = self.training, self.forecaster
-        curve = self.curve or errors_by_round(training.rows, forecaster.ensemble, forecaster.settings.scale)
+        scale = forecaster.settings.scale
+        curve = self.curve or errors_by_round(training.rows, forecaster.ensemble, scale, forecaster.trees_path)
         best = best_round(curve) if training.n_valid else None
         return small_table(
             training.rows.sparkSession,
@@ -87,7 +89,7 @@ def train(
             ensemble, curve = boost_until_stalled(training.rows, settings, progress_dir)
             run = TrainingRun(training, training.forecaster(ensemble, settings), curve)
         run.forecaster.save()
-    publish_enriched_stores(training.features, model_dir)
+    publish_enriched_stores(training.features.enriched_stores, model_dir)
     return run
 
 
@@ -98,6 +100,7 @@ def train_from_files(
     model_dir: str,
     settings: BoostingSettings = PLAIN_TARGET,
     plan: FeaturePlan = FeaturePlan(),
+    dates: Sequence[str] = STRICT_DATES,
 ) -> DataFrame:
     """Load delivered CSV files and train on them. Returns the run's summary, led by the accepted sales lines.
 
@@ -105,7 +108,7 @@ def train_from_files(
     """
     with Versions(spark, f"{model_dir}/inputs").publish() as folder:
         days, stores = DayTable(spark, f"{folder}/days"), StoreTable(spark, f"{folder}/stores")
-        run_concurrently(spark, lambda: days.load(day_files), lambda: stores.load(store_files))
+        run_concurrently(spark, lambda: days.load(day_files, dates=dates), lambda: stores.load(store_files))
     history = days.rows()
     summary = train(history, stores.rows(), model_dir, settings, plan).summary()
     return summary.select(F.lit(history.count()).cast("bigint").alias("n_accepted"), "*")
@@ -146,7 +149,7 @@ def tune(
         errors = map_concurrently(spark, training.valid_rmspe, forecasters)
         best = errors.index(min(errors))
         forecasters[best].save()
-    publish_enriched_stores(training.features, model_dir)
+    publish_enriched_stores(training.features.enriched_stores, model_dir)
     shared = (training.features.n_rows, training.constant_rmspe)
     return small_table(
         spark,
@@ -191,6 +194,7 @@ def retrain(
     improved = new.n_scored > 0 and new.rmspe < old.rmspe
     if improved:
         promote(spark, retrained, model_dir)
+        publish_enriched_stores(retrained.features.enriched_stores, model_dir)
     return small_table(
         spark,
         [

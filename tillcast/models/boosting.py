@@ -25,8 +25,7 @@ class BoostingSettings:
 
     Without a `patience`, MLlib's booster runs all rounds; its first tree is the starting estimate and counts
     in full. With one, boosting starts from the mean and ends once that many rounds in a row bring no new
-    lowest validation error. It then renews the residuals every `rounds_per_step` rounds. At a low rate they
-    hardly change from round to round, and ten rounds to a step take a tenth of the passes over the rows.
+    lowest validation error.
     """
 
     rounds: int
@@ -39,13 +38,12 @@ class BoostingSettings:
     bins: int = 64
     min_leaf_rows: int = 1
     patience: int | None = None
-    rounds_per_step: int = 1
 
     def __post_init__(self) -> None:
         if self.target_scale not in TARGET_SCALES:
             raise InputError(f"unknown target scale {self.target_scale!r}; choose from {list(TARGET_SCALES)}")
-        if any(count is not None and count < 1 for count in (self.rounds, self.patience, self.rounds_per_step)):
-            raise InputError("rounds, patience and rounds_per_step must be at least 1")
+        if any(count is not None and count < 1 for count in (self.rounds, self.patience)):
+            raise InputError("rounds and patience must be at least 1")
 
     @property
     def scale(self) -> TargetScale:
@@ -71,7 +69,7 @@ _TUNED = {"depth": 10, "rate": 0.03, "target_scale": "log2", "row_sample": 0.9,
 
 PLAIN_TARGET = BoostingSettings(rounds=200, depth=10, rate=0.3)
 LOG_TARGET = BoostingSettings(rounds=30, **_TUNED)
-EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, rounds_per_step=10, **_TUNED)
+EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, **_TUNED)
 COMPACT = BoostingSettings(rounds=12, depth=6, rate=0.7, target_scale="log2", bins=256, min_leaf_rows=10)
 
 TRAINERS = {"plain": PLAIN_TARGET, "log": LOG_TARGET, "early-stopping": EARLY_STOPPING, "compact": COMPACT}

@@ -1,22 +1,26 @@
 """Boosting that ends when the validation error stalls, and that goes on where a stopped run left off.
 
 MLlib's booster can neither continue from saved trees nor wait out a number of bad rounds. Here the ensemble
-starts from the mean label, and MLlib grows the trees of each step on the current residuals. A few steps form
-a stage, whose errors are measured in one pass and saved together with its trees.
+starts from the mean label, and in each round MLlib grows one tree on the residuals that all earlier trees leave.
+Some rounds form a stage, whose trees and errors are saved together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from itertools import count, islice
 
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
-from tillcast.models.boosting import BoostingSettings
-from tillcast.models.ensembles import RoundError, WeightedTree, add_output, combine, errors_by_round, members
+from tillcast.functions.errors import rmspe_ratio
+from tillcast.layouts import LABEL
+from tillcast.models.boosting import CHECKPOINT_INTERVAL, BoostingSettings
+from tillcast.models.ensembles import RoundError, WeightedTree, add_output, combine, members
 from tillcast.operators.splits import is_train, is_valid
 from tillcast.sources import files
-from tillcast.sources.scratch import checkpointed
+from tillcast.sources.scratch import checkpointed, discard_checkpoint
 from tillcast.sources.versions import Versions
 
 ROUNDS_PER_STAGE = 30
@@ -58,34 +62,50 @@ def boost_until_stalled(
         trees += members(GBTRegressionModel.load(f"{folder}/trees"))
         curve += [RoundError(*errors) for errors in files.read_json(spark, f"{folder}/errors.json")]
 
-    not_in_output = list(trees)
-    while len(curve) < (end := last_round(curve, settings)):
-        rows, stage = checkpointed(add_output(rows, not_in_output)), []
-        while len(stage) < min(rounds_per_stage, end - len(curve)):
-            stage += _grow_step(add_output(rows, stage), settings, n_earlier=len(curve) + len(stage))
-        grown = combine(spark, stage)
-        errors = errors_by_round(rows, grown, settings.scale)
-        with stages.publish() as folder:
-            grown.save(f"{folder}/trees")
-            files.write_json(spark, f"{folder}/errors.json", errors)
-        trees, curve, not_in_output = trees + stage, curve + errors, stage
+    with closing(_further_rounds(rows, list(trees), settings)) as rounds:
+        while len(curve) < (end := last_round(curve, settings)):
+            stage, errors = zip(*islice(rounds, min(rounds_per_stage, end - len(curve))))
+            with stages.publish() as folder:
+                combine(spark, stage).save(f"{folder}/trees")
+                files.write_json(spark, f"{folder}/errors.json", errors)
+            trees += stage
+            curve += errors
 
     curve = curve[:end]
     return combine(spark, trees[: 1 + best_round(curve)]), curve
 
 
+def _further_rounds(
+    rows: DataFrame, trees: list[WeightedTree], settings: BoostingSettings
+) -> Iterator[tuple[WeightedTree, RoundError]]:
+    """The tree and the errors of each round after those of `trees`.
+
+    The rows carry the ensemble's running output, so a round scores only its own tree. They are cached from round to
+    round, and every few rounds written to the shared folder in place of the copy before.
+    """
+    sales = settings.scale.to_sales(F.col("output"))
+    errors = [rmspe_ratio(F.when(side, sales), F.col(LABEL)) for side in (is_train(), is_valid())]
+    rows = written = checkpointed(add_output(rows, trees))
+    try:
+        for round_no in count(len(trees)):
+            tree, before = _grow_tree(rows, settings, round_no), rows
+            is_due = round_no % CHECKPOINT_INTERVAL == 0
+            rows = checkpointed(add_output(rows, [tree])) if is_due else add_output(rows, [tree]).persist()
+            measured = RoundError(*rows.agg(*errors).first())
+            before.unpersist()
+            if is_due:
+                discard_checkpoint(written)
+                written = rows
+            yield tree, measured
+    finally:
+        rows.unpersist()
+
+
 def _residuals(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
     return rows.where(is_train()).select("features", (settings.label - F.col("output")).alias("label"))
 
 
-def _grow_step(rows: DataFrame, settings: BoostingSettings, n_earlier: int) -> list[WeightedTree]:
-    """The trees of the next `rounds_per_step` rounds, each on its own sample of rows and columns.
-
-    They are grown as one forest and so share their passes over the rows. Every tree takes `rate` of the
-    residual that the step's earlier trees would have left, which is (1 - rate)^n of the one it was fitted to.
-    """
-    forest = RandomForestRegressor(
-        numTrees=settings.rounds_per_step, bootstrap=False, seed=settings.seed + n_earlier, **settings.tree_params
-    )
-    trees = forest.fit(_residuals(rows, settings)).trees
-    return [WeightedTree(tree, settings.rate * (1 - settings.rate) ** n) for n, tree in enumerate(trees)]
+def _grow_tree(rows: DataFrame, settings: BoostingSettings, round_no: int) -> WeightedTree:
+    """MLlib's single tree samples neither rows nor columns, so the round's tree is grown as a forest of one."""
+    forest = RandomForestRegressor(numTrees=1, bootstrap=False, seed=settings.seed + round_no, **settings.tree_params)
+    return WeightedTree(forest.fit(_residuals(rows, settings)).trees[0], settings.rate)

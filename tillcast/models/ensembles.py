@@ -3,7 +3,6 @@
 The functions take rows with `features` (a vector), `sales_amount` and `side`.
 """
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,6 +17,9 @@ from tillcast.functions.errors import rmspe_ratio
 from tillcast.functions.scales import TargetScale
 from tillcast.layouts import LABEL
 from tillcast.operators.splits import is_train
+from tillcast.sources.scratch import new_folder
+
+NODE_ORDER = [("treeID", "ascending"), ("id", "ascending")]
 
 
 class WeightedTree(NamedTuple):
@@ -49,32 +51,32 @@ def combine(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegression
 
 def add_output(rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
     """Add the trees' weighted predictions to the rows' running `output`."""
-    if not trees:
-        return rows
     scored = combine(rows.sparkSession, trees).transform(rows)
     return scored.withColumn("output", F.col("output") + F.col("prediction")).drop("prediction")
 
 
-def errors_by_round(rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale) -> list[RoundError]:
-    """The errors as each tree is added to the rows' running `output`, if they have one, from one pass."""
-    start = F.col("output") if "output" in rows.columns else F.lit(0.0)
-    reached = ensemble.transform(rows, {ensemble.leafCol: "leaves"})
-    running_sums = _running_sums(ensemble)(vector_to_array(F.col("leaves"), "float32"))
-    staged = reached.select("side", LABEL, start.alias("start"), F.posexplode(running_sums).alias("number", "added"))
-    sales = scale.to_sales(F.col("start") + F.col("added"))
-    measured = staged.groupBy("number", is_train()).agg(rmspe_ratio(sales, F.col(LABEL)))
-    errors = {(number, on_train): error for number, on_train, error in measured.collect()}
-    return [RoundError(errors[number, True], errors.get((number, False))) for number in range(ensemble.getNumTrees)]
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of a saved ensemble. Each tree's are numbered in preorder, and a leaf's children are -1."""
+    return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
 
 
-def _running_sums(ensemble: GBTRegressionModel):
-    """A function from the leaves that a row reaches to the weighted sums of the first 1, 2, ... trees.
+def with_leaves(rows: DataFrame, ensemble: GBTRegressionModel) -> DataFrame:
+    """Add the ensemble's `prediction` and the `leaves` that a row reaches, each counted from the left of its tree."""
+    reached = ensemble.transform(rows, {ensemble.leafCol: "leaves"})
+    return reached.withColumn("leaves", vector_to_array(F.col("leaves"), "float32"))
+
 
-    MLlib numbers a tree's leaves in the order in which it prints them.
-    """
-    printed = [(re.findall(r"Predict: (\S+)", tree.toDebugString), weight) for tree, weight in members(ensemble)]
-    values = np.array([weight * float(value) for leaves, weight in printed for value in leaves])
-    first_leaf = np.cumsum([0, *[len(leaves) for leaves, _ in printed[:-1]]])
+def errors_by_round(
+    rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale, saved_at: str | None = None
+) -> list[RoundError]:
+    """The errors as each tree is added, from one pass. The leaf values are read from the ensemble as saved."""
+    if saved_at is None:
+        ensemble.save(saved_at := new_folder(rows.sparkSession, "ensemble"))
+    leaves = saved_nodes(rows.sparkSession, saved_at).where(F.col("leftChild") < 0)
+    leaves = leaves.select("treeID", "id", "prediction").toArrow().sort_by(NODE_ORDER)
+    trees = leaves["treeID"].to_numpy()
+    values = np.array(ensemble.treeWeights)[trees] * leaves["prediction"].to_numpy()
+    first_leaf = np.searchsorted(trees, np.arange(ensemble.getNumTrees))
 
     @F.arrow_udf("array<double>")
     def running_sums(leaves: pa.Array) -> pa.Array:
@@ -82,4 +84,8 @@ def _running_sums(ensemble: GBTRegressionModel):
         sums = values[first_leaf + reached].cumsum(axis=1)
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(first_leaf)), sums.ravel())
 
-    return running_sums
+    by_round = F.posexplode(running_sums("leaves")).alias("number", "sum")
+    staged = with_leaves(rows, ensemble).select("side", LABEL, by_round)
+    measured = staged.groupBy("number", is_train()).agg(rmspe_ratio(scale.to_sales(F.col("sum")), F.col(LABEL)))
+    errors = {(number, on_train): error for number, on_train, error in measured.collect()}
+    return [RoundError(errors[number, True], errors.get((number, False))) for number in range(ensemble.getNumTrees)]

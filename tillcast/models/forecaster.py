@@ -1,7 +1,8 @@
 """A forecaster is fitted features plus boosted trees. A training set is what one is learned from."""
 
+import posixpath
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from math import ceil
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
 from tillcast.functions.errors import rmspe, rmspe_of_mean
-from tillcast.layouts import LABEL, STORE_DAY
+from tillcast.layouts import ENRICHED_STORES, LABEL, STORE_DAY
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.columns import align_columns, present
 from tillcast.operators.splits import VALID_SHARE, is_train, is_valid, with_side
+from tillcast.plans.encoding import HOT_POSITIONS, ONE_HOT
 from tillcast.plans.features import FeaturePlan, FittedFeatures
 from tillcast.plans.matrix import FeatureMatrix
 from tillcast.sources import files
+from tillcast.sources.csv_tables import read_csv
 from tillcast.sources.scratch import checkpointed
 from tillcast.sources.versions import Versions
 
@@ -49,18 +52,28 @@ class Forecaster:
             mean_sales=state["mean_sales"],
         )
 
+    @property
+    def trees_path(self) -> str:
+        return f"{self.folder}/trees"
+
     def save(self) -> None:
         """Complete `folder` with the trees and their settings, the target scale among them."""
-        self.ensemble.save(f"{self.folder}/trees")
+        self.ensemble.save(self.trees_path)
         state = {"settings": asdict(self.settings), "mean_sales": self.mean_sales}
         files.write_json(self.features.stores.sparkSession, f"{self.folder}/forecaster.json", state)
 
     def predict(self, days: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns, the store, the date, the sales if known, and `predicted_sales` in plain sales."""
-        table = self.features.transform(days, keep)
-        scored = self.score(table.withColumn("features", self.matrix.vector()))
+        scored = self.score(self.inputs_of(days, keep))
         return align_columns(scored, present([*keep, *STORE_DAY, LABEL, "predicted_sales"], scored.columns))
 
+    def inputs_of(self, days: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The days' feature table with its `features` vector. Columns that the trees never see may be absent."""
+        used = {*self.matrix.means, *self.features.encoding.plan.columns, *STORE_DAY}
+        unused = [name for name in self.features.day_inputs if name not in used]
+        table = self.features.transform(days, keep, optional=unused, with_positions=True)
+        return table.withColumn("features", self.matrix.vector())
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_sales` to rows that have their `features` vector."""
         scored = self.ensemble.transform(rows)
@@ -99,14 +112,21 @@ class TrainingSet:
         plan: FeaturePlan = FeaturePlan(),
         valid_share: float = VALID_SHARE,
     ) -> "TrainingSet":
-        """Fit the plan, saving its state in `folder`, and lay the rows out evenly for many passes."""
+        """Fit the plan, saving its state in `folder`, and lay the rows out evenly for many passes.
+
+        The history is read twice, for its tally and for its rows, and the rows are shuffled once.
+        """
         days = clean_days(history)
         split = with_side(days, valid_share) if valid_share else days.withColumn("side", F.lit("train"))
         # Only target encoding reads labels, so only it has to know the sides.
         features = plan.fit(split if plan.encoding.target else days, stores, folder)
-        matrix = FeatureMatrix.fit(features.transform(days), features.layout, folder)
-        table = features.transform(split, keep=["side"]).repartition(_task_count(history.sparkSession, features.n_rows))
-        rows = checkpointed(table.select(LABEL, "side", matrix.vector().alias("features")))
+        table = features.transform(split, keep=["side"], with_positions=True)
+        table = table.drop(ONE_HOT) if HOT_POSITIONS in table.columns else table
+        n_tasks = _task_count(history.sparkSession, features.n_rows)
+        # The split's own shuffle has already spread the rows evenly.
+        table = checkpointed(table.coalesce(n_tasks) if valid_share else table.repartition(n_tasks))
+        matrix = FeatureMatrix.fit(table, features.layout, folder)
+        rows = table.select(LABEL, "side", matrix.vector().alias("features"))
 
         n_train, n_valid, mean, constant_rmspe = rows.agg(
             F.count_if(is_train()), F.count_if(is_valid()), F.avg(LABEL), rmspe_of_mean(F.col(LABEL))
@@ -136,15 +156,25 @@ def forecaster_versions(spark: SparkSession, model_dir: str) -> Versions:
     return Versions(spark, f"{model_dir}/forecaster")
 
 
-def load_forecaster(spark: SparkSession, model_dir: str) -> Forecaster:
-    """The serving forecaster of a model folder."""
+def store_updates(spark: SparkSession, model_dir: str) -> Versions:
+    """The enriched store tables that were published, as CSV, for the serving forecaster after its training."""
+    return Versions(spark, f"{forecaster_versions(spark, model_dir).current()}/updated_stores")
+
+
+def load_forecaster(spark: SparkSession, model_dir: str, as_trained: bool = False) -> Forecaster:
+    """The serving forecaster of a model folder, with its latest enriched stores or those that it was trained on."""
     folder = forecaster_versions(spark, model_dir).current()
     if files.exists(spark, f"{folder}/promoted.json"):
-        folder = files.read_json(spark, f"{folder}/promoted.json")["folder"]
-    return Forecaster.load(spark, folder)
+        folder = f"{model_dir}/{files.read_json(spark, f'{folder}/promoted.json')['folder']}"
+    forecaster = Forecaster.load(spark, folder)
+    updated = None if as_trained else store_updates(spark, model_dir).latest()
+    if updated is None:
+        return forecaster
+    return replace(forecaster, features=forecaster.features.with_stores(read_csv(spark, updated, ENRICHED_STORES)))
 
 
 def promote(spark: SparkSession, forecaster: Forecaster, model_dir: str) -> None:
-    """Make a forecaster that is saved elsewhere the serving one, in a single step."""
+    """Make a forecaster that is saved elsewhere in the model folder the serving one, in a single step."""
+    relative = posixpath.relpath(*[files.qualified(spark, path) for path in (forecaster.folder, model_dir)])
     with forecaster_versions(spark, model_dir).publish() as folder:
-        files.write_json(spark, f"{folder}/promoted.json", {"folder": forecaster.folder})
+        files.write_json(spark, f"{folder}/promoted.json", {"folder": relative})

@@ -1,10 +1,9 @@
 """How much each input of a saved forecaster reduces its error."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.models.ensembles import saved_nodes
 from tillcast.models.forecaster import Forecaster
 from tillcast.sources.tables import small_table
 
@@ -15,14 +14,15 @@ def rank_features(spark: SparkSession, forecaster: Forecaster) -> DataFrame:
     MLlib's own importances add the trees' gains unweighted, although the trees enter the ensemble at
     different rates. The gains are therefore read from the saved nodes and put on one scale first.
     """
-    nodes = spark.read.parquet(f"{forecaster.folder}/trees/data").select("treeID", "nodeData.*")
+    nodes = saved_nodes(spark, forecaster.trees_path)
     removed = F.lit(_gain_weights(forecaster))[F.col("treeID")] * F.col("gain") * F.col("rawCount")
     splits = nodes.where(F.col("leftChild") >= 0)
     per_input = dict(splits.groupBy("split.featureIndex").agg(F.sum(removed)).collect())
 
-    per_feature = defaultdict(float, dict.fromkeys(forecaster.features.encoding.vocabularies, 0.0))
-    for number, feature in enumerate(forecaster.matrix.inputs):
-        per_feature[feature.source] += per_input.get(number, 0.0)
+    matrix = forecaster.matrix
+    per_feature = {feature.name: 0.0 for feature in matrix.inputs}
+    for position, gain in sorted(per_input.items()):
+        per_feature[matrix.inputs[matrix.input_at(position)].name] += gain
     whole = sum(per_feature.values())
     shares = {name: part / whole if whole else 1 / len(per_feature) for name, part in per_feature.items()}
     ranked = sorted(shares, key=lambda name: (-shares[name], name))

@@ -1,10 +1,11 @@
 """Choosing, checking and naming columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillcast.exceptions import MissingColumnError
+from tillcast.exceptions import InputError, MissingColumnError
 from tillcast.functions.values import named
 
 
@@ -24,6 +25,15 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnError(f"the input lacks the column {', '.join(absent)}")
 
 
+def require_readable(rows: DataFrame, readings: Mapping[str, Column]) -> None:
+    """Stop, naming column and value, if a column has a value that its reading turns into null."""
+    if readings:
+        lost = rows.agg(*[F.min(F.when(read.isNull(), named(name))) for name, read in readings.items()]).first()
+        for name, value in zip(readings, lost):
+            if value is not None:
+                raise InputError(f"the column {name} holds the malformed value {value!r}")
+
+
 def align_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exactly the named columns in that order. An absent one stops the job by name."""
     require_columns(rows, names)

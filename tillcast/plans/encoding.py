@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
+from tillcast.functions.values import named
 from tillcast.operators.categories import CategoryTables
 from tillcast.operators.columns import present, unique
-from tillcast.operators.joins import join_stores
+from tillcast.operators.joins import join_lookup, join_stores
+from tillcast.operators.ranking import with_rank
 from tillcast.sources import files
 from tillcast.sources.scratch import stored
+from tillcast.sources.tables import small_table, write_table
 
 ONE_HOT = "one_hot"
 # The encoders that look their value up in a table, with the ending that they give the new column's name.
 LOOKUP_SUFFIXES = {"label": "code", "frequency": "freq", "target": "target"}
 ENCODERS = (ONE_HOT, *LOOKUP_SUFFIXES)
 UNSEEN_CODE = -1
-MAX_DENSE_INDICATORS = 5000
+HOT_POSITIONS = "hot_positions"
+# So many indicators are written into the query, which spares their joins. A larger vocabulary stays a table.
+MAX_INLINE_INDICATORS = 200
 
 
 def encoded_name(column: str, encoder: str) -> str:
@@ -89,51 +94,73 @@ class EncodingPlan:
             midpoint=plan.target_midpoint,
             width=plan.target_width,
         )
-        state = {"plan": asdict(plan), "vocabularies": _vocabularies(tables, plan.one_hot)}
+        state = {"plan": asdict(plan), **_fit_indicators(tables, plan.one_hot)}
         files.write_json(spark, f"{path}/encoding.json", state)
         return FittedEncoding.load(spark, path)
 
 
-def _vocabularies(tables: CategoryTables, columns: Sequence[str]) -> dict[str, list[str]]:
+def _fit_indicators(tables: CategoryTables, columns: Sequence[str]) -> dict:
+    """Each column's number of indicators as `widths`, and a small vocabulary itself. A large one becomes a table."""
     if not columns:
-        return {}
+        return {"widths": {}, "vocabularies": {}}
     category, column_name = F.col("category"), F.col("column_name")
-    typed = [F.when(column_name == name, category.cast(tables.types[name])) for name in columns]
-    found = tables.lookups(*columns).orderBy(*typed).take(MAX_DENSE_INDICATORS + 1)
-    if len(found) > MAX_DENSE_INDICATORS:
-        raise InputError(
-            f"{', '.join(columns)} have over {MAX_DENSE_INDICATORS} values, too many for dense indicators; "
-            "encode them by label and use sparse_one_hot"
-        )
-    return {name: [row.category for row in found if row.column_name == name] for name in columns}
+    typed = {f"_{n}": F.when(column_name == name, category.cast(tables.types[name])) for n, name in enumerate(columns)}
+    values = tables.lookups(*columns).select(column_name, category).withColumns(typed)
+    found = values.orderBy(*typed).take(MAX_INLINE_INDICATORS + 1)
+    if len(found) <= MAX_INLINE_INDICATORS:
+        vocabularies = {name: [row.category for row in found if row.column_name == name] for name in columns}
+        return {"widths": {name: len(vocabularies[name]) for name in columns}, "vocabularies": vocabularies}
+    ranked = with_rank(values, list(typed), "code", within="column_name").drop(*typed)
+    widths = dict(write_table(ranked, f"{tables.path}/indicators", replace=True).groupBy(column_name).count().collect())
+    return {"widths": {name: widths.get(name, 0) for name in columns}, "vocabularies": None}
 
 
 @dataclass(frozen=True)
 class FittedEncoding:
-    """A plan with its fitted values. `shares` is `tables` unless the frequencies have been fitted anew."""
+    """A plan with its fitted values. `shares` is `tables` unless the frequencies have been fitted anew.
+
+    `widths` counts each one-hot column's indicators. `vocabularies` lists their values if they are few.
+    """
 
     plan: EncodingPlan
-    vocabularies: dict[str, list[str]]
+    widths: dict[str, int]
+    vocabularies: dict[str, list[str]] | None
     tables: CategoryTables
     shares: CategoryTables
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedEncoding":
         state, tables = files.read_json(spark, f"{path}/encoding.json"), CategoryTables.load(spark, path)
-        return cls(EncodingPlan(**state["plan"]), state["vocabularies"], tables, tables)
+        return cls(EncodingPlan(**state["plan"]), state["widths"], state["vocabularies"], tables, tables)
 
-    @property
-    def indicators(self) -> list[tuple[str, str]]:
-        """The column and the value of each entry of `one_hot`."""
-        return [(column, value) for column, values in self.vocabularies.items() for value in values]
+    def indicators(self) -> DataFrame:
+        """The `column_name` and `category` of each indicator, and its `code`, counted from 0 within the column."""
+        spark, schema = self.tables.spark, "column_name string, category string, code bigint"
+        if self.vocabularies is None:
+            return spark.read.schema(schema).parquet(f"{self.tables.path}/indicators")
+        rows = [(name, value, code) for name, values in self.vocabularies.items() for code, value in enumerate(values)]
+        return small_table(spark, rows, schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the plan's output columns."""
+        """Add the plan's output columns and, for a large vocabulary, the `hot_positions` at which `one_hot` is 1."""
         rows = self.with_lookups(rows)
         if not self.plan.one_hot:
             return rows
-        bits = [bit for column in self.vocabularies for bit in self._bits(rows, column)]
-        return rows.withColumn(ONE_HOT, F.array(*bits).cast("array<int>"))
+        if self.vocabularies is not None:
+            bits = [bit for column in self.vocabularies for bit in self._bits(rows, column)]
+            return rows.withColumn(ONE_HOT, F.array(*bits).cast("array<int>"))
+        parts, positions = [], []
+        for (column, width), start in zip(self.widths.items(), accumulate(self.widths.values(), initial=0)):
+            code = (F.col(_code_name(column)) if _code_name(column) in rows.columns else F.lit(None)).cast("int")
+            with_one = F.concat(_zeros(code), F.array(F.lit(1)), _zeros(width - 1 - code))
+            parts.append(F.coalesce(with_one, _zeros(F.lit(width))))
+            positions.append(code + start)
+        return rows.withColumns({ONE_HOT: F.concat(*parts), HOT_POSITIONS: F.array_compact(F.array(*positions))})
+
+    @property
+    def looked_up(self) -> list[str]:
+        """The columns that `with_lookups` may add."""
+        return [*self.plan.lookups, *map(_code_name, self.widths)]
 
     def transform_joined(self, days: DataFrame, stores: DataFrame) -> DataFrame:
         """Join and encode. Store columns are looked up once per store, so the days are joined by store once."""
@@ -143,7 +170,14 @@ class FittedEncoding:
         return stored(self.with_lookups(stores), "encoded-stores")
 
     def with_lookups(self, rows: DataFrame) -> DataFrame:
-        """Add the label, frequency and target columns that the rows have the source for and still lack."""
+        """Add the columns that come from lookup tables, where the rows have the source and still lack them."""
+        for column in present(self.widths, rows.columns) if self.vocabularies is None else ():
+            if _code_name(column) not in rows.columns:
+                codes = self.indicators().where(F.col("column_name") == column)
+                codes = codes.select(F.col("category").cast(self.tables.types[column]), "code")
+                rows = join_lookup(rows, codes.toDF(column, _code_name(column)), [column], "left").select(
+                    *map(named, rows.columns), _code_name(column)
+                )
         for name, (column, encoder) in self.plan.lookups.items():
             if column in rows.columns and name not in rows.columns:
                 tables, measure, unseen = {
@@ -168,9 +202,17 @@ class FittedEncoding:
         positions = [F.when(code != UNSEEN_CODE, code + start) for code, start in zip(codes, starts)]
         return [
             F.lit(width).cast("bigint").alias("n_indicators"),
-            F.array_compact(F.array(*positions)).alias("hot_positions"),
+            F.array_compact(F.array(*positions)).alias(HOT_POSITIONS),
         ]
 
     def _bits(self, rows: DataFrame, column: str) -> list[Column]:
         text = (F.col(column) if column in rows.columns else F.lit(None)).cast("string")
         return [F.call_function("int", F.equal_null(text, F.lit(value))) for value in self.vocabularies[column]]
+
+
+def _code_name(column: str) -> str:
+    return f"_{column}_indicator"
+
+
+def _zeros(count: Column) -> Column:
+    return F.array_repeat(F.lit(0), count)

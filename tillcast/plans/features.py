@@ -7,18 +7,20 @@ plan is a scan, one join and a projection.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.exceptions import InputError
 from tillcast.functions.values import named
 from tillcast.layouts import LABEL, STORE_DAY
 from tillcast.operators.calendar import CALENDAR_FEATURES, calendar_features, with_calendar_features
 from tillcast.operators.categories import CategoryTables, label_sums
 from tillcast.operators.cleaning import clean_days
-from tillcast.operators.columns import align_columns, distinct_names, present, require_columns, unique
+from tillcast.operators.columns import align_columns, distinct_names, present, require_columns, require_readable, unique
 from tillcast.operators.fills import (
     DAY_FILLS,
     STORE_FILLS,
@@ -31,11 +33,11 @@ from tillcast.operators.fills import (
 )
 from tillcast.operators.footfall import FOOTFALL_SUMS, open_count, store_footfall
 from tillcast.operators.joins import join_stores
-from tillcast.plans.encoding import ONE_HOT, EncodingPlan, FittedEncoding
+from tillcast.plans.encoding import HOT_POSITIONS, ONE_HOT, EncodingPlan, FittedEncoding
 from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.scratch import new_folder, stored
-from tillcast.sources.tables import write_table
+from tillcast.sources.tables import small_table, write_table
 
 DEFAULT_ENCODING = EncodingPlan(
     one_hot=("store_type", "assortment", "promo_interval", "state_holiday"), frequency=("store_id",)
@@ -55,11 +57,11 @@ BOOKKEEPING = ("file_id", "line_no", "report_id", "received_at", "revision_id",
 
 
 class Feature(NamedTuple):
-    """A column of the wide training table. `kind` is 'label', 'number' or 'indicator'."""
+    """The 'label', a 'number', or as 'indicator' a category column that stands for `width` indicators."""
 
     name: str
     kind: str
-    source: str
+    width: int = 1
 
 
 @dataclass(frozen=True)
@@ -85,17 +87,15 @@ class FeaturePlan:
         """The same plan with more columns left out of the features."""
         return replace(self, dropped=(*self.dropped, *columns))
 
+    def enrich_stores(self, history: DataFrame, stores: DataFrame) -> DataFrame:
+        """The filled columns and the usual footfall of each store with training rows, without fitting any encoder."""
+        tallied, day_fills, stores, _ = _fill_both(history, stores, replace(self, encoding=EncodingPlan()))
+        return _enrich(stores, tallied, day_fills)
+
     def fit(self, history: DataFrame, stores: DataFrame, path: str) -> "FittedFeatures":
         """Fit on the history, save the fitted state at `path` and return it as read back."""
-        require_columns(history, ["store_id", LABEL])
-        require_columns(stores, ["store_id"])
-        spark, stores = history.sparkSession, stores.drop(*BOOKKEEPING)
-        stores = stores.toDF(*distinct_names(stores.columns, taken=set(history.columns) - {"store_id"}))
-
-        (tallied, day_fills), store_fills = run_concurrently(
-            spark, lambda: _tally_days(history, self), lambda: fit_fills(stores, self.store_fills)
-        )
-        stores = apply_fills(stores, store_fills)
+        spark = history.sparkSession
+        tallied, day_fills, stores, store_fills = _fill_both(history, stores, self)
         encoding = self.encoding.fit(_with_store_columns(tallied, stores), f"{path}/encoding")
         enriched = _enrich(stores, tallied, day_fills)
         encoded_stores = write_table(encoding.with_lookups(enriched), f"{path}/stores", replace=True)
@@ -111,7 +111,7 @@ class FeaturePlan:
             "store_fills": store_fills,
             "day_inputs": [name for name in history.columns if name in needed or name not in unused],
             "columns": columns,
-            "layout": _wide_layout(columns, encoding),
+            "layout": _layout(columns, encoding),
             "store_schema": encoded_stores.schema.jsonValue(),
         }
         files.write_json(spark, f"{path}/features.json", state)
@@ -128,7 +128,7 @@ class FittedFeatures:
 
     `stores` has a row for each store with training rows: its filled columns, footfall and encodings.
     `columns` are those of the feature table, where the indicators share the array `one_hot`; `layout` lists
-    the same features with one name per indicator.
+    the same features with one entry per category column.
     """
 
     plan: FeaturePlan
@@ -162,26 +162,43 @@ class FittedFeatures:
     @property
     def enriched_stores(self) -> DataFrame:
         """The filled columns and the usual footfall of each store with training rows."""
-        return self.stores.drop(*self.encoding.plan.lookups)
-
-    def transform(self, days: DataFrame, keep: Sequence[str] = (), optional: Sequence[str] = ()) -> DataFrame:
+        return self.stores.drop(*self.encoding.looked_up)
+
+    def describe(self, layout: Sequence[Feature]) -> DataFrame:
+        """The features with each indicator on its own: `position_no`, `feature_name`, `feature_kind`, `column_name`."""
+        starts = accumulate((feature.width for feature in layout), initial=0)
+        rows = [(start, feature.kind, feature.name) for start, feature in zip(starts, layout) if feature.width]
+        listed = small_table(self.stores.sparkSession, rows, "start int, feature_kind string, column_name string")
+        indicators = self.encoding.indicators().withColumn("feature_kind", F.lit("indicator"))
+        return listed.join(indicators, ["feature_kind", "column_name"], "left").select(
+            (F.col("start") + F.coalesce("code", F.lit(0))).cast("int").alias("position_no"),
+            F.concat_ws("_", "column_name", "category").alias("feature_name"),
+            "feature_kind",
+            "column_name",
+        ).orderBy("position_no")
+
+    def transform(
+        self, days: DataFrame, keep: Sequence[str] = (), optional: Sequence[str] = (), with_positions: bool = False
+    ) -> DataFrame:
         """The `keep` columns, the store, the date and the features in training order; other columns go.
 
         Rows without sales go if the days have a sales column, and so do rows of stores without training rows.
-        An absent input stops the job, unless it is the label or named in `optional`.
+        An absent input stops the job, unless it is the label or named in `optional`. `with_positions` also keeps
+        the `hot_positions` of a large vocabulary, from which its sparse vectors are made.
         """
         require_columns(days, [name for name in self.day_inputs if name not in (LABEL, *optional)])
         days = align_columns(days, unique([*keep, *present(self.day_inputs, days.columns)]))
         filled = apply_fills(clean_days(days), self.day_fills)
         encoded = self.encoding.transform(_with_store_columns(filled, self.stores))
-        return align_columns(encoded, present([*keep, *STORE_DAY, *self.columns], encoded.columns))
+        wanted = [*keep, *STORE_DAY, *self.columns, *([HOT_POSITIONS] if with_positions else [])]
+        return align_columns(encoded, present(wanted, encoded.columns))
 
     def widen(self, table: DataFrame) -> DataFrame:
         """A transformed table with `one_hot` spread over one column `<column>_<value>` per indicator."""
         if ONE_HOT not in table.columns:
             return table
-        indicators = [feature.name for feature in self.layout if feature.kind == "indicator"]
-        names = distinct_names(indicators, taken=table.columns)
+        indicators = self.describe([feature for feature in self.layout if feature.kind == "indicator"])
+        names = distinct_names([row.feature_name for row in indicators.collect()], taken=table.columns)
         columns = [named(name) for name in table.columns]
         at = table.columns.index(ONE_HOT)
         columns[at : at + 1] = [F.col(ONE_HOT)[number].alias(name) for number, name in enumerate(names)]
@@ -201,11 +218,35 @@ class FittedFeatures:
         return refitted.with_stores(self.enriched_stores)
 
     def with_stores(self, enriched: DataFrame) -> "FittedFeatures":
-        """The same state with another enriched store table, such as a corrected copy of the published CSV."""
+        """The same state with another enriched store table, such as a corrected copy of the published CSV.
+
+        A malformed number stops the job, and so does a store that occurs twice, which would repeat its predictions.
+        """
         saved = self.enriched_stores.schema
         require_columns(enriched, saved.names)
-        typed = enriched.select(*[named(field.name).cast(field.dataType).alias(field.name) for field in saved])
-        return replace(self, stores=self.encoding.encoded_stores(apply_fills(typed, self.store_fills)))
+        values = {field.name: named(field.name).try_cast(field.dataType) for field in saved}
+        retyped = [field.name for field in saved if field.dataType != enriched.schema[field.name].dataType]
+        require_readable(enriched, {name: values[name] for name in retyped})
+        typed = enriched.select(*[value.alias(name) for name, value in values.items()])
+        stores = self.encoding.encoded_stores(apply_fills(typed, self.store_fills))
+        repeated = stores.groupBy("store_id").count().where("count > 1").agg(F.min("store_id")).first()[0]
+        if repeated is not None:
+            raise InputError(f"the enriched stores hold the store {repeated} more than once")
+        return replace(self, stores=stores)
+
+
+def _fill_both(
+    history: DataFrame, stores: DataFrame, plan: FeaturePlan
+) -> tuple[DataFrame, dict[str, str], DataFrame, dict[str, str]]:
+    """The history's filled tally and its fill values, then the filled stores and theirs."""
+    require_columns(history, ["store_id", LABEL])
+    require_columns(stores, ["store_id"])
+    stores = stores.drop(*BOOKKEEPING)
+    stores = stores.toDF(*distinct_names(stores.columns, taken=set(history.columns) - {"store_id"}))
+    (tallied, day_fills), store_fills = run_concurrently(
+        history.sparkSession, lambda: _tally_days(history, plan), lambda: fit_fills(stores, plan.store_fills)
+    )
+    return tallied, day_fills, apply_fills(stores, store_fills), store_fills
 
 
 def _tally_days(days: DataFrame, plan: FeaturePlan) -> tuple[DataFrame, dict[str, str]]:
@@ -235,11 +276,11 @@ def _with_store_columns(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return with_calendar_features(join_stores(rows, stores))
 
 
-def _wide_layout(columns: Sequence[str], encoding: FittedEncoding) -> list[Feature]:
+def _layout(columns: Sequence[str], encoding: FittedEncoding) -> list[Feature]:
     layout = []
     for name in columns:
         if name == ONE_HOT:
-            layout += [Feature(f"{column}_{value}", "indicator", column) for column, value in encoding.indicators]
+            layout += [Feature(column, "indicator", width) for column, width in encoding.widths.items()]
         else:
-            layout.append(Feature(name, "label" if name == LABEL else "number", name))
+            layout.append(Feature(name, "label" if name == LABEL else "number"))
     return layout

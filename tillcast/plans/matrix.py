@@ -1,15 +1,17 @@
 """The last step before a learner: one complete list of numbers per row."""
 
 from dataclasses import asdict, dataclass
-from itertools import count
+from itertools import groupby
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from tillcast.functions.values import is_finite, named
-from tillcast.plans.encoding import ONE_HOT
+from tillcast.plans.encoding import HOT_POSITIONS, MAX_INLINE_INDICATORS, ONE_HOT
 from tillcast.plans.features import Feature
 from tillcast.sources import files
 
@@ -18,12 +20,13 @@ from tillcast.sources import files
 class FeatureMatrix:
     """The model's inputs in order, and the means that stand in for values that are still missing.
 
-    A null date, a store that never says whether it is open and a column without a fill rule all leave gaps
-    in the feature table. They are filled here so that no row is lost to them.
+    A null date, a store that never says whether it is open, a column without a fill rule and text in a column
+    that was numeric in training all leave gaps. They are filled here so that no row is lost to them.
     """
 
     inputs: list[Feature]
     means: dict[str, float]
+    is_sparse: bool
 
     @classmethod
     def fit(cls, table: DataFrame, layout: list[Feature], path: str) -> "FeatureMatrix":
@@ -36,30 +39,56 @@ class FeatureMatrix:
         ]
         inputs = [feature for feature in layout if feature.kind == "indicator" or feature.name in numbers]
         means = table.agg(F.array(*[F.coalesce(F.avg(_finite(name)), F.lit(0.0)) for name in numbers])).first()[0]
-        matrix = cls(inputs, dict(zip(numbers, means)))
+        n_indicators = sum(feature.width for feature in inputs) - len(numbers)
+        matrix = cls(inputs, dict(zip(numbers, means)), n_indicators > MAX_INLINE_INDICATORS)
         files.write_json(table.sparkSession, f"{path}/matrix.json", asdict(matrix))
         return matrix
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureMatrix":
         state = files.read_json(spark, f"{path}/matrix.json")
-        return cls([Feature(*feature) for feature in state["inputs"]], state["means"])
+        return cls([Feature(*feature) for feature in state["inputs"]], state["means"], state["is_sparse"])
+
+    def input_at(self, positions: np.ndarray | int):
+        """The number of the input to which each position of the vector belongs."""
+        return np.searchsorted(np.cumsum([feature.width for feature in self.inputs]), positions, "right")
 
     def array(self) -> Column:
         """The inputs of a feature table's row as `array<double>`."""
-        bits = (F.expr(f"double({ONE_HOT}[{number}])") for number in count())
-        return F.array(
+        return F.concat(
             *[
-                next(bits) if kind == "indicator" else F.coalesce(_finite(name), F.lit(self.means[name]))
-                for name, kind, _ in self.inputs
+                F.col(ONE_HOT).cast("array<double>") if kind == "indicator" else self._numbers(features)
+                for kind, features in self._runs()
             ]
         )
 
     def vector(self) -> Column:
-        """The same inputs as an MLlib vector."""
-        return array_to_vector(self.array())
+        """The same inputs as an MLlib vector. A sparse one is made from the table's `hot_positions`."""
+        if not self.is_sparse:
+            return array_to_vector(self.array())
+        indices, values, size = [], [], 0
+        for kind, features in self._runs():
+            if kind == "indicator":
+                indices.append(F.transform(HOT_POSITIONS, lambda position: position + size))
+                values.append(F.array_repeat(F.lit(1.0), F.size(HOT_POSITIONS)))
+            else:
+                indices.append(F.lit(list(range(size, size + len(features)))))
+                values.append(self._numbers(features))
+            size += sum(feature.width for feature in features)
+        parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.concat(*indices), "values": F.concat(*values)}
+        stored_form = F.struct(*[part.alias(name) for name, part in parts.items()])
+        # No function makes a sparse vector and no cast leads to one, but Spark's readers take its stored form.
+        text = F.to_json(F.struct(stored_form.alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
+
+    def _runs(self) -> list[tuple[str, list[Feature]]]:
+        """The numbers before the indicators, the indicators, and the numbers after them."""
+        return [(kind, list(features)) for kind, features in groupby(self.inputs, lambda feature: feature.kind)]
+
+    def _numbers(self, features: list[Feature]) -> Column:
+        return F.array(*[F.coalesce(_finite(feature.name), F.lit(self.means[feature.name])) for feature in features])
 
 
 def _finite(name: str) -> Column:
-    value = named(name).cast("double")
+    value = named(name).try_cast("double")
     return F.when(is_finite(value), value)

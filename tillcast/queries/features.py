@@ -12,7 +12,7 @@ from tillcast.operators.splits import with_side
 from tillcast.plans.features import FeaturePlan, FittedFeatures
 from tillcast.plans.matrix import FeatureMatrix
 from tillcast.sources.scratch import new_folder
-from tillcast.sources.tables import read_table, read_tables, small_table
+from tillcast.sources.tables import read_table, read_tables
 
 
 def fit_on_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FittedFeatures]:
@@ -21,6 +21,12 @@ def fit_on_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fitte
     return history, FeaturePlan().fit(history, stores, new_folder(spark, "fitted-features"))
 
 
+def enriched_store_csv(spark: SparkSession, data_dir: str) -> str:
+    """Publish the enriched stores, and return the path of their CSV."""
+    enriched = FeaturePlan().enrich_stores(*read_tables(spark, data_dir, "history_days", "stores"))
+    return publish_enriched_stores(enriched, new_folder(spark, "enriched-stores"))
+
+
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with sales, with one spelling for no holiday and their gaps filled."""
     return publish_clean_history(read_table(spark, data_dir, "history_days"), new_folder(spark, "clean-history"))
@@ -28,8 +34,7 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled stores with their usual footfall, as read back from the published CSV."""
-    _, features = fit_on_history(spark, data_dir)
-    return read_enriched_stores(spark, publish_enriched_stores(features, new_folder(spark, "enriched-stores")))
+    return read_enriched_stores(spark, enriched_store_csv(spark, data_dir))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +65,7 @@ def planned_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved names and kinds of the training table's columns, in order."""
     _, features = fit_on_history(spark, data_dir)
-    rows = [(number, feature.name, feature.kind) for number, feature in enumerate(features.layout)]
-    return small_table(spark, rows, "position_no int, feature_name string, feature_kind string")
+    return features.describe(features.layout).drop("column_name")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

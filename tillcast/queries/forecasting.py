@@ -3,12 +3,13 @@
 Where the size of the model is not the point of a query, it trains the compact one on all training rows.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs import experiments, score
+from tillcast.jobs import experiments, score, update
 from tillcast.jobs.train import TrainingRun, retrain, train, train_and_evaluate, train_from_files, tune
 from tillcast.models.boosting import COMPACT, EARLY_STOPPING, LOG_TARGET, PLAIN_TARGET, BoostingSettings
 from tillcast.models.forecaster import load_forecaster
@@ -28,11 +29,13 @@ def train_and_validate(spark: SparkSession, data_dir: str, settings: BoostingSet
     return train(history, stores, new_folder(spark, "model"), settings)
 
 
-def save_compact_model(spark: SparkSession, data_dir: str, plan: FeaturePlan = FeaturePlan()) -> str:
+def save_compact_model(
+    spark: SparkSession, data_dir: str, plan: FeaturePlan = FeaturePlan(), settings: BoostingSettings = COMPACT
+) -> str:
     """Train and publish the compact forecaster. Only its folder is returned, so scoring has to load it."""
     history, stores = read_tables(spark, data_dir, "history_days", "stores")
     model_dir = new_folder(spark, "model")
-    train(history, stores, model_dir, COMPACT, plan, valid_share=0)
+    train(history, stores, model_dir, settings, plan, valid_share=0)
     return model_dir
 
 
@@ -85,6 +88,23 @@ def predict_holdout_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.write_predictions(read_table(spark, data_dir, "holdout_days"), model_dir, model_dir)
 
 
+def predict_with_updated_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout scored from revised stores and refreshed footfall, without retraining, beside its earlier score."""
+    history, stores, holdout = read_tables(spark, data_dir, *_WITH_HOLDOUT)
+    revisions, reports = read_tables(spark, data_dir, "store_revisions", "day_reports")
+    model_dir, output = save_compact_model(spark, data_dir), new_folder(spark, "store-update")
+    merged = update.publish_merged_stores(stores, revisions, f"{output}/stores")
+    update.refresh_footfall(history, reports, stores, f"{output}/footfall")
+    score.update_stores(model_dir, merged, update.read_published(spark, f"{output}/footfall"))
+    return score.write_updated_predictions(holdout, model_dir, output)
+
+
+def explain_sales_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout prediction of a saved forecaster as a base plus one contribution per input, all in plain sales."""
+    model_dir = save_compact_model(spark, data_dir, settings=replace(COMPACT, target_scale="identity"))
+    return score.write_explanations(read_table(spark, data_dir, "holdout_days"), model_dir, model_dir)
+
+
 def forecast_planned_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for coming days, from a model that was trained without same-day footfall."""
     model_dir = save_compact_model(spark, data_dir, FORECAST_PLAN)

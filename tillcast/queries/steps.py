@@ -3,7 +3,7 @@
 The jobs fuse these steps. Run one alone to see what it does to the rows when a feature or an error looks wrong.
 """
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from tillcast.functions import errors
 from tillcast.functions.calendar import iso_week, iso_year
 from tillcast.functions.sales import holiday_code, is_selling
 from tillcast.functions.scales import TARGET_SCALES
-from tillcast.jobs.prepare import publish_enriched_stores
+from tillcast.jobs.train import TrainingRun
 from tillcast.layouts import LABEL, STORE_DAY
-from tillcast.models.boosting import COMPACT
+from tillcast.models.boosting import EARLY_STOPPING, LOG_TARGET, PLAIN_TARGET
 from tillcast.models.forecaster import load_forecaster
 from tillcast.operators.calendar import CALENDAR_FEATURES, with_calendar_features
 from tillcast.operators.cleaning import clean_days, complete_rows, selling_days
@@ -27,7 +27,7 @@ from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import DEFAULT_ENCODING, RAW_INPUTS
 from tillcast.plans.matrix import FeatureMatrix
 from tillcast.queries.encoders import DAY_CATEGORIES, encode_holdout, fit_day_categories
-from tillcast.queries.features import fit_on_history
+from tillcast.queries.features import enriched_store_csv, fit_on_history
 from tillcast.queries.forecasting import save_compact_model, train_and_validate
 from tillcast.reports.accuracy import error_sums, restore_forecasts
 from tillcast.sources.scratch import new_folder, stored
@@ -125,9 +125,7 @@ def enrich_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_enriched_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines of the published enriched store CSV, as another tool would see them."""
-    _, features = fit_on_history(spark, data_dir)
-    path = publish_enriched_stores(features, new_folder(spark, "enriched-stores"))
-    return spark.read.text(path).toDF("line_text").distinct()
+    return spark.read.text(enriched_store_csv(spark, data_dir)).toDF("line_text").distinct()
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +180,8 @@ def persist_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "feature-matrix")
     FeatureMatrix.fit(features.transform(history), features.layout, folder)
     matrix = FeatureMatrix.load(spark, folder)
-    rows = [(number, name, source, matrix.means.get(name)) for number, (name, _, source) in enumerate(matrix.inputs)]
-    return small_table(spark, rows, "position_no int, feature_name string, column_name string, gap_value double")
+    means = F.map_from_arrays(F.lit(list(matrix.means)), F.lit(list(matrix.means.values())))
+    return features.describe(matrix.inputs).drop("feature_kind").withColumn("gap_value", means[F.col("column_name")])
 
 
 def align_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +195,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the trees see for each holdout row, its last gaps filled with the training means."""
     history, features = fit_on_history(spark, data_dir)
     matrix = FeatureMatrix.fit(features.transform(history), features.layout, new_folder(spark, "feature-matrix"))
-    table = features.transform(read_table(spark, data_dir, "holdout_days"))
+    table = features.transform(read_table(spark, data_dir, "holdout_days"), with_positions=True)
     return table.select(*STORE_DAY, F.col(LABEL).alias("label"), vector_to_array(matrix.vector()).alias("features"))
 
 
@@ -219,18 +217,26 @@ def inverse_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial run before the full training: the compact ensemble on plain sales, with its validation error."""
-    return train_and_validate(spark, data_dir, replace(COMPACT, target_scale="identity")).summary()
+    """200 trees of depth 10 on plain sales: their validation error, beside the settings that were used."""
+    run = train_and_validate(spark, data_dir, PLAIN_TARGET)
+    return _with_settings(run.summary(), run)
 
 
 def train_gbt_log_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same trial run on log sales, with rows and columns sampled."""
-    return train_and_validate(spark, data_dir, replace(COMPACT, row_sample=0.9, column_sample=0.7)).summary()
+    """30 sampled trees of depth 10 on log sales: their validation error, beside the settings that were used."""
+    run = train_and_validate(spark, data_dir, LOG_TARGET)
+    return _with_settings(run.summary(), run)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial run of early stopping: the compact ensemble's errors round by round, with a patience of two."""
-    return train_and_validate(spark, data_dir, replace(COMPACT, patience=2)).rounds()
+    """The log-target trainer's 30 rounds under the watch of early stopping: from the mean on, round by round."""
+    run = train_and_validate(spark, data_dir, replace(LOG_TARGET, patience=EARLY_STOPPING.patience))
+    return _with_settings(run.rounds(), run)
+
+
+def _with_settings(rows: DataFrame, run: TrainingRun) -> DataFrame:
+    settings = asdict(run.forecaster.settings)
+    return rows.withColumns({name: F.lit(value) for name, value in settings.items() if value is not None})
 
 
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Tables published as CSV, in a dialect that keeps nulls, empty text, spaces, quotes and line breaks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.text import parse_value
 from tillcast.functions.values import named
 from tillcast.layouts import INDEX_HEADERS, Layout
-from tillcast.operators.columns import require_columns
+from tillcast.operators.columns import require_columns, require_readable
 
 _DIALECT = {
     "header": True,
@@ -26,15 +27,13 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read CSV files that share one header, giving the layout's columns their types.
 
     A column may go by its name or by its delivery header. An unnamed index column is dropped, and any other
-    column stays as text.
+    column stays as text. A value that does not fit its type stops the job.
     """
     text = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_TEXT).csv(path).drop(*INDEX_HEADERS)
-    known = {key: field for field in layout.fields for key in (field.header, field.name)}
-    rows = text.select(
-        *[
-            parse_value(named(key), known[key].type).alias(known[key].name) if key in known else named(key)
-            for key in text.columns
-        ]
-    )
+    known = {key: field for field in layout.fields for key in (field.header, field.name) if key in text.columns}
+    typed = {key: parse_value(named(key), field.type) for key, field in known.items() if field.type != "string"}
+    text = text.withColumns({key: F.nullif(named(key), F.lit("")) for key in typed})
+    rows = text.withColumns(typed).withColumnsRenamed({key: field.name for key, field in known.items()})
     require_columns(rows, layout.required)
+    require_readable(text, typed)
     return rows

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources import files
 from tillcast.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,3 +38,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def discard_checkpoint(rows: DataFrame) -> None:
+    """Remove the files that `checkpointed` wrote for these rows, which a long loop would otherwise pile up."""
+    file_system, location = files.locate(rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.delete(location, True)
