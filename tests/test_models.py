@@ -66,10 +66,15 @@ class TestEarlyStopping:
         assert (best_round(curve, 2), last_round(curve, settings)) == (2, 4)
         assert (best_round(curve, 3), last_round(curve, replace(settings, patience=3))) == (5, 7)
 
-    @pytest.mark.parametrize("rounds_per_step", [1, 3])
-    def test_every_round_removes_rate_of_what_is_left(self, spark, output, rounds_per_step):
+    def test_each_tree_is_fitted_to_what_the_trees_before_it_leave(self, spark, output):
+        rows = learning_rows(spark, "1000 + 400 * a + 390 * b")
+        ensemble, _ = boost_until_stalled(rows, BoostingSettings(rounds=4, depth=1, rate=0.03, patience=9), output)
+        assert [tree.featureImportances.indices[0] for tree in ensemble.trees[1:]] == [0, 1, 0, 1]
+        assert ensemble.treeWeights[1:] == [0.03] * 4
+
+    def test_every_round_removes_rate_of_what_is_left(self, spark, output):
         rows = learning_rows(spark, "1000 + 400 * a")
-        settings = BoostingSettings(rounds=5, depth=1, rate=0.1, patience=9, rounds_per_step=rounds_per_step)
+        settings = BoostingSettings(rounds=5, depth=1, rate=0.1, patience=9)
         ensemble, curve = boost_until_stalled(rows, settings, output)
         left = 200 * 0.9**5
         assert sorted(set(column(ensemble.transform(rows), "prediction"))) == pytest.approx([1000 + left, 1400 - left])
@@ -85,12 +90,12 @@ class TestEarlyStopping:
         rows = learning_rows(spark, self.NOISY)
         settings = BoostingSettings(rounds=6, depth=2, rate=0.1, row_sample=0.9, column_sample=0.7, patience=9)
         _, unbroken = boost_until_stalled(rows, settings, f"{tmp_path}/unbroken")
-        grow, calls = early_stopping._grow_step, count(1)
+        grow, calls = early_stopping._grow_tree, count(1)
 
         def stop_in_the_fifth_round(*args, **kwargs):
             return Stop.here() if next(calls) == 5 else grow(*args, **kwargs)
 
-        monkeypatch.setattr(early_stopping, "_grow_step", stop_in_the_fifth_round)
+        monkeypatch.setattr(early_stopping, "_grow_tree", stop_in_the_fifth_round)
         with pytest.raises(Stop):
             boost_until_stalled(rows, settings, f"{tmp_path}/stopped", rounds_per_stage=2)
         _, resumed = boost_until_stalled(rows, settings, f"{tmp_path}/stopped", rounds_per_stage=2)
@@ -99,7 +104,18 @@ class TestEarlyStopping:
 
 
 class TestMultipliers:
-    @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+    @pytest.fixture
+    def many_promos_dir(self, spark, tmp_path) -> str:
+        """A history with 1,100 promo values, each of which occurs in a few stores only."""
+        spark.range(5500, numPartitions=2).selectExpr(
+            "id % 1100 DIV 100 + pmod(xxhash64(id), 4) AS store_id",
+            "date_add(DATE '2021-01-04', int(pmod(xxhash64(id, 1), 60))) AS sale_date",
+            "int(id % 1100) AS promo",
+            "double(100 + id % 1100 + pmod(xxhash64(id, 2), 300)) AS sales_amount",
+        ).write.parquet(f"{tmp_path}/history_days.parquet")
+        return str(tmp_path)
+
+    @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "many_promos_dir"])
     def test_fit_equals_dense_least_squares(self, spark, request, tables):
         folder = request.getfixturevalue(tables)
         days = read_table(spark, folder, "history_days").toPandas().dropna(subset=["store_id", "sale_date", "promo"])

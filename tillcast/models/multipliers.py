@@ -1,58 +1,69 @@
 """A readable baseline: sales as a base times a multiplier for the store, weekday, week and promotion flag.
 
-This is least squares on log sales. There are as many store effects as stores, but given the few effects that
-all stores share, each is just its store's mean residual. Eliminating them (the Frisch-Waugh-Lovell theorem)
-leaves a system of some sixty equations, which gives the exact optimum from one pass over the history.
+This is least squares on log sales, from one pass over the history. There are as many store effects as stores, but
+given the few effects that all stores share, each is just its store's mean residual. Eliminating them (the
+Frisch-Waugh-Lovell theorem) leaves a system of some sixty equations, which is solved directly.
+
+Nothing bounds the values of `promo`, so only the most frequent join that system. The effects of any others stay in a
+table, and are found by conjugate gradients on what the direct solution leaves unexplained.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import exp
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.exceptions import InputError
 from tillcast.functions.calendar import iso_week, weekday
 from tillcast.layouts import LABEL
 from tillcast.operators.cleaning import selling_days
+from tillcast.operators.joins import join_lookup
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import small_table
 
 SHARED_FACTORS = ("weekday", "week", "promo")
-MAX_SHARED_LEVELS = 1000
+DIRECT_PROMO_LEVELS = 32
+# The refinement ends when no promo value's rows are off by more than this on average, in log sales.
+TOLERANCE = 1e-9
 _SCHEMA = "factor string, level_no bigint, n_rows bigint, multiplier double"
+_EFFECTS = "factor string, level_no bigint, n_rows bigint, effect double"
 
 Level = tuple[str, int]
 
 
 def fit_multipliers(history: DataFrame) -> DataFrame:
     """One row per factor and level, plus the base. Each factor's log multipliers average 0 over the rows."""
-    spark = history.sparkSession
-    sums = stored(_level_sums(history), "level-sums")
-    cells = _shared_cells(sums)
-    if not cells:
+    spark, sums = history.sparkSession, stored(_level_sums(history), "level-sums")
+    promos = sums.where(_is_shared_cell()).groupBy("promo").agg(F.sum("n_rows").alias("n_rows"))
+    frequent = [row.promo for row in promos.orderBy(F.desc("n_rows"), "promo").take(DIRECT_PROMO_LEVELS + 1)]
+    if not frequent:
         return small_table(spark, [("base", 0, 0, None)], _SCHEMA)
-    levels = sorted({(factor, cell[factor]) for cell in cells for factor in SHARED_FACTORS})
-    per_store = stored(_levels_per_store(sums, levels), "store-levels")
-
-    equations = _normal_equations(cells, levels)
-    level_rows = equations.diagonal()
-    reduced = equations - _explained_by_stores(per_store, len(levels))
-    effects = _centred(_solve(reduced, level_rows), levels, level_rows)
-    n_rows = sum(cell.n_rows for cell in cells)
-    log_base = sum(cell.label_sum for cell in cells) / n_rows
-
-    shared = [(*level, int(n), float(np.exp(effect))) for level, n, effect in zip(levels, level_rows, effects)]
-    weighted = F.zip_with("positions", "counts", lambda at, n: n * F.lit(effects.tolist())[at])
-    shared_sum = F.aggregate(weighted, F.lit(0.0), lambda so_far, part: so_far + part)
-    store_effect = (F.col("label_sum") - shared_sum) / F.col("n_rows") - log_base
-    stores = per_store.select(F.lit("store"), "store_id", "n_rows", F.exp(store_effect))
-    return small_table(spark, [("base", 0, n_rows, float(np.exp(log_base))), *shared], _SCHEMA).union(stores)
+    system = _DirectSystem.of(sums, frequent[:DIRECT_PROMO_LEVELS])
+    cells, tabled = sums.where(F.col("promo").isNotNull()), small_table(spark, [], _EFFECTS)
+    if len(frequent) > DIRECT_PROMO_LEVELS:
+        rare = _rare_promo_effects(system, cells, promos)
+        cells = _relabelled(cells, rare.select("promo", (-F.col("effect")).alias("value")), F.col("label_sum"))
+        tabled = rare.select(F.lit("promo"), "promo", "n_rows", "effect")
+
+    shared, stores = system.solve(cells)
+    listed = [(*level, *figures) for level, *figures in zip(system.levels, system.n_rows, shared)]
+    stores = stores.select(F.lit("store"), "store_id", "n_rows", "effect")
+    effects, effect = small_table(spark, listed, _EFFECTS).union(tabled).union(stores), F.col("effect")
+    means = dict(effects.groupBy("factor").agg(F.sum(F.col("n_rows") * effect) / F.sum("n_rows")).collect())
+    mean = F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values())))[F.col("factor")]
+    n_rows = sum(n for (factor, _), n in zip(system.levels, system.n_rows) if factor == "weekday")
+    base = small_table(spark, [("base", 0, n_rows, exp(sum(means.values())))], _SCHEMA)
+    return base.union(effects.withColumn("effect", F.exp(effect - mean)))
 
 
 def _level_sums(history: DataFrame) -> DataFrame:
-    """Rows and log sales per store and shared level, and, with a null store, per mix of shared levels."""
+    """Rows and log sales per store and shared level, and, with a null store, per mix of shared levels.
+
+    The rows with a promo value are the cells. They cover the history twice: by store, and by weekday and week.
+    """
     day = F.col("sale_date")
     rows = selling_days(history).dropna(subset=["store_id", "sale_date", "promo"])
     rows = rows.withColumns({"weekday": weekday(day), "week": iso_week(day), "label": F.ln(LABEL)})
@@ -62,72 +73,126 @@ def _level_sums(history: DataFrame) -> DataFrame:
     )
 
 
-def _shared_cells(sums: DataFrame) -> list[Row]:
-    cells = sums.where(F.col("store_id").isNull())
-    n_levels = sum(cells.agg(*[F.count_distinct(factor) for factor in SHARED_FACTORS]).first())
-    if n_levels > MAX_SHARED_LEVELS:
-        raise InputError(f"promo is not a flag: with weekdays and weeks it has {n_levels} levels")
-    return cells.collect()
-
-
-def _levels_per_store(sums: DataFrame, levels: list[Level]) -> DataFrame:
-    """Per store: its rows, its log sales, and the `positions` in `levels` and row `counts` of its levels."""
-    level = F.coalesce(*[F.concat(F.lit(f"{factor}="), F.col(factor)) for factor in SHARED_FACTORS])
-    position = F.array_position(F.lit([f"{factor}={number}" for factor, number in levels]), level) - 1
-    once = F.col(SHARED_FACTORS[0]).isNotNull()
-    per_store = (
-        sums.where(F.col("store_id").isNotNull())
-        .groupBy("store_id")
-        .agg(
-            F.sum(F.when(once, F.col("n_rows"))).alias("n_rows"),
-            F.sum(F.when(once, F.col("label_sum"))).alias("label_sum"),
-            F.collect_list(F.struct(position.cast("int").alias("at"), "n_rows")).alias("levels"),
+def _is_shared_cell() -> Column:
+    return F.col("store_id").isNull()
+
+
+@dataclass(frozen=True)
+class _DirectSystem:
+    """Least squares in the store effects and the `levels`, ready to be solved for any labels of the cells.
+
+    `per_store` has each store's rows, and the `positions` in `levels` and row `counts` of its levels.
+    """
+
+    levels: list[Level]
+    n_rows: list[int]
+    per_store: DataFrame
+    inverse: np.ndarray
+
+    @classmethod
+    def of(cls, sums: DataFrame, promos: list[int]) -> "_DirectSystem":
+        sums = sums.withColumn("promo", F.when(F.col("promo").isin(promos), F.col("promo")))
+        mixes = sums.where(_is_shared_cell()).groupBy(*SHARED_FACTORS).agg(F.sum("n_rows").alias("n_rows")).collect()
+        members = [[(factor, mix[factor]) for factor in SHARED_FACTORS if mix[factor] is not None] for mix in mixes]
+        levels = sorted({level for mix in members for level in mix})
+        equations = np.zeros((len(levels), len(levels)))
+        for mix, own in zip(mixes, members):
+            positions = [levels.index(level) for level in own]
+            equations[np.ix_(positions, positions)] += mix.n_rows
+        per_store = stored(
+            sums.where(~_is_shared_cell())
+            .withColumn("at", F.explode(_positions(levels)))
+            .groupBy("store_id")
+            .agg(
+                F.sum(F.when(F.col("weekday").isNotNull(), F.col("n_rows"))).alias("n_rows"),
+                F.collect_list(F.struct("at", "n_rows")).alias("levels"),
+            )
+            .selectExpr("store_id", "n_rows", "levels.at AS positions", "levels.n_rows AS counts"),
+            "store-levels",
         )
-    )
-    return per_store.withColumns({"positions": F.col("levels.at"), "counts": F.col("levels.n_rows")}).drop("levels")
-
-
-def _normal_equations(cells: list[Row], levels: list[Level]) -> np.ndarray:
-    """The equations of the shared effects if there were no stores. The last column is the right-hand side."""
-    position = {level: number for number, level in enumerate(levels)}
-    equations = np.zeros((len(levels), len(levels) + 1))
-    for cell in cells:
-        members = [position[factor, cell[factor]] for factor in SHARED_FACTORS]
-        equations[np.ix_(members, members)] += cell.n_rows
-        equations[members, -1] += cell.label_sum
-    return equations
+        inverse = _pseudo_inverse(equations - _explained_by_stores(per_store, len(levels)), equations.diagonal())
+        return cls(levels, equations.diagonal().astype(int).tolist(), per_store, inverse)
+
+    def solve(self, cells: DataFrame) -> tuple[list[float], DataFrame]:
+        """The effect of each level, and each store with its `effect`."""
+        totals = cells.where(~_is_shared_cell()).groupBy("store_id").agg(F.sum("label_sum").alias("label_sum"))
+        stores = self.per_store.join(totals, "store_id")
+        taken_by_stores = stores.select("*", F.inline(F.arrays_zip("positions", "counts")).alias("at", "n")).select(
+            "at", -F.col("n") * F.col("label_sum") / F.col("n_rows")
+        )
+        by_level = cells.where(_is_shared_cell()).select(F.explode(_positions(self.levels)).alias("at"), "label_sum")
+        right_side = sorted(by_level.union(taken_by_stores).groupBy("at").sum("label_sum").collect())
+        shared = (self.inverse @ np.array([value for _, value in right_side])).tolist()
+        explained = _total(F.zip_with("positions", "counts", lambda at, n: n * F.lit(shared)[at]))
+        return shared, stores.withColumn("effect", (F.col("label_sum") - explained) / F.col("n_rows"))
+
+    def unexplained(self, cells: DataFrame) -> DataFrame:
+        """For each `promo` value outside the system, the sum of its rows' residuals as `rest`."""
+        shared, stores = self.solve(cells)
+        rare = cells.where(~F.col("promo").isin([number for factor, number in self.levels if factor == "promo"]))
+        rare = join_lookup(rare, stored(stores.select("store_id", "effect"), "store-effects"), ["store_id"], "left")
+        by_levels = _total(F.transform(_positions(self.levels), lambda at: F.lit(shared)[at]))
+        mean_label = F.col("label_sum") / F.col("n_rows")
+        mean_rest = F.when(_is_shared_cell(), mean_label - by_levels).otherwise(-F.col("effect"))
+        return rare.groupBy("promo").agg(F.sum(F.col("n_rows") * mean_rest).alias("rest"))
+
+
+def _rare_promo_effects(system: _DirectSystem, cells: DataFrame, promos: DataFrame) -> DataFrame:
+    """Conjugate gradients, scaled by each value's rows. The state is a table; only its sums are collected."""
+    residual, direction, mean_residual = F.col("residual"), F.col("direction"), F.col("residual") / F.col("n_rows")
+    state = stored(promos.join(system.unexplained(cells), "promo"), "promo-effects")
+    state = state.withColumnRenamed("rest", "residual").withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    size_before = np.inf
+    while True:
+        size, worst = state.agg(F.sum(residual * mean_residual), F.max(F.abs(mean_residual))).first()
+        if worst < TOLERANCE:
+            return state
+        state = state.withColumn("direction", mean_residual + size / size_before * direction)
+        response = system.unexplained(_relabelled(cells, state.select("promo", direction.alias("value")), F.lit(0.0)))
+        state = stored(state.join(response, "promo"), "promo-effects")
+        step, size_before = size / state.agg(F.sum(direction * F.col("rest"))).first()[0], size
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("rest")}
+        state = state.withColumns(moved).drop("rest")
+
+
+def _relabelled(cells: DataFrame, values: DataFrame, label_sum: Column) -> DataFrame:
+    """The cells with `label_sum`, plus for each of their rows the `value` of its promo."""
+    added = F.col("n_rows") * F.coalesce("value", F.lit(0.0))
+    return join_lookup(cells, values, ["promo"], "left").withColumn("label_sum", label_sum + added).drop("value")
+
+
+def _positions(levels: list[Level]) -> Column:
+    """The positions in `levels` of those of a row's levels that are there."""
+    names = F.split(F.lit(" ".join(f"{factor}={number}" for factor, number in levels)), " ")
+    own = [F.concat(F.lit(f"{factor}="), factor) for factor in SHARED_FACTORS]
+    found = [F.array_position(names, level).cast("int") - 1 for level in own]
+    return F.filter(F.array(*found), lambda at: at >= 0)
+
+
+def _total(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
 
 
 def _explained_by_stores(per_store: DataFrame, n_levels: int) -> np.ndarray:
     """The part of the normal equations that the store effects take up. Each task adds up its own stores."""
-    shape = (n_levels, n_levels + 1)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        explained = np.zeros(shape)
+        explained = np.zeros((n_levels, n_levels))
         for batch in batches:
             counts = np.zeros((len(batch), n_levels))
             owners = np.repeat(np.arange(len(batch)), batch["positions"].map(len))
             counts[owners, np.concatenate(batch["positions"].values)] = np.concatenate(batch["counts"].values)
-            shares = counts / batch["n_rows"].to_numpy()[:, None]
-            explained += shares.T @ np.column_stack([counts, batch["label_sum"]])
+            explained += (counts / batch["n_rows"].to_numpy()[:, None]).T @ counts
         yield pd.DataFrame({"entry": np.arange(explained.size), "value": explained.ravel()})
 
     entries = per_store.mapInPandas(add_up, "entry bigint, value double").groupBy("entry").sum("value")
-    return np.array([value for _, value in sorted(entries.collect())]).reshape(shape)
+    return np.array([value for _, value in sorted(entries.collect())]).reshape(n_levels, n_levels)
 
 
-def _solve(equations: np.ndarray, level_rows: np.ndarray) -> np.ndarray:
-    """A solution of the singular system. Scaling by level size tells a rare level from a rounding error."""
+def _pseudo_inverse(equations: np.ndarray, level_rows: np.ndarray) -> np.ndarray:
+    """The system is singular. Scaling by level size tells a rare level from a rounding error."""
     scale = 1 / np.sqrt(level_rows)
-    strengths, directions = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
+    strengths, directions = np.linalg.eigh(equations * np.outer(scale, scale))
     determined = strengths > 1e-10
-    directions = directions[:, determined]
-    return scale * (directions @ (directions.T @ (scale * equations[:, -1]) / strengths[determined]))
-
-
-def _centred(effects: np.ndarray, levels: list[Level], level_rows: np.ndarray) -> np.ndarray:
-    centred = effects.copy()
-    for factor in SHARED_FACTORS:
-        members = [name == factor for name, _ in levels]
-        centred[members] -= np.average(effects[members], weights=level_rows[members])
-    return centred
+    directions = scale[:, None] * directions[:, determined]
+    return directions / strengths[determined] @ directions.T
