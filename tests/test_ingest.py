@@ -7,15 +7,23 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import csv_files
-from tests.support import Stop, assert_same_rows, column, session_settings, table
+from tests.support import Stop, assert_same_rows, column, plan_of, session_settings, table
 from tillcast.exceptions import MalformedDateError
+from tillcast.functions.text import COMMON_DATES
 from tillcast.jobs import ingest
-from tillcast.jobs.ingest import DayTable, StoreTable
+from tillcast.jobs.ingest import DayTable, StoreTable, check_day_files
 from tillcast.jobs.prepare import export_wide_features, load_any_layout
 from tillcast.layouts import DAYS, STORES
 from tillcast.plans.features import FeaturePlan
-from tillcast.queries.ingest import features_for_any_layout, ingest_day_files, ingest_store_files
-from tillcast.sources.deliveries import LINES_PER_BLOCK
+from tillcast.queries.ingest import (
+    features_for_any_layout,
+    ingest_day_files,
+    ingest_store_files,
+    recover_quarantined_days,
+    validate_day_files,
+)
+from tillcast.sources.deliveries import LINES_PER_BLOCK, OpenFolder, read_quarantine
+from tillcast.sources.versions import Versions
 
 DAMAGED = 'Sales,Store,Date\n5.5,1,2021-01-02\n\n"5,1,2021-01-02\nx,1,2021-02-30\n5,1.5,2021-01-02\n5,1\n'
 
@@ -86,7 +94,7 @@ def test_only_the_new_files_of_a_folder_are_loaded(spark, tmp_path, output):
 
 @pytest.mark.parametrize("as_folder", [False, True])
 def test_lines_keep_their_numbers_when_a_file_is_cut_up(spark, tmp_path, output, as_folder):
-    n_lines = 3 * LINES_PER_BLOCK + 1
+    n_lines = 7 * LINES_PER_BLOCK + 1
     files = delivery(spark, "Store\r\n" + "".join(f"{line_no}\r\n" for line_no in range(2, n_lines + 2)))
     days = DayTable(spark, output)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -94,6 +102,68 @@ def test_lines_keep_their_numbers_when_a_file_is_cut_up(spark, tmp_path, output,
     assert days.rows().count() == days.rows().where("store_id = line_no").count() == n_lines
 
 
+def test_small_files_are_parsed_where_they_lie_and_loaded_ones_are_not_read(spark, tmp_path):
+    path = write_folder(tmp_path / "in", [(0, "a b.csv", "\ufeffStore\n1\n"), (0, "empty.csv", "")])
+    folder = OpenFolder.at(spark, path)
+    assert folder.staged is None and "partitioning" not in plan_of(folder.lines(DAYS))
+    checked = check_day_files(spark, path)
+    assert sorted(checked.selectExpr("file_id", "n_accepted", "left(missing_columns, 5)").collect()) == [
+        (1, 1, "Date,"),
+        (2, 0, "Store"),
+    ]
+    again = OpenFolder.at(spark, path, loaded=checked["file_id", "file_name"]).lines(DAYS)
+    assert again.count() == 0 and not any(name.endswith(".csv") for name in again.inputFiles())
+
+
+def test_other_date_spellings_load_on_request_or_are_recovered_later(spark, tmp_path, monkeypatch):
+    spellings = {
+        "2021-01-04": date(2021, 1, 4),
+        "2021-01-04 00:00:00": date(2021, 1, 4),
+        "20210104T23:59": date(2021, 1, 4),
+        "2021/1/4": date(2021, 1, 4),
+        "03.01.2021": date(2021, 3, 1),
+        "13.01.2021": date(2021, 1, 13),
+        "1-13-2021": date(2021, 1, 13),
+        **dict.fromkeys(["2021-02-30", "2020-13-01", "2021-01/04", "13.13.2021"]),
+        **dict.fromkeys(["0000.1.1", "2021-01-04 24:00", "1.1.21"]),
+    }
+    sent = delivery(spark, "\n".join(["Store,Date", *[f"1,{text}" for text in spellings], "x,20210104", "1"]))
+    expected = {line_no: day for line_no, day in enumerate(spellings.values(), start=2) if day}
+    at_once, later, by_pattern = (DayTable(spark, f"{tmp_path}/{name}") for name in "abc")
+    at_once.load(sent, dates=COMMON_DATES)
+    assert dict(at_once.rows()["line_no", "sale_date"].collect()) == expected
+    by_pattern.load(sent, dates=["dd.MM.yyyy"])
+    assert sorted(column(by_pattern.rows(), "sale_date")) == [date(2021, 1, 3), date(2021, 1, 13)]
+
+    later.load(sent)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(ingest.files, "touch", Stop.here)
+        later.recover()
+    assert later.rows().count() == 1
+    outcomes = later.recover().groupBy("outcome", "store_id").count()
+    still_bad = [("bad_date", None, 7), ("bad_number", None, 1), ("bad_shape", None, 1)]
+    assert sorted(outcomes.collect()) == [*still_bad, ("recovered", 1, 6)]
+    later.recover()
+    assert_same_rows(later.rows(), at_once.rows())
+    assert_same_rows(later.quarantine(), at_once.quarantine())
+
+
+def test_recovery_accounts_for_every_rejected_line(spark, data_dir):
+    checked = validate_day_files(spark, data_dir).toPandas().sum(numeric_only=True)
+    outcomes = dict(recover_quarantined_days(spark, data_dir).groupBy("outcome").count().collect())
+    assert sum(outcomes.values()) == checked.n_lines - checked.n_accepted
+    assert outcomes["bad_shape"] == checked.n_bad_shape
+
+
+def test_files_without_a_header_are_quarantined_and_add_no_column(spark, output):
+    headless = [f"{n},{n}.5,{n + 1000}\n1,2,3" for n in range(700)]
+    days = delivery(spark, "Store,Sales\n1,10", "", *headless)
+    history, _ = load_any_layout(spark, days, delivery(spark, "Store\n1"), output)
+    assert history.collect() == [(1, 2, 1, 10.0)]
+    rejected = read_quarantine(spark, [f"{Versions(spark, f'{output}/inputs').current()}/days"])
+    assert rejected.groupBy("reason").count().collect() == [("no_header", 1400)]
+
+
 def test_a_store_load_replaces_the_table_and_keeps_each_stores_last_line(spark, output):
     stores = StoreTable(spark, output)
     stores.load(delivery(spark, "Store\n9"))

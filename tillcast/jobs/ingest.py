@@ -1,22 +1,27 @@
 """Loading and checking delivered CSV files."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.exceptions import InputError, MalformedDateError
-from tillcast.functions.text import parse_value
+from tillcast.exceptions import MalformedDateError
+from tillcast.functions.text import COMMON_DATES, STRICT_DATES, parse_value
 from tillcast.functions.values import named
 from tillcast.layouts import DAYS, INDEX_HEADERS, STORES, Field, Layout
 from tillcast.operators.columns import distinct_names
 from tillcast.operators.merges import latest_per_key
+from tillcast.sources import files
 from tillcast.sources.deliveries import (
     Delivery,
+    as_records,
     header_names,
     is_data_line,
+    opened,
     parse_lines,
     parse_records,
+    quarantined_lines,
     read_accepted,
     read_lines,
     read_quarantine,
@@ -25,7 +30,8 @@ from tillcast.sources.deliveries import (
 from tillcast.sources.tables import read_folders, write_table
 from tillcast.sources.versions import Versions
 
-MAX_HEADERS = 2000
+# Marks records whose rejected lines stand in for those of all earlier loads.
+_WHOLE_QUARANTINE = "_whole_quarantine"
 _LINE_COLUMNS = ("file_id", "file_name", "header", "line_no", "line_text", "reason", "status")
 
 
@@ -36,19 +42,34 @@ class DayTable:
     spark: SparkSession
     folder: str
 
-    def load(self, delivery: Delivery, strict: bool = False) -> None:
+    def load(self, delivery: Delivery, strict: bool = False, dates: Sequence[str] = STRICT_DATES) -> None:
         """Add the files of a delivery that are not loaded yet. Damaged lines go to the quarantine.
 
-        A strict load stops at a malformed date instead, and adds nothing.
+        `dates` are the accepted spellings. A strict load stops at any other date instead, and adds nothing.
         """
         earlier = [f"{load}/files" for load in self._loads.published()]
         loaded = read_folders(self.spark, earlier, "file_id bigint, file_name string") if earlier else None
         with self._loads.publish() as load:
-            records = write_records(parse_records(self.spark, delivery, DAYS, loaded), f"{load}/records")
+            records = parse_records(self.spark, delivery, replace(DAYS, dates=dates), loaded)
+            records = write_records(records, f"{load}/records")
             if strict:
                 _stop_at_malformed_date(read_quarantine(self.spark, [f"{load}/records"]))
             write_table(records.select("file_id", "file_name").distinct(), f"{load}/files")
 
+    def recover(self, dates: Sequence[str] = COMMON_DATES) -> DataFrame:
+        """Judge the quarantined lines again under more date spellings, and move those that pass into the table.
+
+        The recovered rows and the remaining quarantine appear in one step. Returns each line's `outcome`, which is
+        'recovered' or its fault, and the typed values of the recovered ones.
+        """
+        layout = replace(DAYS, dates=dates)
+        lines = quarantined_lines(self.spark, self.quarantine(), self._records(), layout)
+        with self._loads.publish() as load:
+            records = write_records(as_records(lines, layout), f"{load}/records")
+            files.touch(self.spark, f"{load}/records/{_WHOLE_QUARANTINE}")
+        values = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in DAYS.names]
+        return records.select("file_id", "line_no", F.coalesce("reason", F.lit("recovered")).alias("outcome"), *values)
+
     def exists(self) -> bool:
         return self._loads.latest() is not None
 
@@ -58,7 +79,12 @@ class DayTable:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their file, line number, text and reason."""
-        return read_quarantine(self.spark, self._records())
+        current = []
+        for folder in reversed(self._records()):
+            current.append(folder)
+            if files.exists(self.spark, f"{folder}/{_WHOLE_QUARANTINE}"):
+                break
+        return read_quarantine(self.spark, current)
 
     @property
     def _loads(self) -> Versions:
@@ -106,9 +132,9 @@ def latest_store_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["store_id"], ["file_id", "line_no"])
 
 
-def check_day_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
+def check_day_files(spark: SparkSession, delivery: Delivery, dates: Sequence[str] = STRICT_DATES) -> DataFrame:
     """Per file: its lines, how many are accepted, how many are damaged by cause, and the headers it lacks."""
-    lines = parse_lines(read_lines(spark, delivery, DAYS), DAYS)
+    lines = parse_lines(read_lines(spark, delivery, DAYS), replace(DAYS, dates=dates))
     lines = lines.withColumn("outcome", F.when(is_data_line(), F.coalesce("reason", F.lit("accepted"))))
     counts = [
         F.count_if(F.col("outcome") == name).alias(f"n_{name}")
@@ -130,25 +156,20 @@ def load_as_delivered(
 
     A known column may go by its header or, in an exported table, by its name; if no file has it, it is left out.
     An unknown one is named after its header, apart from the others and from `taken`, and becomes a number if all
-    its values are.
+    its values are. A first line without the store column is no header, so its file is quarantined and names nothing.
     """
-    headers = _headers(spark, delivery)
+    delivery, store = opened(spark, delivery), known.names.index("store_id")
+    headers = {name for (name,) in header_names(delivery, [known.headers[store], known.names[store]]).collect()}
     fields = [field if field.header in headers else field._replace(header=field.name) for field in known.fields]
-    kept = [field for field in fields if field.header in headers or field.name in known.required]
+    kept = [field for field in fields if field.header in headers or field.name in ("store_id", *known.required)]
     unknown = sorted(headers - {field.header for field in kept} - set(INDEX_HEADERS))
     names = distinct_names(unknown, taken=[*known.names, *_LINE_COLUMNS, *taken])
-    layout = Layout((*kept, *[Field(*pair, "string") for pair in zip(unknown, names)]), known.required)
+    passed_through = [Field(*pair, "string") for pair in zip(unknown, names)]
+    layout = replace(known, fields=(*kept, *passed_through), telltale=fields[store].header)
     write_records(parse_records(spark, delivery, layout), folder)
     return _with_numbers(read_accepted(spark, [folder], layout), names)
 
 
-def _headers(spark: SparkSession, delivery: Delivery) -> set[str]:
-    found = {name for (name,) in header_names(spark, delivery).take(MAX_HEADERS + 1)}
-    if len(found) > MAX_HEADERS:
-        raise InputError(f"the files name over {MAX_HEADERS} different columns; do they lack their header line?")
-    return found
-
-
 def _with_numbers(rows: DataFrame, names: list[str]) -> DataFrame:
     if not names:
         return rows

@@ -1,9 +1,12 @@
 """Opening a job's input from its location, whatever form it has there."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.functions.text import STRICT_DATES
 from tillcast.jobs.ingest import DayTable, latest_store_lines, load_as_delivered
 from tillcast.jobs.update import read_published
 from tillcast.layouts import DAYS, STORES, Layout
@@ -33,9 +36,11 @@ def open_delivery(spark: SparkSession, location: str) -> Delivery:
     return location if _holds_csv(spark, location) else open_table(spark, location)
 
 
-def open_days(spark: SparkSession, location: str) -> DataFrame:
-    """Sales days from CSV files with a header, or from anything that `open_table` takes."""
-    return _load_csv(spark, location, DAYS) if _holds_csv(spark, location) else open_table(spark, location)
+def open_days(spark: SparkSession, location: str, dates: Sequence[str] = STRICT_DATES) -> DataFrame:
+    """Sales days from CSV files with a header and these date spellings, or from anything that `open_table` takes."""
+    if _holds_csv(spark, location):
+        return _load_csv(spark, location, replace(DAYS, dates=dates))
+    return open_table(spark, location)
 
 
 def open_stores(spark: SparkSession, location: str) -> DataFrame:

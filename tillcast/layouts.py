@@ -1,8 +1,10 @@
 """The columns of the sales and store tables, with the headers that they have in delivered CSV files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from tillcast.functions.text import STRICT_DATES
 from tillcast.functions.values import quoted
 
 
@@ -14,10 +16,16 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of a table. A line without a value for one of the `required` names is rejected."""
+    """The fields of a table, and the spellings that its dates may have.
+
+    A line without a value for one of the `required` names is rejected. If there is a `telltale` header, a file whose
+    first line lacks it is taken to have no header at all, and is rejected whole.
+    """
 
     fields: tuple[Field, ...]
     required: tuple[str, ...] = ()
+    dates: Sequence[str] = STRICT_DATES
+    telltale: str | None = None
 
     @property
     def names(self) -> list[str]:

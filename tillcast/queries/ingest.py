@@ -19,6 +19,13 @@ def ingest_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.rows()
 
 
+def recover_quarantined_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected sales line: recovered, if only its date was spelled differently, or why it stays in quarantine."""
+    table = DayTable(spark, new_folder(spark, "day-table"))
+    table.load(read_table(spark, data_dir, "day_files"))
+    return table.recover()
+
+
 def ingest_store_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load store files into a typed table that has the last accepted line of each store."""
     table = StoreTable(spark, new_folder(spark, "store-table"))

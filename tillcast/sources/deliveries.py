@@ -6,6 +6,8 @@ file has the wanted columns. Lines end in LF or CRLF, even inside quotes, so an
 no more.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,87 +16,130 @@ from tillcast.layouts import Layout
 from tillcast.operators.columns import align_columns
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_rank
-from tillcast.session import shuffle_width
 from tillcast.sources.scratch import stored
-from tillcast.sources.tables import read_folders, write_table
-
-Delivery = DataFrame | str
+from tillcast.sources.tables import read_folders, small_table, write_table
 
 LINES_PER_BLOCK = 1000
+# A file in a table is spread over several tasks from this size on. A file in a folder is read whole up to the other.
+SPREAD_FILE_BYTES = 1 << 15
+WHOLE_FILE_BYTES = 1 << 24
 QUARANTINE_SCHEMA = "file_id bigint, file_name string, line_no bigint, line_text string, reason string"
 _FILE_COLUMNS = ("file_id", "file_name", "header")
 
 
-def read_lines(
-    spark: SparkSession, delivery: Delivery, layout: Layout, loaded: DataFrame | None = None
-) -> DataFrame:
-    """All lines of a delivery, leaving out the files that `loaded` lists by `file_id` and `file_name`."""
+@dataclass(frozen=True)
+class OpenFolder:
+    """The files at a path, numbered. Small ones are read `whole` where they lie, as a table of files.
+
+    Spark reads a large file in several splits, so a line's number depends on the splits before it. Only such files'
+    lines are `staged` before they are counted, because a second scan might cut them in other places.
+    """
+
+    whole: DataFrame
+    staged: DataFrame | None = None
+    numbering: DataFrame | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, loaded: DataFrame | None = None) -> "OpenFolder":
+        """Number the files that are not `loaded` yet in name order, after the others. With none, nothing is read."""
+        new_files = _new_files(spark, path, loaded)
+        limit = min(WHOLE_FILE_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+        kinds = (F.col("length").between(1, limit), F.col("length") > limit)
+        oldest_small, oldest_large = new_files.agg(*[F.min(F.when(kind, F.col("modified"))) for kind in kinds]).first()
+        names = new_files.select("file_id", "file_name")
+        is_small = F.col("_metadata.file_size") <= limit
+
+        def since(oldest: int) -> Column:
+            return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+
+        whole = new_files.where(F.col("length").isNull()).select(*names.columns, F.lit("").alias("csv_text"))
+        if oldest_small is not None:
+            texts = spark.read.text(path, wholetext=True).where(is_small & since(oldest_small))
+            text = F.when(F.col("value").startswith("\ufeff"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
+            texts = texts.select(F.col("_metadata.file_path").alias("file_name"), text.alias("csv_text"))
+            whole = whole.unionByName(texts.join(names, "file_name"))
+        if oldest_large is None:
+            return cls(whole)
+        lines = spark.read.text(path, lineSep="\n").where(~is_small & since(oldest_large))
+        staged = stored(_with_positions(lines), "lines")
+        return cls(whole, staged, stored(_numbering(staged, names), "numbering"))
+
+    def first_lines(self) -> DataFrame:
+        firsts = _first_lines(self.whole)
+        return firsts if self.numbering is None else firsts.union(self.numbering.select("header"))
+
+    def lines(self, layout: Layout) -> DataFrame:
+        lines = _numbered(_as_one_block(self.whole, layout))
+        if self.staged is None:
+            return lines
+        numbering = self.numbering.withColumn("header", _bind_header(F.col("header"), layout))
+        staged = join_lookup(self.staged, numbering, ["file_name", "split"])
+        return lines.union(staged.select(*_FILE_COLUMNS, F.col("position") + F.col("shift"), "line_text"))
+
+
+Delivery = DataFrame | str | OpenFolder
+
+
+def opened(spark: SparkSession, delivery: Delivery, loaded: DataFrame | None = None) -> DataFrame | OpenFolder:
+    """A delivery without the files that `loaded` lists by `file_id` and `file_name`, ready to be read repeatedly."""
     if isinstance(delivery, str):
-        return folder_lines(spark, delivery, layout, loaded)
-    if loaded is not None:
-        delivery = delivery.join(loaded, "file_id", "left_anti")
-    return table_lines(delivery, layout)
+        return OpenFolder.at(spark, delivery, loaded)
+    return delivery if loaded is None else delivery.join(loaded, "file_id", "left_anti")
+
+
+def read_lines(spark: SparkSession, delivery: Delivery, layout: Layout, loaded: DataFrame | None = None) -> DataFrame:
+    """All lines of the files of a delivery that are not `loaded`. Every file has a line 1, even if it is empty."""
+    delivery = opened(spark, delivery, loaded)
+    return delivery.lines(layout) if isinstance(delivery, OpenFolder) else table_lines(delivery, layout)
 
 
 def table_lines(delivered: DataFrame, layout: Layout) -> DataFrame:
-    """The lines of a table of files. Every file has a line 1, even if its text is null.
+    """The lines of a table of files.
 
-    File sizes are very uneven, so files are cut into blocks of lines that are spread over the cluster.
+    Small files are parsed where they are read. Large ones are cut into blocks of lines, which adaptive execution
+    spreads over as many tasks as their size calls for.
     """
 
     def block_from(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("lines", start, LINES_PER_BLOCK).alias("block"))
+        return F.struct(start.alias("start"), F.slice("block", start, LINES_PER_BLOCK).alias("block"))
 
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-    line_no = (F.col("start") + F.col("offset")).cast("bigint")
-    return (
-        delivered.select("file_id", "file_name", F.split(_with_plain_line_ends("csv_text"), "\n").alias("lines"))
-        .withColumn("header", _bind_header(F.get("lines", 0), layout))
+    is_large = F.coalesce(F.octet_length("csv_text"), F.lit(0)) > SPREAD_FILE_BYTES
+    starts = F.sequence(F.lit(1), F.size("block"), F.lit(LINES_PER_BLOCK))
+    spread = (
+        _as_one_block(delivered.where(is_large), layout)
         .select(*_FILE_COLUMNS, F.inline(F.transform(starts, block_from)))
-        .repartition(shuffle_width(delivered.sparkSession), "file_id", "start")
-        .select(*_FILE_COLUMNS, "start", F.posexplode_outer("block").alias("offset", "line_text"))
-        .select(*_FILE_COLUMNS, line_no.alias("line_no"), "line_text")
+        .hint("rebalance", "file_id", "start")
     )
+    return _numbered(_as_one_block(delivered.where(~is_large), layout).unionByName(spread))
 
 
-def folder_lines(spark: SparkSession, path: str, layout: Layout, loaded: DataFrame | None = None) -> DataFrame:
-    """The lines of the files at a path. Files are numbered in name order, after those already `loaded`.
+def header_names(delivery: DataFrame | OpenFolder, telltales: list[str]) -> DataFrame:
+    """Every `name` in a first line that has one of the `telltales`, and so is a header."""
+    firsts = delivery.first_lines() if isinstance(delivery, OpenFolder) else _first_lines(delivery)
+    headers = firsts.select(split_fields(F.col("header")).alias("names"))
+    return headers.where(F.arrays_overlap("names", F.lit(telltales))).select(F.explode("names").alias("name")).distinct()
 
-    Spark reads a large file in several splits, so a line's number depends on the splits before it. The lines
-    are stored before they are counted, because a second scan might cut the files in other places.
-    """
-    new_files = _new_files(spark, path, loaded)
-    oldest = F.timestamp_micros(F.lit(new_files.agg(F.min(F.unix_micros("modified"))).first()[0] or 0))
-    recent = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_modification_time") >= oldest)
-    lines = stored(_with_positions(recent), "lines")
 
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("n_lines"),
-        F.min("position").alias("first_position"),
-        F.min_by("line_text", "position").alias("first_line"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    numbering = splits.join(new_files, "file_name").select(
-        "file_name",
-        "split",
-        "file_id",
-        F.first("first_line").over(in_file).alias("header"),
-        (lines_before + 1 - F.col("first_position")).alias("shift"),
-    )
-    numbering = stored(numbering.withColumn("header", _bind_header(F.col("header"), layout)), "numbering")
-    numbered = join_lookup(lines, numbering, ["file_name", "split"])
-    return numbered.select(*_FILE_COLUMNS, (F.col("position") + F.col("shift")).alias("line_no"), "line_text")
+def quarantined_lines(spark: SparkSession, rejected: DataFrame, folders: list[str], layout: Layout) -> DataFrame:
+    """Rejected lines as they were delivered, each again under the header that `write_records` kept of its file."""
+    headers = _read_status(spark, folders, "header", "file_id bigint, line_text string")
+    headers = headers.select("file_id", _bind_header(F.col("line_text"), layout).alias("header"))
+    return join_lookup(rejected, headers, ["file_id"]).select(*_FILE_COLUMNS, "line_no", "line_text")
 
 
-def header_names(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """Every `name` that occurs in the header of a delivered file."""
-    if isinstance(delivery, str):
-        starts = spark.read.text(delivery, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-        headers = _with_positions(starts).groupBy("file_name").agg(F.min_by("line_text", "position").alias("header"))
-    else:
-        headers = delivery.select(F.substring_index(_with_plain_line_ends("csv_text"), "\n", 1).alias("header"))
-    return headers.select(F.explode(split_fields(F.col("header"))).alias("name")).distinct()
+def _as_one_block(delivered: DataFrame, layout: Layout) -> DataFrame:
+    lines = F.split(_with_plain_line_ends("csv_text"), "\n")
+    blocks = delivered.select("file_id", "file_name", F.lit(1).alias("start"), lines.alias("block"))
+    return blocks.withColumn("header", _bind_header(F.get("block", 0), layout))
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    lines = blocks.select(*_FILE_COLUMNS, "start", F.posexplode_outer("block").alias("offset", "line_text"))
+    return lines.select(*_FILE_COLUMNS, (F.col("start") + F.col("offset")).cast("bigint").alias("line_no"), "line_text")
+
+
+def _first_lines(delivered: DataFrame) -> DataFrame:
+    return delivered.select(F.substring_index(_with_plain_line_ends("csv_text"), "\n", 1).alias("header"))
 
 
 def _with_plain_line_ends(text: str) -> Column:
@@ -111,15 +156,38 @@ def _with_positions(text: DataFrame) -> DataFrame:
     )
 
 
+def _numbering(staged: DataFrame, names: DataFrame) -> DataFrame:
+    """Per file and split: `file_id`, the file's first line as `header`, and the `shift` from position to number."""
+    splits = staged.groupBy("file_name", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.min("position").alias("first_position"),
+        F.min_by("line_text", "position").alias("first_line"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    return splits.join(names, "file_name").select(
+        "file_name",
+        "split",
+        "file_id",
+        F.first("first_line").over(in_file).alias("header"),
+        (lines_before + 1 - F.col("first_position")).alias("shift"),
+    )
+
+
 def _new_files(spark: SparkSession, path: str, loaded: DataFrame | None) -> DataFrame:
-    """`file_name`, `modified` and a new `file_id` of each file that is not loaded yet. No content is read."""
-    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "modificationTime")
-    listing = listing.toDF("file_name", "modified")
+    """`file_name` and a new `file_id` of each file that is not loaded yet. No content is read.
+
+    A scan passes over empty files, so the names come from its listing, and `length` and `modified` are null for those.
+    """
+    scan = spark.read.format("binaryFile").load(path)
+    names = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in scan.inputFiles()], "file_name string")
+    details = scan.select("_metadata.file_path", "length", F.unix_micros("modificationTime"))
+    listing = names.join(details.toDF("file_name", "length", "modified"), "file_name", "left")
     last_id = 0
     if loaded is not None:
         listing = listing.join(loaded, "file_name", "left_anti")
         last_id = loaded.agg(F.max("file_id")).first()[0] or 0
-    return with_rank(listing, ["file_name"], "file_id", start=last_id + 1)
+    return stored(with_rank(listing, ["file_name"], "file_id", start=last_id + 1), "new-files")
 
 
 def _bind_header(line: Column, layout: Layout) -> Column:
@@ -133,6 +201,10 @@ def _bind_header(line: Column, layout: Layout) -> Column:
     return F.struct(F.array_size(names).alias("n_fields"), positions.alias("positions"))
 
 
+def _lacks_header(layout: Layout) -> Column:
+    return F.get("header.positions", layout.headers.index(layout.telltale)) < 0 if layout.telltale else F.lit(False)
+
+
 def is_data_line() -> Column:
     """False for the header and for empty lines."""
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
@@ -141,19 +213,19 @@ def is_data_line() -> Column:
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's typed columns to each line, and `reason`, which is null for an acceptable line.
 
-    Absent columns and empty fields give null. The reason is the first that applies of 'bad_shape' (broken
-    quoting in the line or the header, or another number of fields than the header), 'bad_date', 'bad_number'
-    and 'no_<name>' for a required field.
+    Absent columns and empty fields give null. The reason is the first that applies of 'no_header', 'bad_shape'
+    (broken quoting in the line or the header, or another number of fields than the header), 'bad_date',
+    'bad_number' and 'no_<name>' for a required field.
     """
     texts = F.transform("header.positions", lambda at: F.nullif(F.get("_fields", at), F.lit("")))
     text = {field: F.get("_texts", number) for number, field in enumerate(layout.fields)}
     parsed = (
         lines.withColumn("_fields", split_fields(F.col("line_text")))
         .withColumn("_texts", texts)
-        .withColumns({field.name: parse_value(text[field], field.type) for field in layout.fields})
+        .withColumns({field.name: parse_value(text[field], field.type, layout.dates) for field in layout.fields})
     )
     well_shaped = F.coalesce(F.array_size("_fields") == F.col("header.n_fields"), F.lit(False))
-    reason = F.when(~well_shaped, "bad_shape")
+    reason = F.when(_lacks_header(layout), "no_header").when(~well_shaped, "bad_shape")
     for cause, types in (("bad_date", {"date"}), ("bad_number", {"int", "bigint", "double"})):
         for field in layout.fields:
             if field.type in types:
@@ -166,20 +238,25 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def parse_records(
     spark: SparkSession, delivery: Delivery, layout: Layout, loaded: DataFrame | None = None
 ) -> DataFrame:
-    """The lines of a delivery, typed, with their `status`: 'header', 'accepted' or 'rejected'.
+    """The lines of a delivery as `as_records` gives them."""
+    return as_records(read_lines(spark, delivery, layout, loaded), layout)
+
+
+def as_records(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines, typed, with their `status`: 'header', 'accepted' or 'rejected'.
 
     Empty lines are skipped. Only headers and rejected lines keep their text.
     """
-    is_header = F.col("line_no") == 1
-    lines = read_lines(spark, delivery, layout, loaded).where(is_header | is_data_line())
+    is_first = F.col("line_no") == 1
+    is_header = is_first & ((F.col("line_text") == "") | ~_lacks_header(layout))
     status = F.when(is_header, "header").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    records = parse_lines(lines, layout).drop("header").withColumn("status", status)
+    records = parse_lines(lines.where(is_first | is_data_line()), layout).withColumn("status", status).drop("header")
     return records.withColumn("line_text", F.when(F.col("status") != "accepted", F.col("line_text")))
 
 
-def write_records(records: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+def write_records(records: DataFrame, folder: str) -> DataFrame:
     """Write typed rows and quarantined lines to their own parts of a folder, so that lines are parsed once."""
-    return write_table(records, folder, ["status"], replace)
+    return write_table(records, folder, ["status"])
 
 
 def read_accepted(spark: SparkSession, folders: list[str], layout: Layout) -> DataFrame:
