@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_same_rows, run_sql
+from tests.support import Stop, assert_same_rows, run_sql, session_settings
 from tillcast.jobs.ingest import DayTable
 from tillcast.queries import reference_sql
 from tillcast.queries.features import fit_on_history
 from tillcast.sources.tables import read_table, small_table, write_table
-from tillcast.streaming import sinks
+from tillcast.streaming import ingest, sinks
 from tillcast.streaming.ingest import ArrivingFiles
 from tillcast.streaming.monitors import RunningFootfall, WeeklyErrors
 from tillcast.streaming.reports import FeedGaps, LatestReports, ScoredReports
@@ -44,7 +44,7 @@ def assert_batch_result(rows, name: str, folder: str) -> None:
 
 def test_files(spark, stop_and_resume, odd_dir, output, tmp_path):
     job = ArrivingFiles(spark, output)
-    stop_and_resume("day_files", job.run)
+    stop_and_resume("day_files", job.run, writes_before_stop=5)
     assert_batch_result(job.read(), "stream_ingest_day_files", odd_dir)
     at_once = DayTable(spark, f"{tmp_path}/at_once")
     at_once.load(read_table(spark, odd_dir, "day_files"))
@@ -52,6 +52,22 @@ def test_files(spark, stop_and_resume, odd_dir, output, tmp_path):
     assert_same_rows(job.quarantine(), at_once.quarantine())
 
 
+def test_no_batch_of_files_reads_earlier_lines_in_dynamic_overwrite_mode(spark, odd_dir, output, tmp_path, monkeypatch):
+    read_accepted, folders_read = ingest.read_accepted, []
+
+    def spy(spark, folders, layout):
+        folders_read.extend(folders)
+        return read_accepted(spark, folders, layout)
+
+    monkeypatch.setattr(ingest, "read_accepted", spy)
+    read_table(spark, odd_dir, "day_files").repartition(10).write.parquet(f"{tmp_path}/feed")
+    job = ArrivingFiles(spark, output)
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        job.run(read_feed(spark, f"{tmp_path}/feed", files_per_batch=1))
+    assert_batch_result(job.read(), "stream_ingest_day_files", odd_dir)
+    assert len(folders_read) == len(set(folders_read)) == 10
+
+
 def test_upserted_reports(spark, stop_and_resume, odd_dir, output):
     job = LatestReports(spark, output)
     stop_and_resume("day_reports", job.run, writes_before_stop=4)
@@ -91,6 +107,8 @@ def test_a_whole_feed_delivered_again_changes_nothing(spark, odd_dir, tmp_path,
         read_table(spark, odd_dir, "day_reports").write.mode("append").parquet(f"{tmp_path}/feed")
         job.run(read_feed(spark, f"{tmp_path}/feed"))
     assert_batch_result(job.read(), "stream_upsert_day_reports", odd_dir)
+    state = spark.read.format("statestore").load(f"{output}/checkpoint")
+    assert set(state.select("key.*", "value.*").columns) & set(job.quarantine().columns) == {"report_id"}
 
 
 def test_snapshots_and_replays_keep_the_latest_row_of_each_key(spark, output):

@@ -35,7 +35,8 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
     """Write the rows as a Parquet table and read them back. Only with `replace` may `path` already exist."""
-    rows.write.mode("overwrite" if replace else "errorifexists").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite" if replace else "errorifexists").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.sales import is_selling
 from tillcast.functions.values import total
-from tillcast.layouts import DAYS, LABEL
-from tillcast.operators.calendar import within_dates_of
-from tillcast.operators.joins import join_lookup
-from tillcast.sources.deliveries import parse_records, read_accepted, read_quarantine, write_records
-from tillcast.sources.scratch import stored
+from tillcast.layouts import DAYS, LABEL, STORE_DAY
+from tillcast.operators.fills import add_tallies
+from tillcast.sources.deliveries import parse_records, read_accepted, read_quarantine
 from tillcast.streaming.runner import run_stream
 from tillcast.streaming.sinks import AppendTable, UpsertTable
 
@@ -20,14 +18,17 @@ class ArrivingFiles:
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.output = spark, output
         self._records = AppendTable(spark, f"{output}/records")
-        self._totals = UpsertTable(spark, f"{output}/daily_totals", ["sale_date"])
+        self._totals = UpsertTable(spark, f"{output}/daily_totals", ["sale_date"], add_tallies)
+        self._store_days = AppendTable(spark, f"{output}/store_days")
 
     def run(self, day_files: DataFrame, every: str | None = None) -> None:
         run_stream(day_files, self.output, self._load, every)
 
     def read(self) -> DataFrame:
         """Per trading day: its lines, files, stores, selling lines and sales."""
-        return self._totals.read()
+        stores = self._store_days.read().groupBy("sale_date").agg(F.count_distinct("store_id").alias("n_stores"))
+        totals = self._totals.read().join(stores, "sale_date")
+        return totals.select("sale_date", "n_rows", "n_files", "n_stores", "n_selling", "sales_total")
 
     def rows(self) -> DataFrame:
         return read_accepted(self.spark, self._records.complete_folders(), DAYS)
@@ -36,15 +37,17 @@ class ArrivingFiles:
         return read_quarantine(self.spark, self._records.complete_folders())
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        """Distinct stores do not add up across batches, so the days that a batch touches are counted again."""
-        folder = self._records.folder(batch_id)
-        write_records(parse_records(self.spark, batch, DAYS), folder, replace=True)
-        dates = stored(read_accepted(self.spark, [folder], DAYS).select("sale_date").distinct(), "touched-days")
-        touched = join_lookup(self.rows().where(within_dates_of(dates)), dates, ["sale_date"], "left_semi")
-        totals = touched.groupBy("sale_date").agg(
+        """A batch reads only its own lines.
+
+        A file lies in one batch, so all figures add up across batches but the stores. For those, the batch leaves
+        its distinct store-days, which are counted on reading.
+        """
+        self._records.append(parse_records(self.spark, batch, DAYS), batch_id, partition_by=["status"])
+        dated = read_accepted(self.spark, [self._records.folder(batch_id)], DAYS).where(F.col("sale_date").isNotNull())
+        self._store_days.append(dated.select(*STORE_DAY).distinct(), batch_id)
+        totals = dated.groupBy("sale_date").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("file_id").alias("n_files"),
-            F.count_distinct("store_id").alias("n_stores"),
             F.count_if(is_selling()).alias("n_selling"),
             total(F.when(is_selling(), F.col(LABEL))).alias("sales_total"),
         )

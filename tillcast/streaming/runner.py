@@ -3,8 +3,9 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -49,18 +50,13 @@ def run_on_first_deliveries(
 ) -> None:
     """Run a stream whose batches hold only the messages whose key has not come before, each once.
 
-    `dropDuplicates` would send all copies of a message to one task; an aggregate merges them before the
-    shuffle. In a stream `current_timestamp` is the batch's own time, the same on replay, so a message is new
-    exactly when it was first and last seen at the same time.
+    The state holds the keys and nothing else. Copies are first merged where they are read, so that a message which
+    floods the feed does not flood the one task that keeps its key.
     """
-    seen = (
-        messages.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.any_value(F.struct(*messages.columns)).alias("message"),
-            (F.min("_seen_at") == F.max("_seen_at")).alias("is_new"),
-        )
-    )
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         # Every reading of an uncached batch would go through the state store again.
@@ -70,7 +66,7 @@ def run_on_first_deliveries(
         finally:
             batch.unpersist()
 
-    run_stream(seen.where("is_new").select("message.*"), output, handle_cached, every)
+    run_stream(messages.mapInArrow(without_copies, messages.schema).dropDuplicates([key]), output, handle_cached, every)
 
 
 @contextmanager

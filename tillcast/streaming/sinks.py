@@ -15,6 +15,8 @@ from tillcast.sources import files
 from tillcast.sources.tables import write_table
 
 BATCHES_PER_SNAPSHOT = 32
+# Whether Spark leaves a marker of its own depends on the cluster's settings.
+_COMPLETE = "_complete"
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,9 @@ class AppendTable:
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_table(rows, self.folder(batch_id), replace=True)
+    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        write_table(rows, self.folder(batch_id), partition_by, replace=True)
+        files.touch(self.spark, f"{self.folder(batch_id)}/{_COMPLETE}")
 
     def read(self) -> DataFrame:
         return _scan(self.spark, self.path, self.complete_folders())
@@ -36,7 +39,7 @@ class AppendTable:
     def complete_folders(self) -> list[str]:
         """The written folders, oldest first. Batches run in turn, so only the last one can be partial."""
         folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)]
-        if folders and not files.exists(self.spark, f"{folders[-1]}/_SUCCESS"):
+        if folders and not files.exists(self.spark, f"{folders[-1]}/{_COMPLETE}"):
             return folders[:-1]
         return folders
 
