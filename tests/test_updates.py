@@ -50,6 +50,30 @@ def test_the_latest_report_replaces_every_row_of_its_day(spark):
     assert merged["sales_amount", "report_id", "outcome"].collect() == [(3, None, "kept"), (None, 5, "replaced")]
 
 
+def test_a_later_merge_rewrites_only_its_months_and_an_older_report_loses(spark, output):
+    def files_of(rows, month: str) -> set[str]:
+        return {path for path in rows.inputFiles() if f"sale_month={month}" in path}
+
+    history = table(spark, "history_days", [day(1, "2021-09-01", 1), day(1, "2021-10-01", 2), day(1, "2021-10-02", 3)])
+    timely = [message(7, 9, day(1, "2021-10-01", 4))]
+    first = publish_merged_history(history, table(spark, "day_reports", timely), output)
+    late = [message(8, 1, day(1, "2021-10-01", 5)), message(9, 1, day(1, "2021-10-03", 6))]
+    second = publish_merged_history(history.limit(0), table(spark, "day_reports", late), output)
+    outcomes = sorted(second["sales_amount", "outcome"].collect())
+    assert outcomes == [(1, "kept"), (3, "kept"), (4, "replaced"), (6, "inserted")]
+    assert files_of(first, "2021-09") == files_of(second, "2021-09") != set()
+    assert not files_of(first, "2021-10") & files_of(second, "2021-10")
+
+
+def test_a_feed_merged_in_parts_gives_the_history_of_one_merge(spark, odd_dir, output):
+    history, reports = read_tables(spark, odd_dir, "history_days", "day_reports")
+    for part in ("report_id >= 70", "report_id < 40", "report_id BETWEEN 30 AND 80"):
+        merged = publish_merged_history(history, reports.where(part), output)
+    assert_same_rows(merged, run_sql(reference_sql("merge_day_reports"), odd_dir))
+    keyless = reports.where("store_id IS NULL OR sale_date IS NULL").distinct()
+    assert_same_rows(read_published(spark, output, "quarantine"), keyless)
+
+
 def test_footfall_is_the_same_in_any_batches_twice_and_after_a_stop(spark, odd_dir, output, monkeypatch):
     history, reports, stores = read_tables(spark, odd_dir, "history_days", "day_reports", "stores")
     newer, older = reports.where("report_id >= 50"), reports.where("report_id < 70")

@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
 from tillcast.layouts import LABEL
+from tillcast.operators.calendar import NO_MONTH, sale_month
 from tillcast.operators.cleaning import selling_days
 from tillcast.operators.digests import fingerprint
 from tillcast.plans.features import FeaturePlan, FittedFeatures
 from tillcast.sources import files
 from tillcast.sources.versions import Versions
 
-NO_MONTH = "none"
 MONTHS_PER_STEP = 12
 
 
-def sale_month() -> Column:
-    return F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit(NO_MONTH))
-
-
 @dataclass(frozen=True)
 class Backfill:
     """The feature table at `<output>/feature_months`, with one folder per month.
@@ -72,7 +68,8 @@ class Backfill:
         if not pending.issuperset(months):
             self._record(pending.union(months))
         days = self.history.where(reduce(or_, map(self._in_month, months)))
-        writer = self._rows(days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = self._rows(days).hint("rebalance", "sale_month")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("sale_month").parquet(self._table_path)
         self._record(pending.difference(months))
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.layouts import DAYS, STORE_DAY
-from tillcast.operators.calendar import within_dates_of
+from tillcast.operators.calendar import sale_month, within_dates_of
 from tillcast.operators.fills import add_tallies
 from tillcast.operators.footfall import FOOTFALL_SUMS, footfall_tally, known_footfall
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.merges import has_store_day, merge_reports, merge_revisions, winning_reports
+from tillcast.sources.monthly import MonthlyTable
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import write_table
 from tillcast.sources.versions import Versions
@@ -19,26 +20,38 @@ from tillcast.sources.versions import Versions
 
 def read_published(spark: SparkSession, output: str, part: str = "table") -> DataFrame:
     """The current 'table' that one of these jobs has published, or its 'quarantine'."""
-    return spark.read.parquet(f"{Versions(spark, output).current()}/{part}")
+    versions = Versions(spark, output)
+    if part == "table" and MonthlyTable(versions).exists():
+        return MonthlyTable(versions).read().drop("received_at")
+    return spark.read.parquet(f"{versions.current()}/{part}")
 
 
 def publish_merged_history(history: DataFrame, reports: DataFrame, output: str) -> DataFrame:
-    """Upsert the reports into the history. Those without a store or a date go to the quarantine.
+    """Upsert the reports into the merged history at `output`. Those without a store or a date go to the quarantine.
 
-    A report always wins over the history, so pass the whole feed, not only its newest part.
+    Only the first run reads `history`. A later one starts from the merged table, rewrites just the months that its
+    reports name, and lets a report win only over an older one, so it needs no more than the new part of the feed.
     """
-    return _publish(merge_reports(history, reports), reports.where(~has_store_day()), output)
+    spark, versions = history.sparkSession, Versions(history.sparkSession, output)
+    table, set_aside = MonthlyTable(versions), reports.where(~has_store_day())
+    if table.exists():
+        touched = table.read(reports.where(has_store_day()).agg(F.collect_set(sale_month())).first()[0])
+        is_kept = F.col("outcome") == "kept"
+        merged = merge_reports(touched.where(is_kept), reports, applied=touched.where(~is_kept))
+        set_aside = set_aside.unionByName(read_published(spark, output, "quarantine"), allowMissingColumns=True)
+    else:
+        merged = merge_reports(history, reports)
+    with versions.publish() as folder:
+        write_table(set_aside.distinct(), f"{folder}/quarantine")
+        table.write(merged, folder)
+    return read_published(spark, output)
 
 
 def publish_merged_stores(stores: DataFrame, revisions: DataFrame, output: str) -> DataFrame:
     """Upsert the revisions into the store table. Those without a store go to the quarantine."""
-    return _publish(merge_revisions(stores, revisions), revisions.where(F.col("store_id").isNull()), output)
-
-
-def _publish(merged: DataFrame, set_aside: DataFrame, output: str) -> DataFrame:
-    with Versions(merged.sparkSession, output).publish() as folder:
-        write_table(set_aside.distinct(), f"{folder}/quarantine")
-        return write_table(merged, f"{folder}/table")
+    with Versions(stores.sparkSession, output).publish() as folder:
+        write_table(revisions.where(F.col("store_id").isNull()).distinct(), f"{folder}/quarantine")
+        return write_table(merge_revisions(stores, revisions), f"{folder}/table")
 
 
 def refresh_footfall(history: DataFrame, reports: DataFrame, stores: DataFrame, output: str) -> DataFrame:

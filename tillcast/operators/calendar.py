@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import iso_week, months_since_month, months_since_week
 
+NO_MONTH = "none"
 # Each feature with the function that computes it and the columns that the function takes.
 CALENDAR_FEATURES = {
     "competition_open": (
@@ -32,6 +33,10 @@ def with_calendar_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_features(rows.columns))
 
 
+def sale_month() -> Column:
+    return F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit(NO_MONTH))
+
+
 def within_dates_of(rows: DataFrame) -> Column:
     """True from the first to the last `sale_date` of the rows. A scan uses this range to skip other files."""
     first, last = rows.agg(F.min(F.unix_date("sale_date")), F.max(F.unix_date("sale_date"))).first()

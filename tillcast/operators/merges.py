@@ -37,24 +37,30 @@ def winning_reports(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports.where(has_store_day()), STORE_DAY, REPORT_ORDER)
 
 
-def merge_reports(history: DataFrame, reports: DataFrame) -> DataFrame:
+def merge_reports(history: DataFrame, reports: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """The history with each reported store-day replaced by its latest report, or added.
 
-    `report_id` is the winner's, and `outcome` is 'kept', 'replaced' or 'inserted'. Only the history between the
-    first and the last reported date is joined.
+    `report_id` and `received_at` are the winner's, and `outcome` is 'kept', 'replaced' or 'inserted'. `applied` are
+    such rows from an earlier merge, which compete with the reports. Only the history between the first and the last
+    reported date is joined.
     """
+    reports = reports.select(*DAYS.names, *REPORT_ORDER)
+    if applied is not None:
+        reports = reports.unionByName(applied.select(*reports.columns))
     winners = stored(winning_reports(reports), "winning-reports")
     keys, in_span = winners.select(*STORE_DAY), has_store_day() & within_dates_of(winners)
     recent = history.where(in_span).select(*DAYS.names)
     unreported = join_lookup(recent, keys, STORE_DAY, "left_anti")
     kept = history.where(~in_span).select(*DAYS.names).unionByName(unreported)
 
-    known = join_lookup(recent.select(*STORE_DAY), keys, STORE_DAY, "left_semi").distinct()
-    reported = winners.join(known.withColumn("outcome", F.lit("replaced")), list(STORE_DAY), "left").select(
-        *DAYS.names, "report_id", F.coalesce("outcome", F.lit("inserted")).alias("outcome")
+    known = join_lookup(recent.select(*STORE_DAY), keys, STORE_DAY, "left_semi")
+    if applied is not None:
+        known = known.union(applied.where(F.col("outcome") == "replaced").select(*STORE_DAY))
+    reported = winners.join(known.distinct().withColumn("outcome", F.lit("replaced")), list(STORE_DAY), "left").select(
+        *DAYS.names, "report_id", F.coalesce("outcome", F.lit("inserted")).alias("outcome"), "received_at"
     )
     unchanged = {"report_id": F.lit(None).cast("bigint"), "outcome": F.lit("kept")}
-    return kept.withColumns(unchanged).unionByName(reported)
+    return kept.withColumns(unchanged).unionByName(reported, allowMissingColumns=True)
 
 
 def merge_revisions(stores: DataFrame, revisions: DataFrame) -> DataFrame:
