@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SCHEMAS
+from tests.support import SCHEMAS, assert_same_rows, table
 from tillcast.cli import main
-from tillcast.jobs.inputs import open_days, open_stores
+from tillcast.jobs.inputs import open_days, open_stores, open_table
 from tillcast.layouts import DAYS, STORES
+from tillcast.models.forecaster import load_forecaster
 from tillcast.sources.tables import table_path
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -83,6 +84,30 @@ def test_loaded_tables_can_be_used_as_inputs(spark, run, paths, tmp_path):
     assert (month["sale_month"], month["n_rows"]) == ("2021-01", "60")
 
 
+def test_a_report_is_published_whole_and_only_previewed(spark, run, output):
+    table(spark, "day_files", [(n, f"{n}.csv", "Store\nx") for n in range(2500)]).createOrReplaceTempView("faulty")
+    assert 0 < len(run("check-days", "table:faulty", "--report", output)) < 100
+    assert open_table(spark, output).count() == 2500
+
+
+def test_dates_with_a_time_are_scored_on_request_or_recovered(run, paths, model_dir, output):
+    Path(paths[0]).write_text(",".join(DAYS.headers) + "\n1,2021-01-04 00:00:00,1,100,9,1,0,0,0\n")
+    assert run("evaluate", paths[0], model_dir, "--dates", "iso", "with-time")[0]["n_scored"] == "1"
+    run("load-days", paths[0], output)
+    assert run("recover-days", output) == [{"outcome": "recovered", "count": "1"}]
+
+
+def test_merged_stores_and_refreshed_footfall_reach_the_forecaster(spark, run, odd_dir, model_dir, tmp_path):
+    history, reports, stores, revisions = (
+        table_path(odd_dir, name) for name in ("history_days", "day_reports", "stores", "store_revisions")
+    )
+    run("merge-revisions", stores, revisions, f"{tmp_path}/stores")
+    run("refresh-footfall", history, reports, stores, f"{tmp_path}/footfall")
+    run("update-stores", f"{tmp_path}/stores", f"{tmp_path}/footfall", model_dir)
+    served, refreshed = load_forecaster(spark, model_dir).features.stores, open_table(spark, f"{tmp_path}/footfall")
+    assert_same_rows(*[rows["store_id", "customer_per_day"] for rows in (served, refreshed)])
+
+
 @pytest.mark.parametrize(
     "words, written",
     [

@@ -1,6 +1,7 @@
 """The command line: `python -m tillcast <command> ...`, or `spark-submit tillcast/__main__.py <command> ...`.
 
 An input is a CSV file or folder, a Parquet file or folder, the output of a load or a merge, or `table:<name>`.
+A command that reports rows publishes all of them as a table, and prints the first few.
 """
 
 import argparse
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.exceptions import InputError
 from tillcast.functions.scales import TARGET_SCALES
+from tillcast.functions.text import COMMON_DATES, STRICT_DATES
 from tillcast.jobs import experiments, ingest, prepare, score, train, update
 from tillcast.jobs.backfill import Backfill, month_totals
 from tillcast.jobs.inputs import open_days, open_delivery, open_stores, open_table
@@ -22,6 +24,9 @@ from tillcast.models.forecaster import load_forecaster
 from tillcast.plans.features import FeaturePlan
 from tillcast.session import build_session
 from tillcast.sources import files
+from tillcast.sources.scratch import checkpointed, new_folder
+from tillcast.sources.tables import write_table
+from tillcast.sources.versions import Versions
 from tillcast.streaming.ingest import ArrivingFiles
 from tillcast.streaming.monitors import RunningFootfall, WeeklyErrors
 from tillcast.streaming.reports import FeedGaps, LatestReports, ScoredReports
@@ -30,11 +35,12 @@ from tillcast.streaming.runner import read_feed
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame | None]
 
-SHOWN_ROWS = 2000
+PREVIEW_ROWS = 50
+# The locations that may hold sales days as CSV.
+_DATED_LOCATIONS = {"history", "holdout", "days", "planned", "day_files"}
 _SETTING_OPTIONS = {
     "rounds": {"type": int, "help": "the most trees to grow"},
     "patience": {"type": int, "help": "stop after this many rounds without a lower validation error"},
-    "rounds_per_step": {"type": int, "help": "with a patience: the rounds that share one set of residuals"},
     "depth": {"type": int, "help": "the depth of each tree"},
     "rate": {"type": float, "help": "the learning rate"},
     "target_scale": {"choices": list(TARGET_SCALES), "help": "the scale to learn sales on"},
@@ -48,7 +54,15 @@ _SCORING_OPTIONS = {
     "enriched_stores": {"help": "an enriched store CSV to use in place of the saved stores"},
 }
 _STREAM_OPTIONS = {"every": {"help": "keep running, with a batch this often, such as '1 minute'"}}
+_REPORT_OPTION = {"help": "where to publish the reported rows (default: <output>/report, or scratch space)"}
+_DATES_OPTION = {
+    "nargs": "+",
+    "default": STRICT_DATES,
+    "metavar": "SPELLING",
+    "help": f"how CSV files spell dates: {', '.join(STRICT_DATES + COMMON_DATES)} or a pattern such as dd.MM.yyyy",
+}
 
+logger = logging.getLogger(__name__)
 parser = argparse.ArgumentParser(prog="tillcast", description="Daily store sales forecasting on Spark.")
 _commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -60,7 +74,10 @@ def command(name: str, locations: str, **options: dict) -> Callable[[Handler], H
         subparser = _commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         for location in locations.split():
             subparser.add_argument(location)
-        for option, details in options.items():
+        shared = {"dates": _DATES_OPTION} if _DATED_LOCATIONS & set(locations.split()) else {}
+        if handler.__annotations__["return"] is not None:
+            shared["report"] = _REPORT_OPTION
+        for option, details in (shared | options).items():
             subparser.add_argument(f"--{option.replace('_', '-')}", **details)
         subparser.set_defaults(handler=handler)
         return handler
@@ -89,7 +106,7 @@ def _scoring(spark: SparkSession, args: Arguments) -> score.ScoringOptions:
 
 
 def _history_and_stores(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    return open_days(spark, args.history), open_stores(spark, args.stores)
+    return open_days(spark, args.history, args.dates), open_stores(spark, args.stores)
 
 
 @command(
@@ -103,7 +120,7 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train a forecaster and publish it in the model folder."""
     inputs, how = _history_and_stores(spark, args), (_settings(args), _plan(spark, args))
     if args.holdout:
-        return train.train_and_evaluate(*inputs, open_days(spark, args.holdout), args.model_dir, *how)
+        return train.train_and_evaluate(*inputs, open_days(spark, args.holdout, args.dates), args.model_dir, *how)
     run = train.train(*inputs, args.model_dir, *how)
     return run.rounds() if args.by_round else run.summary()
 
@@ -112,7 +129,7 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 def _train_from_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load delivered sales and store files, quarantine their damaged lines, and train on the rest."""
     deliveries = open_delivery(spark, args.day_files), open_delivery(spark, args.store_files)
-    return train.train_from_files(spark, *deliveries, args.model_dir, _settings(args), _plan(spark, args))
+    return train.train_from_files(spark, *deliveries, args.model_dir, _settings(args), _plan(spark, args), args.dates)
 
 
 @command("tune", "history stores model_dir", **_PLAN_OPTIONS)
@@ -125,7 +142,7 @@ def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
 def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Retrain with new reports, and replace the serving forecaster only if the holdout error falls."""
     history, stores = _history_and_stores(spark, args)
-    feed, holdout = open_table(spark, args.reports), open_days(spark, args.holdout)
+    feed, holdout = open_table(spark, args.reports), open_days(spark, args.holdout, args.dates)
     return train.retrain(history, feed, stores, holdout, args.model_dir, _settings(args), _plan(spark, args))
 
 
@@ -138,32 +155,53 @@ def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("evaluate", "holdout model_dir", **_SCORING_OPTIONS)
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure the serving forecaster's percentage error on days with known sales."""
-    return score.evaluate(open_days(spark, args.holdout), args.model_dir, _scoring(spark, args))
+    return score.evaluate(open_days(spark, args.holdout, args.dates), args.model_dir, _scoring(spark, args))
 
 
 @command("predict", "days model_dir output", **_SCORING_OPTIONS)
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Write the serving forecaster's prediction for every row that it can score."""
-    score.write_predictions(open_days(spark, args.days), args.model_dir, args.output, _scoring(spark, args))
+    days = open_days(spark, args.days, args.dates)
+    score.write_predictions(days, args.model_dir, args.output, _scoring(spark, args))
+
+
+@command("explain", "days model_dir output", **_SCORING_OPTIONS)
+def _explain(spark: SparkSession, args: Arguments) -> None:
+    """Write each prediction of a forecaster on plain sales as a base and one contribution per input."""
+    days = open_days(spark, args.days, args.dates)
+    score.write_explanations(days, args.model_dir, args.output, _scoring(spark, args))
+
+
+@command("update-stores", "stores footfall model_dir")
+def _update_stores(spark: SparkSession, args: Arguments) -> None:
+    """Let the serving forecaster score from the outputs of merge-revisions and refresh-footfall."""
+    score.update_stores(args.model_dir, open_stores(spark, args.stores), open_table(spark, args.footfall))
 
 
 @command("forecast", "planned model_dir output", **_SCORING_OPTIONS)
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Write forecasts for coming days, with a forecaster trained --without-customers."""
-    score.write_forecasts(open_days(spark, args.planned), args.model_dir, args.output, _scoring(spark, args))
+    planned = open_days(spark, args.planned, args.dates)
+    score.write_forecasts(planned, args.model_dir, args.output, _scoring(spark, args))
 
 
 @command("check-days", "day_files")
 def _check_days(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the sales files that lack columns or have damaged lines."""
-    checked = ingest.check_day_files(spark, open_delivery(spark, args.day_files))
+    """Report the sales files that lack columns or have damaged lines."""
+    checked = ingest.check_day_files(spark, open_delivery(spark, args.day_files), args.dates)
     return checked.where("n_accepted < n_lines OR missing_columns != ''").orderBy("file_id")
 
 
 @command("load-days", "day_files output", strict={"action": "store_true", "help": "stop at a malformed date"})
 def _load_days(spark: SparkSession, args: Arguments) -> None:
     """Add the sales files that are not loaded yet to a typed table."""
-    ingest.DayTable(spark, args.output).load(open_delivery(spark, args.day_files), args.strict)
+    ingest.DayTable(spark, args.output).load(open_delivery(spark, args.day_files), args.strict, args.dates)
+
+
+@command("recover-days", "output", dates={**_DATES_OPTION, "default": COMMON_DATES})
+def _recover_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move the quarantined lines whose date is only spelled differently into the table that load-days wrote."""
+    return ingest.DayTable(spark, args.output).recover(args.dates).groupBy("outcome").count()
 
 
 @command("load-stores", "store_files output")
@@ -174,8 +212,8 @@ def _load_stores(spark: SparkSession, args: Arguments) -> None:
 
 @command("merge-reports", "history reports output")
 def _merge_reports(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Upsert store-day reports into the history."""
-    history, feed = open_days(spark, args.history), open_table(spark, args.reports)
+    """Upsert store-day reports into the merged history, which only the first run starts from the given one."""
+    history, feed = open_days(spark, args.history, args.dates), open_table(spark, args.reports)
     return update.publish_merged_history(history, feed, args.output).groupBy("outcome").count()
 
 
@@ -188,7 +226,7 @@ def _merge_revisions(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @command("refresh-footfall", "history reports stores output")
 def _refresh_footfall(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Apply reports to the saved footfall table, and show the stores whose usual footfall changed."""
+    """Apply reports to the saved footfall table, and report the stores whose usual footfall changed."""
     history, stores = _history_and_stores(spark, args)
     changes = update.refresh_footfall(history, open_table(spark, args.reports), stores, args.output)
     return changes.where("customer_per_day_before IS DISTINCT FROM customer_per_day_after")
@@ -197,7 +235,7 @@ def _refresh_footfall(spark: SparkSession, args: Arguments) -> DataFrame:
 @command("clean", "history output")
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Publish the cleaned and filled history."""
-    prepare.publish_clean_history(open_days(spark, args.history), args.output)
+    prepare.publish_clean_history(open_days(spark, args.history, args.dates), args.output)
 
 
 @command("export-features", "history stores output", **_PLAN_OPTIONS)
@@ -279,4 +317,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (InputError, FileNotFoundError) as error:
         sys.exit(f"tillcast {args.command}: {error}")
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        _report(result, args)
+
+
+def _report(result: DataFrame, args: Arguments) -> None:
+    spark, result = result.sparkSession, checkpointed(result)
+    location = args.report or (f"{args.output}/report" if "output" in args else new_folder(spark, "report"))
+    with Versions(spark, location).publish() as folder:
+        n_rows = write_table(result, f"{folder}/table").count()
+    result.show(PREVIEW_ROWS, truncate=False)
+    logger.info("all %d rows are published at %s", n_rows, location)
