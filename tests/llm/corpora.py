@@ -15,7 +15,7 @@ from tillcast.llm import documents, queries
 from tillcast.sources.tables import small_table, table_path
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = "text_hash start end spans found doc row key keys label window lines shard language count first a.b".split()
+WORKING_NAMES = "text_hash start end spans found doc row key keys label window lines shard language count a.b".split()
 
 
 def docs(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -31,7 +31,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spa
     originals = unit_rows(random.standard_normal((1500, 64)))
     partners = [turned_by(originals[:1000], 0.9501, random), turned_by(originals[1000:], 0.9499, random)]
     matrix = np.concatenate([originals, *partners]) * random.uniform(0.1, 10, (3000, 1))
-    found = np.array([row.n_links for row in sorted(embedding_classes(vectors(spark, enumerate(matrix.tolist()))).collect())])
+    classes = embedding_classes(vectors(spark, enumerate(matrix.tolist()))).collect()
+    found = np.array([row.n_links for row in sorted(classes)])
     expected = links_by_brute_force(matrix).sum(axis=1)
     assert (found <= expected).all() and found.sum() >= 0.95 * expected.sum() == pytest.approx(1900)
 

@@ -30,7 +30,8 @@ def families(seed: int, n_families: int, vocabulary: int = 5000) -> list[tuple[i
         for _ in range(chance.randrange(9)):
             relative = list(chance.choice(family))
             at = chance.choice([0, len(relative), chance.randrange(len(relative))])
-            relative[at : at + chance.randrange(2)] = words(chance, chance.randint(1, 1 + len(relative) // 4), vocabulary)
+            added = words(chance, chance.randint(1, 1 + len(relative) // 4), vocabulary)
+            relative[at : at + chance.randrange(2)] = added
             family.append(relative)
         texts += map(" ".join, family)
     chance.shuffle(texts)
@@ -43,7 +44,7 @@ def links_by_brute_force(rows: list[tuple[int, str]], similarity: Similarity) ->
         return {tuple(parts[n : n + width]) for n in range(max(1, len(parts) - width + 1))}
 
     pairs = combinations([(doc_id, shingles(text)) for doc_id, text in rows], 2)
-    return [(a, b) for (a, left), (b, right) in pairs if 100 * len(left & right) >= similarity.percent * len(left | right)]
+    return [(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= similarity.percent * len(x | y)]
 
 
 def test_the_query_matches_its_sql(spark, data_dir):

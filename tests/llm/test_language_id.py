@@ -92,4 +92,5 @@ def test_a_tie_goes_to_the_first_language_and_the_models_keep_their_bound(spark)
 
 def test_no_rows(spark, models):
     assert identify_languages(docs(spark, []), models).collect() == []
-    assert identify_languages(docs(spark, [(1, "a")]), fit_language_models(labelled(spark, []))).first().lang_pred == "und"
+    untaught = fit_language_models(labelled(spark, []))
+    assert identify_languages(docs(spark, [(1, "a")]), untaught).first().lang_pred == "und"

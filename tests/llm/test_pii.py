@@ -33,7 +33,12 @@ def by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, passes) in rules.items() for m in re.finditer(pattern, text) if passes(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in rules.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
 
 
 def all_labellings(starts, ends, length: int, n_labels: int, at: int = 0):
@@ -56,7 +61,7 @@ def found_in(model, text: str) -> list[tuple[str, str]]:
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@.. -+(é01", "a@b.c", "255", "256", "1.2", "4111 1111", "11111111", "٣"]), max_size=25))
+@given(st.lists(st.sampled_from([*"a@.. -+(é01", "a@b.c", "255", "256", "1.2", "4111 1111", "11111111", "٣"])))
 def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
     assert list(pattern_spans("".join(parts))) == by_plain_patterns("".join(parts))
 
@@ -70,7 +75,8 @@ def test_decoding_and_marginals_agree_with_enumeration(seed):
     labellings = list(all_labellings(starts, ends, 7, 3))
     steps = [list(zip([0, *(label for _, label in path)], [*(label for _, label in path), 0])) for path in labellings]
     segments = [[segment for segment in path if segment[1]] for path in labellings]
-    odds = np.exp([sum(scores[s] for s in own) + sum(transitions[t] for t in path) for own, path in zip(segments, steps)])
+    odds = np.exp([sum(scores[segment] for segment in own) for own in segments])
+    odds *= np.exp([sum(transitions[step] for step in path) for path in steps])
     of_segments, of_transitions = np.zeros_like(scores), np.zeros_like(transitions)
     for chance, own, path in zip(odds / odds.sum(), segments, steps):
         for counts, places in ((of_segments, own), (of_transitions, path)):
@@ -98,7 +104,10 @@ def test_held_out_examples_are_labelled(model):
     [
         ("Write to jo at example dot org today", [("email", "jo at example dot org")]),
         ("We met Dr. Okafor and Maria Silva there", [("person", "Okafor"), ("person", "Maria Silva")]),
-        ("She lives at 221 Baker Street, call (202) 555-0143.", [("phone", "(202) 555-0143"), ("address", "221 Baker Street")]),
+        (
+            "She lives at 221 Baker Street, call (202) 555-0143.",
+            [("phone", "(202) 555-0143"), ("address", "221 Baker Street")],
+        ),
         ("😀 first line\nSSN: 078-05-1120", [("national_id", "078-05-1120")]),
         ("He was born on 1980-04-12 but it opened on 2021-03-14", [("birth_date", "1980-04-12")]),
         (f'set token = "{"0a1b" * 10}" after commit {"9f3c" * 10} landed', [("secret", "0a1b" * 10)]),

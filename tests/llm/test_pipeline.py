@@ -29,7 +29,8 @@ def stages(spark, data_dir):
         None: prose[4300:4700],
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
-    docs = with_clashing_columns(sample.union(small_table(spark, [*rows, rows[3]], DOCUMENTS).coalesce(1)), "score", "contaminated")
+    docs = sample.union(small_table(spark, [*rows, rows[3]], DOCUMENTS).coalesce(1))
+    docs = with_clashing_columns(docs, "score", "contaminated")
     kept = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
         kept[name] = docs = stored(stage(spark, docs, data_dir), name)

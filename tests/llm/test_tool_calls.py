@@ -35,7 +35,12 @@ def turns(spark, rows):
 # Each conversation with its faults.
 CASES = {
     "ordered": (
-        [("user", 'Sum "é"\n', None, None), asks(using("y", "x"), call("x", '{ "b": 2.0, "a": 1e1 }')), answers("y"), answers("x")],
+        [
+            ("user", 'Sum "é"\n', None, None),
+            asks(using("y", "x"), call("x", '{ "b": 2.0, "a": 1e1 }')),
+            answers("y"),
+            answers("x"),
+        ],
         [],
     ),
     "earlier turn": ([asks(call("x")), answers("x"), asks(using("y", "x")), answers("y")], []),
@@ -58,7 +63,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def records(spark):
-    rows = [(n, turn, *message) for n, (messages, _) in enumerate(CASES.values()) for turn, message in enumerate(messages)]
+    rows = [(n, turn, *message) for n, (said, _) in enumerate(CASES.values()) for turn, message in enumerate(said)]
     with as_if_large(spark):
         return dict(zip(CASES, sorted(format_conversations(turns(spark, rows[::-1]), TOOLS).collect()), strict=True))
 
@@ -74,7 +79,8 @@ def test_calls_and_results_come_in_dependency_order_as_canonical_json(records):
     assert (records["ordered"].n_calls, records["ordered"].n_linked) == (2, 2)
     assert records["ordered"].json == (
         '{"messages":[{"content":"Sum \\"é\\"\\n","role":"user"},{"content":null,"role":"assistant","tool_calls":['
-        '{"arguments":{"a":10,"b":2},"id":"x","name":"add"},{"arguments":{"a":{"$result":"x"}},"id":"y","name":"add"}]},'
+        '{"arguments":{"a":10,"b":2},"id":"x","name":"add"},'
+        '{"arguments":{"a":{"$result":"x"}},"id":"y","name":"add"}]},'
         '{"content":"2","role":"tool","tool_call_id":"x"},{"content":"2","role":"tool","tool_call_id":"y"}]}'
     )
 
@@ -83,7 +89,9 @@ def test_independent_items_keep_their_order_and_cycles_block_their_dependants():
     assert dependency_order([{2}, set(), {1}, set(), {5}, {4}, {4}]) == ([1, 2, 0, 3], [4, 5, 6])
 
 
-@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len)
+@pytest.mark.parametrize(
+    "text", ['{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len
+)
 def test_ambiguous_json_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)

@@ -90,11 +90,12 @@ def test_small_payloads_are_all_responses_and_files_of_lost_tasks_are_ignored(sp
 
 def test_revisits_in_foreign_archives_are_resolved_by_digest(spark, tmp_path):
     def record(kind: str, payload: bytes) -> bytes:
-        fields = {"warc-type": kind, "WARC-Payload-Digest": f"sha1:{digest(payload)}", "Content-Type": "application/http"}
+        stated = f"sha1:{digest(payload)}"
+        fields = {"warc-type": kind, "WARC-Payload-Digest": stated, "Content-Type": "application/http"}
         return format_record(fields.items(), b"HTTP/1.0 200 OK\r\n\r\n" + (payload if kind == "response" else b""))
 
     (tmp_path / "first.warc").write_bytes(record("request", b"") + record("response", b"\xff\xfe"))
-    (tmp_path / "second.warc.gz").write_bytes(gzip.compress(record("revisit", b"\xff\xfe") + record("revisit", b"gone")))
+    (tmp_path / "next.warc.gz").write_bytes(gzip.compress(record("revisit", b"\xff\xfe") + record("revisit", b"gone")))
     resolved = resolve_revisits(read_captures(spark, str(tmp_path)))["record_type", "payload_bytes"]
     assert unordered(resolved.collect()) == [("response", 2), ("revisit", 2), ("revisit", None)]
     (tmp_path / "third.warc").write_bytes(record("response", b"cut short")[:-7])

@@ -1,6 +1,5 @@
 """Near duplicates among embeddings, found through an inverted multi-index and verified by their exact cosine."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from math import ceil, sqrt
@@ -75,7 +74,8 @@ def embedding_classes(vectors: DataFrame, settings: SearchSettings = SearchSetti
     )
     verified = stored(_verified_links(distinct, tune_index(distinct, settings), settings.min_cosine), "vector-links")
     copies = distinct.where(F.col("n_copies") > 1).select("vector", "first", (F.col("n_copies") - 1).alias("n_links"))
-    linked = verified.select(*copies.columns).union(copies).groupBy("vector", "first").agg(F.sum("n_links").alias("n_links"))
+    counts = verified.select(*copies.columns).union(copies)
+    linked = counts.groupBy("vector", "first").agg(F.sum("n_links").alias("n_links"))
     members = stored(rows.drop("embedding").join(as_lookup(linked, "link-counts", 24), "vector", "left"), "vectors")
     links = members.select("vec_id", "first").union(verified.select("first", "other")).toDF("node", "other")
     component_id = F.coalesce("component_id", "vec_id")

@@ -94,8 +94,9 @@ def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, n_codewords: int, random: np.random.Generator) -> np.ndarray:
     codebook = points[random.choice(len(points), n_codewords, replace=False)]
+    blocks = row_blocks(points, n_codewords)
     for _ in range(KMEANS_STEPS):
-        nearest = np.concatenate([_distances(some, codebook).argmin(axis=1) for some in row_blocks(points, n_codewords)])
+        nearest = np.concatenate([_distances(some, codebook).argmin(axis=1) for some in blocks])
         sums, counts = np.zeros_like(codebook), np.bincount(nearest, minlength=n_codewords)[:, None]
         np.add.at(sums, nearest, points)
         codebook = np.where(counts > 0, sums / np.maximum(counts, 1), codebook)

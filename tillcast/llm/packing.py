@@ -108,8 +108,8 @@ def pack_examples(
             rows = [row for sequence_id, pieces in some for row in _rows_of(sequence_id, pieces)]
             yield pa.record_batch([list(column) for column in zip(*rows)], PIECES)
 
-    prompt = F.col(prompt_column) if prompt_column else F.lit("")
-    rows = examples.select(F.col("doc_id").cast("long"), prompt.cast("string").alias("prompt"), F.col("text").cast("string"))
+    prompt = F.col(prompt_column).cast("string") if prompt_column else F.lit("")
+    rows = examples.select(F.col("doc_id").cast("long"), prompt.alias("prompt"), F.col("text").cast("string"))
     return rows.mapInArrow(pack_partition, from_arrow_schema(PIECES))
 
 

@@ -92,9 +92,12 @@ def masked(text: Column, spans: Column) -> Column:
         so_far = F.concat_ws("", done["text"], between, label)
         return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    by_start = F.sort_array(F.transform(spans, lambda s: F.struct(*[s[name].alias(name) for name in ("start", "end", "kind")])))
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
+    by_start = F.sort_array(F.arrays_zip(*[spans[name].alias(name) for name in ("start", "end", "kind")]))
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(by_start, nothing, mask_next, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.aggregate(by_start, nothing, mask_next, finish)
 
 
 def fit_span_model(annotated: DataFrame, max_examples: int = 10_000) -> SpanModel:
@@ -136,7 +139,7 @@ def _lattices(examples: Iterable[Example], kinds: tuple[str, ...]) -> Iterator[L
         tokens = TokenisedLines([text for text, _ in some])
         starts, ends = map(np.concatenate, zip(*tokens.candidates()))
         lines = tokens.lines[starts]
-        truth = {(n, start, end): 1 + kinds.index(kind) for n, (_, spans) in enumerate(some) for kind, start, end in spans}
+        truth = {(n, *bounds): 1 + kinds.index(kind) for n, (_, spans) in enumerate(some) for kind, *bounds in spans}
         places = zip(lines.tolist(), tokens.first_characters[starts].tolist(), tokens.end_characters[ends - 1].tolist())
         labels = np.array([truth.get(place, 0) for place in places], np.int64)
         shifts = tokens.line_starts[lines]

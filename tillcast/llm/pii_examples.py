@@ -86,7 +86,8 @@ _LOOK_ALIKES = [
     "{word} @ #.##",
     "{word}#.{word}.{domain}/{word}/####",
 ]
-_PLAIN_WORDS = "a about and as at but for from has here in is it not of on please said that the this to was with".split()
+_KEY_CHARACTERS = string.ascii_letters + string.digits
+_PLAIN_WORDS = "a and as at but for from has here in is it not of on please said that the this to was with".split()
 
 
 def made_up_examples(passages: Sequence[Sequence[str]], n_examples: int, seed: int = 0) -> Iterator[Example]:
@@ -108,7 +109,8 @@ def made_up_examples(passages: Sequence[Sequence[str]], n_examples: int, seed: i
             value = form.format_map(_Filler(chance, kind))
             if "«" in value:
                 spans.append((kind, len(text) + value.index("«"), len(text) + value.index("»") - 1))
-            text += value.replace("«", "").replace("»", "") + chance.choice([" ", " ", " ", ". ", ", ", "! "]) + context()
+            text += value.replace("«", "").replace("»", "")
+            text += chance.choice([" ", " ", " ", ". ", ", ", "! "]) + context()
         yield text, spans
 
 
@@ -136,7 +138,7 @@ class _Filler:
             "octet": lambda: chance.randrange(pick([10, 256, 256])),
             "quad": lambda: pick(string.digits) + self._drawn("0123456789abcdef", 3),
             "hex": lambda: self._drawn("0123456789abcdef", pick([32, 40, 64])),
-            "key": lambda: pick(string.digits) + self._drawn(string.ascii_letters + string.digits, chance.randint(15, 47)),
+            "key": lambda: pick(string.digits) + self._drawn(_KEY_CHARACTERS, chance.randint(15, 47)),
             "card": lambda: self._card(16, True),
             "failing_card": lambda: self._card(pick([15, 16, 16]), False),
             "grouped_card": lambda: pick(" -.").join(_groups(self._card(16, True), (4, 8, 12))),

@@ -22,9 +22,9 @@ STARTS_PER_CHUNK = 2048
 
 # Common given names, and the forms of address that a surname follows.
 GIVEN_NAMES = """Ahmed Aisha Alice Andrew Anna Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily
-Emma Fatima George Hans Isabel James Jane Jennifer Jessica John Jose Joseph Juan Julia Karen Klaus Laura Linda Luis Maria
-Marie Mary Matthew Michael Mohammed Olga Olivia Patricia Paul Peter Pierre Priya Richard Robert Sarah Sophie Stefan
-Susan Thomas William""".split()
+Emma Fatima George Hans Isabel James Jane Jennifer Jessica John Jose Joseph Juan Julia Karen Klaus Laura Linda Luis
+Maria Marie Mary Matthew Michael Mohammed Olga Olivia Patricia Paul Peter Pierre Priya Richard Robert Sarah Sophie
+Stefan Susan Thomas William""".split()
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sr Sra".split()
 # Words that are typical inside a span.
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Way".split()
@@ -56,6 +56,7 @@ _FOLDED_CLASSES = dict.fromkeys(TOP_DOMAINS, "domain") | {"at": "at", "dot": "do
 _CUE_NUMBERS = {word: number for number, words in enumerate(CUES.values(), 1) for word in words}
 _TRAITS = ("word", "fine", "coarse", "cue", "digits", "odd_sum", "even_sum")
 _FLAGS = ("trigger", "title", "capitalised", "opens", "closes", "letters", "plain", "above_octet")
+_COUNTED = ("trigger", "digits", "letters", "plain", "above_octet")
 
 
 class TokenisedLines:
@@ -75,11 +76,11 @@ class TokenisedLines:
         positions = np.arange(len(spellings))
         self._glued = (self.first_characters == np.roll(self.end_characters, 1)).astype(np.int64)
         after_title = np.roll(traits["title"], 1) | np.roll(traits["title"], 2) & np.roll(1 - traits["closes"], 1)
-        traits["trigger"] = traits["trigger"] | after_title & traits["capitalised"] & (np.roll(self.lines, 1) == self.lines)
+        traits["trigger"] |= after_title & traits["capitalised"] & (np.roll(self.lines, 1) == self.lines)
         last_cue = np.roll(np.maximum.accumulate(np.where(traits["cue"] > 0, positions, 0)), 1)
         in_reach = (positions - last_cue <= CUE_REACH) & (self.lines[last_cue] == self.lines)
         self._cue_before = np.where(in_reach, traits["cue"][last_cue], 0)
-        self._before = {name: offsets_of(traits[name]) for name in ("trigger", "digits", "letters", "plain", "above_octet")}
+        self._before = {name: offsets_of(traits[name]) for name in _COUNTED}
         self._before["gaps"] = offsets_of(1 - self._glued)
         # Which digits the Luhn sum doubles depends on where the span ends, so there is a running sum for either case.
         ends_odd = self._before["digits"][1:] % 2
@@ -96,7 +97,8 @@ class TokenisedLines:
             starts = np.repeat(chunk, MAX_SPAN_TOKENS)
             ends = np.minimum(starts + np.tile(np.arange(1, MAX_SPAN_TOKENS + 1), len(chunk)), n_tokens)
             possible = (self._traits["closes"][ends - 1] > 0) & (self.lines[starts] == self.lines[ends - 1])
-            possible &= (self._count("trigger", starts, ends) > 0) & (self._count("gaps", starts + 1, ends) < MAX_SPAN_WORDS)
+            possible &= self._count("trigger", starts, ends) > 0
+            possible &= self._count("gaps", starts + 1, ends) < MAX_SPAN_WORDS
             yield starts[possible], ends[possible]
 
     def features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -165,7 +167,8 @@ def _describe(token: str) -> tuple[int, ...]:
         fine, coarse = _mixed_shape(token), "a9"
     else:
         fine = coarse = "AA" if token.isupper() else "Aa" if token[0].isupper() else "aa"
-    hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in (fine if digits else token.lower(), fine, coarse)]
+    word = fine if digits else token.lower()
+    hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in (word, fine, coarse)]
     luhn_sums = [sum(digits[1 - first :: 2]) + sum(LUHN_DOUBLES[d] for d in digits[first::2]) for first in (0, 1)]
     return (
         *hashes,

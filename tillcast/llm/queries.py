@@ -74,7 +74,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 50-word windows of earlier documents, and a checksum of the others."""
     cleaned = remove_repeated_passages(_open(spark, data_dir, "documents"), separator=" ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    checksum = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", checksum)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

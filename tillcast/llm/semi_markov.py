@@ -63,7 +63,7 @@ class SemiMarkovCrf:
         return sum(self.weights[find(self.features, column)] for column in features.T)
 
     def can_win(self, scores: np.ndarray) -> np.ndarray:
-        """Which candidates and labels beat outside tokens in their place for some neighbours. No other is ever chosen."""
+        """Which candidates and labels beat outside tokens in their place for some neighbours. Only those can win."""
         entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
         leaving = (self.transitions - self.transitions[[OUTSIDE]]).max(axis=1)
         return (scores + entering + leaving > 0) & (np.arange(len(entering)) != OUTSIDE)

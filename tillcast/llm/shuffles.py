@@ -115,7 +115,8 @@ def meet_in_tiles(
             .drop("n_rows", "n_columns", "weight", "salt")
         )
         # Both sides may come from one table; aliases give them columns of their own.
-        return tiles.select(*[F.col(name).alias(name) for name in tiles.columns]).groupBy("shard", "tile_row", "tile_column")
+        tiles = tiles.select(*[F.col(name).alias(name) for name in tiles.columns])
+        return tiles.groupBy("shard", "tile_row", "tile_column")
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         return work(left, right) if left.num_rows and right.num_rows else pa.table({})

@@ -50,7 +50,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
-    """Most of a tokenizer's time goes into normalising and splitting, so plain runs of letters go straight to its model."""
+    """A tokenizer spends most time on normalising and splitting, so plain runs of letters go straight to its model."""
     split, normalise, tokenize = tokenizer.pre_tokenizer, tokenizer.normalizer, tokenizer.model.tokenize
     spellings = {ord(letter): split.pre_tokenize_str(normalise.normalize_str(letter))[0][0] for letter in _LETTERS}
 

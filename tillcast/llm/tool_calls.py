@@ -77,12 +77,13 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], turns_p
         calls_in_result=F.size("tool_calls") > 0,
     )
     own_place = F.struct("turn", "message", F.lit(0).alias("rank"))
+    result_place = F.when(is_linked, F.col("call")).otherwise(own_place)
     linked_calls = _hash_join(_hash_join(calls, links, ["conv_id", "call_id"]), _unresolved(calls, links), CALL)
     linked_results = _hash_join(results, links, ["conv_id", "call_id"])
     entries = (
         _entries(messages.where(~is_result), _MESSAGE, own_place, "role", "text", F.array())
         .union(_entries(linked_calls, _CALL, F.struct(*CALL[1:]), "call_id", "body", call_faults))
-        .union(_entries(linked_results, _RESULT, F.when(is_linked, F.col("call")).otherwise(own_place), "call_id", "text", result_faults))
+        .union(_entries(linked_results, _RESULT, result_place, "call_id", "text", result_faults))
     )
     return _records(entries, messages, turns_per_record)
 
@@ -174,7 +175,8 @@ def _unresolved(calls: DataFrame, links: DataFrame) -> DataFrame:
 def _hash_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """A left join to a table with one row per key, in which null keys match each other."""
     key = F.struct(*keys).alias("key")
-    return rows.select("*", key).join(lookup.select("*", key).drop(*keys).hint("shuffle_hash"), "key", "left").drop("key")
+    lookup = lookup.select("*", key).drop(*keys).hint("shuffle_hash")
+    return rows.select("*", key).join(lookup, "key", "left").drop("key")
 
 
 def _faults(**conditions: Column) -> Column:

@@ -76,7 +76,8 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     # In Latin-1 every byte is one character, so the position is that in the bytes.
     header_end = F.instr(F.decode(block, "ISO-8859-1"), END_OF_HTTP_HEADER.decode())
     body = F.substr(block, F.nullif(header_end, F.lit(0)) + len(END_OF_HTTP_HEADER))
-    payload = F.when(fields["content-type"].startswith("application/http"), F.coalesce(body, F.lit(b""))).otherwise(block)
+    is_http = fields["content-type"].startswith("application/http")
+    payload = F.when(is_http, F.coalesce(body, F.lit(b""))).otherwise(block)
     stated_digest = F.upper(F.substring_index(fields["warc-payload-digest"], ":", -1))
     return (
         read_archives(archive_paths(spark, folder))

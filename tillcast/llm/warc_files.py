@@ -23,7 +23,9 @@ END_OF_RECORD = b"\r\n\r\n"
 RECORDS = pa.schema([("archive", pa.string()), ("fields", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
 
 
-def write_archives(records: DataFrame, folder: str, date: str, max_file_bytes: int = 1 << 28, level: int = 4) -> DataFrame:
+def write_archives(
+    records: DataFrame, folder: str, date: str, max_file_bytes: int = 1 << 28, level: int = 4
+) -> DataFrame:
     """Write `.warc.gz` files, one gzip member per record, and return their manifest: `name`, `n_records`, `n_bytes`.
 
     Each task writes its own rows, and begins another file after `max_file_bytes`. Every attempt of a task uses new
