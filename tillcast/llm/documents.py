@@ -31,6 +31,12 @@ def total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def sampled(rows: DataFrame, n_rows: int, draw: Column, *columns: Column | str) -> DataFrame:
+    """The `columns` of at most `n_rows` rows, chosen by the hash `draw`. All tasks together offer about twice that."""
+    offered = rows.where(F.pmod(draw, max(rows.count(), 1)) < 2 * n_rows + 64)
+    return offered.select(draw.alias("draw"), *columns).orderBy("draw").limit(n_rows).drop("draw")
+
+
 def broadcast_if_small(table: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it is within `MAX_BROADCAST_BYTES`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import Ragged, from_lists, offsets_of, ranges
 from tillcast.llm.components import connected_components, smallest_reachable
-from tillcast.llm.documents import as_lookup
+from tillcast.llm.documents import as_lookup, sampled
 from tillcast.llm.multi_index import MultiIndex, pairs_by_brute_force, row_blocks, turned_by, unit_rows
 from tillcast.llm.shuffles import meet_in_tiles
 from tillcast.sources.scratch import stored
@@ -100,9 +100,8 @@ def tune_index(vectors: DataFrame, settings: SearchSettings) -> TunedIndex:
     n_codewords = ceil(sqrt(n_vectors / settings.cell_size))
     n_wanted = max(8 * N_RECALL_QUERIES, 4 * SAMPLES_PER_CODEWORD * n_codewords)
     n_sampled = max(1, min(n_wanted, settings.sample_values // dimension))
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "embedding"), n_vectors)
-    drawn = vectors.where(draw < 2 * n_sampled + 64).orderBy(draw, "embedding").limit(n_sampled)
-    sample = unit_rows(_matrix(drawn.select(F.slice("embedding", 1, dimension)).toArrow()[0], dimension))
+    draw, values = F.xxhash64(F.lit(settings.seed), "embedding"), F.slice("embedding", 1, dimension)
+    sample = unit_rows(_matrix(sampled(vectors, n_sampled, draw, values).toArrow()[0], dimension))
     grid = MultiIndex.fit(sample, min(n_codewords, ceil(len(sample) / SAMPLES_PER_CODEWORD)), random)
 
     queries = sample[np.arange(N_RECALL_QUERIES) % len(sample)]

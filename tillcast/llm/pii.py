@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import SLICE_BYTES, offsets_of, text_slices
+from tillcast.llm.documents import sampled
 from tillcast.llm.pii_examples import Example, made_up_examples
 from tillcast.llm.pii_features import TRIGGER_PATTERN, TokenisedLines
 from tillcast.llm.pii_patterns import PATTERN_KINDS, pattern_spans
@@ -105,8 +106,7 @@ def fit_span_model(annotated: DataFrame, max_examples: int = 10_000) -> SpanMode
 
     A span that is no candidate, or does not start and end with a token, cannot be learned and is passed over.
     """
-    drawn = annotated.where(F.col("text").isNotNull()).orderBy(F.xxhash64("text")).limit(max_examples)
-    rows = drawn.select("text", "spans").collect()
+    rows = sampled(annotated.where("text IS NOT NULL"), max_examples, F.xxhash64("text"), "text", "spans").collect()
     return _fit([(text, [(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows])
 
 
@@ -116,11 +116,11 @@ def bootstrap_span_model(docs: DataFrame, n_examples: int = 4000, n_passages: in
     Words with a trigger might be real personal data without a label, so they are left out of the passages.
     """
     text = F.col("text").cast("string")
-    draw = F.xxhash64(F.lit(seed), text)
+    draw = F.xxhash64(F.lit(seed), "doc_id", text)
     start = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_CHARACTERS, F.lit(1))) + 1
-    drawn = docs.where(text.isNotNull()).select(draw.alias("draw"), F.substr(text, start, F.lit(PASSAGE_CHARACTERS)))
+    drawn = sampled(docs, n_passages, draw, F.substr(text, start, F.lit(PASSAGE_CHARACTERS)))
     trigger = re.compile(TRIGGER_PATTERN)
-    passages = [passage.split() for _, passage in drawn.orderBy("draw").limit(n_passages).collect()]
+    passages = [passage.split() for (passage,) in drawn.collect() if passage]
     harmless = [[word for word in words if not trigger.search(word)] for words in passages]
     return _fit(list(made_up_examples(harmless, n_examples, seed)))
 
