@@ -50,6 +50,12 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Each row as the bytes of its values."""
+        byte_offsets = (self.offsets * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
+
 
 def from_lists(lists: pa.Array) -> Ragged:
     """An Arrow array of lists of numbers; a null list is empty."""

@@ -37,7 +37,7 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
         order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
         starts, sizes = runs(shards[order])
         cells = {
-            name: pa.array([part.tobytes() for part in Ragged(column[order], offsets_of(sizes))], pa.binary())
+            name: Ragged(column[order], offsets_of(sizes)).to_binary()
             for name, column in (("keys", keys), ("owners", owners), ("shared", shared))
         }
         return pa.record_batch({"shard": shards[order[starts]].view(np.int64), **cells})
