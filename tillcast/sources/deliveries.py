@@ -117,7 +117,8 @@ def header_names(delivery: DataFrame | OpenFolder, telltales: list[str]) -> Data
     """Every `name` in a first line that has one of the `telltales`, and so is a header."""
     firsts = delivery.first_lines() if isinstance(delivery, OpenFolder) else _first_lines(delivery)
     headers = firsts.select(split_fields(F.col("header")).alias("names"))
-    return headers.where(F.arrays_overlap("names", F.lit(telltales))).select(F.explode("names").alias("name")).distinct()
+    headers = headers.where(F.arrays_overlap("names", F.lit(telltales)))
+    return headers.select(F.explode("names").alias("name")).distinct()
 
 
 def quarantined_lines(spark: SparkSession, rejected: DataFrame, folders: list[str], layout: Layout) -> DataFrame:
