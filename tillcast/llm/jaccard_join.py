@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import Ragged, from_lists, offsets_of, ranges, text_slices
+from tillcast.llm.arrays import Ragged, from_lists, ranges, text_slices
 from tillcast.llm.components import connected_components
 from tillcast.llm.documents import DOCUMENT, as_lookup, broadcast_if_small, keyed_texts, total
 from tillcast.llm.pigeonhole import Similarity
@@ -49,9 +49,11 @@ def near_duplicate_classes(
     With `count_links`, also `n_links`, the number of other rows that it links with directly. That needs every pair
     within a family of near copies to be verified, in tiles; the components alone do not.
 
-    Links between different sets are verified on the real words; equal sets are recognised by a 128-bit hash. A null
-    or blank text has an empty set and links with nothing. A row without a `doc_id` links with nothing and has no
-    component. Rows with the same id are one node: each keeps its row, and all get the same component. Other columns
+    Candidates are compared in all their 64-bit shingle hashes, and a link that joins components also in its real words.
+    Equal sets are recognised by a 128-bit hash.
+
+    A null or blank text has an empty set and links with nothing. A row without a `doc_id` links with nothing and has
+    no component. Rows with the same id are one node: each keeps its row, and all get the same component. Other columns
     are ignored, and no rows give no rows.
     """
     texts = keyed_texts(docs)
@@ -60,7 +62,7 @@ def near_duplicate_classes(
     sets = stored(
         profiles.where(linkable)
         .groupBy("set_key", "set_check", "n_shingles", "n_subsets", "n_spare", "min_hash")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"), F.count("*").alias("n_copies")),
+        .agg(*[F.min_by(name, "doc_id").alias(name) for name in DOCUMENT], F.count("*").alias("n_copies")),
         "distinct-sets",
     )
     crowded = stored(_crowded_sets(texts, sets, similarity), "crowded-sets")
@@ -72,10 +74,10 @@ def near_duplicate_classes(
     else:
         seeds = as_lookup(_seed_labels(crowded, set_texts, similarity), "seed-labels")
     labelled = crowded.join(seeds, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    blocks = _in_blocks(set_texts.join(as_lookup(_contested_sets(labelled), "contested-sets"), SET))
+    blocks = _in_blocks(set_texts.join(_contested_sets(labelled), SET))
     verified = stored(_verify_visits(blocks, _visits(blocks, similarity), similarity), "verified-links")
 
-    copied = sets.where(F.col("n_copies") > 1).select("set_key", "set_check", F.col("doc_id").alias("first"), "n_copies")
+    copied = sets.where("n_copies > 1").select("set_key", "set_check", F.col("doc_id").alias("first"), "n_copies")
     members = profiles.withColumn("set_key", F.when(linkable, F.col("set_key"))).join(
         broadcast_if_small(copied), ["set_key", "set_check"], "left"
     )
@@ -126,11 +128,7 @@ def _crowded_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
     texts = texts.where(F.col("doc_id").isNotNull()).select("text")
     shared = shared_keys(texts, subsets_of, total(sets, F.col("n_subsets"))).withColumnRenamed("owner", "set_key")
-    return (
-        sets.join(shared, "set_key", "left")
-        .withColumn("keys", F.coalesce("keys", F.array()))
-        .where(F.size("keys") > F.col("n_spare"))
-    )
+    return _beyond_spare(sets.join(shared, "set_key", "left"))
 
 
 def _seed_labels(crowded: DataFrame, set_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,8 +136,7 @@ def _seed_labels(crowded: DataFrame, set_texts: DataFrame, similarity: Similarit
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            pairs = zip(*[map(similarity.shingles, _utf8(rows[name])) for name in ("text", "hub_text")])
-            linked = [similarity.links(len(own & hub), len(own), len(hub)) for own, hub in pairs]
+            linked = list(map(similarity.texts_link, _utf8(rows["text"]), _utf8(rows["hub_text"])))
             yield rows.select(["doc_id", "label"]).filter(linked)
 
     standing = F.struct((F.size("keys") / F.col("n_subsets")).alias("shared_part"), "n_copies", *SET)
@@ -164,18 +161,19 @@ def _seed_labels(crowded: DataFrame, set_texts: DataFrame, similarity: Similarit
 
 
 def _contested_sets(labelled: DataFrame) -> DataFrame:
-    """The sets that share more subsets with other labels than they can spare, with their own `label`."""
-    entries = labelled.select(*SET, "label", "n_spare", F.explode("keys").alias("key"))
-    contested = entries.groupBy("key").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    return (
-        entries.where(F.col("n_spare") >= 0)
-        .join(as_lookup(contested.select("key"), "contested-subsets"), "key", "left_semi")
-        .groupBy(*SET, "label", "n_spare")
-        .count()
-        .where(F.col("count") > F.col("n_spare"))
-        .select(*SET, "label")
-        .union(labelled.where(F.col("n_spare") < 0).select(*SET, "label"))
+    """The sets that share more subsets with other labels than they can spare: `label`, and those subsets' `keys`."""
+    entries = labelled.select(*SET, "label", F.explode("keys").alias("key"))
+    mixed = entries.groupBy("key").agg((F.min("label") < F.max("label")).alias("is_mixed")).where("is_mixed")
+    contested = (
+        entries.join(as_lookup(mixed.select("key"), "contested-subsets"), "key", "left_semi")
+        .groupBy(*SET)
+        .agg(F.collect_list("key").alias("keys"))
     )
+    return _beyond_spare(labelled.drop("keys").join(contested, SET, "left")).select(*SET, "label", "keys")
+
+
+def _beyond_spare(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("keys", F.coalesce("keys", F.array())).where(F.size("keys") > F.col("n_spare"))
 
 
 def _in_blocks(set_texts: DataFrame) -> DataFrame:
@@ -186,8 +184,9 @@ def _in_blocks(set_texts: DataFrame) -> DataFrame:
             yield rows.append_column("block", pa.repeat(block, len(rows)))
 
     numbers = [*SET, "label", "n_copies"]
-    ordered = set_texts.orderBy("min_hash", "label", "doc_id").select(*numbers, "text")
-    return stored(ordered.mapInArrow(number_slices, f"{_longs(numbers)}, text string, block long"), "set-blocks")
+    ordered = set_texts.orderBy("min_hash", "label", "doc_id").select(*numbers, "keys", "text")
+    schema = f"{_longs(numbers)}, keys array<long>, text string, block long"
+    return stored(ordered.mapInArrow(number_slices, schema), "set-blocks")
 
 
 def _visits(blocks: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,32 +195,38 @@ def _visits(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             keys, owners = similarity.segments(similarity.hashed_sets(rows["text"])).index_entries()
-            yield rows.select(["block", "label"]).take(owners).append_column("key", pa.array(keys))
+            yield pa.record_batch([keys, *rows.select(["block", "label"]).take(owners).columns], index_names)
 
-    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             segments = similarity.segments(similarity.hashed_sets(rows["text"]))
             keys, numbers, depths = segments.probes()
+            is_open, n_dispensable = segments.open_steps(from_lists(rows["keys"]).values)
+            kept = is_open[depths - 1, numbers]
+            keys, numbers, depths = keys[kept], numbers[kept], depths[kept]
             placements = segments.placements[numbers]
-            n_dispensable = 2 * segments.n_segments - segments.max_difference_to_smaller - 1
             owners = rows.select([*SET, "label"]).take(segments.rows[placements]).columns
             bands, within = segments.is_own_band.astype(np.int64), ranges(0, segments.n_segments)
             lookups = [bands[placements], n_dispensable[placements], within[numbers], depths, keys]
-            yield pa.record_batch([*owners, *lookups], probe_names)
-
-    probe_names = [*SET, "label", "band", "n_dispensable", "segment", "depth", "key"]
-    postings = stored(
-        blocks.mapInArrow(index, "block long, label long, key long")
-        .groupBy("key", "block")
-        .agg(F.count("*").alias("cost"), F.min("label").alias("lowest"), F.max("label").alias("highest")),
-        "subset-index",
-    )
-    lists = postings.groupBy("key").agg(
-        F.sum("cost").alias("cost"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-    )
+            yield pa.record_batch([*owners, *lookups], offer_names)
+
+    index_names = ["key", "block", "member"]
+    offer_names = [*SET, "label", "band", "n_dispensable", "segment", "depth", "key"]
+    entries = blocks.drop("keys").mapInArrow(index, _longs(index_names))
+    offers = blocks.mapInArrow(offer, _longs(offer_names))
+    labels = [F.min("member").alias("lowest"), F.max("member").alias("highest")]
     has_stranger = (F.col("lowest") != F.col("label")) | (F.col("highest") != F.col("label"))
-    hits = blocks.mapInArrow(probe, _longs(probe_names)).join(stored(lists, "list-sizes"), "key").where(has_stranger)
-    visits = cheapest_lookups(hits).join(postings, "key").where(has_stranger)
+    lists = (
+        entries.unionByName(offers.select("key"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.count("member").alias("cost"), *labels, F.max(F.col("member").isNull()).alias("is_offered"))
+        .where(F.col("is_offered") & (F.col("cost") > 0))
+    )
+    hits = offers.join(stored(lists, "list-sizes"), "key").where(has_stranger)
+    chosen = stored(cheapest_lookups(hits), "chosen-lookups")
+    wanted = entries.join(as_lookup(chosen.select("key").distinct(), "chosen-lists"), "key", "left_semi")
+    postings = stored(wanted.groupBy("key", "block").agg(*labels), "postings")
+    visits = chosen.join(postings, "key").where(has_stranger)
     return stored(visits.groupBy(*SET, "block").agg(F.collect_set("key").alias("keys")), "visits")
 
 
@@ -241,7 +246,9 @@ def cheapest_lookups(hits: DataFrame) -> DataFrame:
             *[F.collect_list(F.when(F.col("depth") == depth, F.col("key"))).alias(f"keys_{depth}") for depth in (1, 2)],
         )
         .selectExpr(
-            *placement, "segment", "stack(2, 1, cost_1, keys_1, 2, greatest(cost_1, cost_2), keys_2) AS (depth, cost, keys)"
+            *placement,
+            "segment",
+            "stack(2, 1, cost_1, keys_1, 2, greatest(cost_1, cost_2), keys_2) AS (depth, cost, keys)",
         )
     )
     dearest_first = Window.partitionBy(*placement).orderBy(F.desc_nulls_last("cost"), F.desc("depth"), "segment")
@@ -256,55 +263,54 @@ def _verify_visits(blocks: DataFrame, visits: DataFrame, similarity: Similarity)
     """Per tile and linked set: one `other` document that it is connected with, and the rows that it links with."""
 
     def verify(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        members = pa.concat_tables([side.select([*SET, "label", "n_copies"]) for side in (residents, visitors)])
+        members = pa.concat_tables([side.select([*SET, "label", "n_copies", "text"]) for side in (residents, visitors)])
+        members = members.combine_chunks()
         labels, n_copies = members["label"].to_numpy(), members["n_copies"].to_numpy()
         groups, n_links = np.arange(len(members)), np.zeros(len(members), np.int64)
-        block = _Block(residents["text"], similarity)
-        lookups = zip(_utf8(visitors["text"]), from_lists(visitors["keys"]))
-        for visitor, (text, keys) in enumerate(lookups, len(residents)):
-            candidates = block.candidates(keys)
-            partners = block.smaller_partners(text, candidates[labels[candidates] != labels[visitor]])
-            if len(partners):
-                n_links[partners] += n_copies[visitor]
-                n_links[visitor] = n_copies[partners].sum()
-                groups[np.isin(groups, groups[partners], kind="table")] = visitor
+        tile = _Tile(members, len(residents), similarity)
+        for visitor, keys in enumerate(from_lists(visitors["keys"]), len(residents)):
+            candidates = tile.smaller_candidates(visitor, keys)
+            partners = tile.linked_by_hashes(visitor, candidates[labels[candidates] != labels[visitor]])
+            n_links[partners] += n_copies[visitor]
+            n_links[visitor] = n_copies[partners].sum()
+            while len(partners := partners[groups[partners] != visitor]):
+                if similarity.texts_link(*_utf8(members["text"].take([visitor, partners[0]]))):
+                    groups[groups == groups[partners[0]]] = visitor
+                partners = partners[1:]
         columns = [*members.select(SET).columns, members["doc_id"].take(groups), n_links]
         return pa.table(columns, names).filter(n_links > 0)
 
     names = [*SET, "other", "n_links"]
     tiling = {"shard": F.col("block"), "weight": F.octet_length("text"), "salt": F.col("set_key")}
+    blocks = blocks.drop("keys")
     travellers = visits.join(blocks.drop("block"), SET)
     return meet_in_tiles(blocks.withColumns(tiling), travellers.withColumns(tiling), verify, _longs(names), TILE_BYTES)
 
 
-class _Block:
-    """The index of one block's sets, and the sets themselves with every real shingle numbered."""
+class _Tile:
+    """Sets with their shingles numbered, and the index of the first `n_residents` of them."""
 
-    def __init__(self, texts: pa.ChunkedArray, similarity: Similarity):
-        keys, owners = similarity.segments(similarity.hashed_sets(texts)).index_entries()
+    def __init__(self, members: pa.Table, n_residents: int, similarity: Similarity):
+        hashed = similarity.hashed_sets(members["text"])
+        keys, owners = similarity.segments(hashed.take(np.arange(n_residents))).index_entries()
         order = np.argsort(keys)
         self._similarity, self._keys, self._owners = similarity, keys[order], owners[order]
-        self._texts, self._numbers = np.array(_utf8(texts), object), {}
-        sets = [
-            [self._numbers.setdefault(shingle, len(self._numbers)) for shingle in similarity.shingles(text)]
-            for text in self._texts
-        ]
-        self._sets = Ragged(np.concatenate(sets), offsets_of([len(numbers) for numbers in sets]))
-
-    def candidates(self, keys: np.ndarray) -> np.ndarray:
+        shingles, numbers = np.unique(hashed.values, return_inverse=True)
+        self._sets, self._is_member = Ragged(numbers, hashed.offsets), np.zeros(len(shingles), bool)
+        self._ranks = np.argsort(np.lexsort([*[members[name].to_numpy() for name in SET], hashed.sizes]))
+
+    def smaller_candidates(self, visitor: int, keys: np.ndarray) -> np.ndarray:
+        """The residents on the keys' lists that precede the visitor, by size and then by id."""
         starts, ends = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        return np.flatnonzero(np.bincount(self._owners[ranges(starts, ends - starts)]))
-
-    def smaller_partners(self, text: bytes, candidates: np.ndarray) -> np.ndarray:
-        """The candidates that link with the text and precede it, by size and then by text."""
-        shingles = self._similarity.shingles(text)
-        sizes = self._sets.sizes[candidates]
-        candidates = candidates[(sizes < len(shingles)) | (sizes == len(shingles)) & (self._texts[candidates] < np.array(text, object))]
-        is_member = np.zeros(len(self._numbers) + 1, bool)
-        is_member[[self._numbers.get(shingle, -1) for shingle in shingles]] = True
-        others = self._sets.take(candidates)
-        n_common = Ragged(is_member[others.values], others.offsets).sums().view(np.int64)
-        return candidates[self._similarity.links(n_common, len(shingles), others.sizes)]
+        listed = np.flatnonzero(np.bincount(self._owners[ranges(starts, ends - starts)]))
+        return listed[self._ranks[listed] < self._ranks[visitor]]
+
+    def linked_by_hashes(self, visitor: int, candidates: np.ndarray) -> np.ndarray:
+        own, others = self._sets.values[slice(*self._sets.offsets[visitor : visitor + 2])], self._sets.take(candidates)
+        self._is_member[own] = True
+        n_common = Ragged(self._is_member[others.values], others.offsets).sums().view(np.int64)
+        self._is_member[own] = False
+        return candidates[self._similarity.links(n_common, len(own), others.sizes)]
 
 
 def _utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillcast.llm.arrays import Ragged, offsets_of, range_hashes, ranges, runs, scramble
+from tillcast.llm.arrays import Ragged, find, offsets_of, range_hashes, ranges, runs, scramble
 from tillcast.llm.words import split_words
 
 BAND_RATIO = 1.5
@@ -58,6 +58,21 @@ class Segments:
         depths = np.repeat([1, 2], [len(segments), len(segments) + len(deletions)])
         return np.concatenate(keys), np.concatenate([segments, segments, shortened]), depths
 
+    def open_steps(self, contested: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which steps, by depth and segment, have a cost worth asking for, and how many each placement can leave out.
+
+        Of the subsets that are not empty, only those with a `contested` signature are in any stranger's set. The first
+        step into the others is free, and these are where a second one is likely to be cheap. Elsewhere a second step
+        is offered only if it may keep a set away from the long lists of the empty subsets.
+        """
+        placements, n_needed = self.placements, self.max_difference_to_smaller + 1
+        is_filled = self.subsets.sizes > 0
+        is_free = is_filled & (find(np.sort(contested), self.signatures.view(np.int64)) < 0)
+        n_filled, n_free = (np.bincount(placements[which], minlength=len(self.rows)) for which in (is_filled, is_free))
+        goes_deeper = is_free | is_filled & (n_filled + n_free < n_needed)[placements]
+        n_steps = self.n_segments + np.bincount(placements[goes_deeper], minlength=len(self.rows))
+        return np.stack([~is_free, goes_deeper]) & (n_free < n_needed)[placements], n_steps - n_needed
+
     def _deletions(self) -> tuple[np.ndarray, np.ndarray]:
         segments = self.subsets.row_numbers
         return self.signatures[segments] - self.subsets.values, segments
@@ -82,6 +97,10 @@ class Similarity:
     def links(self, n_common, size, other_size):
         return 100 * n_common >= self.percent * (size + other_size - n_common)
 
+    def texts_link(self, text: bytes, other_text: bytes) -> bool:
+        shingles, others = self.shingles(text), self.shingles(other_text)
+        return self.links(len(shingles & others), len(shingles), len(others))
+
     def hashed_sets(self, texts: pa.Array) -> Ragged:
         """The set of each text as sorted 64-bit hashes."""
         words = split_words(pc.ascii_lower(texts))
