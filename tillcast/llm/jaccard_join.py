@@ -16,7 +16,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,8 @@ from tillcast.sources.scratch import stored
 SET = ["set_key", "doc_id"]
 # How many of a set's shared subsets vote on the set that it is compared with first. No result depends on this.
 N_VOTES = 8
-TILE_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+TILE_BYTES = 2 * BLOCK_BYTES
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -177,16 +177,11 @@ def _beyond_spare(sets: DataFrame) -> DataFrame:
 
 
 def _in_blocks(set_texts: DataFrame) -> DataFrame:
-    """Give each set a `block` of bounded size. Similar sets tend to share their smallest hash, and so their block."""
-
-    def number_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
-            yield rows.append_column("block", pa.repeat(block, len(rows)))
-
-    numbers = [*SET, "label", "n_copies"]
-    ordered = set_texts.orderBy("min_hash", "label", "doc_id").select(*numbers, "keys", "text")
-    schema = f"{_longs(numbers)}, keys array<long>, text string, block long"
-    return stored(ordered.mapInArrow(number_slices, schema), "set-blocks")
+    """Deal the sets into blocks by their smallest hash, which similar sets tend to share."""
+    set_texts = stored(set_texts, "contested-texts")
+    n_cores = set_texts.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_cores, total(set_texts, F.octet_length("text")) // BLOCK_BYTES)
+    return set_texts.withColumn("block", F.pmod(F.xxhash64("min_hash"), n_blocks))
 
 
 def _visits(blocks: DataFrame, similarity: Similarity) -> DataFrame:
