@@ -27,7 +27,7 @@ from tillcast.session import shuffle_width
 from tillcast.sources.scratch import stored
 
 # The text of the passages in one automaton, and of what one call streams through it.
-TILE_BYTES = 4 << 20
+TILE_BYTES = 1 << 20
 # Stretches of an excerpt overlap, so a shard gets several times the excerpt text that it stands for.
 EXCERPT_BYTES_PER_SHARD = TILE_BYTES // 8
 
