@@ -114,7 +114,7 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Fit the plan, saving its state in `folder`, and lay the rows out evenly for many passes.
 
-        The history is read twice, for its tally and for its rows, and the rows are shuffled once.
+        The history is read twice, for its tally and for its rows, and all but a small one is shuffled just once.
         """
         days = clean_days(history)
         split = with_side(days, valid_share) if valid_share else days.withColumn("side", F.lit("train"))
@@ -123,8 +123,9 @@ class TrainingSet:
         table = features.transform(split, keep=["side"], with_positions=True)
         table = table.drop(ONE_HOT) if HOT_POSITIONS in table.columns else table
         n_tasks = _task_count(history.sparkSession, features.n_rows)
-        # The split's own shuffle has already spread the rows evenly.
-        table = checkpointed(table.coalesce(n_tasks) if valid_share else table.repartition(n_tasks))
+        # The split's own shuffle spreads the rows, unless they are so few that adaptive execution gathers them again.
+        is_spread = valid_share and n_tasks >= history.sparkSession.sparkContext.defaultParallelism
+        table = checkpointed(table.coalesce(n_tasks) if is_spread else table.repartition(n_tasks))
         matrix = FeatureMatrix.fit(table, features.layout, folder)
         rows = table.select(LABEL, "side", matrix.vector().alias("features"))
 
