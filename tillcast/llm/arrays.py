@@ -141,3 +141,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
         for start, n_rows in zip(*runs(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, n_rows)
+    # The worker outlives the task, and would keep Arrow's freed memory while it is idle.
+    pa.default_memory_pool().release_unused()
