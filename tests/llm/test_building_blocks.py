@@ -85,11 +85,20 @@ def test_keys_are_shared_only_between_different_owners(spark, monkeypatch):
     assert dict(shared_keys(docs(spark, rows), entries_of, len(rows)).collect()) == expected
 
 
-def test_a_crowded_shard_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
-    def pairs(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        met = [left * 1000 + right for left in residents["id"].to_pylist() for right in visitors["id"].to_pylist()]
-        return pa.table({"pair": met, "load": [max(len(residents), len(visitors))] * len(met)})
+def pairs(residents: pa.Table, visitors: pa.Table) -> pa.Table:
+    met = [left * 1000 + right for left in residents["id"].to_pylist() for right in visitors["id"].to_pylist()]
+    return pa.table({"pair": met, "load": [max(len(residents), len(visitors))] * len(met)})
+
+
+def test_residents_that_visit_meet_each_other_once_in_cut_and_in_whole_shards(spark):
+    side = spark.range(110, numPartitions=2).selectExpr("*", "greatest(id, 95) div 4 shard", "1 weight", "id salt")
+    met = meet_in_tiles(side.where("id < 106"), side.where("id >= 106"), pairs, "pair long, load long", 25, True)
+    shards = [max(n, 95) // 4 for n in range(110)]
+    expected = [left * 1000 + right for left in range(106) for right in range(110) if shards[left] == shards[right]]
+    assert sorted(row.pair for row in met.collect()) == expected
 
+
+def test_a_crowded_shard_is_cut_into_tiles_in_which_each_pair_meets_once(spark):
     side = spark.range(110, numPartitions=2).selectExpr("id", "greatest(id, 99) AS shard", "1 AS weight", "id AS salt")
     met = meet_in_tiles(side.where("id < 108"), side.where("id != 100"), pairs, "pair long, load long", 25).collect()
     crowded = [left * 1000 + right for left in range(100) for right in range(100)]

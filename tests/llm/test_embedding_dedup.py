@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpora import as_if_large, components, unordered, with_clashing_columns
 from tillcast.llm import embedding_dedup
-from tillcast.llm.embedding_dedup import SearchSettings, embedding_classes
+from tillcast.llm.embedding_dedup import SearchSettings, embedding_classes, tune_index
 from tillcast.llm.multi_index import MultiIndex, turned_by, unit_rows
 from tillcast.llm.queries import near_duplicate_vectors
 from tillcast.sources.tables import read_table, small_table
@@ -22,8 +22,30 @@ def test_the_traversal_lists_every_cell_nearest_first():
     sample = unit_rows(random.standard_normal((200, 7)))
     index = MultiIndex.fit(sample, 5, random)
     centres = np.array([[*first, *second] for first in index.codebooks[0] for second in index.codebooks[1]])
-    by_distance = np.argsort(((sample[:, None] - centres) ** 2).sum(axis=2), axis=1)
-    assert np.array_equal(np.stack(list(index.nearest_cells(sample)), axis=1), by_distance)
+    distances = ((sample[:, None] - centres) ** 2).sum(axis=2)
+    by_distance = np.argsort(distances, axis=1)
+    assert np.array_equal(np.stack(list(index.nearest_cells(sample))), by_distance)
+    n_within = (distances <= distances.min(axis=1, keepdims=True) + 0.2).sum(axis=1)
+    expected = [cells[:n].tolist() for cells, n in zip(by_distance, n_within)]
+    assert [cells.tolist() for cells in index.nearest_cells(sample, 0.2)] == expected
+
+
+def test_the_margin_is_the_least_that_gives_the_recall():
+    random = np.random.default_rng(3)
+    sample = unit_rows(random.standard_normal((1000, 16)))
+    partners, index = turned_by(sample, 0.95, random), MultiIndex.fit(sample, 8, random)
+    margin = index.margin_needed(sample, partners, 0.9)
+    routes = zip(*(index.nearest_cells(side, margin) for side in (sample, partners)))
+    n_met = sum(higher[0] in lower for lower, higher in (sorted(map(list, pair)) for pair in routes))
+    assert 900 <= n_met <= 901
+
+
+def test_a_large_family_of_near_copies_is_not_scattered_over_many_cells(spark):
+    random = np.random.default_rng(4)
+    family = unit_rows(1 + 0.05 * random.standard_normal((1000, 32)))
+    matrix = np.concatenate([family, random.standard_normal((2000, 32))])
+    index = tune_index(vectors(spark, enumerate(matrix.tolist())), SearchSettings(cell_size=4))
+    assert len(np.unique(index.grid.nearest_cells(family, index.margin).values)) == 1 < min(index.grid.shape)
 
 
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spark):

@@ -1,7 +1,6 @@
 """Near duplicates among embeddings, found through an inverted multi-index and verified by their exact cosine."""
 
 from dataclasses import dataclass
-from itertools import islice
 from math import ceil, sqrt
 
 import numpy as np
@@ -18,6 +17,9 @@ from tillcast.sources.scratch import stored
 
 SAMPLES_PER_CODEWORD = 16
 N_RECALL_QUERIES = 2000
+# Codewords keep this share of a link's squared length apart. Closer ones would only scatter a family of near copies
+# over many small cells, to all of which each member would have to travel.
+CODEWORD_SPACING = 1 / 8
 # The numbers on one side of a tile: 2,048 vectors of 64 dimensions.
 TILE_VALUES = 1 << 17
 
@@ -43,10 +45,10 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class TunedIndex:
-    """An index, and how many of its cells each vector visits."""
+    """An index, and how far beyond its own cell each vector looks."""
 
     grid: MultiIndex
-    n_cells: int
+    margin: float
 
 
 def embedding_classes(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -96,19 +98,20 @@ def tune_index(vectors: DataFrame, settings: SearchSettings) -> TunedIndex:
     n_vectors, dimension = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
     random = np.random.default_rng(settings.seed)
     if not n_vectors:
-        return TunedIndex(MultiIndex.fit(np.zeros((1, 2)), 1, random), 1)
+        return TunedIndex(MultiIndex.fit(np.zeros((1, 2)), 1, random), 0.0)
     n_codewords = ceil(sqrt(n_vectors / settings.cell_size))
     n_wanted = max(8 * N_RECALL_QUERIES, 4 * SAMPLES_PER_CODEWORD * n_codewords)
     n_sampled = max(1, min(n_wanted, settings.sample_values // dimension))
     draw, values = F.xxhash64(F.lit(settings.seed), "embedding"), F.slice("embedding", 1, dimension)
     sample = unit_rows(_matrix(sampled(vectors, n_sampled, draw, values).toArrow()[0], dimension))
-    grid = MultiIndex.fit(sample, min(n_codewords, ceil(len(sample) / SAMPLES_PER_CODEWORD)), random)
+    spacing = CODEWORD_SPACING * 2 * (1 - settings.min_cosine)
+    grid = MultiIndex.fit(sample, min(n_codewords, ceil(len(sample) / SAMPLES_PER_CODEWORD)), random, spacing)
 
     queries = sample[np.arange(N_RECALL_QUERIES) % len(sample)]
     trials = [(queries, turned_by(queries, settings.min_cosine, random))]
     if len(sample) > N_RECALL_QUERIES:
         trials.append(pairs_by_brute_force(queries, sample[N_RECALL_QUERIES:], settings.min_cosine))
-    return TunedIndex(grid, max(grid.cells_needed(*pairs, settings.target_recall) for pairs in trials))
+    return TunedIndex(grid, max(grid.margin_needed(*pairs, settings.target_recall) for pairs in trials))
 
 
 def _verified_links(distinct: DataFrame, index: TunedIndex, min_cosine: float) -> DataFrame:
@@ -118,11 +121,11 @@ def _verified_links(distinct: DataFrame, index: TunedIndex, min_cosine: float) -
     def cells_of(embeddings: pa.Array) -> pa.Array:
         """Each vector's own cell, followed by the higher ones among its nearest."""
         routes = []
-        for some in row_blocks(np.arange(len(embeddings)), index.grid.n_codewords + index.grid.dimension):
+        for some in row_blocks(np.arange(len(embeddings)), sum(index.grid.shape) + index.grid.dimension):
             units = unit_rows(_matrix(embeddings.take(some), index.grid.dimension))
-            cells = np.stack(list(islice(index.grid.nearest_cells(units), index.n_cells)), axis=1)
-            wanted = cells >= cells[:, :1]
-            routes.append(Ragged(cells[wanted], offsets_of(wanted.sum(axis=1))).to_arrow())
+            cells = index.grid.nearest_cells(units, index.margin)
+            wanted = cells.values >= np.repeat(cells.values[cells.offsets[:-1]], cells.sizes)
+            routes.append(Ragged(cells.values[wanted], offsets_of(wanted)[cells.offsets]).to_arrow())
         return pa.concat_arrays(routes)
 
     def verify(residents: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -145,13 +148,14 @@ def _verified_links(distinct: DataFrame, index: TunedIndex, min_cosine: float) -
     def in_cells(cell) -> DataFrame:
         shard = F.struct("cell", F.size("embedding").alias("dimension"))
         tiling = {"shard": F.xxhash64(shard), "weight": F.size("embedding"), "salt": F.col("serial")}
-        return routed.select(*columns, cell.alias("cell")).withColumns(tiling)
+        return routed.select(*columns, cell.alias("cell")).withColumns(tiling).drop("cell")
 
     columns = ["vector", "first", "n_copies", "embedding", "home", "serial"]
     routed = distinct.withColumn("cells", cells_of("embedding")).withColumn("serial", F.monotonically_increasing_id())
     routed = stored(routed, "routed-vectors").withColumn("home", F.col("cells")[0])
     schema = "vector struct<high: long, low: long>, first long, other long, n_links long"
-    return meet_in_tiles(in_cells(F.col("home")), in_cells(F.explode("cells")), verify, schema, TILE_VALUES)
+    residents, visitors = in_cells(F.col("home")), in_cells(F.explode(F.array_remove("cells", F.col("home"))))
+    return meet_in_tiles(residents, visitors, verify, schema, TILE_VALUES, residents_visit=True)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:

@@ -4,12 +4,15 @@ Each half of a vector has its own codebook, and a cell is a pair of codewords. T
 sum of the two halves' distances, so the cells can be listed nearest first without looking at all of them.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
 
+from tillcast.llm.arrays import Ragged, offsets_of
+
 KMEANS_STEPS = 10
+ROUNDING = 1e-12
 # The most distances or similarities that are held at a time.
 MATRIX_CELLS = 1 << 21
 
@@ -19,44 +22,62 @@ class MultiIndex:
     codebooks: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_codewords: int, random: np.random.Generator) -> "MultiIndex":
-        return cls(tuple(_k_means(half, n_codewords, random) for half in np.array_split(sample, 2, axis=1)))
+    def fit(cls, sample: np.ndarray, n_codewords: int, random: np.random.Generator, spacing: float = 0) -> "MultiIndex":
+        """Codebooks of at most `n_codewords`, no two of which are within the squared distance `spacing`."""
+        halves = np.array_split(sample, 2, axis=1)
+        return cls(tuple(_spaced(_k_means(half, n_codewords, random), spacing) for half in halves))
 
     @property
     def dimension(self) -> int:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
     @property
-    def n_codewords(self) -> int:
-        return len(self.codebooks[0])
+    def shape(self) -> tuple[int, int]:
+        return len(self.codebooks[0]), len(self.codebooks[1])
 
-    def nearest_cells(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The multi-sequence traversal for all vectors at once: first each one's own cell, then its next nearest.
+    def nearest_cells(self, vectors: np.ndarray, margin: float = np.inf) -> Ragged:
+        """Each vector's cells, nearest first, as long as their squared distance is within `margin` of its own cell's.
 
-        With both halves' codewords sorted by distance, the cells visited form a staircase. `frontier` holds the
-        distance of the next cell in each of its rows, and every step takes the smallest.
+        This is the multi-sequence traversal, for all vectors at once. With both halves' codewords sorted by distance,
+        the cells visited form a staircase. `frontier` holds the distance of the next cell in each of its rows, and
+        every step takes the smallest. A vector deep inside its cell stops at once; one near borders goes on.
         """
-        halves = np.array_split(vectors, 2, axis=1)
-        distances = [_distances(half, codebook) for half, codebook in zip(halves, self.codebooks)]
-        first_words, second_words = (np.argsort(to_words, axis=1, kind="stable") for to_words in distances)
-        first, second = (np.sort(to_words, axis=1) for to_words in distances)
+        gaps = self._gaps(vectors)
+        first_words, second_words = (np.argsort(to_words, axis=1, kind="stable") for to_words in gaps)
+        first, second = (np.sort(to_words, axis=1) for to_words in gaps)
         second = np.pad(second, [(0, 0), (0, 1)], constant_values=np.inf)
-        everyone, frontier, steps = np.arange(len(vectors)), first + second[:, :1], np.zeros(first.shape, np.int64)
-        for n_visited in range(self.n_codewords**2):
-            row = frontier[:, : n_visited + 1].argmin(axis=1)
-            column = steps[everyone, row]
-            yield first_words[everyone, row] * self.n_codewords + second_words[everyone, column]
-            steps[everyone, row] += 1
-            frontier[everyone, row] = first[everyone, row] + second[everyone, column + 1]
-
-    def cells_needed(self, vectors: np.ndarray, partners: np.ndarray, recall: float) -> int:
-        """How many cells the vectors must visit for `recall` of them to reach the cell of their partner."""
-        wanted, found = next(self.nearest_cells(partners)), np.zeros(len(vectors), bool)
-        for n_cells, cells in enumerate(self.nearest_cells(vectors), 1):
-            found |= cells == wanted
-            if found.sum() >= recall * len(found):
-                return n_cells
-        raise ValueError("a recall cannot exceed 1")
+        walking, frontier, steps = np.arange(len(vectors)), first.copy(), np.zeros(first.shape, np.int64)
+        visits = []
+        for n_visited in range(prod(self.shape)):
+            row = frontier[walking, : n_visited + 1].argmin(axis=1)
+            goes_on = frontier[walking, row] <= margin
+            walking, row = walking[goes_on], row[goes_on]
+            column = steps[walking, row]
+            visits.append((walking, first_words[walking, row] * self.shape[1] + second_words[walking, column]))
+            steps[walking, row] += 1
+            frontier[walking, row] = first[walking, row] + second[walking, column + 1]
+            if not len(walking):
+                break
+        visitors, cells = (np.concatenate(column) for column in zip(*visits))
+        return Ragged(cells[np.argsort(visitors, kind="stable")], offsets_of(np.bincount(visitors)))
+
+    def margin_needed(self, vectors: np.ndarray, partners: np.ndarray, recall: float) -> float:
+        """The margin at which, in `recall` of the pairs, the vector in the lower cell reaches the cell of the other."""
+        if not len(vectors):
+            return 0.0
+        pairs, gaps = np.arange(len(vectors)), [self._gaps(side) for side in (vectors, partners)]
+        words = [[to_words.argmin(axis=1) for to_words in side] for side in gaps]
+        own, other = (np.ravel_multi_index(side, self.shape) for side in words)
+        there, back = (
+            first[pairs, first_word] + second[pairs, second_word]
+            for (first, second), (first_word, second_word) in zip(gaps, reversed(words))
+        )
+        return float(np.quantile(np.where(own <= other, there, back), recall, method="higher")) + ROUNDING
+
+    def _gaps(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """For each half, by how much the squared distance to each codeword exceeds that to the nearest."""
+        distances = map(_distances, np.array_split(vectors, 2, axis=1), self.codebooks)
+        return [to_words - to_words.min(axis=1, keepdims=True) for to_words in distances]
 
 
 def pairs_by_brute_force(queries: np.ndarray, others: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +113,14 @@ def _distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
 
 
+def _spaced(codebook: np.ndarray, spacing: float) -> np.ndarray:
+    kept = np.ones(len(codebook), bool)
+    for word in range(len(codebook)):
+        if kept[word]:
+            kept[word + 1 :] &= ((codebook[word + 1 :] - codebook[word]) ** 2).sum(axis=1) > spacing
+    return codebook[kept]
+
+
 def _k_means(points: np.ndarray, n_codewords: int, random: np.random.Generator) -> np.ndarray:
     codebook = points[random.choice(len(points), n_codewords, replace=False)]
     blocks = row_blocks(points, n_codewords)

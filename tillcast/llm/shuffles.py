@@ -89,14 +89,19 @@ def meet_in_tiles(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     max_weight: int,
+    residents_visit: bool = False,
 ) -> DataFrame:
     """Let every visitor meet every resident of its shard in exactly one call of `work(residents, visitors)`.
 
     Both tables have the whole numbers `shard`, `weight` and `salt`. A side of a shard that weighs more than
     `max_weight` is cut by salt into pieces of about that weight, and each piece meets each piece of the other side.
     Both tables are computed twice, first only to weigh them.
+
+    With `residents_visit`, the tables have the same columns and every resident is also a visitor of its own shard.
+    It travels a second time only if that shard is cut.
     """
-    loads = residents.select("shard", F.col("weight").alias("rows"), F.lit(0).alias("columns")).union(
+    as_visitor = F.col("weight") if residents_visit else F.lit(0)
+    loads = residents.select("shard", F.col("weight").alias("rows"), as_visitor.alias("columns")).union(
         visitors.select("shard", F.lit(0), "weight")
     )
     grids = as_lookup(
@@ -105,6 +110,8 @@ def meet_in_tiles(
         .where(F.greatest("n_rows", "n_columns") > 1),
         "tile-grids",
     )
+    if residents_visit:
+        visitors = visitors.unionByName(residents.join(grids, "shard", "left_semi"))
 
     def tiled(side: DataFrame, cut: str, copied: str):
         n_pieces, n_copies = (F.greatest(f"n_{name}s", F.lit(1)) for name in (cut, copied))
@@ -112,6 +119,7 @@ def meet_in_tiles(
             side.join(grids, "shard", "left")
             .withColumn(f"tile_{cut}", F.pmod(F.xxhash64("salt"), n_pieces))
             .withColumn(f"tile_{copied}", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+            .withColumns({"is_whole": F.col("n_rows").isNull()} if residents_visit else {})
             .drop("n_rows", "n_columns", "weight", "salt")
         )
         # Both sides may come from one table; aliases give them columns of their own.
@@ -119,6 +127,8 @@ def meet_in_tiles(
         return tiles.groupBy("shard", "tile_row", "tile_column")
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        if residents_visit and left.num_rows and left["is_whole"][0].as_py():
+            right = pa.concat_tables([left, right], promote_options="default")
         return work(left, right) if left.num_rows and right.num_rows else pa.table({})
 
     return tiled(residents, "row", "column").cogroup(tiled(visitors, "column", "row")).applyInArrow(meet, schema)
