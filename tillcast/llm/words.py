@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +51,7 @@ class WordCache:
     """Applies a costly function of a word to whole texts, calling it once per distinct word.
 
     `expand` turns an array of words into one row of values for each, and into none for the empty word. The cache
-    starts afresh once it holds `max_words`.
+    starts afresh once it holds `max_words`. They are kept as one Arrow array, which is far smaller than a dict.
     """
 
     def __init__(self, expand: Callable[[pa.Array], Ragged], max_words: int = 600_000):
@@ -67,16 +66,19 @@ class WordCache:
         return Ragged(by_word.values, by_word.offsets[lists.offsets.to_numpy()])
 
     def _values_of(self, distinct: pa.Array) -> Ragged:
-        if len(self._rows) > self._max_words or len(self._table.values) > 16 * self._max_words:
+        if len(self._words) > self._max_words or len(self._table.values) > 16 * self._max_words:
             self._clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
+        distinct = distinct.cast(self._words.type)
+        # Looking the known words up among these few spares building a hash table of the whole cache for every call.
+        places = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         if len(new := np.flatnonzero(rows < 0)):
-            rows[new] = len(self._rows) + np.arange(len(new))
-            self._rows.update(zip(words[new], count(len(self._rows))))
-            self._table = self._table.followed_by(self._expand(distinct.take(new)))
+            rows[new], new_words = len(self._words) + np.arange(len(new)), distinct.take(new)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._table = self._table.followed_by(self._expand(new_words))
         return self._table.take(rows)
 
     def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
-        self._table = self._expand(pa.array([], pa.string()))
+        self._words = pa.array([], pa.string())
+        self._table = self._expand(self._words)
