@@ -84,6 +84,13 @@ def test_odd_rows(spark, models):
         assert (row.score, row.bits_per_byte) == (0, None) if row.lang_pred == "und" else 0.9 < row.score <= 1
 
 
+def test_a_text_in_an_unknown_script_gets_the_nearest_language_but_no_confidence(spark, models):
+    texts = ["η αλεπού πηδά πάνω από τον σκύλο " * 5, "狐狸跳过了那只狗。" * 10, "the dog and the fox 狐狸 " * 10]
+    found = sorted(identify_languages(docs(spark, enumerate(texts)), models).collect())
+    assert {row.lang_pred for row in found} <= set(models.languages)
+    assert [row.score for row in found] == pytest.approx([0, 0, 1], abs=0.01)
+
+
 def test_a_tie_goes_to_the_first_language_and_the_models_keep_their_bound(spark):
     tied = fit_language_models(labelled(spark, [(1, "aaaaaaaaab", "y"), (2, "aaaaaaaaab", "x")]), max_grams=2)
     assert [len(tree.levels[0].grams) for tree in tied.trees] == [1, 1]

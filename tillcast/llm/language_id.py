@@ -20,6 +20,8 @@ from tillcast.llm.arrays import SLICE_BYTES, eight_bytes_at, find, padded_bytes,
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+# A text is in no known language if it is shorter as plain bytes after a flag of this many bits.
+UNKNOWN_FLAG_BITS = 64
 # No real gram, of at most seven bytes, has this value. It stands at the padding between texts and costs nothing.
 NO_GRAM = 1 << 62
 
@@ -112,8 +114,11 @@ class LanguageModels:
             costs = bits - np.log2(self.shares)
             best = costs.argmin(axis=1)
             names[has_letter] = np.array(self.languages, object)[best]
-            scores[has_letter] = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-            rates[has_letter] = bits[np.arange(len(best)), best] / pc.binary_length(texts).to_numpy()
+            n_bytes = pc.binary_length(texts).to_numpy().astype(float)
+            rivals = np.column_stack([costs, UNKNOWN_FLAG_BITS + 8 * n_bytes])
+            weights = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
+            scores[has_letter] = weights[np.arange(len(best)), best] / weights.sum(axis=1)
+            rates[has_letter] = bits[np.arange(len(best)), best] / n_bytes
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, from_pandas=True)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
@@ -169,6 +174,9 @@ def fit_language_models(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add `lang_pred`, its posterior probability `score`, and the `bits_per_byte` of the text in that language.
 
+    The languages compete with plain bytes as well as with each other. A text that none of them can compress, such as
+    one in an unknown script, still gets the nearest language, but a score near 0.
+
     Only `text` is read, every byte of it, and nothing is shuffled. A text that is null or has no letter gets `und`,
     a score of 0 and no rate, as do all texts if the models know no language. A tie goes to the language that comes
     first in the alphabet. Every row gets its own result, whatever its id.
