@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -71,6 +73,20 @@ def test_counts_and_components_are_exact_when_a_crowded_cell_is_tiled(spark, mon
     assert sorted(found) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(len(matrix))]
 
 
+@pytest.mark.parametrize("tile_vectors", [60, 1000])
+def test_a_traversal_of_all_cells_meets_each_pair_once_across_strips(spark, monkeypatch, tile_vectors):
+    def exhaustive(*arguments):
+        return replace(tune_index(*arguments), margin=np.inf, strip_cells=3)
+
+    matrix = np.random.default_rng(5).standard_normal((400, 4))
+    linked = links_by_brute_force(matrix)
+    monkeypatch.setattr(embedding_dedup, "tune_index", exhaustive)
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", 4 * tile_vectors)
+    found = embedding_classes(vectors(spark, enumerate(matrix.tolist())), SearchSettings(cell_size=16)).collect()
+    roots = components(range(len(matrix)), np.argwhere(linked).tolist())
+    assert sorted(found) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(len(matrix))]
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     rows = sorted(read_table(spark, data_dir, "embeddings").collect())
     counts = links_by_brute_force(np.array([row.embedding for row in rows])).sum(axis=1)

@@ -1,11 +1,11 @@
 """Near duplicates among embeddings, found through an inverted multi-index and verified by their exact cosine."""
 
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import Ragged, from_lists, offsets_of, ranges
@@ -20,8 +20,8 @@ N_RECALL_QUERIES = 2000
 # Codewords keep this share of a link's squared length apart. Closer ones would only scatter a family of near copies
 # over many small cells, to all of which each member would have to travel.
 CODEWORD_SPACING = 1 / 8
-# The numbers on one side of a tile: 2,048 vectors of 64 dimensions.
-TILE_VALUES = 1 << 17
+# The numbers on one side of a tile: 8,192 vectors of 64 dimensions.
+TILE_VALUES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,18 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class TunedIndex:
-    """An index, and how far beyond its own cell each vector looks."""
+    """An index, how far beyond its own cell each vector looks, and how many cells of a grid row form a strip.
+
+    The cells of a strip are verified together, so a vector travels there once, however many of them it visits.
+    """
 
     grid: MultiIndex
     margin: float
+    strip_cells: int = 1
+
+    def strip_of(self, cell: Column) -> Column:
+        """The first cell of the cell's strip."""
+        return cell - cell % self.grid.shape[1] % self.strip_cells
 
 
 def embedding_classes(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -111,7 +119,11 @@ def tune_index(vectors: DataFrame, settings: SearchSettings) -> TunedIndex:
     trials = [(queries, turned_by(queries, settings.min_cosine, random))]
     if len(sample) > N_RECALL_QUERIES:
         trials.append(pairs_by_brute_force(queries, sample[N_RECALL_QUERIES:], settings.min_cosine))
-    return TunedIndex(grid, max(grid.margin_needed(*pairs, settings.target_recall) for pairs in trials))
+    margin = max(grid.margin_needed(*pairs, settings.target_recall) for pairs in trials)
+    # A vector visits the higher half of its nearest cells, and a strip's usual visitors should fit into one tile.
+    n_visits = n_vectors * (1 + grid.nearest_cells(queries, margin).sizes.mean()) / 2
+    strip_cells = int(TILE_VALUES * prod(grid.shape) / (n_visits * dimension))
+    return TunedIndex(grid, margin, max(1, min(strip_cells, grid.shape[1])))
 
 
 def _verified_links(distinct: DataFrame, index: TunedIndex, min_cosine: float) -> DataFrame:
@@ -134,27 +146,37 @@ def _verified_links(distinct: DataFrame, index: TunedIndex, min_cosine: float) -
         norms = np.linalg.norm(matrix, axis=1)
         homes, serials, n_copies = (members[name].to_numpy() for name in ("home", "serial", "n_copies"))
         groups, n_links, n = np.arange(len(members)), np.zeros(len(members), np.int64), len(residents)
-        for some in row_blocks(np.arange(n, len(members)), 4 * n):
-            linked = matrix[some] @ matrix[:n].T / np.outer(norms[some], norms[:n]) >= min_cosine
-            # Within a cell every vector is both resident and visitor; their serials make each pair count once.
-            linked &= (homes[some, None] != homes[:n]) | (serials[some, None] < serials[:n])
-            n_links[some] += linked @ n_copies[:n]
-            n_links[:n] += n_copies[some] @ linked
-            visitor, resident = np.nonzero(linked)
-            groups = smallest_reachable(len(members), groups[some[visitor]], groups[resident])[groups]
+        routes = from_lists(visitors["cells"])
+        travellers = n + routes.row_numbers
+        for cell in np.intersect1d(homes[:n], routes.values):
+            hosts = np.flatnonzero(homes[:n] == cell)
+            for guests in row_blocks(travellers[routes.values == cell], 4 * len(hosts)):
+                linked = matrix[guests] @ matrix[hosts].T / np.outer(norms[guests], norms[hosts]) >= min_cosine
+                # Within a cell every vector is both host and guest; their serials make each pair count once.
+                linked &= (homes[guests, None] != cell) | (serials[guests, None] < serials[hosts])
+                n_links[guests] += linked @ n_copies[hosts]
+                n_links[hosts] += n_copies[guests] @ linked
+                guest, host = np.nonzero(linked)
+                groups = smallest_reachable(len(members), groups[guests[guest]], groups[hosts[host]])[groups]
         found = [members["vector"], members["first"], members["first"].take(groups), n_links]
         return pa.table(found, ["vector", "first", "other", "n_links"]).filter(n_links > 0)
 
-    def in_cells(cell) -> DataFrame:
-        shard = F.struct("cell", F.size("embedding").alias("dimension"))
-        tiling = {"shard": F.xxhash64(shard), "weight": F.size("embedding"), "salt": F.col("serial")}
-        return routed.select(*columns, cell.alias("cell")).withColumns(tiling).drop("cell")
+    def in_strips(strip: Column) -> DataFrame:
+        dimension = F.size("embedding")
+        return routed.withColumn("strip", strip).select(
+            *columns,
+            F.filter("cells", lambda cell: index.strip_of(cell) == F.col("strip")).alias("cells"),
+            F.xxhash64("strip", dimension).alias("shard"),
+            dimension.alias("weight"),
+            F.col("serial").alias("salt"),
+        )
 
     columns = ["vector", "first", "n_copies", "embedding", "home", "serial"]
     routed = distinct.withColumn("cells", cells_of("embedding")).withColumn("serial", F.monotonically_increasing_id())
     routed = stored(routed, "routed-vectors").withColumn("home", F.col("cells")[0])
     schema = "vector struct<high: long, low: long>, first long, other long, n_links long"
-    residents, visitors = in_cells(F.col("home")), in_cells(F.explode(F.array_remove("cells", F.col("home"))))
+    own_strip, strips = index.strip_of(F.col("home")), F.array_distinct(F.transform("cells", index.strip_of))
+    residents, visitors = in_strips(own_strip), in_strips(F.explode(F.array_remove(strips, own_strip)))
     return meet_in_tiles(residents, visitors, verify, schema, TILE_VALUES, residents_visit=True)
 
 
