@@ -140,5 +140,10 @@ def test_odd_rows_and_conversations_too_large_for_one_record(spark):
     assert nameless == [{"role": None, "content": None}, {"role": "user", "content": "long " * 200_000}]
 
 
+def test_repeated_rows_change_no_record(spark, records):
+    rows = [(n, turn, *message) for n, (said, _) in enumerate(CASES.values()) for turn, message in enumerate(said)]
+    assert sorted(format_conversations(turns(spark, rows * 3), TOOLS).collect()) == list(records.values())
+
+
 def test_no_rows(spark):
     assert format_conversations(turns(spark, []), TOOLS).collect() == []

@@ -3,6 +3,7 @@
 import heapq
 import json
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ _CALLS = (
     "conv_id long, turn long, message long, rank int, call_id string, body string, faults array<string>, "
     "outer_references array<string>"
 )
-_MESSAGE, _CALL, _RESULT = range(3)
+_MESSAGE, _CALL, _RESULT, _FAULT = range(4)
 ROWS_PER_SLICE = 256
 
 
@@ -59,16 +60,6 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], turns_p
     links = _links(calls, results)
 
     place = F.struct("turn", "message")
-    is_first_call = F.struct(*CALL[1:]) == F.col("call")
-    call_faults = F.concat(
-        "faults",
-        _faults(
-            missing_id=F.col("call_id").isNull(),
-            duplicate_call=~is_first_call,
-            unanswered_call=is_first_call & F.col("result").isNull(),
-            unresolved_reference=F.col("unresolved"),
-        ),
-    )
     is_linked = F.col("call").isNotNull() & (place == F.col("result"))
     result_faults = _faults(
         orphan_result=F.col("call").isNull(),
@@ -78,12 +69,13 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], turns_p
     )
     own_place = F.struct("turn", "message", F.lit(0).alias("rank"))
     result_place = F.when(is_linked, F.col("call")).otherwise(own_place)
-    linked_calls = _hash_join(_hash_join(calls, links, ["conv_id", "call_id"]), _unresolved(calls, links), CALL)
     linked_results = _hash_join(results, links, ["conv_id", "call_id"])
+    call_place, call_faults = F.struct(*CALL[1:]), F.concat("faults", _faults(missing_id=F.col("call_id").isNull()))
     entries = (
-        _entries(messages.where(~is_result), _MESSAGE, own_place, "role", "text", F.array())
-        .union(_entries(linked_calls, _CALL, F.struct(*CALL[1:]), "call_id", "body", call_faults))
-        .union(_entries(linked_results, _RESULT, result_place, "call_id", "text", result_faults))
+        _entries(messages.where(~is_result), _MESSAGE, own_place, F.array(), "role", "text")
+        .union(_entries(calls, _CALL, call_place, call_faults, "call_id", "body"))
+        .union(_entries(linked_results, _RESULT, result_place, result_faults, "call_id", "text"))
+        .union(_entries(_link_faults(calls, links), _FAULT, call_place, F.array("fault")))
     )
     return _records(entries, messages, turns_per_record)
 
@@ -123,7 +115,7 @@ def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
                 yield pa.RecordBatch.from_pylist(calls, schema)
 
     with_calls = messages.where(F.size("tool_calls") > 0).select(*CALL[:3], "tool_calls")
-    return with_calls.distinct().mapInArrow(check, _CALLS)
+    return with_calls.mapInArrow(check, _CALLS)
 
 
 def _ordered_calls(raw_calls: list[dict | None], tools: Mapping[str, Mapping]) -> Iterator[dict]:
@@ -153,23 +145,28 @@ def _checked_call(call: dict, tools: Mapping[str, Mapping]) -> dict:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per conversation and identifier, the place of the first `call` and of the first `result`."""
+    """Per conversation and identifier, the place of the first `call` and `result`, and whether a call `is_reused`."""
     ends = calls.select("conv_id", "call_id", F.struct(*CALL[1:]).alias("call")).unionByName(
         results.select("conv_id", "call_id", F.struct("turn", "message").alias("result")), allowMissingColumns=True
     )
     firsts = [F.min(end).alias(end) for end in ("call", "result")]
-    return stored(ends.where(F.col("call_id").isNotNull()).groupBy("conv_id", "call_id").agg(*firsts), "tool-links")
+    is_reused = (F.max("call") != F.min("call")).alias("is_reused")
+    by_identifier = ends.where(F.col("call_id").isNotNull()).groupBy("conv_id", "call_id")
+    return stored(by_identifier.agg(*firsts, is_reused), "tool-links")
 
 
-def _unresolved(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """The calls that use the result of a call which does not come before them."""
+def _link_faults(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """A row per `CALL` and `fault` that only the links reveal. The calls' bodies take no part in these joins."""
+    place, key = F.struct(*CALL[1:]), F.struct("conv_id", "call_id").alias("key")
+    unanswered = links.where(F.col("result").isNull()).select("conv_id", "call.*")
+    reused = as_lookup(links.where("is_reused").select(key, "call"), "reused-ids", 64 + F.octet_length("key.call_id"))
+    duplicates = calls.select(*CALL, key).join(reused, "key").where(place != F.col("call"))
     references = calls.select(*CALL, F.explode("outer_references").alias("call_id"))
-    return (
-        _hash_join(references, links, ["conv_id", "call_id"])
-        .where(F.col("call").isNull() | (F.col("call") > F.struct(*CALL[1:])))
-        .select(*CALL, F.lit(True).alias("unresolved"))
-        .distinct()
+    unresolved = _hash_join(references, links, ["conv_id", "call_id"]).where(
+        F.col("call").isNull() | (F.col("call") > place)
     )
+    found = {"unanswered_call": unanswered, "duplicate_call": duplicates, "unresolved_reference": unresolved}
+    return reduce(DataFrame.union, [rows.select(*CALL, F.lit(fault).alias("fault")) for fault, rows in found.items()])
 
 
 def _hash_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
@@ -183,15 +180,15 @@ def _faults(**conditions: Column) -> Column:
     return F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in conditions.items()]))
 
 
-def _entries(rows: DataFrame, kind: int, place: Column, label: str, text: str, faults: Column) -> DataFrame:
+def _entries(rows: DataFrame, kind: int, place: Column, faults: Column, label: str = "", text: str = "") -> DataFrame:
     """Rows as entries of a record, which sort by the `place` of their message or call and then by their kind."""
     entry = F.struct(
         place["turn"].alias("turn"),
         place["message"].alias("message"),
         F.lit(kind).alias("kind"),
         place["rank"].alias("rank"),
-        F.col(label).alias("label"),
-        F.col(text).alias("text"),
+        (F.col(label) if label else F.lit("")).alias("label"),
+        (F.col(text) if text else F.lit("")).alias("text"),
         (place["message"] != F.col("message")).alias("is_moved"),
         faults.cast("array<string>").alias("faults"),
     )
@@ -222,7 +219,7 @@ def _records(entries: DataFrame, messages: DataFrame, turns_per_record: int) ->
             "record.*",
             "piece",
             serialise("entries").alias("json"),
-            count(lambda entry: entry["kind"] != _CALL).alias("n_messages"),
+            count(lambda entry: entry["kind"].isin(_MESSAGE, _RESULT)).alias("n_messages"),
             count(lambda entry: entry["kind"] == _CALL).alias("n_calls"),
             count(lambda entry: entry["is_moved"]).alias("n_linked"),
             faults.alias("faults"),
@@ -238,6 +235,6 @@ def _as_json(entries: list[dict]) -> str:
             messages.append({"role": entry["label"], "content": entry["text"]})
         elif entry["kind"] == _CALL:
             messages[-1].setdefault("tool_calls", []).append(json.loads(entry["text"]))
-        else:
+        elif entry["kind"] == _RESULT:
             messages.append({"role": "tool", "tool_call_id": entry["label"], "content": entry["text"]})
     return json_values.canonical({"messages": messages})
