@@ -23,8 +23,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those for which no language is as likely as all others together.
 
-    The languages are learned from the documents that state one; if none does, all are dropped. A document that
-    states none gets the predicted one.
+    An unknown language counts among the others, so a text that no learned one can compress goes too. The languages
+    are learned from the documents that state one; if none does, all are dropped. A document that states none gets
+    the predicted one.
     """
     limit_arrow_batches(spark)
     predicted = identify_languages(_boxed(docs), fit_language_models(docs))

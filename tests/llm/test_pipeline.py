@@ -26,6 +26,7 @@ def stages(spark, data_dir):
         9005: prose[1500:3500] + " the end",
         9006: f"{prose[3500:4000]} {item} {prose[4000:4300]}",
         9007: " ".join(f"the{n} of" for n in range(60_000)),
+        9008: "η αλεπού πηδά πάνω από τον σκύλο " * 20,
         None: prose[4300:4700],
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
