@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import count
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, column, day, store, table
 from tillcast.functions.errors import rmspe_ratio
-from tillcast.models import early_stopping
+from tillcast.models import early_stopping, stages
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import best_round, boost_until_stalled, last_round
-from tillcast.models.ensembles import RoundError, errors_by_round
+from tillcast.models.ensembles import RoundError, combine, errors_by_round, members
 from tillcast.models.multipliers import fit_multipliers
+from tillcast.models.stages import fit_trees, sampled_columns
 from tillcast.models.store_models import StoreModels
 from tillcast.queries.forecasting import fit_sales_multipliers
 from tillcast.sources.tables import read_table
@@ -57,6 +59,39 @@ class TestFixedRounds:
         assert [point.valid_rmspe for point in curve] == pytest.approx(errors)
 
 
+class TestColumnsPerTree:
+    SETTINGS = BoostingSettings(rounds=5, depth=5, rate=0.3, column_sample=0.7, column_draw="tree")
+
+    @pytest.fixture(scope="class")
+    def rows(self, spark):
+        """Ten inputs that all matter equally, so that a deep tree would use every one of them."""
+        inputs = [F.pmod(F.xxhash64("id", F.lit(number)), F.lit(2)) for number in range(10)]
+        return spark.range(600, numPartitions=2).select(
+            sum(inputs, F.lit(100.0)).alias("sales_amount"),
+            F.lit("train").alias("side"),
+            array_to_vector(F.array(*inputs)).alias("features"),
+        )
+
+    @pytest.fixture(scope="class")
+    def ensemble(self, rows):
+        return fit_trees(rows, self.SETTINGS)
+
+    def test_each_tree_splits_on_its_own_seven_of_ten_inputs(self, ensemble):
+        used = [set(tree.featureImportances.indices) for tree in ensemble.trees]
+        assert used == [sampled_columns(10, self.SETTINGS, round_no) for round_no in range(1, 6)]
+        assert {len(columns) for columns in used} == {7} and len(set.union(*used)) == 10
+        assert ensemble.treeWeights == [1, 0.3, 0.3, 0.3, 0.3]
+
+    def test_the_length_of_a_stage_changes_no_prediction(self, rows, ensemble):
+        in_short_stages = fit_trees(rows, self.SETTINGS, rounds_per_stage=2)
+        expected = column(ensemble.transform(rows), "prediction")
+        assert column(in_short_stages.transform(rows), "prediction") == pytest.approx(expected)
+
+    @pytest.mark.parametrize("n_features, n_drawn", [(1, 1), (27, 18), (90, 63)])
+    def test_the_sample_is_rounded_down_but_never_empty(self, n_features, n_drawn):
+        assert len(sampled_columns(n_features, self.SETTINGS, 1)) == n_drawn
+
+
 class TestEarlyStopping:
     NOISY = "1000 + 400 * a + pmod(xxhash64(id), 200)"
 
@@ -86,16 +121,27 @@ class TestEarlyStopping:
         assert len(curve) == best_round(curve) + 3 < 50
         assert valid_error(rows, ensemble, settings) == pytest.approx(min(point.valid_rmspe for point in curve))
 
-    def test_a_stopped_run_grows_only_the_missing_trees(self, spark, tmp_path, monkeypatch):
+    def test_a_stage_writes_the_rows_once_and_measures_all_its_rounds_at_once(self, spark, output, monkeypatch):
+        writes, passes = Mock(wraps=stages.checkpointed), Mock(wraps=errors_by_round)
+        monkeypatch.setattr(stages, "checkpointed", writes)
+        monkeypatch.setattr(early_stopping, "errors_by_round", passes)
+        rows, settings = learning_rows(spark, self.NOISY), BoostingSettings(rounds=8, depth=2, rate=0.1, patience=9)
+        ensemble, curve = boost_until_stalled(rows, settings, output, rounds_per_stage=4)
+        assert (writes.call_count, passes.call_count) == (2, 2)
+        one_by_one = [valid_error(rows, combine(spark, members(ensemble)[: 1 + n]), settings) for n in (1, 4, 5, 8)]
+        assert [curve[n - 1].valid_rmspe for n in (1, 4, 5, 8)] == pytest.approx(one_by_one)
+
+    @pytest.mark.parametrize("draw", ["split", "tree"])
+    def test_a_stopped_run_grows_only_the_missing_trees(self, spark, tmp_path, monkeypatch, draw):
         rows = learning_rows(spark, self.NOISY)
-        settings = BoostingSettings(rounds=6, depth=2, rate=0.1, row_sample=0.9, column_sample=0.7, patience=9)
+        settings = BoostingSettings(6, 2, 0.1, row_sample=0.9, column_sample=0.7, patience=9, column_draw=draw)
         _, unbroken = boost_until_stalled(rows, settings, f"{tmp_path}/unbroken")
-        grow, calls = early_stopping._grow_tree, count(1)
+        grow, calls = stages._grow_tree, count(1)
 
         def stop_in_the_fifth_round(*args, **kwargs):
             return Stop.here() if next(calls) == 5 else grow(*args, **kwargs)
 
-        monkeypatch.setattr(early_stopping, "_grow_tree", stop_in_the_fifth_round)
+        monkeypatch.setattr(stages, "_grow_tree", stop_in_the_fifth_round)
         with pytest.raises(Stop):
             boost_until_stalled(rows, settings, f"{tmp_path}/stopped", rounds_per_stage=2)
         _, resumed = boost_until_stalled(rows, settings, f"{tmp_path}/stopped", rounds_per_stage=2)

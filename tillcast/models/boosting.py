@@ -14,16 +14,17 @@ from tillcast.sources.scratch import shared_folder
 
 # Every task carries the trees grown since the last checkpoint, so deep trees want frequent checkpoints.
 CHECKPOINT_INTERVAL = 3
+COLUMN_DRAWS = ("split", "tree")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How to grow an ensemble under squared error.
 
-    Each round adds a tree that corrects `rate` of the remaining error. `row_sample` is drawn per tree and
-    `column_sample` per split.
+    Each round adds a tree that corrects `rate` of the remaining error. `row_sample` is drawn per tree, and
+    `column_sample` per 'split' or per 'tree', as `column_draw` says.
 
-    Without a `patience`, MLlib's booster runs all rounds; its first tree is the starting estimate and counts
+    Without a `patience`, all rounds are run, and the first tree is the starting estimate and counts
     in full. With one, boosting starts from the mean and ends once that many rounds in a row bring no new
     lowest validation error.
     """
@@ -38,12 +39,15 @@ class BoostingSettings:
     bins: int = 64
     min_leaf_rows: int = 1
     patience: int | None = None
+    column_draw: str = "split"
 
     def __post_init__(self) -> None:
         if self.target_scale not in TARGET_SCALES:
             raise InputError(f"unknown target scale {self.target_scale!r}; choose from {list(TARGET_SCALES)}")
         if any(count is not None and count < 1 for count in (self.rounds, self.patience)):
             raise InputError("rounds and patience must be at least 1")
+        if self.column_draw not in COLUMN_DRAWS:
+            raise InputError(f"unknown column draw {self.column_draw!r}; choose from {list(COLUMN_DRAWS)}")
 
     @property
     def scale(self) -> TargetScale:
@@ -54,25 +58,32 @@ class BoostingSettings:
         return self.scale.to_label(F.col(LABEL))
 
     @property
-    def tree_params(self) -> dict:
-        """The settings of a single tree, under MLlib's names."""
-        return {
-            "maxDepth": self.depth,
-            "maxBins": self.bins,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "subsamplingRate": self.row_sample,
-            "featureSubsetStrategy": "all" if self.column_sample == 1 else str(self.column_sample),
-        }
+    def shape(self) -> dict:
+        """The limits of a single tree, under MLlib's names."""
+        return {"maxDepth": self.depth, "maxBins": self.bins, "minInstancesPerNode": self.min_leaf_rows}
+
+    @property
+    def sampling(self) -> dict:
+        """The row sample and a column sample per split, under MLlib's names."""
+        columns = "all" if self.column_sample == 1 else str(self.column_sample)
+        return {"subsamplingRate": self.row_sample, "featureSubsetStrategy": columns}
 
 
 _TUNED = {"depth": 10, "rate": 0.03, "target_scale": "log2", "row_sample": 0.9, "column_sample": 0.7}
 
 PLAIN_TARGET = BoostingSettings(rounds=200, depth=10, rate=0.3)
 LOG_TARGET = BoostingSettings(rounds=30, **_TUNED)
-EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, **_TUNED)
+LOG_TARGET_BY_TREE = BoostingSettings(rounds=30, column_draw="tree", **_TUNED)
+EARLY_STOPPING = BoostingSettings(rounds=1500, patience=100, column_draw="tree", **_TUNED)
 COMPACT = BoostingSettings(rounds=12, depth=6, rate=0.7, target_scale="log2", bins=256, min_leaf_rows=10)
 
-TRAINERS = {"plain": PLAIN_TARGET, "log": LOG_TARGET, "early-stopping": EARLY_STOPPING, "compact": COMPACT}
+TRAINERS = {
+    "plain": PLAIN_TARGET,
+    "log": LOG_TARGET,
+    "log-by-tree": LOG_TARGET_BY_TREE,
+    "early-stopping": EARLY_STOPPING,
+    "compact": COMPACT,
+}
 
 
 def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
@@ -84,6 +95,7 @@ def fit_ensemble(rows: DataFrame, settings: BoostingSettings) -> GBTRegressionMo
         stepSize=settings.rate / 2,
         seed=settings.seed,
         checkpointInterval=CHECKPOINT_INTERVAL,
-        **settings.tree_params,
+        **settings.shape,
+        **settings.sampling,
     )
     return learner.fit(rows.where(is_train()).select("features", settings.label.alias("label")))

@@ -1,30 +1,25 @@
 """Boosting that ends when the validation error stalls, and that goes on where a stopped run left off.
 
-MLlib's booster can neither continue from saved trees nor wait out a number of bad rounds. Here the ensemble
-starts from the mean label, and in each round MLlib grows one tree on the residuals that all earlier trees leave.
-Some rounds form a stage, whose trees and errors are saved together.
+The ensemble starts from the mean label and grows in stages. While one grows, a single pass over the rows measures all
+rounds of the stage before, whose trees and errors are then saved together.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import closing
-from itertools import count, islice
+from functools import partial
 
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
-from tillcast.functions.errors import rmspe_ratio
-from tillcast.layouts import LABEL
-from tillcast.models.boosting import CHECKPOINT_INTERVAL, BoostingSettings
-from tillcast.models.ensembles import RoundError, WeightedTree, add_output, combine, members
-from tillcast.operators.splits import is_train, is_valid
+from tillcast.models.boosting import BoostingSettings
+from tillcast.models.ensembles import RoundError, WeightedTree, combine, errors_by_round, members
+from tillcast.models.stages import ROUNDS_PER_STAGE, Residuals
+from tillcast.operators.splits import is_valid
+from tillcast.session import run_concurrently
 from tillcast.sources import files
-from tillcast.sources.scratch import checkpointed, discard_checkpoint
 from tillcast.sources.versions import Versions
 
-ROUNDS_PER_STAGE = 30
-
 
 def best_round(curve: Sequence[RoundError], patience: int | None = None) -> int:
     """The earliest round, counted from 1, with the least validation error; 0 before the first round.
@@ -56,56 +51,33 @@ def boost_until_stalled(
     if rows.where(is_valid()).isEmpty():
         raise InputError("early stopping needs validation rows")
     spark, stages = rows.sparkSession, Versions(rows.sparkSession, progress_dir)
-    rows = rows.withColumn("output", F.lit(0.0))
-    trees, curve = [WeightedTree(DecisionTreeRegressor(maxDepth=0).fit(_residuals(rows, settings)), 1.0)], []
-    for folder in stages.published():
-        trees += members(GBTRegressionModel.load(f"{folder}/trees"))
-        curve += [RoundError(*errors) for errors in files.read_json(spark, f"{folder}/errors.json")]
-
-    with closing(_further_rounds(rows, list(trees), settings)) as rounds:
+    with closing(Residuals(rows, settings)) as residuals:
+        trees, curve = [residuals.mean_tree()], []
+        for folder in stages.published():
+            trees += members(GBTRegressionModel.load(f"{folder}/trees"))
+            curve += [RoundError(*errors) for errors in files.read_json(spark, f"{folder}/errors.json")]
+        if len(curve) < last_round(curve, settings):
+            residuals.advance(trees)
+        stage: list[WeightedTree] = []
         while len(curve) < (end := last_round(curve, settings)):
-            stage, errors = zip(*islice(rounds, min(rounds_per_stage, end - len(curve))))
-            with stages.publish() as folder:
-                combine(spark, stage).save(f"{folder}/trees")
-                files.write_json(spark, f"{folder}/errors.json", errors)
-            trees += stage
+            # Further errors can only move the end back, so the rounds up to it need not wait for the last stage's.
+            grow = partial(residuals.grow, range(len(trees), min(len(trees) + rounds_per_stage, end + 1)))
+            errors, stage = run_concurrently(spark, partial(_publish_stage, stages, residuals, stage), grow)
             curve += errors
+            if stage:
+                trees += stage
+                residuals.advance(stage)
 
     curve = curve[:end]
     return combine(spark, trees[: 1 + best_round(curve)]), curve
 
 
-def _further_rounds(
-    rows: DataFrame, trees: list[WeightedTree], settings: BoostingSettings
-) -> Iterator[tuple[WeightedTree, RoundError]]:
-    """The tree and the errors of each round after those of `trees`.
-
-    The rows carry the ensemble's running output, so a round scores only its own tree. They are cached from round to
-    round, and every few rounds written to the shared folder in place of the copy before.
-    """
-    sales = settings.scale.to_sales(F.col("output"))
-    errors = [rmspe_ratio(F.when(side, sales), F.col(LABEL)) for side in (is_train(), is_valid())]
-    rows = written = checkpointed(add_output(rows, trees))
-    try:
-        for round_no in count(len(trees)):
-            tree, before = _grow_tree(rows, settings, round_no), rows
-            is_due = round_no % CHECKPOINT_INTERVAL == 0
-            rows = checkpointed(add_output(rows, [tree])) if is_due else add_output(rows, [tree]).persist()
-            measured = RoundError(*rows.agg(*errors).first())
-            before.unpersist()
-            if is_due:
-                discard_checkpoint(written)
-                written = rows
-            yield tree, measured
-    finally:
-        rows.unpersist()
-
-
-def _residuals(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
-    return rows.where(is_train()).select("features", (settings.label - F.col("output")).alias("label"))
-
-
-def _grow_tree(rows: DataFrame, settings: BoostingSettings, round_no: int) -> WeightedTree:
-    """MLlib's single tree samples neither rows nor columns, so the round's tree is grown as a forest of one."""
-    forest = RandomForestRegressor(numTrees=1, bootstrap=False, seed=settings.seed + round_no, **settings.tree_params)
-    return WeightedTree(forest.fit(_residuals(rows, settings)).trees[0], settings.rate)
+def _publish_stage(stages: Versions, residuals: Residuals, trees: Sequence[WeightedTree]) -> list[RoundError]:
+    if not trees:
+        return []
+    stage = combine(stages.spark, trees)
+    with stages.publish() as folder:
+        stage.save(f"{folder}/trees")
+        errors = errors_by_round(residuals.rows, stage, residuals.settings.scale, f"{folder}/trees")
+        files.write_json(stages.spark, f"{folder}/errors.json", errors)
+    return errors

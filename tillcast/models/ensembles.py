@@ -39,22 +39,28 @@ def members(ensemble: GBTRegressionModel) -> list[WeightedTree]:
 
 
 def combine(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegressionModel:
-    """Fitted trees as one MLlib ensemble, through the constructor that only the JVM API exposes."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(spark._jvm.double, len(trees))
-    for number, (tree, weight) in enumerate(trees):
-        java_trees[number], java_weights[number] = tree._java_obj, float(weight)
-    ensemble = regression.GBTRegressionModel("ensemble", java_trees, java_weights, trees[0].tree.numFeatures)
-    return GBTRegressionModel(ensemble)
+    """Fitted trees as one MLlib ensemble."""
+    return GBTRegressionModel(_java_ensemble(spark, trees))
 
 
 def add_output(rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
     """Add the trees' weighted predictions to the rows' running `output`."""
-    scored = combine(rows.sparkSession, trees).transform(rows)
+    if not trees:
+        return rows
+    scored = DataFrame(_java_ensemble(rows.sparkSession, trees).transform(rows._jdf), rows.sparkSession)
     return scored.withColumn("output", F.col("output") + F.col("prediction")).drop("prediction")
 
 
+def _java_ensemble(spark: SparkSession, trees: Sequence[WeightedTree]):
+    """Only the JVM API exposes this constructor."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(spark._jvm.double, len(trees))
+    for number, (tree, weight) in enumerate(trees):
+        java_trees[number], java_weights[number] = tree._java_obj, float(weight)
+    return regression.GBTRegressionModel("ensemble", java_trees, java_weights, trees[0].tree.numFeatures)
+
+
 def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The nodes of a saved ensemble. Each tree's are numbered in preorder, and a leaf's children are -1."""
     return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
@@ -69,7 +75,10 @@ def with_leaves(rows: DataFrame, ensemble: GBTRegressionModel) -> DataFrame:
 def errors_by_round(
     rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale, saved_at: str | None = None
 ) -> list[RoundError]:
-    """The errors as each tree is added, from one pass. The leaf values are read from the ensemble as saved."""
+    """The errors as each tree is added, to the rows' `start` if they have one, all from one pass.
+
+    The leaf values are read from the ensemble as saved.
+    """
     if saved_at is None:
         ensemble.save(saved_at := new_folder(rows.sparkSession, "ensemble"))
     leaves = saved_nodes(rows.sparkSession, saved_at).where(F.col("leftChild") < 0)
@@ -85,7 +94,9 @@ def errors_by_round(
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(first_leaf)), sums.ravel())
 
     by_round = F.posexplode(running_sums("leaves")).alias("number", "sum")
-    staged = with_leaves(rows, ensemble).select("side", LABEL, by_round)
-    measured = staged.groupBy("number", is_train()).agg(rmspe_ratio(scale.to_sales(F.col("sum")), F.col(LABEL)))
+    start = F.col("start") if "start" in rows.columns else F.lit(0.0)
+    staged = with_leaves(rows, ensemble).select(is_train().alias("on_train"), LABEL, start.alias("start"), by_round)
+    sales = scale.to_sales(F.col("start") + F.col("sum"))
+    measured = staged.groupBy("number", "on_train").agg(rmspe_ratio(sales, F.col(LABEL)))
     errors = {(number, on_train): error for number, on_train, error in measured.collect()}
     return [RoundError(errors[number, True], errors.get((number, False))) for number in range(ensemble.getNumTrees)]

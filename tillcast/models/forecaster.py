@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillcast.exceptions import InputError
 from tillcast.functions.errors import rmspe, rmspe_of_mean
 from tillcast.layouts import ENRICHED_STORES, LABEL, STORE_DAY
-from tillcast.models.boosting import BoostingSettings, fit_ensemble
+from tillcast.models.boosting import BoostingSettings
+from tillcast.models.stages import fit_trees
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.columns import align_columns, present
 from tillcast.operators.splits import VALID_SHARE, is_train, is_valid, with_side
@@ -27,6 +28,7 @@ from tillcast.sources.versions import Versions
 # Each task sends a histogram of every open tree node, so small inputs are better off on few tasks.
 LEAST_ROWS_PER_TASK = 15_000
 MOST_ROWS_PER_TASK = 2_000_000
+SPREAD_ROWS_PER_CORE = 60_000
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,8 @@ class TrainingSet:
         table = table.drop(ONE_HOT) if HOT_POSITIONS in table.columns else table
         n_tasks = _task_count(history.sparkSession, features.n_rows)
         # The split's own shuffle spreads the rows, unless they are so few that adaptive execution gathers them again.
-        is_spread = valid_share and n_tasks >= history.sparkSession.sparkContext.defaultParallelism
+        n_cores = history.sparkSession.sparkContext.defaultParallelism
+        is_spread = valid_share and features.n_rows >= SPREAD_ROWS_PER_CORE * n_cores
         table = checkpointed(table.coalesce(n_tasks) if is_spread else table.repartition(n_tasks))
         matrix = FeatureMatrix.fit(table, features.layout, folder)
         rows = table.select(LABEL, "side", matrix.vector().alias("features"))
@@ -137,7 +140,7 @@ class TrainingSet:
         return cls(folder, features, matrix, rows, n_valid, mean, constant_rmspe)
 
     def fit(self, settings: BoostingSettings) -> Forecaster:
-        return self.forecaster(fit_ensemble(self.rows, settings), settings)
+        return self.forecaster(fit_trees(self.rows, settings), settings)
 
     def forecaster(self, ensemble: GBTRegressionModel, settings: BoostingSettings) -> Forecaster:
         return Forecaster(self.folder, self.features, self.matrix, ensemble, settings, self.mean_sales)

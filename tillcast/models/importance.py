@@ -36,7 +36,7 @@ def rank_features(spark: SparkSession, forecaster: Forecaster) -> DataFrame:
 def _gain_weights(forecaster: Forecaster) -> list[float]:
     """How much of each tree's gains the ensemble realizes: a step of size s removes s * (2 - s) of them."""
     weights = forecaster.ensemble.treeWeights
-    if forecaster.settings.patience:
+    if forecaster.settings.patience or forecaster.settings.column_draw == "tree":
         return [weight * (2 - weight) for weight in weights]
     # MLlib's later trees are fitted to doubled residuals: twice the step, and four times the gain.
     return [1.0, *[weight * (1 - weight) for weight in weights[1:]]]

@@ -15,7 +15,7 @@ from tillcast.functions.sales import holiday_code, is_selling
 from tillcast.functions.scales import TARGET_SCALES
 from tillcast.jobs.train import TrainingRun
 from tillcast.layouts import LABEL, STORE_DAY
-from tillcast.models.boosting import EARLY_STOPPING, LOG_TARGET, PLAIN_TARGET
+from tillcast.models.boosting import EARLY_STOPPING, LOG_TARGET_BY_TREE, PLAIN_TARGET
 from tillcast.models.forecaster import load_forecaster
 from tillcast.operators.calendar import CALENDAR_FEATURES, with_calendar_features
 from tillcast.operators.cleaning import clean_days, complete_rows, selling_days
@@ -223,14 +223,14 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_gbt_log_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """30 sampled trees of depth 10 on log sales: their validation error, beside the settings that were used."""
-    run = train_and_validate(spark, data_dir, LOG_TARGET)
+    """30 trees of depth 10 on log sales, each on its own rows and columns: their validation error and settings."""
+    run = train_and_validate(spark, data_dir, LOG_TARGET_BY_TREE)
     return _with_settings(run.summary(), run)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-target trainer's 30 rounds under the watch of early stopping: from the mean on, round by round."""
-    run = train_and_validate(spark, data_dir, replace(LOG_TARGET, patience=EARLY_STOPPING.patience))
+    run = train_and_validate(spark, data_dir, replace(EARLY_STOPPING, rounds=LOG_TARGET_BY_TREE.rounds))
     return _with_settings(run.rounds(), run)
 
 
