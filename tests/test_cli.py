@@ -118,6 +118,7 @@ def test_merged_stores_and_refreshed_footfall_reach_the_forecaster(spark, run, o
         ("refresh-footfall history_days day_reports stores", "table"),
         ("retrain --rounds 1 history_days day_reports stores holdout_days", "candidate"),
         ("predict holdout_days MODEL", "predictions"),
+        ("export-trees MODEL", "tree_nodes"),
         ("forecast planned_days MODEL", "forecasts"),
         ("stream-files day_files", "daily_totals"),
         ("stream-reports day_reports", "store_days"),

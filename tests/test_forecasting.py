@@ -151,6 +151,29 @@ def test_explain_sales_predictions(result, exact):
     assert 0 < rmspe(result.predicted_sales, result) < rmspe(exact.mean, result) / 2
 
 
+def test_export_forecaster_trees(result, data_dir):
+    matrix = run_sql(reference_sql("feature_matrix"), data_dir).to_pandas()
+    inputs, output = np.stack(matrix.features), 0
+    for _, tree in result.groupby("tree_no"):
+        tree, at = tree.set_index("node_no"), np.ones(len(inputs), int)
+        while len(going := np.flatnonzero(tree.feature_no[at].notna())):
+            splits = tree.loc[at[going]]
+            at[going] = 2 * at[going] + (inputs[going, splits.feature_no.astype(int)] > splits.threshold)
+        output += tree.leaf_value[at].to_numpy()
+    row, labels = result.iloc[0], matrix.rename(columns={"label": "sales_amount"})
+    assert row.model_rmspe == pytest.approx(rmspe(2**output, labels) / 100, abs=1e-9)
+    assert 0 < row.model_rmspe / 0.75 < row.constant_rmspe == pytest.approx(rmspe(matrix.label.mean(), labels) / 100)
+
+    splits = result.dropna(subset="feature_no")
+    used = splits.groupby("tree_no").feature_no.agg(set)
+    assert list(used.index) == list(range(1, 31)) and row.n_features == inputs.shape[1]
+    assert used.map(len).max() <= 0.7 * row.n_features and not set.intersection(*used)
+    schema = run_sql(reference_sql("feature_schema"), data_dir).to_pandas().sort_values("position_no")
+    names = schema.query("feature_kind != 'label'").feature_name.to_numpy()
+    assert (splits.feature_name == names[splits.feature_no.astype(int)]).all()
+    assert (result.leaf_value.isna() == result.threshold.notna()).all() and result.node_no.max() < 2048
+
+
 def test_stream_predict_sales(result, exact):
     assert_same_days(result, exact.reported, ["report_id", *DAY])
     assert 0 < rmspe(result.predicted_sales, result) < rmspe(exact.mean, result) / 2

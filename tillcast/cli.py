@@ -19,7 +19,7 @@ from tillcast.functions.text import COMMON_DATES, STRICT_DATES
 from tillcast.jobs import experiments, ingest, prepare, score, train, update
 from tillcast.jobs.backfill import Backfill, month_totals
 from tillcast.jobs.inputs import open_days, open_delivery, open_stores, open_table
-from tillcast.models.boosting import TRAINERS, BoostingSettings
+from tillcast.models.boosting import COLUMN_DRAWS, TRAINERS, BoostingSettings
 from tillcast.models.forecaster import load_forecaster
 from tillcast.plans.features import FeaturePlan
 from tillcast.session import build_session
@@ -44,6 +44,7 @@ _SETTING_OPTIONS = {
     "depth": {"type": int, "help": "the depth of each tree"},
     "rate": {"type": float, "help": "the learning rate"},
     "target_scale": {"choices": list(TARGET_SCALES), "help": "the scale to learn sales on"},
+    "column_draw": {"choices": COLUMN_DRAWS, "help": "draw the column sample for each split or once for each tree"},
 }
 _PLAN_OPTIONS = {
     "plan": {"help": "a JSON file with the feature plan"},
@@ -172,6 +173,12 @@ def _explain(spark: SparkSession, args: Arguments) -> None:
     score.write_explanations(days, args.model_dir, args.output, _scoring(spark, args))
 
 
+@command("export-trees", "model_dir output")
+def _export_trees(spark: SparkSession, args: Arguments) -> None:
+    """Write the serving forecaster's splits and leaves as a plain table."""
+    score.export_trees(spark, args.model_dir, args.output)
+
+
 @command("update-stores", "stores footfall model_dir")
 def _update_stores(spark: SparkSession, args: Arguments) -> None:
     """Let the serving forecaster score from the outputs of merge-revisions and refresh-footfall."""

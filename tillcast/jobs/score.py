@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.sales import is_selling
 from tillcast.jobs.prepare import publish_enriched_stores
 from tillcast.layouts import LABEL, STORE_DAY
 from tillcast.models.explanations import explain
+from tillcast.models.export import tree_nodes
 from tillcast.models.forecaster import Forecaster, load_forecaster, store_updates
 from tillcast.operators.columns import align_columns, present, require_columns
 from tillcast.operators.joins import join_lookup
@@ -72,6 +73,11 @@ def write_explanations(
     return explained
 
 
+def export_trees(spark: SparkSession, model_dir: str, output: str) -> DataFrame:
+    """Replace `<output>/tree_nodes` by the serving forecaster's splits and leaves."""
+    return write_table(tree_nodes(spark, load_forecaster(spark, model_dir)), f"{output}/tree_nodes", replace=True)
+
+
 def update_stores(model_dir: str, stores: DataFrame, footfall: DataFrame) -> None:
     """Let the serving forecaster score from the current stores, with their refreshed `customer_per_day`, from now on.
 

@@ -49,6 +49,10 @@ class FeatureMatrix:
         state = files.read_json(spark, f"{path}/matrix.json")
         return cls([Feature(*feature) for feature in state["inputs"]], state["means"], state["is_sparse"])
 
+    @property
+    def size(self) -> int:
+        return sum(feature.width for feature in self.inputs)
+
     def input_at(self, positions: np.ndarray | int):
         """The number of the input to which each position of the vector belongs."""
         return np.searchsorted(np.cumsum([feature.width for feature in self.inputs]), positions, "right")

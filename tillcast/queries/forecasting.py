@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tillcast.jobs import experiments, score, update
 from tillcast.jobs.train import TrainingRun, retrain, train, train_and_evaluate, train_from_files, tune
-from tillcast.models.boosting import COMPACT, EARLY_STOPPING, LOG_TARGET, PLAIN_TARGET, BoostingSettings
+from tillcast.models.boosting import (
+    COMPACT,
+    EARLY_STOPPING,
+    LOG_TARGET,
+    LOG_TARGET_BY_TREE,
+    PLAIN_TARGET,
+    BoostingSettings,
+)
 from tillcast.models.forecaster import load_forecaster
 from tillcast.models.importance import rank_features
 from tillcast.models.multipliers import fit_multipliers
@@ -105,6 +112,19 @@ def explain_sales_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.write_explanations(read_table(spark, data_dir, "holdout_days"), model_dir, model_dir)
 
 
+def export_forecaster_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of 30 trees on log sales, each grown on its own columns, for other tools to audit and score from.
+
+    Every row also has the forecaster's error over the whole history, as a fraction, to check such a tool against.
+    """
+    history, stores = read_tables(spark, data_dir, "history_days", "stores")
+    model_dir = new_folder(spark, "model")
+    forecaster = train(history, stores, model_dir, LOG_TARGET_BY_TREE).forecaster
+    errors = forecaster.predict(history).agg(*forecaster.errors()).first()
+    checks = {"constant_rmspe": F.lit(errors.constant_rmspe / 100), "model_rmspe": F.lit(errors.rmspe / 100)}
+    return score.export_trees(spark, model_dir, model_dir).drop("target_scale").withColumns(checks)
+
+
 def forecast_planned_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for coming days, from a model that was trained without same-day footfall."""
     model_dir = save_compact_model(spark, data_dir, FORECAST_PLAN)
