@@ -217,6 +217,27 @@ class TestLargeVocabulary:
         assert isinstance(run.training.rows.first().features, SparseVector)
         assert column(run.forecaster.predict(history).where("predicted_sales > 500"), "store_id") == [4321]
 
+    def test_sparse_vectors_predict_what_dense_ones_do_and_pass_through_no_text(self, spark, output):
+        stores = table(spark, "stores", [store(n, promo_interval=f"{n:04d}") for n in range(6000)])
+        days = [day(n, "2021-01-04", 100 + 5000 * (n % 1500 == 7) + 9 * (n % 2), promo=n % 2) for n in range(6000)]
+        history = table(spark, "history_days", days)
+        forecaster = train(history, stores, output, BoostingSettings(2, 3, 0.5), valid_share=0).forecaster
+        unseen = history.where("store_id % 100 < 9").withColumn("state_holiday", F.lit("new"))
+        sparse = forecaster.predict(unseen)
+        assert not any(word in plan_of(sparse).lower() for word in ("json", "python"))
+        assert sparse.select("predicted_sales").distinct().count() > 3
+        dense = replace(forecaster, matrix=replace(forecaster.matrix, is_sparse=False))
+        assert_same_rows(sparse, dense.predict(unseen))
+
+    @pytest.mark.parametrize("most_inline", [2, 200])
+    def test_the_sparse_indicators_are_those_of_the_array(self, history, stores, output, monkeypatch, most_inline):
+        monkeypatch.setattr(encoding, "MAX_INLINE_INDICATORS", most_inline)
+        days = history.withColumn("void", F.lit(None).cast("string"))
+        plan = EncodingPlan(one_hot=["store_id", "void", "state_holiday"])
+        fitted = plan.fit(category_tally(days, stores, plan.columns), output)
+        rows = fitted.with_sparse_one_hot(fitted.transform(days), "vector").collect()
+        assert [row.vector.toArray().tolist() for row in rows] == [row.one_hot for row in rows]
+
 
 class TestSavedLayout:
     def test_wide_columns_follow_the_saved_names(self, spark, data_dir):

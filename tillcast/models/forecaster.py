@@ -17,7 +17,7 @@ from tillcast.models.stages import fit_trees
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.columns import align_columns, present
 from tillcast.operators.splits import VALID_SHARE, is_train, is_valid, with_side
-from tillcast.plans.encoding import HOT_POSITIONS, ONE_HOT
+from tillcast.plans.encoding import INDICATOR_CODES, ONE_HOT
 from tillcast.plans.features import FeaturePlan, FittedFeatures
 from tillcast.plans.matrix import FeatureMatrix
 from tillcast.sources import files
@@ -73,8 +73,7 @@ class Forecaster:
         """The days' feature table with its `features` vector. Columns that the trees never see may be absent."""
         used = {*self.matrix.means, *self.features.encoding.plan.columns, *STORE_DAY}
         unused = [name for name in self.features.day_inputs if name not in used]
-        table = self.features.transform(days, keep, optional=unused, with_positions=True)
-        return table.withColumn("features", self.matrix.vector())
+        return self.matrix.assemble(self.features.transform(days, keep, optional=unused, with_codes=True))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_sales` to rows that have their `features` vector."""
@@ -122,15 +121,15 @@ class TrainingSet:
         split = with_side(days, valid_share) if valid_share else days.withColumn("side", F.lit("train"))
         # Only target encoding reads labels, so only it has to know the sides.
         features = plan.fit(split if plan.encoding.target else days, stores, folder)
-        table = features.transform(split, keep=["side"], with_positions=True)
-        table = table.drop(ONE_HOT) if HOT_POSITIONS in table.columns else table
+        table = features.transform(split, keep=["side"], with_codes=True)
+        table = table.drop(ONE_HOT) if INDICATOR_CODES in table.columns else table
         n_tasks = _task_count(history.sparkSession, features.n_rows)
         # The split's own shuffle spreads the rows, unless they are so few that adaptive execution gathers them again.
         n_cores = history.sparkSession.sparkContext.defaultParallelism
         is_spread = valid_share and features.n_rows >= SPREAD_ROWS_PER_CORE * n_cores
         table = checkpointed(table.coalesce(n_tasks) if is_spread else table.repartition(n_tasks))
         matrix = FeatureMatrix.fit(table, features.layout, folder)
-        rows = table.select(LABEL, "side", matrix.vector().alias("features"))
+        rows = matrix.assemble(table).select(LABEL, "side", "features")
 
         n_train, n_valid, mean, constant_rmspe = rows.agg(
             F.count_if(is_train()), F.count_if(is_valid()), F.avg(LABEL), rmspe_of_mean(F.col(LABEL))

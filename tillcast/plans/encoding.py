@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tillcast.operators.categories import CategoryTables
 from tillcast.operators.columns import present, unique
 from tillcast.operators.joins import join_lookup, join_stores
 from tillcast.operators.ranking import with_rank
+from tillcast.operators.vectors import Indicators, with_vector
 from tillcast.sources import files
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import small_table, write_table
@@ -22,7 +22,7 @@ ONE_HOT = "one_hot"
 LOOKUP_SUFFIXES = {"label": "code", "frequency": "freq", "target": "target"}
 ENCODERS = (ONE_HOT, *LOOKUP_SUFFIXES)
 UNSEEN_CODE = -1
-HOT_POSITIONS = "hot_positions"
+INDICATOR_CODES = "indicator_codes"
 # So many indicators are written into the query, which spares their joins. A larger vocabulary stays a table.
 MAX_INLINE_INDICATORS = 200
 
@@ -142,20 +142,23 @@ class FittedEncoding:
         return small_table(spark, rows, schema)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the plan's output columns and, for a large vocabulary, the `hot_positions` at which `one_hot` is 1."""
+        """Add the plan's output columns and, for a large vocabulary, each one-hot column's `indicator_codes`."""
         rows = self.with_lookups(rows)
         if not self.plan.one_hot:
             return rows
         if self.vocabularies is not None:
             bits = [bit for column in self.vocabularies for bit in self._bits(rows, column)]
             return rows.withColumn(ONE_HOT, F.array(*bits).cast("array<int>"))
-        parts, positions = [], []
-        for (column, width), start in zip(self.widths.items(), accumulate(self.widths.values(), initial=0)):
-            code = (F.col(_code_name(column)) if _code_name(column) in rows.columns else F.lit(None)).cast("int")
+        codes, parts = self._codes(rows), []
+        for code, width in zip(codes, self.widths.values()):
             with_one = F.concat(_zeros(code), F.array(F.lit(1)), _zeros(width - 1 - code))
             parts.append(F.coalesce(with_one, _zeros(F.lit(width))))
-            positions.append(code + start)
-        return rows.withColumns({ONE_HOT: F.concat(*parts), HOT_POSITIONS: F.array_compact(F.array(*positions))})
+        return rows.withColumns({ONE_HOT: F.concat(*parts), INDICATOR_CODES: F.array(*codes)})
+
+    def with_sparse_one_hot(self, rows: DataFrame, name: str = ONE_HOT) -> DataFrame:
+        """Add the indicators as an MLlib vector, which unlike the array stays small for vocabularies of any size."""
+        rows = self.with_lookups(rows)
+        return with_vector(rows, name, [Indicators(*pair) for pair in zip(self._codes(rows), self.widths.values())])
 
     @property
     def looked_up(self) -> list[str]:
@@ -189,27 +192,25 @@ class FittedEncoding:
                 rows = rows.withColumn(name, F.coalesce(name, F.lit(unseen)))
         return rows
 
-    def sparse_one_hot(self) -> list[Column]:
-        """Sparse one-hot for vocabularies of any size, made from the label codes of transformed rows.
-
-        `n_indicators` counts the indicators straight through the label columns, and `hot_positions` lists
-        those that are 1, in ascending order.
-        """
-        columns = self.plan.label
-        sizes = dict(self.tables.lookups(*columns).groupBy("column_name").count().collect())
-        *starts, width = accumulate((sizes.get(name, 0) for name in columns), initial=0)
-        codes = [F.col(encoded_name(name, "label")) for name in columns]
-        positions = [F.when(code != UNSEEN_CODE, code + start) for code, start in zip(codes, starts)]
-        return [
-            F.lit(width).cast("bigint").alias("n_indicators"),
-            F.array_compact(F.array(*positions)).alias(HOT_POSITIONS),
+    def _codes(self, rows: DataFrame) -> list[Column]:
+        """For each one-hot column, the number of the row's indicator within it; null if it sets none."""
+        if self.vocabularies is None:
+            return [_column_or_null(rows, _code_name(column), "int") for column in self.widths]
+        places = [
+            F.array_position(F.lit(values).cast("array<string>"), _column_or_null(rows, column, "string"))
+            for column, values in self.vocabularies.items()
         ]
+        return [F.nullifzero(place).cast("int") - 1 for place in places]
 
     def _bits(self, rows: DataFrame, column: str) -> list[Column]:
-        text = (F.col(column) if column in rows.columns else F.lit(None)).cast("string")
+        text = _column_or_null(rows, column, "string")
         return [F.call_function("int", F.equal_null(text, F.lit(value))) for value in self.vocabularies[column]]
 
 
+def _column_or_null(rows: DataFrame, name: str, data_type: str) -> Column:
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast(data_type)
+
+
 def _code_name(column: str) -> str:
     return f"_{column}_indicator"
 

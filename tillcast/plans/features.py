@@ -33,7 +33,7 @@ from tillcast.operators.fills import (
 )
 from tillcast.operators.footfall import FOOTFALL_SUMS, open_count, store_footfall
 from tillcast.operators.joins import join_stores
-from tillcast.plans.encoding import HOT_POSITIONS, ONE_HOT, EncodingPlan, FittedEncoding
+from tillcast.plans.encoding import INDICATOR_CODES, ONE_HOT, EncodingPlan, FittedEncoding
 from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.scratch import new_folder, stored
@@ -178,19 +178,19 @@ class FittedFeatures:
         ).orderBy("position_no")
 
     def transform(
-        self, days: DataFrame, keep: Sequence[str] = (), optional: Sequence[str] = (), with_positions: bool = False
+        self, days: DataFrame, keep: Sequence[str] = (), optional: Sequence[str] = (), with_codes: bool = False
     ) -> DataFrame:
         """The `keep` columns, the store, the date and the features in training order; other columns go.
 
         Rows without sales go if the days have a sales column, and so do rows of stores without training rows.
-        An absent input stops the job, unless it is the label or named in `optional`. `with_positions` also keeps
-        the `hot_positions` of a large vocabulary, from which its sparse vectors are made.
+        An absent input stops the job, unless it is the label or named in `optional`. `with_codes` also keeps
+        the `indicator_codes` of a large vocabulary, from which its sparse vectors are made.
         """
         require_columns(days, [name for name in self.day_inputs if name not in (LABEL, *optional)])
         days = align_columns(days, unique([*keep, *present(self.day_inputs, days.columns)]))
         filled = apply_fills(clean_days(days), self.day_fills)
         encoded = self.encoding.transform(_with_store_columns(filled, self.stores))
-        wanted = [*keep, *STORE_DAY, *self.columns, *([HOT_POSITIONS] if with_positions else [])]
+        wanted = [*keep, *STORE_DAY, *self.columns, *([INDICATOR_CODES] if with_codes else [])]
         return align_columns(encoded, present(wanted, encoded.columns))
 
     def widen(self, table: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """The last step before a learner: one complete list of numbers per row."""
 
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import BooleanType, NumericType
 
 from tillcast.functions.values import is_finite, named
-from tillcast.plans.encoding import HOT_POSITIONS, MAX_INLINE_INDICATORS, ONE_HOT
+from tillcast.operators.vectors import Indicators, with_vector
+from tillcast.plans.encoding import INDICATOR_CODES, MAX_INLINE_INDICATORS, ONE_HOT
 from tillcast.plans.features import Feature
 from tillcast.sources import files
 
@@ -66,31 +66,26 @@ class FeatureMatrix:
             ]
         )
 
-    def vector(self) -> Column:
-        """The same inputs as an MLlib vector. A sparse one is made from the table's `hot_positions`."""
+    def assemble(self, table: DataFrame, name: str = "features") -> DataFrame:
+        """Add the same inputs as an MLlib vector. A sparse one is made from the table's `indicator_codes`."""
         if not self.is_sparse:
-            return array_to_vector(self.array())
-        indices, values, size = [], [], 0
-        for kind, features in self._runs():
-            if kind == "indicator":
-                indices.append(F.transform(HOT_POSITIONS, lambda position: position + size))
-                values.append(F.array_repeat(F.lit(1.0), F.size(HOT_POSITIONS)))
-            else:
-                indices.append(F.lit(list(range(size, size + len(features)))))
-                values.append(self._numbers(features))
-            size += sum(feature.width for feature in features)
-        parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.concat(*indices), "values": F.concat(*values)}
-        stored_form = F.struct(*[part.alias(name) for name, part in parts.items()])
-        # No function makes a sparse vector and no cast leads to one, but Spark's readers take its stored form.
-        text = F.to_json(F.struct(stored_form.alias("vector")))
-        return F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
+            return table.withColumn(name, array_to_vector(self.array()))
+        codes = (F.get(INDICATOR_CODES, number) for number in count())
+        parts = [
+            Indicators(next(codes), feature.width) if feature.kind == "indicator" else self._number(feature)
+            for feature in self.inputs
+        ]
+        return with_vector(table, name, parts)
 
     def _runs(self) -> list[tuple[str, list[Feature]]]:
         """The numbers before the indicators, the indicators, and the numbers after them."""
         return [(kind, list(features)) for kind, features in groupby(self.inputs, lambda feature: feature.kind)]
 
     def _numbers(self, features: list[Feature]) -> Column:
-        return F.array(*[F.coalesce(_finite(feature.name), F.lit(self.means[feature.name])) for feature in features])
+        return F.array(*map(self._number, features))
+
+    def _number(self, feature: Feature) -> Column:
+        return F.coalesce(_finite(feature.name), F.lit(self.means[feature.name]))
 
 
 def _finite(name: str) -> Column:

@@ -1,12 +1,14 @@
 """Queries that fit category encoders on the unfilled history and apply them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.layouts import LABEL, STORE_DAY
 from tillcast.operators.categories import CategoryTables, category_tally, label_sums
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.fills import FillRules, tally
-from tillcast.plans.encoding import EncodingPlan, FittedEncoding, encoded_name
+from tillcast.operators.vectors import nonzero_positions
+from tillcast.plans.encoding import ONE_HOT, EncodingPlan, FittedEncoding, encoded_name
 from tillcast.sources.scratch import new_folder, stored
 from tillcast.sources.tables import read_table, read_tables
 
@@ -20,12 +22,16 @@ FULL_PLAN = {
 }
 
 
-def encode_holdout(spark: SparkSession, data_dir: str, plan: EncodingPlan) -> tuple[DataFrame, FittedEncoding]:
+def encode_holdout(spark: SparkSession, data_dir: str, plan: EncodingPlan) -> DataFrame:
     """Fit and save a plan on the history, and apply it, as read back, to the holdout's selling rows."""
+    encoded, encoding = _joined_and_encoded(spark, data_dir, plan)
+    return encoded.select(*STORE_DAY, LABEL, *encoding.plan.outputs)
+
+
+def _joined_and_encoded(spark: SparkSession, data_dir: str, plan: EncodingPlan) -> tuple[DataFrame, FittedEncoding]:
     history, holdout, stores = read_tables(spark, data_dir, "history_days", "holdout_days", "stores")
     encoding = plan.fit(category_tally(history, stores, plan.columns), new_folder(spark, "encoding"))
-    encoded = encoding.transform_joined(clean_days(holdout), stores)
-    return encoded.select(*STORE_DAY, LABEL, *encoding.plan.outputs), encoding
+    return encoding.transform_joined(clean_days(holdout), stores), encoding
 
 
 def fit_day_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CategoryTables]:
@@ -37,25 +43,30 @@ def fit_day_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, C
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout one-hot encoded, the store included, as the positions of the indicators that are 1."""
-    encoded, encoding = encode_holdout(spark, data_dir, EncodingPlan(label=CATEGORIES))
-    return encoded.select(*STORE_DAY, LABEL, *encoding.sparse_one_hot())
+    encoded, encoding = _joined_and_encoded(spark, data_dir, EncodingPlan(one_hot=CATEGORIES))
+    return encoding.with_sparse_one_hot(encoded).select(
+        *STORE_DAY,
+        LABEL,
+        F.lit(sum(encoding.widths.values())).cast("bigint").alias("n_indicators"),
+        nonzero_positions(F.col(ONE_HOT)).cast("array<bigint>").alias("hot_positions"),
+    )
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's categories as their ranks among the training values; -1 for null and unseen ones."""
     plan = EncodingPlan(label=("store_id", "store_type", "promo_interval", "state_holiday"))
-    return encode_holdout(spark, data_dir, plan)[0]
+    return encode_holdout(spark, data_dir, plan)
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's categories as their mean training sales, smoothed toward the overall mean."""
     plan = EncodingPlan(target=("store_id", "store_type", "day_of_week", "state_holiday"))
-    return encode_holdout(spark, data_dir, plan)[0]
+    return encode_holdout(spark, data_dir, plan)
 
 
 def encode_with_full_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout encoded by a configured plan that uses all four encoders at once."""
-    return encode_holdout(spark, data_dir, EncodingPlan.from_config(FULL_PLAN))[0]
+    return encode_holdout(spark, data_dir, EncodingPlan.from_config(FULL_PLAN))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,13 +165,13 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfilled holdout under the default encoding plan: four one-hot columns and the store's frequency."""
-    return encode_holdout(spark, data_dir, DEFAULT_ENCODING)[0]
+    return encode_holdout(spark, data_dir, DEFAULT_ENCODING)
 
 
 def persist_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout's store under the label, frequency and target encoders, all from one saved lookup."""
     store = ("store_id",)
-    return encode_holdout(spark, data_dir, EncodingPlan(label=store, frequency=store, target=store))[0]
+    return encode_holdout(spark, data_dir, EncodingPlan(label=store, frequency=store, target=store))
 
 
 def persist_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +195,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector that the trees see for each holdout row, its last gaps filled with the training means."""
     history, features = fit_on_history(spark, data_dir)
     matrix = FeatureMatrix.fit(features.transform(history), features.layout, new_folder(spark, "feature-matrix"))
-    table = features.transform(read_table(spark, data_dir, "holdout_days"), with_positions=True)
-    return table.select(*STORE_DAY, F.col(LABEL).alias("label"), vector_to_array(matrix.vector()).alias("features"))
+    table = matrix.assemble(features.transform(read_table(spark, data_dir, "holdout_days"), with_codes=True))
+    return table.select(*STORE_DAY, F.col(LABEL).alias("label"), vector_to_array(table.features).alias("features"))
 
 
 def log_target(spark: SparkSession, data_dir: str) -> DataFrame:
