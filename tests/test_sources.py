@@ -3,11 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Stop, assert_same_rows, store, table
+from tests.support import Stop, assert_same_rows, plan_of, store, table
 from tillcast.exceptions import InputError
+from tillcast.jobs.ingest import check_day_files
 from tillcast.layouts import ENRICHED_STORES, STORES
-from tillcast.sources import files
+from tillcast.sources import files, listings
 from tillcast.sources.csv_tables import read_csv, write_csv
+from tillcast.sources.listings import list_files
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.versions import Versions
 
@@ -64,3 +66,27 @@ def test_a_malformed_number_in_a_csv_stops_the_job_by_name(spark, tmp_path: Path
     path.write_text('Store,CustomerPerDay\n7,""\n8,"1,200"\n')
     with pytest.raises(InputError, match="CustomerPerDay holds the malformed value '1,200'"):
         read_csv(spark, str(path), ENRICHED_STORES)
+
+
+class TestListing:
+    @pytest.fixture
+    def folder(self, tmp_path: Path) -> Path:
+        for number in range(40):
+            (tmp_path / f"till {number:02d}.csv").write_text("Store\n1\n" if number % 4 else "")
+        (tmp_path / "_SUCCESS").touch()
+        return tmp_path
+
+    def test_every_file_is_listed_once_with_its_length(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(listings, "NAMES_PER_TASK", 7)
+        listing = list_files(spark, str(folder))
+        expected = [(path.as_uri().replace("///", "/"), path.stat().st_size) for path in folder.glob("*.csv")]
+        assert sorted(listing["file_name", "length"].collect()) == sorted(expected)
+        assert "LocalTableScan" not in plan_of(listing)
+
+    def test_empty_files_are_reported_although_no_name_reaches_python(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(type(spark.range(0)), "inputFiles", Stop.here)
+        checked = check_day_files(spark, str(folder))
+        assert sorted(checked["file_id", "n_lines"].collect()) == [(n + 1, int(n % 4 > 0)) for n in range(40)]
+
+    def test_an_empty_folder_lists_nothing(self, spark, tmp_path):
+        assert list_files(spark, str(tmp_path)).collect() == []

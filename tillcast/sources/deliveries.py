@@ -16,8 +16,9 @@ from tillcast.layouts import Layout
 from tillcast.operators.columns import align_columns
 from tillcast.operators.joins import join_lookup
 from tillcast.operators.ranking import with_rank
+from tillcast.sources.listings import list_files
 from tillcast.sources.scratch import stored
-from tillcast.sources.tables import read_folders, small_table, write_table
+from tillcast.sources.tables import read_folders, write_table
 
 LINES_PER_BLOCK = 1000
 # A file in a table is spread over several tasks from this size on. A file in a folder is read whole up to the other.
@@ -52,7 +53,7 @@ class OpenFolder:
         def since(oldest: int) -> Column:
             return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
 
-        whole = new_files.where(F.col("length").isNull()).select(*names.columns, F.lit("").alias("csv_text"))
+        whole = new_files.where(F.col("length") == 0).select(*names.columns, F.lit("").alias("csv_text"))
         if oldest_small is not None:
             texts = spark.read.text(path, wholetext=True).where(is_small & since(oldest_small))
             text = F.when(F.col("value").startswith("\ufeff"), F.substr("value", F.lit(2))).otherwise(F.col("value"))
@@ -176,14 +177,8 @@ def _numbering(staged: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _new_files(spark: SparkSession, path: str, loaded: DataFrame | None) -> DataFrame:
-    """`file_name` and a new `file_id` of each file that is not loaded yet. No content is read.
-
-    A scan passes over empty files, so the names come from its listing, and `length` and `modified` are null for those.
-    """
-    scan = spark.read.format("binaryFile").load(path)
-    names = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in scan.inputFiles()], "file_name string")
-    details = scan.select("_metadata.file_path", "length", F.unix_micros("modificationTime"))
-    listing = names.join(details.toDF("file_name", "length", "modified"), "file_name", "left")
+    """The listing of the files that are not loaded yet, each with a new `file_id`. No content is read."""
+    listing = list_files(spark, path)
     last_id = 0
     if loaded is not None:
         listing = listing.join(loaded, "file_name", "left_anti")
