@@ -49,7 +49,7 @@ class StoreModels:
 
     def predict(self, days: DataFrame) -> DataFrame:
         """The store, the date, the sales if known, `n_train` and `predicted_sales` of each scorable row."""
-        rows = join_stores(self.features.transform(days), self.table)
+        rows = join_stores(self.features.transform(days), self.table, self.features.hot_stores)
         output = sum(F.col("weights")[number] * term for number, term in enumerate(_terms(self.features)))
         bounded = F.least(F.greatest(output, F.col("min_label") - log(REACH)), F.col("max_label") + log(REACH))
         given = present([*STORE_DAY, LABEL], rows.columns)

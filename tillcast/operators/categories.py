@@ -5,7 +5,7 @@ They are fitted from a category tally: any table with the category columns and `
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from tillcast.layouts import LABEL
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.columns import present
 from tillcast.operators.fills import FillRules, tally
-from tillcast.operators.joins import join_lookup, join_stores
+from tillcast.operators.joins import KeyShares, join_lookup, join_stores, tallied_hot_keys
 from tillcast.operators.ranking import with_rank
 from tillcast.operators.splits import is_train
+from tillcast.session import run_concurrently
 from tillcast.sources import files
 from tillcast.sources.scratch import stored
 from tillcast.sources.tables import read_folders, write_table
@@ -45,7 +46,7 @@ def category_tally(days: DataFrame, stores: DataFrame, columns: Sequence[str]) -
     """The tally of the unfilled selling rows of known stores, for columns of either table."""
     by = ["store_id", *present(columns, days.columns)]
     tallied = tally(clean_days(days), FillRules(), by, label_sums(days))
-    return join_stores(stored(tallied, "category-tally"), stores)
+    return join_stores(stored(tallied, "category-tally"), stores, hot_stores={})
 
 
 def smoothed_mean(label_sum: Column, n: Column, overall: Column, midpoint: float, width: float) -> Column:
@@ -60,13 +61,17 @@ def smoothed_mean(label_sum: Column, n: Column, overall: Column, midpoint: float
 
 @dataclass(frozen=True)
 class CategoryTables:
-    """One saved lookup per column. They stay tables, because a column can have a category per store."""
+    """One saved lookup per column. They stay tables, because a column can have a category per store.
+
+    `hot_keys` has each column's most frequent values, so that a join with its lookup need not look for them.
+    """
 
     spark: SparkSession
     path: str
     types: dict[str, str]
     n_rows: int
     label_mean: float | None
+    hot_keys: dict[str, KeyShares] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -85,7 +90,9 @@ class CategoryTables:
         """
         spark = tallied.sparkSession
         overall = tallied.agg(total("n_rows"), F.try_divide(F.sum("label_sum"), F.sum("label_count")))
-        n_rows, label_mean = overall.first()
+        (n_rows, label_mean), hot_keys = run_concurrently(
+            spark, overall.first, lambda: tallied_hot_keys(tallied, columns)
+        )
         if columns:
             counts = _count_categories(tallied, columns)
             if ranked:
@@ -97,7 +104,7 @@ class CategoryTables:
             column_no = F.array_position(F.lit(list(columns)), F.col("column_name")).alias("column_no")
             write_table(lookups.select(*LOOKUP_COLUMNS, column_no), f"{path}/lookups", ["column_no"], replace=True)
         types = {name: tallied.schema[name].dataType.simpleString() for name in columns}
-        summary = {"types": types, "n_rows": n_rows, "label_mean": label_mean}
+        summary = {"types": types, "n_rows": n_rows, "label_mean": label_mean, "hot_keys": hot_keys}
         files.write_json(spark, f"{path}/categories.json", summary)
         return cls.load(spark, path)
 
@@ -119,7 +126,7 @@ class CategoryTables:
             F.col("category").cast(self.types[column]).alias(column),
             *[F.col(measure).alias(name) for name, measure in measures.items()],
         )
-        return join_lookup(rows, lookup, [column], "left").select(*rows.columns, *measures)
+        return join_lookup(rows, lookup, [column], "left", self.hot_keys.get(column)).select(*rows.columns, *measures)
 
 
 def _count_categories(tallied: DataFrame, columns: Sequence[str]) -> DataFrame:

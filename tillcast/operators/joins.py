@@ -1,9 +1,9 @@
 """Joins from a large table with hot keys to a lookup table that has one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.sketches import frequent_items
@@ -14,21 +14,43 @@ HOT_SHARE = 0.001
 # Pieces are hashed to tasks, so they have to be well smaller than a task's share to come out even.
 PIECES_PER_TASK = 8
 
+# The share of the rows that each hot key holds, by the key's hash as text, so that it can be saved as JSON.
+KeyShares = Mapping[str, float]
 
-def join_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
+
+def join_stores(days: DataFrame, stores: DataFrame, hot_stores: KeyShares | None = None) -> DataFrame:
     """Add each row's store columns. Rows of a null or unknown store go."""
-    return join_lookup(days, stores, ["store_id"])
+    return join_lookup(days, stores, ["store_id"], hot_keys=hot_stores)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: KeyShares | None = None
+) -> DataFrame:
     """An 'inner', 'left', 'left_semi' or 'left_anti' join that never gives one task a whole hot key.
 
     Lookups grow with the number of stores, so one is broadcast only while it is within the session's
-    broadcast threshold. A larger one is shuffled, with the hot keys salted.
+    broadcast threshold. A larger one is shuffled, with the hot keys salted. Given `hot_keys`, the rows are read
+    once; without, a first pass finds them. Stale ones cost time but never change the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, sketch_hot_keys(rows, keys) if hot_keys is None else hot_keys)
+
+
+def tallied_hot_keys(tallied: DataFrame, columns: Sequence[str]) -> dict[str, KeyShares]:
+    """Each column's exact hot values, null among them, from a table that counts rows in `n_rows`."""
+    if not columns:
+        return {}
+    values = tallied.select("n_rows", F.posexplode(F.array(*[_key_hash([name]) for name in columns])))
+    share = F.col("sum(n_rows)") / tallied.agg(F.sum("n_rows")).scalar()
+    hot = values.groupBy("pos", "col").sum("n_rows").withColumn("share", share).where(F.col("share") >= HOT_SHARE)
+    found = hot.collect()
+    return {name: {str(row.col): row.share for row in found if row.pos == at} for at, name in enumerate(columns)}
+
+
+def sketch_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeyShares:
+    """The hot keys of rows that have not been tallied, estimated in one pass without a shuffle."""
+    return {str(row.item): row.share for row in frequent_items(rows, _key_hash(keys), HOT_SHARE).collect()}
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -37,15 +59,15 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_keys: KeyShares) -> DataFrame:
     """A shuffle join that cuts each hot key's rows into pieces and copies its lookup row to every piece.
 
     The salt comes from the number of the row's input partition. Unlike a random number it is the same when a
     lost task is run again, and unlike a hash of the row it also spreads exact copies.
     """
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    key = _key_hash([F.col(name).cast(rows.schema[name].dataType) for name in keys])
     n_pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-    hot = {row.item: ceil(row.share * n_pieces) for row in frequent_items(rows, key, HOT_SHARE).collect()}
+    hot = {int(item): ceil(share * n_pieces) for item, share in hot_keys.items()}
     hot = {item: pieces for item, pieces in hot.items() if pieces > 1}
     if not hot:
         return rows.join(lookup, list(keys), how)
@@ -54,3 +76,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(values: Sequence[Column | str]) -> Column:
+    """Keys are hashed as text, so that saved statistics also fit rows whose key has another width."""
+    return F.xxhash64(*[F.call_function("string", value) for value in values])

@@ -167,7 +167,7 @@ class FittedEncoding:
 
     def transform_joined(self, days: DataFrame, stores: DataFrame) -> DataFrame:
         """Join and encode. Store columns are looked up once per store, so the days are joined by store once."""
-        return self.transform(join_stores(days, self.encoded_stores(stores)))
+        return self.transform(join_stores(days, self.encoded_stores(stores), self.shares.hot_keys.get("store_id")))
 
     def encoded_stores(self, stores: DataFrame) -> DataFrame:
         return stored(self.with_lookups(stores), "encoded-stores")
@@ -178,9 +178,9 @@ class FittedEncoding:
             if _code_name(column) not in rows.columns:
                 codes = self.indicators().where(F.col("column_name") == column)
                 codes = codes.select(F.col("category").cast(self.tables.types[column]), "code")
-                rows = join_lookup(rows, codes.toDF(column, _code_name(column)), [column], "left").select(
-                    *map(named, rows.columns), _code_name(column)
-                )
+                hot_keys = self.tables.hot_keys.get(column)
+                joined = join_lookup(rows, codes.toDF(column, _code_name(column)), [column], "left", hot_keys)
+                rows = joined.select(*map(named, rows.columns), _code_name(column))
         for name, (column, encoder) in self.plan.lookups.items():
             if column in rows.columns and name not in rows.columns:
                 tables, measure, unseen = {

@@ -32,7 +32,7 @@ from tillcast.operators.fills import (
     tally,
 )
 from tillcast.operators.footfall import FOOTFALL_SUMS, open_count, store_footfall
-from tillcast.operators.joins import join_stores
+from tillcast.operators.joins import KeyShares, join_stores, tallied_hot_keys
 from tillcast.plans.encoding import INDICATOR_CODES, ONE_HOT, EncodingPlan, FittedEncoding
 from tillcast.session import run_concurrently
 from tillcast.sources import files
@@ -92,11 +92,20 @@ class FeaturePlan:
         tallied, day_fills, stores, _ = _fill_both(history, stores, replace(self, encoding=EncodingPlan()))
         return _enrich(stores, tallied, day_fills)
 
+    def fill_and_join(self, history: DataFrame, stores: DataFrame) -> DataFrame:
+        """The filled selling days with their filled stores. The pass for the fill values also finds the hot stores."""
+        tallied, day_fills, stores, _ = _fill_both(history, stores, replace(self, encoding=EncodingPlan()))
+        return join_stores(apply_fills(clean_days(history), day_fills), stores, _hot_stores(tallied))
+
     def fit(self, history: DataFrame, stores: DataFrame, path: str) -> "FittedFeatures":
         """Fit on the history, save the fitted state at `path` and return it as read back."""
         spark = history.sparkSession
         tallied, day_fills, stores, store_fills = _fill_both(history, stores, self)
-        encoding = self.encoding.fit(_with_store_columns(tallied, stores), f"{path}/encoding")
+        encoding, hot_stores = run_concurrently(
+            spark,
+            lambda: self.encoding.fit(_with_store_columns(tallied, stores), f"{path}/encoding"),
+            lambda: _hot_stores(tallied),
+        )
         enriched = _enrich(stores, tallied, day_fills)
         encoded_stores = write_table(encoding.with_lookups(enriched), f"{path}/stores", replace=True)
 
@@ -113,6 +122,7 @@ class FeaturePlan:
             "columns": columns,
             "layout": _layout(columns, encoding),
             "store_schema": encoded_stores.schema.jsonValue(),
+            "hot_stores": hot_stores,
         }
         files.write_json(spark, f"{path}/features.json", state)
         return FittedFeatures.load(spark, path)
@@ -128,7 +138,8 @@ class FittedFeatures:
 
     `stores` has a row for each store with training rows: its filled columns, footfall and encodings.
     `columns` are those of the feature table, where the indicators share the array `one_hot`; `layout` lists
-    the same features with one entry per category column.
+    the same features with one entry per category column. `hot_stores` are those that held a large share of the
+    history, known or not, which a shuffled join has to spread.
     """
 
     plan: FeaturePlan
@@ -139,6 +150,7 @@ class FittedFeatures:
     layout: list[Feature]
     encoding: FittedEncoding
     stores: DataFrame
+    hot_stores: KeyShares | None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedFeatures":
@@ -152,6 +164,7 @@ class FittedFeatures:
             layout=[Feature(*feature) for feature in state["layout"]],
             encoding=FittedEncoding.load(spark, f"{path}/encoding"),
             stores=spark.read.schema(StructType.fromJson(state["store_schema"])).parquet(f"{path}/stores"),
+            hot_stores=state.get("hot_stores"),
         )
 
     @property
@@ -189,7 +202,7 @@ class FittedFeatures:
         require_columns(days, [name for name in self.day_inputs if name not in (LABEL, *optional)])
         days = align_columns(days, unique([*keep, *present(self.day_inputs, days.columns)]))
         filled = apply_fills(clean_days(days), self.day_fills)
-        encoded = self.encoding.transform(_with_store_columns(filled, self.stores))
+        encoded = self.encoding.transform(with_calendar_features(join_stores(filled, self.stores, self.hot_stores)))
         wanted = [*keep, *STORE_DAY, *self.columns, *([INDICATOR_CODES] if with_codes else [])]
         return align_columns(encoded, present(wanted, encoded.columns))
 
@@ -214,7 +227,8 @@ class FittedFeatures:
             new_folder(days.sparkSession, "refitted-shares"),
             ranked=False,
         )
-        refitted = replace(self, day_fills=day_fills, encoding=replace(self.encoding, shares=shares))
+        encoding = replace(self.encoding, shares=shares)
+        refitted = replace(self, day_fills=day_fills, encoding=encoding, hot_stores=_hot_stores(tallied))
         return refitted.with_stores(self.enriched_stores)
 
     def with_stores(self, enriched: DataFrame) -> "FittedFeatures":
@@ -272,8 +286,13 @@ def _enrich(stores: DataFrame, tallied: DataFrame, day_fills: dict[str, str]) ->
     return stores.join(store_footfall(per_store, fill).select("store_id", "customer_per_day"), "store_id")
 
 
-def _with_store_columns(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    return with_calendar_features(join_stores(rows, stores))
+def _with_store_columns(tallied: DataFrame, stores: DataFrame) -> DataFrame:
+    """However many days a store has, it has few rows in a tally, so none is hot."""
+    return with_calendar_features(join_stores(tallied, stores, hot_stores={}))
+
+
+def _hot_stores(tallied: DataFrame) -> KeyShares:
+    return tallied_hot_keys(tallied, ["store_id"])["store_id"]
 
 
 def _layout(columns: Sequence[str], encoding: FittedEncoding) -> list[Feature]:

@@ -24,7 +24,7 @@ from tillcast.operators.fills import DAY_FILLS, STORE_FILLS, FillRules, apply_fi
 from tillcast.operators.footfall import footfall_tally, known_footfall
 from tillcast.operators.joins import join_stores
 from tillcast.plans.encoding import EncodingPlan
-from tillcast.plans.features import DEFAULT_ENCODING, RAW_INPUTS
+from tillcast.plans.features import DEFAULT_ENCODING, RAW_INPUTS, FeaturePlan
 from tillcast.plans.matrix import FeatureMatrix
 from tillcast.queries.encoders import DAY_CATEGORIES, encode_holdout, fit_day_categories
 from tillcast.queries.features import enriched_store_csv, fit_on_history
@@ -86,7 +86,7 @@ def impute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_sales_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled selling history with its stores' filled columns. Rows of unknown stores go."""
-    return join_stores(impute_sales(spark, data_dir), impute_stores(spark, data_dir))
+    return FeaturePlan().fill_and_join(*read_tables(spark, data_dir, "history_days", "stores"))
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
