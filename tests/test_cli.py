@@ -120,6 +120,7 @@ def test_merged_stores_and_refreshed_footfall_reach_the_forecaster(spark, run, o
         ("predict holdout_days MODEL", "predictions"),
         ("export-trees MODEL", "tree_nodes"),
         ("forecast planned_days MODEL", "forecasts"),
+        ("expire --keep 1", "expiry"),
         ("stream-files day_files", "daily_totals"),
         ("stream-reports day_reports", "store_days"),
         ("stream-gaps day_reports", "fill_tally"),

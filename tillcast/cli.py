@@ -12,11 +12,12 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
 from tillcast.functions.scales import TARGET_SCALES
 from tillcast.functions.text import COMMON_DATES, STRICT_DATES
-from tillcast.jobs import experiments, ingest, prepare, score, train, update
+from tillcast.jobs import experiments, ingest, prepare, retention, score, train, update
 from tillcast.jobs.backfill import Backfill, month_totals
 from tillcast.jobs.inputs import open_days, open_delivery, open_stores, open_table
 from tillcast.models.boosting import COLUMN_DRAWS, TRAINERS, BoostingSettings
@@ -24,7 +25,7 @@ from tillcast.models.forecaster import load_forecaster
 from tillcast.plans.features import FeaturePlan
 from tillcast.session import build_session
 from tillcast.sources import files
-from tillcast.sources.scratch import checkpointed, new_folder
+from tillcast.sources.scratch import Workspace, checkpointed, new_folder
 from tillcast.sources.tables import write_table
 from tillcast.sources.versions import Versions
 from tillcast.streaming.ingest import ArrivingFiles
@@ -265,6 +266,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return month_totals(backfill.run()).orderBy("sale_month")
 
 
+@command("expire", "folder", keep={"type": int, "default": 3, "help": "the versions to keep (default: 3)"})
+def _expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Withdraw the old versions in a model or output folder, and list at <folder>/expiry what can now be removed."""
+    listing = retention.expire(spark, args.folder, args.keep)
+    return listing.groupBy("state").agg(F.count("*").alias("n_paths"), F.sum("n_bytes").alias("n_bytes"))
+
+
 @command("stream-files", "feed output", **_STREAM_OPTIONS)
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Load sales files as they arrive, and keep totals per trading day."""
@@ -319,12 +327,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    try:
-        result = args.handler(build_session(args.command), args)
-    except (InputError, FileNotFoundError) as error:
-        sys.exit(f"tillcast {args.command}: {error}")
-    if result is not None:
-        _report(result, args)
+    spark = build_session(args.command)
+    with Workspace(spark):
+        try:
+            result = args.handler(spark, args)
+        except (InputError, FileNotFoundError) as error:
+            sys.exit(f"tillcast {args.command}: {error}")
+        if result is not None:
+            _report(result, args)
 
 
 def _report(result: DataFrame, args: Arguments) -> None:

@@ -13,7 +13,7 @@ from tillcast.operators.cleaning import selling_days
 from tillcast.plans.encoding import LOOKUP_SUFFIXES
 from tillcast.plans.features import FORECAST_PLAN, FeaturePlan
 from tillcast.session import map_concurrently
-from tillcast.sources.scratch import new_folder
+from tillcast.sources.scratch import Workspace, working_folder
 from tillcast.sources.tables import small_table
 
 _ERRORS = "constant_rmspe double, rmspe double"
@@ -23,9 +23,10 @@ def _try_plan(
     history: DataFrame, stores: DataFrame, test_days: DataFrame, plan: FeaturePlan, settings: BoostingSettings
 ) -> tuple[int, Row]:
     """Learn from all training rows. Returns their number, and the errors on the test days."""
-    folder = new_folder(history.sparkSession, "experiment")
-    forecaster = TrainingSet.build(history, stores, folder, plan, valid_share=0).fit(settings)
-    return forecaster.features.n_rows, forecaster.predict(test_days).agg(*forecaster.errors()).first()
+    with Workspace(history.sparkSession):
+        folder = working_folder(history.sparkSession, "experiment")
+        forecaster = TrainingSet.build(history, stores, folder, plan, valid_share=0).fit(settings)
+        return forecaster.features.n_rows, forecaster.predict(test_days).agg(*forecaster.errors()).first()
 
 
 def compare_plans(

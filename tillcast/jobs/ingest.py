@@ -88,7 +88,7 @@ class DayTable:
 
     @property
     def _loads(self) -> Versions:
-        return Versions(self.spark, f"{self.folder}/loads")
+        return Versions(self.spark, f"{self.folder}/loads", cumulative=True)
 
     def _records(self) -> list[str]:
         return [f"{load}/records" for load in self._loads.published()]

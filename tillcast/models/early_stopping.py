@@ -50,7 +50,7 @@ def boost_until_stalled(
     """
     if rows.where(is_valid()).isEmpty():
         raise InputError("early stopping needs validation rows")
-    spark, stages = rows.sparkSession, Versions(rows.sparkSession, progress_dir)
+    spark, stages = rows.sparkSession, Versions(rows.sparkSession, progress_dir, cumulative=True)
     with closing(Residuals(rows, settings)) as residuals:
         trees, curve = [residuals.mean_tree()], []
         for folder in stages.published():

@@ -17,7 +17,7 @@ from tillcast.functions.errors import rmspe_ratio
 from tillcast.functions.scales import TargetScale
 from tillcast.layouts import LABEL
 from tillcast.operators.splits import is_train
-from tillcast.sources.scratch import new_folder
+from tillcast.sources.scratch import working_folder
 
 NODE_ORDER = [("treeID", "ascending"), ("id", "ascending")]
 
@@ -80,7 +80,7 @@ def errors_by_round(
     The leaf values are read from the ensemble as saved.
     """
     if saved_at is None:
-        ensemble.save(saved_at := new_folder(rows.sparkSession, "ensemble"))
+        ensemble.save(saved_at := working_folder(rows.sparkSession, "ensemble"))
     leaves = saved_nodes(rows.sparkSession, saved_at).where(F.col("leftChild") < 0)
     leaves = leaves.select("treeID", "id", "prediction").toArrow().sort_by(NODE_ORDER)
     trees = leaves["treeID"].to_numpy()

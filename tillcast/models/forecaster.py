@@ -166,10 +166,8 @@ def store_updates(spark: SparkSession, model_dir: str) -> Versions:
 
 def load_forecaster(spark: SparkSession, model_dir: str, as_trained: bool = False) -> Forecaster:
     """The serving forecaster of a model folder, with its latest enriched stores or those that it was trained on."""
-    folder = forecaster_versions(spark, model_dir).current()
-    if files.exists(spark, f"{folder}/promoted.json"):
-        folder = f"{model_dir}/{files.read_json(spark, f'{folder}/promoted.json')['folder']}"
-    forecaster = Forecaster.load(spark, folder)
+    version = forecaster_versions(spark, model_dir).current()
+    forecaster = Forecaster.load(spark, promoted_folder(spark, version) or version)
     updated = None if as_trained else store_updates(spark, model_dir).latest()
     if updated is None:
         return forecaster
@@ -181,3 +179,11 @@ def promote(spark: SparkSession, forecaster: Forecaster, model_dir: str) -> None
     relative = posixpath.relpath(*[files.qualified(spark, path) for path in (forecaster.folder, model_dir)])
     with forecaster_versions(spark, model_dir).publish() as folder:
         files.write_json(spark, f"{folder}/promoted.json", {"folder": relative})
+
+
+def promoted_folder(spark: SparkSession, version: str) -> str | None:
+    """The forecaster that a version stands for, if `promote` published it."""
+    if not files.exists(spark, f"{version}/promoted.json"):
+        return None
+    model_dir = version.rsplit("/", 2)[0]
+    return f"{model_dir}/{files.read_json(spark, f'{version}/promoted.json')['folder']}"

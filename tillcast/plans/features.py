@@ -36,7 +36,7 @@ from tillcast.operators.joins import KeyShares, join_stores, tallied_hot_keys
 from tillcast.plans.encoding import INDICATOR_CODES, ONE_HOT, EncodingPlan, FittedEncoding
 from tillcast.session import run_concurrently
 from tillcast.sources import files
-from tillcast.sources.scratch import new_folder, stored
+from tillcast.sources.scratch import Workspace, stored, working_folder
 from tillcast.sources.tables import small_table, write_table
 
 DEFAULT_ENCODING = EncodingPlan(
@@ -99,6 +99,11 @@ class FeaturePlan:
 
     def fit(self, history: DataFrame, stores: DataFrame, path: str) -> "FittedFeatures":
         """Fit on the history, save the fitted state at `path` and return it as read back."""
+        with Workspace(history.sparkSession):
+            self._save_state(history, stores, path)
+        return FittedFeatures.load(history.sparkSession, path)
+
+    def _save_state(self, history: DataFrame, stores: DataFrame, path: str) -> None:
         spark = history.sparkSession
         tallied, day_fills, stores, store_fills = _fill_both(history, stores, self)
         encoding, hot_stores = run_concurrently(
@@ -125,7 +130,6 @@ class FeaturePlan:
             "hot_stores": hot_stores,
         }
         files.write_json(spark, f"{path}/features.json", state)
-        return FittedFeatures.load(spark, path)
 
 
 # A day's own footfall is the best predictor of its sales, but a real forecast cannot know it.
@@ -224,7 +228,7 @@ class FittedFeatures:
         shares = CategoryTables.fit(
             _with_store_columns(tallied, self.enriched_stores),
             self.encoding.plan.frequency,
-            new_folder(days.sparkSession, "refitted-shares"),
+            working_folder(days.sparkSession, "refitted-shares"),
             ranked=False,
         )
         encoding = replace(self.encoding, shares=shares)

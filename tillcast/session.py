@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -31,10 +32,10 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Any], parallelism
     """Call independent steps from several threads, so that their Spark jobs share the executors.
 
     Boosting above all is a long chain of short jobs that leaves executors idle between them; a second chain
-    fills those gaps. The threads inherit the caller's job group, so cancelling it stops them all.
+    fills those gaps. The threads inherit the caller's workspace and job group, so cancelling that stops them all.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

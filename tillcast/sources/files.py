@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import re
 from contextlib import closing
 from typing import Any
 
@@ -30,6 +31,23 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The qualified paths under a folder that match a glob pattern."""
+    file_system, location = locate(spark, re.sub(r"([*?{}\[\]\\])", r"\\\1", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def is_within(path: str, folder: str) -> bool:
+    """Whether a path is the folder or lies in it. Both must be spelled alike, as `qualified` does."""
+    return f"{path}/".startswith(f"{folder}/")
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)

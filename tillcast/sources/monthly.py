@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.operators.calendar import sale_month
@@ -27,9 +27,10 @@ class MonthlyTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows of these months, or of all."""
-        listing, root = self._listing(), self.versions.root
-        folders = [f"{root}/{path}" for month, path in listing["folders"].items() if months is None or month in months]
-        return self.versions.spark.read.schema(StructType.fromJson(listing["schema"])).parquet(*folders)
+        spark = self.versions.spark
+        by_month = month_folders(spark, self.versions.current())
+        folders = [folder for month, folder in by_month.items() if months is None or month in months]
+        return spark.read.schema(StructType.fromJson(self._listing()["schema"])).parquet(*folders)
 
     def write(self, rows: DataFrame, version: str) -> None:
         """Fill a version that is being published. The rows replace the months that they have; all others stay."""
@@ -43,3 +44,11 @@ class MonthlyTable:
 
     def _listing(self) -> dict:
         return files.read_json(self.versions.spark, f"{self.versions.current()}/{_LISTING}")
+
+
+def month_folders(spark: SparkSession, version: str) -> dict[str, str]:
+    """Where each month of a version lies; nothing for a version of another kind."""
+    if not files.exists(spark, f"{version}/{_LISTING}"):
+        return {}
+    root, listing = version.rpartition("/")[0], files.read_json(spark, f"{version}/{_LISTING}")
+    return {month: f"{root}/{path}" for month, path in listing["folders"].items()}

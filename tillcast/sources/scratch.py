@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,10 @@ from tillcast.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+# The working folders that have been made since the innermost workspace was opened.
+_made: ContextVar[list[str] | None] = ContextVar("working_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -25,22 +33,101 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there stays."""
     return f"{shared_folder(spark)}/tillcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that an open `Workspace` removes at its end, unless a kept result reads it."""
+    return _noted(new_folder(spark, purpose))
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table. Its true size then decides whether it is broadcast."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    return write_table(rows, working_folder(rows.sparkSession, purpose))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _noted(_checkpoint_folder(saved))
+    return saved
 
 
 def discard_checkpoint(rows: DataFrame) -> None:
     """Remove the files that `checkpointed` wrote for these rows, which a long loop would otherwise pile up."""
-    file_system, location = files.locate(rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    _remove(rows.sparkSession, _checkpoint_folder(rows))
+
+
+class Workspace:
+    """A block at whose end the scratch tables and checkpoints made in it are removed, but for those still read.
+
+    Pass every DataFrame that is used after the block to `keep`. What it reads is handed on to the enclosing workspace,
+    if there is one. Only folders that this very block made are ever removed, so other runs and threads are safe.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders, self._read = spark, [], set()
+
+    def __enter__(self) -> "Workspace":
+        self._token = _made.set(self._folders)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _made.reset(self._token)
+        self.sweep()
+        for folder in self._folders:
+            _noted(folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        self._read.update(_folders_read(rows))
+        return rows
+
+    def sweep(self, *live: DataFrame) -> None:
+        """Remove already now what neither the kept nor the `live` rows read, as between the steps of a loop."""
+        read = self._read.union(*map(_folders_read, live))
+        for folder in list(self._folders):
+            whole = files.qualified(self._spark, folder)
+            if not any(files.is_within(path, whole) for path in read):
+                _remove(self._spark, folder)
+                self._folders.remove(folder)
+
+
+def releases_scratch(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Let an operator leave only the scratch tables that its result reads."""
+
+    @wraps(operator)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        with Workspace(rows.sparkSession) as workspace:
+            return workspace.keep(operator(*args, **kwargs))
+
+    return run
+
+
+def _folders_read(rows: DataFrame) -> Iterator[str]:
+    """The locations of the tables and checkpoints under a plan and its subqueries."""
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for part in (plan, *listed(plan.subqueriesAll())):
+        for leaf in listed(part.collectLeaves()):
+            if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+                yield files.qualified(spark, leaf.rdd().getCheckpointFile().get())
+            elif leaf.nodeName() == "LogicalRelation" and leaf.relation().productPrefix() == "HadoopFsRelation":
+                yield from (path.toString() for path in listed(leaf.relation().location().rootPaths()))
+
+
+def _checkpoint_folder(rows: DataFrame) -> str:
+    return rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
+def _noted(folder: str) -> str:
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
     file_system.delete(location, True)

@@ -1,5 +1,7 @@
 """All-or-nothing publishing of results that take more than one write."""
 
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +11,11 @@ from pyspark.sql import SparkSession
 
 from tillcast.sources import files
 
+_REPLACING = "_replacing"
+_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
+# The deepest series is that of a candidate's updated stores: <model>/candidate/forecaster/<version>/updated_stores.
+_DEEPEST_SERIES = 4
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -16,18 +23,28 @@ class Versions:
 
     A job writes into a fresh folder and sets the marker last. Wherever it stops, readers see the earlier
     version or the new one, never a mixture. Nothing is renamed or removed, so this also holds on object
-    stores, and earlier versions stay for rollback.
+    stores, and earlier versions stay for rollback until they are withdrawn.
+
+    Each version replaces those before it, unless the series is `cumulative`. Those of such a series never expire.
     """
 
     spark: SparkSession
     root: str
+    cumulative: bool = False
+
+    @classmethod
+    def replacing_under(cls, spark: SparkSession, folder: str) -> list["Versions"]:
+        """All series in a folder whose versions replace each other, outermost first."""
+        patterns = ["*/" * depth + _REPLACING for depth in range(_DEEPEST_SERIES + 1)]
+        markers = [marker for pattern in patterns for marker in files.matching(spark, folder, pattern)]
+        return [cls(spark, posixpath.dirname(marker)) for marker in markers]
 
     def published(self) -> list[str]:
-        """The folders of all complete versions, oldest first."""
-        return [f"{self.root}/{name}" for name in self._markers()]
+        """The folders of all complete versions that have not been withdrawn, oldest first."""
+        return self._folders(self._markers("_published") - self._markers("_withdrawn"))
 
     def latest(self) -> str | None:
-        return max(self.published(), default=None)
+        return max(self._folders(self._markers("_published")), default=None)
 
     def current(self) -> str:
         """The folder of the newest complete version, which must exist."""
@@ -39,10 +56,39 @@ class Versions:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield a fresh folder, which becomes the current version if the block ends without an error."""
-        number = 1 + max((int(name.split("-")[0]) for name in self._markers()), default=0)
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        name = f"{self._last_number() + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
+        if not self.cumulative:
+            files.touch(self.spark, f"{self.root}/{_REPLACING}")
         files.touch(self.spark, f"{self.root}/_published/{name}")
 
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/_published")
+    def withdraw(self, folder: str) -> None:
+        """Stop offering an earlier version for good, so that its files may go."""
+        if folder == self.current():
+            raise ValueError("the current version cannot be withdrawn")
+        files.touch(self.spark, f"{self.root}/_withdrawn/{posixpath.basename(folder)}")
+
+    def withdrawn(self) -> list[str]:
+        """The withdrawn versions of which something is still there."""
+        return self._folders(self._names() & self._markers("_withdrawn"))
+
+    def abandoned(self) -> list[str]:
+        """The unfinished versions that a complete one has overtaken. A newer one may still be being written."""
+        last = self._last_number()
+        return self._folders({name for name in self._names() - self._markers("_published") if _number(name) <= last})
+
+    def _last_number(self) -> int:
+        return max(map(_number, self._markers("_published")), default=0)
+
+    def _names(self) -> set[str]:
+        return set(filter(_NAME.fullmatch, files.list_names(self.spark, self.root)))
+
+    def _markers(self, kind: str) -> set[str]:
+        return set(files.list_names(self.spark, f"{self.root}/{kind}"))
+
+    def _folders(self, names: set[str]) -> list[str]:
+        return [f"{self.root}/{name}" for name in sorted(names)]
+
+
+def _number(name: str) -> int:
+    return int(name.split("-")[0])
