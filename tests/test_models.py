@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, column, day, store, table
 from tillcast.functions.errors import rmspe_ratio
-from tillcast.models import early_stopping, stages
+from tillcast.models import early_stopping, multipliers, stages
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import best_round, boost_until_stalled, last_round
 from tillcast.models.ensembles import RoundError, combine, errors_by_round, members
@@ -184,6 +184,13 @@ class TestMultipliers:
         first_day = [("base", 0), ("store", 1), ("weekday", 1), ("week", 1), ("promo", 0)]
         assert (found["base", 0], np.prod([found[level] for level in first_day])) == pytest.approx((200, 100))
 
+    def test_a_refinement_that_cannot_reach_its_tolerance_ends_with_an_error(self, spark, monkeypatch):
+        for name, value in {"DIRECT_PROMO_LEVELS": 1, "TOLERANCE": 0.0, "STALLED_STEPS": 1}.items():
+            monkeypatch.setattr(multipliers, name, value)
+        history = table(spark, "history_days", [day(1, "2021-01-04", 100 + 7 * n, promo=n) for n in range(3)])
+        with pytest.raises(ArithmeticError, match="stopped improving"):
+            fit_multipliers(history)
+
     def test_no_rows_leave_only_an_empty_base(self, spark):
         assert fit_multipliers(table(spark, "history_days", [])).collect() == [("base", 0, 0, None)]
 

@@ -21,13 +21,15 @@ from tillcast.functions.calendar import iso_week, weekday
 from tillcast.layouts import LABEL
 from tillcast.operators.cleaning import selling_days
 from tillcast.operators.joins import join_lookup
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import Workspace, stored
 from tillcast.sources.tables import small_table
 
 SHARED_FACTORS = ("weekday", "week", "promo")
 DIRECT_PROMO_LEVELS = 32
 # The refinement ends when no promo value's rows are off by more than this on average, in log sales.
 TOLERANCE = 1e-9
+# The residual of conjugate gradients may rise for a while, but not for so many steps in a row.
+STALLED_STEPS = 25
 _SCHEMA = "factor string, level_no bigint, n_rows bigint, multiplier double"
 _EFFECTS = "factor string, level_no bigint, n_rows bigint, effect double"
 
@@ -138,21 +140,30 @@ class _DirectSystem:
 
 
 def _rare_promo_effects(system: _DirectSystem, cells: DataFrame, promos: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by each value's rows. The state is a table; only its sums are collected."""
+    """Conjugate gradients, scaled by each value's rows. The state is a table; only its sums are collected.
+
+    Rounding can keep the residual above the tolerance for good, so the job stops if it no longer falls.
+    """
     residual, direction, mean_residual = F.col("residual"), F.col("direction"), F.col("residual") / F.col("n_rows")
-    state = stored(promos.join(system.unexplained(cells), "promo"), "promo-effects")
-    state = state.withColumnRenamed("rest", "residual").withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    size_before = np.inf
-    while True:
-        size, worst = state.agg(F.sum(residual * mean_residual), F.max(F.abs(mean_residual))).first()
-        if worst < TOLERANCE:
-            return state
-        state = state.withColumn("direction", mean_residual + size / size_before * direction)
-        response = system.unexplained(_relabelled(cells, state.select("promo", direction.alias("value")), F.lit(0.0)))
-        state = stored(state.join(response, "promo"), "promo-effects")
-        step, size_before = size / state.agg(F.sum(direction * F.col("rest"))).first()[0], size
-        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("rest")}
-        state = state.withColumns(moved).drop("rest")
+    with Workspace(cells.sparkSession) as workspace:
+        state = stored(promos.join(system.unexplained(cells), "promo"), "promo-effects")
+        state = state.withColumnRenamed("rest", "residual").withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+        sizes = [np.inf]
+        while len(sizes) - np.nanargmin(sizes) <= STALLED_STEPS:
+            size, worst = state.agg(F.sum(residual * mean_residual), F.max(F.abs(mean_residual))).first()
+            if worst < TOLERANCE:
+                return workspace.keep(state)
+            state = state.withColumn("direction", mean_residual + size / sizes[-1] * direction)
+            shifted = _relabelled(cells, state.select("promo", direction.alias("value")), F.lit(0.0))
+            state = stored(state.join(system.unexplained(shifted), "promo"), "promo-effects")
+            workspace.sweep(state)
+            if not (curvature := state.agg(F.sum(direction * F.col("rest"))).first()[0]) > 0:
+                break
+            step = size / curvature
+            moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("rest")}
+            state = state.withColumns(moved).drop("rest")
+            sizes.append(size)
+    raise ArithmeticError(f"the effects of the rare promo values have stopped improving, {worst:.3g} off in log sales")
 
 
 def _relabelled(cells: DataFrame, values: DataFrame, label_sum: Column) -> DataFrame:
