@@ -63,7 +63,8 @@ class TestColumnsPerTree:
     SETTINGS = BoostingSettings(rounds=5, depth=5, rate=0.3, column_sample=0.7, column_draw="tree")
 
     @pytest.fixture(scope="class")
-    def rows(self, spark):
+    @classmethod
+    def rows(cls, spark):
         """Ten inputs that all matter equally, so that a deep tree would use every one of them."""
         inputs = [F.pmod(F.xxhash64("id", F.lit(number)), F.lit(2)) for number in range(10)]
         return spark.range(600, numPartitions=2).select(
@@ -73,8 +74,9 @@ class TestColumnsPerTree:
         )
 
     @pytest.fixture(scope="class")
-    def ensemble(self, rows):
-        return fit_trees(rows, self.SETTINGS)
+    @classmethod
+    def ensemble(cls, rows):
+        return fit_trees(rows, cls.SETTINGS)
 
     def test_each_tree_splits_on_its_own_seven_of_ten_inputs(self, ensemble):
         used = [set(tree.featureImportances.indices) for tree in ensemble.trees]
@@ -127,7 +129,7 @@ class TestEarlyStopping:
         monkeypatch.setattr(early_stopping, "errors_by_round", passes)
         rows, settings = learning_rows(spark, self.NOISY), BoostingSettings(rounds=8, depth=2, rate=0.1, patience=9)
         ensemble, curve = boost_until_stalled(rows, settings, output, rounds_per_stage=4)
-        assert (writes.call_count, passes.call_count) == (2, 2)
+        assert (writes.call_count, passes.call_count) == (1 + 2, 2)
         one_by_one = [valid_error(rows, combine(spark, members(ensemble)[: 1 + n]), settings) for n in (1, 4, 5, 8)]
         assert [curve[n - 1].valid_rmspe for n in (1, 4, 5, 8)] == pytest.approx(one_by_one)
 

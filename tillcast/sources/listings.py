@@ -15,8 +15,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     to the tasks without leaving the JVM. An empty file has the length 0 and no time.
     """
     scan, jvm = spark.read.format("binaryFile").load(path), spark._jvm
-    index = scan._jdf.inputFiles()
-    spread = spark._jsc.parallelize(jvm.java.util.Arrays.asList(index), max(1, ceil(len(index) / NAMES_PER_TASK)))
+    index = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()))
+    spread = spark._jsc.parallelize(index, max(1, ceil(len(index) / NAMES_PER_TASK)))
     uris = spark._jsparkSession.createDataset(spread.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
     names = DataFrame(uris.toDF(), spark).select(F.regexp_replace("value", "^([^/]*:)///", "$1/").alias("file_name"))
     details = scan.select("_metadata.file_path", "length", F.unix_micros("modificationTime"))

@@ -89,7 +89,7 @@ class Workspace:
         read = self._read.union(*map(_folders_read, live))
         for folder in list(self._folders):
             whole = files.qualified(self._spark, folder)
-            if not any(files.is_within(path, whole) for path in read):
+            if not any(path is None or files.is_within(path, whole) for path in read):
                 _remove(self._spark, folder)
                 self._folders.remove(folder)
 
@@ -106,14 +106,15 @@ def releases_scratch(operator: Callable[Arguments, DataFrame]) -> Callable[Argum
     return run
 
 
-def _folders_read(rows: DataFrame) -> Iterator[str]:
-    """The locations of the tables and checkpoints under a plan and its subqueries."""
+def _folders_read(rows: DataFrame) -> Iterator[str | None]:
+    """The locations of the tables and checkpoints under a plan and its subqueries; None for an RDD's unknown ones."""
     spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed()
     listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     for part in (plan, *listed(plan.subqueriesAll())):
         for leaf in listed(part.collectLeaves()):
-            if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
-                yield files.qualified(spark, leaf.rdd().getCheckpointFile().get())
+            if leaf.nodeName() in ("LogicalRDD", "ExternalRDD"):
+                checkpoint = leaf.rdd().getCheckpointFile()
+                yield files.qualified(spark, checkpoint.get()) if checkpoint.isDefined() else None
             elif leaf.nodeName() == "LogicalRelation" and leaf.relation().productPrefix() == "HadoopFsRelation":
                 yield from (path.toString() for path in listed(leaf.relation().location().rootPaths()))
 
