@@ -43,6 +43,11 @@ def combine(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegression
     return GBTRegressionModel(_java_ensemble(spark, trees))
 
 
+def with_predicted_sales(rows: DataFrame, ensemble: GBTRegressionModel, scale: TargetScale) -> DataFrame:
+    """Add the ensemble's `prediction`, and that as `predicted_sales`."""
+    return ensemble.transform(rows).withColumn("predicted_sales", scale.to_sales(F.col("prediction")))
+
+
 def add_output(rows: DataFrame, trees: Sequence[WeightedTree]) -> DataFrame:
     """Add the trees' weighted predictions to the rows' running `output`."""
     if not trees:

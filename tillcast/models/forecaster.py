@@ -13,6 +13,8 @@ from tillcast.exceptions import InputError
 from tillcast.functions.errors import rmspe, rmspe_of_mean
 from tillcast.layouts import ENRICHED_STORES, LABEL, STORE_DAY
 from tillcast.models.boosting import BoostingSettings
+from tillcast.models.ensembles import with_predicted_sales
+from tillcast.models.evaluation import RmspeEvaluator
 from tillcast.models.stages import fit_trees
 from tillcast.operators.cleaning import clean_days
 from tillcast.operators.columns import align_columns, present
@@ -77,8 +79,7 @@ class Forecaster:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_sales` to rows that have their `features` vector."""
-        scored = self.ensemble.transform(rows)
-        return scored.withColumn("predicted_sales", self.settings.scale.to_sales(F.col("prediction")))
+        return with_predicted_sales(rows, self.ensemble, self.settings.scale)
 
     def errors(self) -> list[Column]:
         """Aggregates over predicted rows: their number, the error of the training mean, and the model's."""
@@ -146,7 +147,7 @@ class TrainingSet:
 
     def valid_rmspe(self, forecaster: Forecaster) -> float | None:
         """The percentage error on the validation side."""
-        return forecaster.score(self.rows.where(is_valid())).agg(*forecaster.errors()).first().rmspe
+        return RmspeEvaluator().evaluate(forecaster.score(self.rows.where(is_valid()))) if self.n_valid else None
 
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:

@@ -112,6 +112,13 @@ class CategoryTables:
     def load(cls, spark: SparkSession, path: str) -> "CategoryTables":
         return cls(spark, path, **files.read_json(spark, f"{path}/categories.json"))
 
+    def copy_to(self, path: str) -> None:
+        if files.exists(self.spark, f"{self.path}/lookups"):
+            lookups = self.spark.read.schema(f"{_LOOKUP_SCHEMA}, column_no int").parquet(f"{self.path}/lookups")
+            write_table(lookups, f"{path}/lookups", ["column_no"])
+        summary = files.read_json(self.spark, f"{self.path}/categories.json")
+        files.write_json(self.spark, f"{path}/categories.json", summary)
+
     def lookups(self, *columns: str) -> DataFrame:
         """The saved lookups of the named columns, with each category as text.
 

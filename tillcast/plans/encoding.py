@@ -133,6 +133,14 @@ class FittedEncoding:
         state, tables = files.read_json(spark, f"{path}/encoding.json"), CategoryTables.load(spark, path)
         return cls(EncodingPlan(**state["plan"]), state["widths"], state["vocabularies"], tables, tables)
 
+    def copy_to(self, path: str) -> None:
+        """Write the fitted state to another folder, from which `load` can then read it."""
+        self.tables.copy_to(path)
+        if self.vocabularies is None:
+            write_table(self.indicators(), f"{path}/indicators")
+        spark = self.tables.spark
+        files.write_json(spark, f"{path}/encoding.json", files.read_json(spark, f"{self.tables.path}/encoding.json"))
+
     def indicators(self) -> DataFrame:
         """The `column_name` and `category` of each indicator, and its `code`, counted from 0 within the column."""
         spark, schema = self.tables.spark, "column_name string, category string, code bigint"

@@ -5,7 +5,7 @@ encodings come from that tally. Everything known about a store is then saved in
 plan is a scan, one join and a projection.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -92,6 +92,11 @@ class FeaturePlan:
         tallied, day_fills, stores, _ = _fill_both(history, stores, replace(self, encoding=EncodingPlan()))
         return _enrich(stores, tallied, day_fills)
 
+    def fit_stores(self, history: DataFrame, stores: DataFrame) -> tuple[DataFrame, KeyShares]:
+        """The enriched stores and, from the same pass, the hot ones that a join with them has to spread."""
+        tallied, day_fills, stores, _ = _fill_both(history, stores, replace(self, encoding=EncodingPlan()))
+        return _enrich(stores, tallied, day_fills), _hot_stores(tallied)
+
     def fill_and_join(self, history: DataFrame, stores: DataFrame) -> DataFrame:
         """The filled selling days with their filled stores. The pass for the fill values also finds the hot stores."""
         tallied, day_fills, stores, _ = _fill_both(history, stores, replace(self, encoding=EncodingPlan()))
@@ -125,7 +130,7 @@ class FeaturePlan:
             "store_fills": store_fills,
             "day_inputs": [name for name in history.columns if name in needed or name not in unused],
             "columns": columns,
-            "layout": _layout(columns, encoding),
+            "layout": layout_of(columns, encoding.widths),
             "store_schema": encoded_stores.schema.jsonValue(),
             "hot_stores": hot_stores,
         }
@@ -299,11 +304,12 @@ def _hot_stores(tallied: DataFrame) -> KeyShares:
     return tallied_hot_keys(tallied, ["store_id"])["store_id"]
 
 
-def _layout(columns: Sequence[str], encoding: FittedEncoding) -> list[Feature]:
+def layout_of(columns: Sequence[str], widths: Mapping[str, int]) -> list[Feature]:
+    """A feature table's columns, with `one_hot` as its source columns and their numbers of indicators."""
     layout = []
     for name in columns:
         if name == ONE_HOT:
-            layout += [Feature(column, "indicator", width) for column, width in encoding.widths.items()]
+            layout += [Feature(column, "indicator", width) for column, width in widths.items()]
         else:
             layout.append(Feature(name, "label" if name == LABEL else "number"))
     return layout

@@ -30,7 +30,14 @@ class FeatureMatrix:
 
     @classmethod
     def fit(cls, table: DataFrame, layout: list[Feature], path: str) -> "FeatureMatrix":
-        """Fit on the training table and save at `path`. The label and text columns are not inputs."""
+        """Fit on the training table and save at `path`."""
+        matrix = cls.of(table, layout)
+        matrix.save(table.sparkSession, path)
+        return matrix
+
+    @classmethod
+    def of(cls, table: DataFrame, layout: list[Feature]) -> "FeatureMatrix":
+        """The inputs of a training table. The label and text columns are none."""
         numbers = [
             feature.name
             for feature in layout
@@ -40,15 +47,16 @@ class FeatureMatrix:
         inputs = [feature for feature in layout if feature.kind == "indicator" or feature.name in numbers]
         means = table.agg(F.array(*[F.coalesce(F.avg(_finite(name)), F.lit(0.0)) for name in numbers])).first()[0]
         n_indicators = sum(feature.width for feature in inputs) - len(numbers)
-        matrix = cls(inputs, dict(zip(numbers, means)), n_indicators > MAX_INLINE_INDICATORS)
-        files.write_json(table.sparkSession, f"{path}/matrix.json", asdict(matrix))
-        return matrix
+        return cls(inputs, dict(zip(numbers, means)), n_indicators > MAX_INLINE_INDICATORS)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureMatrix":
         state = files.read_json(spark, f"{path}/matrix.json")
         return cls([Feature(*feature) for feature in state["inputs"]], state["means"], state["is_sparse"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_json(spark, f"{path}/matrix.json", asdict(self))
+
     @property
     def size(self) -> int:
         return sum(feature.width for feature in self.inputs)

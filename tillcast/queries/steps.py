@@ -5,6 +5,7 @@ The jobs fuse these steps. Run one alone to see what it does to the rows when a
 
 from dataclasses import asdict, replace
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from tillcast.functions.sales import holiday_code, is_selling
 from tillcast.functions.scales import TARGET_SCALES
 from tillcast.jobs.train import TrainingRun
 from tillcast.layouts import LABEL, STORE_DAY
+from tillcast.ml import CategoryEncoder, DayCleaner, GapFiller
 from tillcast.models.boosting import EARLY_STOPPING, LOG_TARGET_BY_TREE, PLAIN_TARGET
 from tillcast.models.forecaster import load_forecaster
 from tillcast.operators.calendar import CALENDAR_FEATURES, with_calendar_features
 from tillcast.operators.cleaning import clean_days, complete_rows, selling_days
 from tillcast.operators.columns import align_columns
-from tillcast.operators.fills import DAY_FILLS, STORE_FILLS, FillRules, apply_fills, fill_gaps, fit_fills
+from tillcast.operators.fills import DAY_FILLS, STORE_FILLS, FillRules, fill_gaps
 from tillcast.operators.footfall import footfall_tally, known_footfall
 from tillcast.operators.joins import join_stores
 from tillcast.plans.encoding import EncodingPlan
@@ -81,7 +83,8 @@ def impute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned days filled with the history's means and modes; rules for absent columns are skipped."""
     history, planned = read_tables(spark, data_dir, "history_days", "planned_days")
-    return apply_fills(clean_days(planned), fit_fills(clean_days(history), DAY_FILLS))
+    filler = GapFiller(meanCols=DAY_FILLS.mean, modeCols=DAY_FILLS.mode)
+    return Pipeline(stages=[DayCleaner(), filler]).fit(history).transform(planned)
 
 
 def join_sales_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +168,11 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfilled holdout under the default encoding plan: four one-hot columns and the store's frequency."""
-    return encode_holdout(spark, data_dir, DEFAULT_ENCODING)
+    history, holdout, stores = read_tables(spark, data_dir, "history_days", "holdout_days", "stores")
+    folder = new_folder(spark, "encoding-pipeline")
+    Pipeline(stages=[DayCleaner(), CategoryEncoder.of(DEFAULT_ENCODING)]).fit(join_stores(history, stores)).save(folder)
+    encoded = PipelineModel.load(folder).transform(join_stores(holdout, stores))
+    return encoded.select(*STORE_DAY, LABEL, *DEFAULT_ENCODING.outputs)
 
 
 def persist_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
