@@ -22,6 +22,13 @@ def docs(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, rows, "doc_id long, text string").coalesce(3)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of id, vector and label, beside columns whose names the vector operators use for their own."""
+    table = small_table(spark, rows, "vec_id long, embedding array<float>, label int").coalesce(3)
+    clashing = "shard block task node score rank is_anchor code error label_error group row a.b".split()
+    return table.withColumns({name: F.lit("kept") for name in clashing})
+
+
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.withColumns({name: F.lit("kept") for name in (*WORKING_NAMES, *more)})
 
@@ -48,11 +55,15 @@ def as_if_large(spark: SparkSession):
         yield
 
 
-def assert_matches_its_sql(query, spark: SparkSession, data_dir: str) -> None:
+def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
+        for name in ("documents", "embeddings", "pages"):
             database.read_parquet(table_path(data_dir, name)).create_view(name)
-        assert_same_rows(query(spark, data_dir), pa.table(database.sql(queries.reference_sql(query.__name__))))
+        return pa.table(database.sql(sql))
+
+
+def assert_matches_its_sql(query, spark: SparkSession, data_dir: str) -> None:
+    assert_same_rows(query(spark, data_dir), run_corpus_sql(queries.reference_sql(query.__name__), data_dir))
 
 
 def unordered(rows: Iterable[tuple]) -> list[tuple]:

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from tillcast.llm.decontamination import flag_contaminated
 from tillcast.llm.documents import limit_arrow_batches
 from tillcast.llm.embedding_dedup import embedding_classes
+from tillcast.llm.hard_negatives import mine_hard_negatives
 from tillcast.llm.jaccard_join import near_duplicate_classes
 from tillcast.llm.language_id import fit_language_models, identify_languages
 from tillcast.llm.line_dedup import remove_repeated_lines
+from tillcast.llm.neighbours import nearest_neighbours
 from tillcast.llm.packing import pack_examples
 from tillcast.llm.pii import bootstrap_span_model, find_personal_data
 from tillcast.llm.pii_patterns import PATTERN_KINDS
 from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.tokens import Vocabulary
+from tillcast.llm.vector_codes import compress, fit_codebooks, with_label_error
 from tillcast.llm.warc import read_captures, resolve_revisits, write_deduplicated
-from tillcast.sources.scratch import new_folder
+from tillcast.sources.scratch import new_folder, stored
 from tillcast.sources.tables import read_table
 
 
@@ -97,6 +100,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding and each of its five best positives, ten negatives at 30% to 90% of that score."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes, its squared error and that of its label, and the checksum of the codebooks."""
+    vectors = _open(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    coded = stored(compress(vectors, codebooks).select("vec_id", "label", "code", "error"), "vector-codes")
+    code, checksum = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.sha256).alias("codebooks_sha256")
+    return with_label_error(coded).select("vec_id", code, "error", "label_error", checksum)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others by Euclidean distance."""
+    vectors = _open(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The lower-case BPE with word ends, from the given folder or the one that `TOKENIZER_DIR` names."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
