@@ -62,6 +62,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:

@@ -37,9 +37,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillcast/{purpose}-{uuid.uuid4().hex}"
 
 
-def working_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that an open `Workspace` removes at its end, unless a kept result reads it."""
-    return _noted(new_folder(spark, purpose))
+def working_folder(spark: SparkSession, purpose: str, beside: str | None = None) -> str:
+    """A new folder that an open `Workspace` removes at its end, unless a kept result reads it.
+
+    Files that are to be moved into an output folder have to be written on its file system, `beside` its content.
+    """
+    return _noted(f"{beside}/_{purpose}-{uuid.uuid4().hex}" if beside else new_folder(spark, purpose))
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
