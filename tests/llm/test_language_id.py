@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import docs, with_clashing_columns
+from tests.support import assert_same_rows, plan_of
 from tillcast.llm import language_id
 from tillcast.llm.language_id import fit_language_models, identify_languages
 from tillcast.llm.queries import document_languages
@@ -53,7 +54,7 @@ def models(spark):
 def test_code_lengths_are_those_of_a_coder_that_goes_byte_by_byte(models, monkeypatch):
     chance = random.Random(1)
     texts = ["the other fox", "", "über den hund", *["".join(chance.choices("the dünл\x00", k=n)) for n in (1, 9, 200)]]
-    training = {lang: text for _, text, lang in TRAINING}
+    training, models = {lang: text for _, text, lang in TRAINING}, models.group("a", "z")
     expected = [[bits_by_brute_force(training[lang], text, 4) for lang in models.languages] for text in texts]
     monkeypatch.setattr(language_id, "SLICE_BYTES", 17)
     assert models.languages == ("de", "en", "ru")
@@ -63,7 +64,8 @@ def test_code_lengths_are_those_of_a_coder_that_goes_byte_by_byte(models, monkey
 @pytest.mark.parametrize("context", [b"the ", b"xthe", b"qqqq"])
 def test_the_chances_of_all_bytes_add_up_to_one(models, context):
     grams = int.from_bytes(context, "little") + (np.arange(256) << 32)
-    assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in models.trees] == pytest.approx([1, 1, 1])
+    trees = models.group("a", "z").trees
+    assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in trees] == pytest.approx([1, 1, 1])
 
 
 def test_held_out_documents_are_identified(spark, data_dir):
@@ -87,14 +89,41 @@ def test_odd_rows(spark, models):
 def test_a_text_in_an_unknown_script_gets_the_nearest_language_but_no_confidence(spark, models):
     texts = ["η αλεπού πηδά πάνω από τον σκύλο " * 5, "狐狸跳过了那只狗。" * 10, "the dog and the fox 狐狸 " * 10]
     found = sorted(identify_languages(docs(spark, enumerate(texts)), models).collect())
-    assert {row.lang_pred for row in found} <= set(models.languages)
+    assert {row.lang_pred for row in found} <= {"de", "en", "ru"}
     assert [row.score for row in found] == pytest.approx([0, 0, 1], abs=0.01)
 
 
-def test_a_tie_goes_to_the_first_language_and_the_models_keep_their_bound(spark):
-    tied = fit_language_models(labelled(spark, [(1, "aaaaaaaaab", "y"), (2, "aaaaaaaaab", "x")]), max_grams=2)
-    assert [len(tree.levels[0].grams) for tree in tied.trees] == [1, 1]
-    assert identify_languages(docs(spark, [(1, "ab")]), tied)["lang_pred", "score"].first() == ("x", 0.5)
+@pytest.mark.parametrize("grams_per_group", [1, 1000])
+def test_a_tie_goes_to_the_first_language(spark, grams_per_group):
+    tied = fit_language_models(labelled(spark, [(1, "aaaaaaaaab", "y"), (2, "aaaaaaaaab", "x")]))
+    found = identify_languages(docs(spark, [(1, "ab")]), tied, grams_per_group)
+    assert found["lang_pred", "score"].first() == ("x", 0.5)
+
+
+def test_scoring_in_groups_changes_no_result(spark, models):
+    texts = [None, "", "12", "the dog", "der hund", "den", "лиса the", "狐狸" * 20]
+    table = with_clashing_columns(docs(spark, [(doc_id, text) for text in texts for doc_id in (None, 1, 1)]), "winners")
+    at_once = identify_languages(table, models)
+    assert plan_of(at_once.where("score > 0.5")).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(at_once)
+    assert len(models.group_ranges(1)) == 3
+    assert_same_rows(identify_languages(table, models, grams_per_group=1), at_once)
+
+
+def test_a_language_is_coded_alike_beside_millions_of_other_grams(spark, models):
+    letters = np.random.default_rng(0).integers(33, 127, (3, 800_000), np.uint8)
+    noise = [(10 + n, row.tobytes().decode(), f"noise {n}") for n, row in enumerate(letters)]
+    crowded, texts = fit_language_models(labelled(spark, TRAINING + noise)), ["the lazy fox", noise[2][1][:999]]
+    assert crowded.counts.count() > 2_000_000
+    alone, beside = (each.group("en", "en").code_lengths(pa.array(texts)) for each in (models, crowded))
+    assert np.array_equal(alone, beside)
+    found = identify_languages(docs(spark, enumerate(texts)), crowded)
+    assert sorted(found["doc_id", "lang_pred"].collect()) == [(0, "en"), (1, "noise 2")]
+
+
+def test_the_sample_of_a_language_is_bounded_but_never_empty(spark):
+    rows = [*[(n, "0123456789", "many") for n in range(3000)], (0, "x" * 9000, "long")]
+    counts = fit_language_models(labelled(spark, rows), bytes_per_language=3000).counts
+    assert dict(counts.groupBy("lang").sum("n").collect()) == {"many": pytest.approx(3000, rel=0.2), "long": 9000}
 
 
 def test_no_rows(spark, models):

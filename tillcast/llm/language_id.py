@@ -9,14 +9,17 @@ A gram is a context and the byte after it, held as a number with the oldest byte
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import SLICE_BYTES, eight_bytes_at, find, padded_bytes, text_slices
+from tillcast.llm.documents import DOCUMENT, as_lookup, broadcast_if_small, keyed_texts, with_findings
+from tillcast.sources.scratch import Workspace, releases_scratch, stored
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -24,6 +27,9 @@ MAX_ORDER = 6
 UNKNOWN_FLAG_BITS = 64
 # No real gram, of at most seven bytes, has this value. It stands at the padding between texts and costs nothing.
 NO_GRAM = 1 << 62
+# The trees that a task holds at a time, at some tens of bytes a gram. No result depends on this.
+GRAMS_PER_GROUP = 1_000_000
+_WINNER = "struct<cost: double, lang: string, bits: double, odds: double>"
 
 
 @dataclass(frozen=True)
@@ -84,8 +90,8 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModels:
-    """One context tree per language in alphabetical order, and each language's share of the documents."""
+class LanguageGroup:
+    """The context trees of some languages in alphabetical order, and each language's share of the documents."""
 
     order: int
     languages: tuple[str, ...]
@@ -104,94 +110,127 @@ class LanguageModels:
                 bits[first_text : first_text + len(starts), language] += np.add.reduceat(lengths[places], starts)
         return bits
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        if self.trees and has_letter.any():
-            texts = texts.filter(has_letter)
-            bits = self.code_lengths(texts)
-            costs = bits - np.log2(self.shares)
-            best = costs.argmin(axis=1)
-            names[has_letter] = np.array(self.languages, object)[best]
-            n_bytes = pc.binary_length(texts).to_numpy().astype(float)
-            rivals = np.column_stack([costs, UNKNOWN_FLAG_BITS + 8 * n_bytes])
-            weights = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
-            scores[has_letter] = weights[np.arange(len(best)), best] / weights.sum(axis=1)
-            rates[has_letter] = bits[np.arange(len(best)), best] / n_bytes
-        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, from_pandas=True)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+    def winners(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's least `cost`, that `lang`, its `bits`, and the `odds` of the whole group against it alone."""
+        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
+        bits = self.code_lengths(pc.if_else(has_letter, texts, ""))
+        costs = bits - np.log2(self.shares)
+        best = np.arange(len(texts)), costs.argmin(axis=1)
+        odds = np.exp2(costs[best][:, None] - costs).sum(axis=1)
+        columns = [costs[best], pa.array(self.languages).take(best[1]), bits[best], odds]
+        return pa.StructArray.from_arrays(columns, ["cost", "lang", "bits", "odds"], mask=pc.invert(has_letter))
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """Two tables: every `gram` of each `lang` with its count `n`, and each language's `n_grams` and `share`."""
+
+    order: int
+    counts: DataFrame
+    languages: DataFrame
+
+    def group_ranges(self, grams_per_group: int) -> list[tuple[str, str]]:
+        """The first and last language of each group. One that exceeds the size by itself is a group of its own."""
+        bounds, room = [], 0
+        for lang, n_grams in self.languages.select("lang", "n_grams").orderBy("lang").toLocalIterator():
+            if n_grams > room:
+                bounds.append((lang, lang))
+                room = grams_per_group
+            bounds[-1], room = (bounds[-1][0], lang), room - n_grams
+        return bounds
+
+    def group(self, first: str, last: str) -> LanguageGroup:
+        is_member = F.col("lang").between(first, last)
+        names, sizes, shares = zip(*sorted(self.languages.where(is_member)["lang", "n_grams", "share"].collect()))
+        counted = self.counts.where(is_member).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+        grams, counts = (np.split(counted[name].to_numpy(), np.cumsum(sizes)[:-1]) for name in ("gram", "n"))
+        trees = tuple(ContextTree.from_counts(*own, self.order) for own in zip(grams, counts))
+        return LanguageGroup(self.order, names, shares, trees)
 
 
 def fit_language_models(
-    labelled: DataFrame, order: int = 4, docs_per_language: int = 20_000, max_grams: int = 1_000_000
+    labelled: DataFrame, order: int = 4, docs_per_language: int = 20_000, bytes_per_language: int = 64 << 20
 ) -> LanguageModels:
-    """Count the byte grams of the lower-cased `text` by `lang`, and freeze them into context trees.
+    """Count the byte grams of the lower-cased `text` by `lang`. Every gram is kept, whatever other languages there are.
 
-    Of a language with more than `docs_per_language` documents, about that many are drawn by a hash of id and
-    text, and read whole. The `max_grams` grams that are most frequent within their language are kept, which
-    bounds what the models take in every task. Rows without a language or a text teach nothing; with no others,
-    the models know no language.
+    Only the labelled rows are bounded. Of a language with more than `docs_per_language` documents or
+    `bytes_per_language` of text, about that much is drawn by a hash of id and text, and each drawn text is read whole.
+    Rows without a language or a text teach nothing; with no others, the models know no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 8 * SLICE_BYTES):
-            for language in rows["language"].unique():
-                for grams, _, _ in _gram_runs(rows["text"].filter(pc.equal(rows["language"], language)), order):
+            for lang in rows["lang"].unique():
+                for grams, _, _ in _gram_runs(rows["text"].filter(pc.equal(rows["lang"], lang)), order):
                     grams, counts = np.unique(grams[grams != NO_GRAM], return_counts=True)
-                    yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
-
-    labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
-    n_docs = dict(sorted(labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()))
-    if not n_docs:
-        return LanguageModels(order, (), (), ())
-    names, sizes = list(n_docs), list(n_docs.values())
-    size = F.get(F.lit(sizes), F.col("language"))
-    counted = (
-        labelled.withColumn("language", (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int"))
-        .where(F.pmod(F.xxhash64("doc_id", "text"), size) < docs_per_language)
-        .select("language", "text")
-        .mapInArrow(count_grams, "language int, gram long, n long")
-        .groupBy("language", "gram")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc(F.col("n") / F.least(size, F.lit(docs_per_language))), "language", "gram")
-        .limit(max_grams)
-        .toArrow()
-        .sort_by("gram")
-    )
-    owners, grams, counts = (column.to_numpy() for column in counted.columns)
-    learned = np.unique(owners)
-    return LanguageModels(
-        order,
-        tuple(names[language] for language in learned),
-        tuple(sizes[language] / sum(sizes) for language in learned),
-        tuple(ContextTree.from_counts(grams[owners == own], counts[owners == own], order) for own in learned),
-    )
-
-
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+
+    text, name_bytes = F.col("text").cast("string"), F.octet_length("lang")
+    draw = F.pmod(F.xxhash64("doc_id", text), 1 << 53) / (1 << 53)
+    labelled = labelled.select(text, F.col("lang").cast("string"), draw.alias("draw")).dropna().where(text != "")
+    rate = F.least(docs_per_language / F.count("*"), bytes_per_language / F.sum(F.octet_length(text)))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_docs"), F.greatest(rate, F.min("draw")).alias("rate"))
+    with Workspace(labelled.sparkSession) as workspace:
+        sizes = stored(sizes, "language-sizes")
+        drawn = labelled.join(broadcast_if_small(sizes, name_bytes), "lang").where(F.col("draw") <= F.col("rate"))
+        grams = drawn.select("lang", "text").mapInArrow(count_grams, "lang string, gram long, n long")
+        counts = stored(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+        languages = counts.groupBy("lang").agg(F.count("*").alias("n_grams")).join(sizes, "lang")
+        share = F.col("n_docs") / sizes.agg(F.sum("n_docs")).scalar()
+        languages = stored(languages.select("lang", "n_grams", share.alias("share")), "languages")
+        return LanguageModels(order, workspace.keep(counts), workspace.keep(languages))
+
+
+@releases_scratch
+def identify_languages(docs: DataFrame, models: LanguageModels, grams_per_group: int = GRAMS_PER_GROUP) -> DataFrame:
     """Add `lang_pred`, its posterior probability `score`, and the `bits_per_byte` of the text in that language.
 
     The languages compete with plain bytes as well as with each other. A text that none of them can compress, such as
     one in an unknown script, still gets the nearest language, but a score near 0.
 
-    Only `text` is read, every byte of it, and nothing is shuffled. A text that is null or has no letter gets `und`,
-    a score of 0 and no rate, as do all texts if the models know no language. A tie goes to the language that comes
-    first in the alphabet. Every row gets its own result, whatever its id.
+    Only `text` decides, every byte of it. While all trees fit into one group, nothing is shuffled; each further group
+    is one more scan, whose winners are joined back. A text that is null or has no letter gets `und`, a score of 0 and
+    no rate, as do all texts if the models know no language. A tie goes to the language that comes first in the
+    alphabet. Every row gets its own result, whatever its id.
     """
-
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    text, winners = F.col("text").cast("string"), F.array().cast(f"array<{_WINNER}>")
+    if bounds := models.group_ranges(grams_per_group):
+        winners = F.array_compact(F.array(_winner(models.group(*bounds[0]), text)))
+    if len(bounds) > 1:
+        found = reduce(DataFrame.union, [_stored_winners(docs, models.group(*own)) for own in bounds[1:]])
+        found = found.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("winner")).alias("winners"))
+        found = as_lookup(found, "group-winners", 64 * F.size("winners"))
+        docs, winners = with_findings(docs, found, lang_pred=F.col("found.winners")), F.concat(winners, "lang_pred")
+
+    best, n_bytes = F.array_min("lang_pred"), F.octet_length(text).cast("double")
+    unknown = F.pow(2, best["cost"] - UNKNOWN_FLAG_BITS - 8 * n_bytes)
+    odds = F.aggregate("lang_pred", unknown, lambda so_far, one: so_far + one.odds * F.pow(2, best["cost"] - one.cost))
+    results = {
+        "lang_pred": F.coalesce(best["lang"], F.lit(UNDETERMINED)),
+        "score": F.coalesce(1 / odds, F.lit(0.0)),
+        "bits_per_byte": best["bits"] / F.nullifzero(n_bytes),
+    }
+    # Each step goes by the name of a result, so that no other column of the input is lost to it.
+    together = F.struct(*[value.alias(name) for name, value in results.items()])
+    decided = docs.withColumn("lang_pred", winners).withColumn("lang_pred", together)
+    return decided.withColumns({name: F.col("lang_pred")[name] for name in results})
+
+
+def _stored_winners(docs: DataFrame, group: LanguageGroup) -> DataFrame:
+    found = keyed_texts(docs).select(*DOCUMENT, _winner(group, F.col("text")).alias("winner"))
+    return stored(found.groupBy(*DOCUMENT).agg(F.min("winner").alias("winner")), "winners")
+
+
+def _winner(group: LanguageGroup, text: Column) -> Column:
+    @F.arrow_udf(_WINNER)
     def predict(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})], 4 * SLICE_BYTES)
-        return pa.concat_arrays([models.predict(rows["text"]) for rows in slices])
+        return pa.concat_arrays([group.winners(rows["text"]) for rows in slices])
 
     # Otherwise a filter on the result would be pushed below this step, and every text would be coded twice.
-    once = predict.asNondeterministic()
-    return docs.withColumn("lang_pred", once(F.col("text").cast("string"))).withColumns(
-        {name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "bits_per_byte")}
-    )
+    return predict.asNondeterministic()(text)
 
 
 def _first_bytes(grams: np.ndarray, n_bytes: int) -> np.ndarray:
