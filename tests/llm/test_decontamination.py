@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.corpora import as_if_large, docs, unordered, with_clashing_columns
-from tillcast.llm.decontamination import flag_contaminated
+from tillcast.llm import bloom
+from tillcast.llm.decontamination import find_benchmark_matches, flag_contaminated
 from tillcast.llm.queries import contaminated_documents
 from tillcast.sources.tables import read_tables, small_table
 
@@ -17,6 +19,13 @@ WALK = (
 QUESTION = WALK.format("Tom", "Mia", 3, 5, "miles")
 SEQUENCE = "Continue 1 1 2 3 5 8 13 21 34 55 89 144 233"
 ITEMS = [(1, QUESTION), (2, "what is the boiling point of water?"), (3, SEQUENCE), (4, "yes or no"), (5, None), (6, "")]
+APPLES = "{0} buys {2} apples and gives {3} to {1}. How many apples does {0} have left for the pie?"
+ITEMS += [
+    (7, APPLES.format("Tom", "Mia", 5, 2)),
+    (8, "the bill rose by a tenth when the waiter saw who had come in"),
+    (9, "Define mitochondrial heteroplasmy briefly"),
+]
+INSTRUCTION = "read the following passage with care and then answer the question below in one sentence"
 # Each text with the items that it holds, and whether their slots have been changed.
 CASES = {
     "verbatim": (f"Exercise Sheet\n{QUESTION} Good luck.", [1], False),
@@ -35,6 +44,11 @@ CASES = {
     ),
     "slots of other types": (WALK.format(7, 9, "Tom", "Mia", "apples"), [], False),
     "other numbers": ("Continue 9 8 7 6 5 4 3 2 1 0 10 11 12 13", [], False),
+    "names that are words": (APPLES.format("Bill", "Rose", 7, 3), [7], True),
+    "numbers of two words": (APPLES.format("Ann", "Bob", "twenty five", "twenty-one"), [7], True),
+    "new names in lower case": (APPLES.format("ann", "mary jo", 7, 3).lower(), [7], True),
+    "a very short item": ("first define mitochondrial heteroplasmy briefly and go on", [9], False),
+    "its other words": ("they discuss mitochondrial heteroplasmy briefly", [], False),
     "a common phrase": ("on the way home she asked yes or no, and how far does it go", [], False),
 }
 
@@ -66,6 +80,100 @@ def test_the_query_finds_exactly_the_documents_that_quote_an_item(spark, data_di
     assert dict(contaminated_documents(spark, data_dir)["doc_id", "item_ids"].collect()) == expected
 
 
+def test_boilerplate_and_frequent_phrases_flag_nothing(spark):
+    chance = random.Random(5)
+    own = [" ".join(chance.choices(PLAIN_WORDS, k=10)) for _ in range(500)]
+    items = [*enumerate(f"{INSTRUCTION} {text}" for text in own), (500, INSTRUCTION[:-9]), (501, "none of the above")]
+    cases = {f"we {INSTRUCTION[5:]} about cats": [], f"{INSTRUCTION} {own[7]}": [7, 500], f"so {own[8]}": [8]}
+    cases |= {f"none of the above {text[:12]}": [] for text in own[:20]}
+    found = flag_contaminated(docs(spark, enumerate(cases)), benchmark(spark, items)).collect()
+    assert {row.text: row.item_ids for row in found} == cases
+    assert all(row.common_item_ids == [501] * row.text.startswith("none") for row in found)
+
+
+PLAIN_WORDS = [first + second for first in ("ba", "ko", "lu", "ri", "su") for second in ("dor", "fen", "mik", "vat")]
+FILLERS = {
+    "name": ["Tom", "Mia", "Bador", "Anna Lena", "Jean Luc Roy"],
+    "number": ["3", "12.5", "seven", "twenty five", "2 million"],
+    "unit": ["km", "feet", "hours"],
+}
+
+
+def readings(window: list, tokens: list, at: int, step: int = 0):
+    """Every way to read the (kind, text) tokens from `at` on as the window, as the value found for each position."""
+    if step == len(window):
+        yield []
+        return
+    (kind, text), is_edge = window[step], step in (0, len(window) - 1)
+    for end in range(at + 1, min(at + (3 if kind == "name" and not is_edge else 1), len(tokens)) + 1):
+        found_kind, found = tokens[end - 1]
+        if found_kind != kind.replace("name", "word") or kind == "word" and found != text:
+            break
+        known = None if kind == "name" and is_edge else found
+        yield from ([known, *rest] for rest in readings(window, tokens, end, step + 1))
+
+
+def by_brute_force(item: list, doc: list) -> tuple[int, int] | None:
+    """The matched tokens and the changed slots, if the document holds the item."""
+    item = [(kind, text.lower().split()[-1] if kind == "name" else text) for kind, text in item]
+    spread = ([("word", word) for word in part[1].lower().split()] if part[0] == "name" else [part] for part in doc)
+    tokens, hits = [token for own in spread for token in own], []
+    for at, (kind, text) in enumerate(tokens):
+        tokens[at] = "word" if kind == "unit" and tokens[at - 1][0] != "number" else kind, text
+    for start in range(len(item) - 7):
+        for at in range(len(tokens)):
+            hits += [(at - start, start, found) for found in readings(item[start : start + 8], tokens, at)]
+    alignments, changed, last_shift = [], {}, -999
+    for shift, start, found in sorted(hits, key=lambda hit: hit[0]):
+        alignments += [defaultdict(Counter)] * (shift - last_shift >= 3)
+        last_shift = shift
+        for position, value in enumerate(found, start):
+            alignments[-1][position].update([value] * (value is not None))
+    for votes in alignments:
+        chosen = {at: max(own, key=lambda v: (v == item[at][1], own[v]), default=None) for at, own in votes.items()}
+        forwards, backwards, tests = {}, {}, []
+        for at in sorted(at for at in chosen if chosen[at] and item[at][0] != "word"):
+            original, found = item[at], (item[at][0], chosen[at])
+            known = [forwards[original] == found] if original in forwards else []
+            known += [backwards[found] == original] if found in backwards and found[0] != "number" else []
+            tests += [all(known)] * bool(known)
+            forwards[original], backwards[found] = found, original
+        if 5 * sum(tests) >= 3 * len(tests):
+            changed |= {at: changed.get(at, True) and found not in (None, item[at][1]) for at, found in chosen.items()}
+    if len(changed) >= 12 or 5 * len(changed) >= 4 * len(item):
+        return len(changed), sum(changed.values())
+
+
+def test_random_reparameterisations_equal_a_brute_force_matcher_also_with_full_filters(spark, monkeypatch):
+    def plain(n: int) -> list:
+        return [("word", word) for word in chance.sample(PLAIN_WORDS[1:], n)]
+
+    def question() -> list:
+        kinds = chance.choices([["name"], ["name"], ["number"], ["number", "unit"]], k=chance.randint(2, 7))
+        return [part for own in kinds for part in [*[(k, chance.choice(FILLERS[k][:3])) for k in own], *plain(3)]]
+
+    def copy_of(item: list) -> list:
+        new = {part: (part[0], chance.choice(FILLERS[part[0]])) for part in item if part[0] != "word"}
+        carelessness = chance.choice([0, 0, 0.5])
+        parts = [part if chance.random() < carelessness else new.get(part, part) for part in item]
+        return parts[chance.choice([0, 0, 5]) : chance.choice([99, 99, 15])]
+
+    def spelled(parts: list) -> str:
+        return " ".join(text for _, text in parts)
+
+    chance = random.Random(6)
+    items = [question() for _ in range(12)]
+    corpus = [[part for item in chance.choices(items, k=2) for part in plain(4) + copy_of(item)] for _ in range(60)]
+    texts = [chance.choice([str, str.lower, str.upper])(spelled(doc)) for doc in corpus]
+    judged = {(d, i): by_brute_force(item, doc) for d, doc in enumerate(corpus) for i, item in enumerate(items)}
+    monkeypatch.setattr(bloom, "MAX_BITS", 1 << 13)
+    monkeypatch.setattr(bloom, "MAX_KEYS", 1 << 10)
+    found = find_benchmark_matches(docs(spark, enumerate(texts)), benchmark(spark, enumerate(map(spelled, items))))
+    expected = [(*pair, *result) for pair, result in judged.items() if result]
+    assert 50 < len(expected) < 110
+    assert sorted(found["doc_id", "item_id", "n_matched", "n_changed_slots"].collect()) == expected
+
+
 def test_odd_rows(spark):
     long = " ".join(random.Random(1).choices(["some", "Other", "words", "12"], k=300_000)) + " so " + QUESTION
     rows = [(1, None), (2, ""), (None, QUESTION), (3, QUESTION), (3, QUESTION), (3, "clean"), (4, long), (5, SEQUENCE)]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 BITS_PER_KEY = 256
 MAX_BITS = 1 << 28
+# With so many keys, a filter of the largest size errs about once in twenty times.
+MAX_KEYS = MAX_BITS // 8
 
 
 @dataclass(frozen=True)

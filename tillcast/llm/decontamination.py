@@ -2,175 +2,240 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import SLICE_BYTES, Ragged, offsets_of, ranges, text_slices
-from tillcast.llm.bloom import BloomFilter, build_bloom_filter
+from tillcast.llm import bloom
+from tillcast.llm.arrays import Ragged, offsets_of, text_slices
 from tillcast.llm.documents import DOCUMENT, as_lookup, broadcast_if_small, keyed_texts, total, with_findings
-from tillcast.llm.templates import KIND_BITS, NUMBER, WORD, Canonicaliser, Tokens, template_windows
-from tillcast.sources.scratch import stored
-
-ITEM = ["item_id", "item_hash", "item_tokens"]
-_WINDOWS = "doc_id long, text_hash long, n_tokens long, window long, start long, values array<long>"
+from tillcast.llm.templates import (
+    KIND_BITS,
+    MAX_NAME_WORDS,
+    NAME,
+    NUMBER,
+    WORD,
+    Canonicaliser,
+    ItemWindows,
+    matching_windows,
+)
+from tillcast.sources.scratch import releases_scratch, stored
+
+# Both are structs, so that they join also where an id is null.
+_PAIR = ["doc", "item"]
+_HITS = "doc_id long, text_hash long, window long, start long, values array<long>"
+_ITEM_WINDOWS = (
+    "item_id long, text_hash long, n_characters int, n_tokens long, template long, window long, item_start long, "
+    "item_values array<long>, is_literal boolean, path array<long>"
+)
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document counts as holding an item.
 
-    Windows have `window_tokens` tokens. A shorter item is one window, and one of under `min_item_tokens` is too
-    common a phrase to be evidence. Consistent matches must cover `enough_tokens` tokens of the item, or
-    `enough_share` of them.
+    Windows have `window_tokens` tokens, and a shorter item is one window. A window that the items of more than
+    `max_sharing` different templates have is boilerplate, such as an instruction; the tokens outside all of those are
+    an item's own. Consistent matches must cover the whole item, or `enough_tokens` of its own, or `enough_share` of
+    its own and with them a window's worth or the same share of all.
+
+    An item of under `min_template_tokens` is matched word for word. It is a common phrase, which is reported but
+    contaminates nothing, if it has under `min_characters`, or if over `common_texts` different texts and over
+    `common_share` of the rows hold it.
     """
 
     window_tokens: int = 8
-    min_item_tokens: int = 5
+    max_sharing: int = 8
     enough_tokens: int = 12
     enough_share: float = 0.8
     min_consistency: float = 0.6
+    min_template_tokens: int = 5
+    min_characters: int = 12
+    common_texts: int = 10
+    common_share: float = 0.001
 
     def __post_init__(self):
-        if not 1 <= self.min_item_tokens <= self.window_tokens:
-            raise ValueError("min_item_tokens must be between 1 and window_tokens")
+        if not 1 <= self.min_template_tokens <= self.window_tokens:
+            raise ValueError("min_template_tokens must be between 1 and window_tokens")
 
 
+@releases_scratch
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """Add `contaminated`, the sorted `item_ids` found, their `max_coverage`, and whether any is `reparameterised`.
 
-    A null or empty text is clean, and so is every text if the benchmark is empty. Each row is judged by its own
-    text, also with a null or repeated id. Items that are null or too short match nothing; a repeated one counts
+    Items that are only common phrases are listed apart, in `common_item_ids`. Texts and items are read whole, however
+    long. A null or empty text is clean, and so is every text if the benchmark is empty. Each row is judged by its own
+    text, also with a null or repeated id. An item without a word or number matches nothing, a repeated one counts
     once, and one without an id flags documents without being listed.
     """
+    is_leak = ~F.col("is_common")
     findings = (
         find_benchmark_matches(docs, benchmark, rule)
         .groupBy(*DOCUMENT)
         .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("coverage").alias("max_coverage"),
+            F.sort_array(F.collect_set(F.when(is_leak, F.col("item_id")))).alias("item_ids"),
+            F.sort_array(F.collect_set(F.when(~is_leak, F.col("item_id")))).alias("common_item_ids"),
+            F.max(F.when(is_leak, F.col("coverage"))).alias("max_coverage"),
             F.max(F.col("n_changed_slots") > 0).alias("reparameterised"),
         )
     )
     return with_findings(
         docs,
-        as_lookup(findings, "contaminated", 8 * F.size("item_ids")),
-        contaminated=F.col("found.item_ids").isNotNull(),
+        as_lookup(findings, "contaminated", 8 * (F.size("item_ids") + F.size("common_item_ids"))),
+        contaminated=F.col("found.max_coverage").isNotNull(),
         item_ids=F.coalesce("found.item_ids", F.array()),
         max_coverage=F.coalesce("found.max_coverage", F.lit(0.0)),
         reparameterised=F.coalesce("found.reparameterised", F.lit(False)),
+        common_item_ids=F.coalesce("found.common_item_ids", F.array()),
     )
 
 
+@releases_scratch
 def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The pairs of document and item (`item_id`, `text`), with `n_matched` tokens, `coverage` and `n_changed_slots`.
+    """The pairs of document and item (`item_id`, `text`): `n_matched`, `coverage`, `n_changed_slots` and `is_common`.
 
-    The template windows of both sides are hash-joined. A Bloom filter of the benchmark's windows lets tasks emit
-    only those of the corpus that may have a partner, so no text is shuffled.
+    The template windows of both sides are hash-joined. A Bloom filter lets tasks emit only those of the corpus that may
+    have a partner, so no text is shuffled; what it lets through wrongly the join drops. Pairs are proposed by the
+    items' rare windows alone, so boilerplate is aligned only where something else of its item has been found.
     """
-    items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    n_words = total(items, F.octet_length("text")) // 4
-    vocabulary = _vocabulary(items, n_words)
-    item_windows = stored(
-        _item_windows(items, vocabulary, rule).toDF(*ITEM, "window", "item_start", "item_values"), "item-windows"
+    listed = stored(_item_windows(benchmark, rule), "item-windows")
+    item_windows = _with_sharing(listed.drop("path"), rule)
+    hits = _document_windows(keyed_texts(docs), listed)
+    seeds = as_lookup(item_windows.where("is_seed").select("item", "window").distinct(), "seed-windows", 48)
+    pairs = hits.join(seeds, "window").select(*_PAIR).distinct()
+    wanted = pairs.join(broadcast_if_small(item_windows, 64 + 9 * rule.window_tokens), "item")
+
+    n_own, coverage = F.col("n_own_matched"), F.col("n_matched") / F.col("item.n_tokens")
+    has_most_of_its_own = F.try_divide(n_own, "item.n_own") >= rule.enough_share
+    is_enough = has_most_of_its_own & ((n_own >= rule.window_tokens) | (coverage >= rule.enough_share))
+    counts = {"n_matched": F.lit(True), "n_own_matched": "is_own", "n_changed_slots": "changed"}
+    matches = (
+        _consistent_tokens(wanted.join(hits, ["doc", "window"]), rule.min_consistency)
+        .groupBy(*_PAIR, "position", "is_own")
+        .agg(F.min("changed").alias("changed"))
+        .groupBy(*_PAIR)
+        .agg(*[F.count_if(counted).alias(name) for name, counted in counts.items()])
+        .where((coverage == 1) | (n_own >= rule.enough_tokens) | is_enough)
     )
-    widths = item_windows.agg(F.collect_set(F.size("item_values"))).first()[0]
-    wanted = build_bloom_filter(item_windows.select(F.col("window").alias("key")), n_words)
-    hits = _document_windows(keyed_texts(docs), vocabulary, wanted, widths).join(
-        broadcast_if_small(item_windows, 8 * rule.window_tokens), "window"
+    return _with_commonness(stored(matches, "matches"), docs, rule).select(
+        "doc.*", "item.item_id", "n_matched", coverage.alias("coverage"), "n_changed_slots", "is_common"
     )
-    return (
-        _consistent_tokens(hits, rule.min_consistency)
-        .groupBy(*DOCUMENT, *ITEM, "position")
-        .agg(F.min("changed").alias("changed"))
-        .groupBy(*DOCUMENT, *ITEM)
-        .agg(F.count("*").alias("n_matched"), F.count_if("changed").alias("n_changed_slots"))
-        .withColumn("coverage", F.col("n_matched") / F.col("item_tokens"))
-        .where((F.col("n_matched") >= rule.enough_tokens) | (F.col("coverage") >= rule.enough_share))
-        .select(*DOCUMENT, "item_id", "n_matched", "coverage", "n_changed_slots")
+
+
+def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        canonicalise = Canonicaliser()
+        for rows in text_slices(batches, 1 << 18):
+            windows = ItemWindows.of(*canonicalise(rows["text"]), rule.window_tokens, rule.min_template_tokens)
+            by_item = Ragged(windows.hashes.view(np.uint64), offsets_of(np.bincount(windows.item, minlength=len(rows))))
+            of_item = [pc.utf8_length(rows["text"]), windows.templates.sizes, by_item.sums().view(np.int64)]
+            columns = [column.take(windows.item) for column in (*rows.select(DOCUMENT).columns, *of_item)]
+            columns += [windows.hashes, windows.start, windows.values.to_arrow(), windows.is_literal]
+            yield pa.record_batch([*columns, windows.paths.to_arrow()], names)
+
+    names = [field.split()[0] for field in _ITEM_WINDOWS.split(", ")]
+    items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    return items.mapInArrow(list_windows, _ITEM_WINDOWS).distinct()
+
+
+def _with_sharing(windows: DataFrame, rule: MatchRule) -> DataFrame:
+    """The windows with their `item`, which of their tokens are its own, and whether they may propose it for a text.
+
+    Such a seed is any window that is no boilerplate. An item that has none is proposed by its rarest window.
+    """
+    sharing = windows.groupBy("window").agg(F.count_distinct("template").alias("n_sharing"))
+    start, is_boilerplate = F.col("item_start"), F.col("n_sharing") > rule.max_sharing
+    of_item, reach = Window.partitionBy("item_id", "text_hash"), rule.window_tokens - 1
+    nearby = F.collect_list(F.when(is_boilerplate, start)).over(of_item.orderBy(start).rowsBetween(-reach, reach))
+
+    def is_own(_: Column, step: Column) -> Column:
+        return ~F.exists("nearby", lambda other: (start + step - other).between(0, reach))
+
+    # The first window brings all its tokens, and each later one its last.
+    new_flags = F.when(start == 0, F.col("own_flags")).otherwise(F.slice("own_flags", -1, 1))
+    n_own = F.sum(F.size(F.array_remove(new_flags, False))).over(of_item)
+    rarity = F.struct("n_sharing", start)
+    described = (
+        windows.join(sharing, "window")
+        .withColumn("nearby", nearby)
+        .withColumn("own_flags", F.transform("item_values", is_own))
+        .withColumns({"n_own": n_own, "is_seed": ~is_boilerplate | (rarity == F.min(rarity).over(of_item))})
     )
+    item = F.struct("item_id", "text_hash", "n_characters", "n_tokens", "n_own").alias("item")
+    kept = ["window", "item_start", "item_values", "own_flags", "is_literal", "is_seed"]
+    return stored(described.select(item, *kept), "shared-windows")
+
+
+def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The corpus is read once for each filter that the benchmark fills, which for all but a huge one is once."""
+    n_keys = total(item_windows, F.size("path"))
+    n_filters = 1 + n_keys // bloom.MAX_KEYS
+
+    def hits_of(number: int) -> DataFrame:
+        keys = item_windows.where(F.pmod("window", n_filters) == number).select(F.explode("path").alias("key"))
+        paths = bloom.build_bloom_filter(keys, n_keys // n_filters)
+
+        def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            canonicalise = Canonicaliser()
+            for rows in text_slices(batches):
+                for owners, starts, hashes, values in matching_windows(canonicalise(rows["text"])[0], paths):
+                    columns = [*rows.select(DOCUMENT).take(owners).columns, hashes, starts, values.to_arrow()]
+                    yield pa.record_batch(columns, [*DOCUMENT, "window", "start", "values"])
+
+        hits = texts.mapInArrow(list_windows, _HITS)
+        return stored(hits.select(F.struct(*DOCUMENT).alias("doc"), "window", "start", "values"), "window-hits")
+
+    return reduce(DataFrame.union, map(hits_of, range(n_filters)))
 
 
 def _consistent_tokens(hits: DataFrame, min_consistency: float) -> DataFrame:
     """The item's tokens that are matched by an alignment whose slots are consistent, and whether each has `changed`.
 
-    An alignment is all hits of an item at one shift in a document. A slot is tested if its value has occurred in
-    the alignment before: it must have the same counterpart again. Names and units are also tested the other way
-    round, since two of them do not become one; numbers may. The item's first and last tokens are exempt, because a
-    name there can run together with the surrounding text.
+    An alignment is the hits of an item whose shifts in the document differ by no more than longer names explain. A slot
+    is tested if its value has occurred in the alignment before: it must have the same counterpart again. Names and
+    units are also tested the other way round, since two of them do not become one; numbers may. A name's counterpart
+    is known only from the windows in which something stands on either side of it.
     """
-    alignment = [*DOCUMENT, *ITEM, "shift"]
+    alignment, shift = [*_PAIR, "alignment"], F.col("start") - F.col("item_start")
+    by_shift = Window.partitionBy(*_PAIR).orderBy("shift")
+    original, step = F.col("original"), F.col("step")
+    kind = original.bitwiseAND(KIND_BITS)
+    is_known = (kind != NAME) | step.between(1, F.size("own_flags") - 2)
+    found = F.when(F.col("is_literal"), original).when(is_known, F.get("values", step).bitwiseOR(kind))
     tokens = (
-        hits.repartition(*DOCUMENT, "item_id")
-        .withColumn("shift", F.col("start") - F.col("item_start"))
-        .select(*alignment, "item_start", "values", F.posexplode("item_values").alias("step", "original"))
-        .select(
-            *alignment,
-            (F.col("item_start") + F.col("step")).alias("position"),
-            "original",
-            F.get("values", "step").alias("found"),
-        )
-        .distinct()
+        hits.withColumn("shift", shift)
+        .withColumn("opens", F.col("shift") - F.lag("shift").over(by_shift) >= MAX_NAME_WORDS)
+        .withColumn("alignment", F.count_if("opens").over(by_shift))
+        .select("*", F.posexplode("item_values").alias("step", "original"))
+        .withColumns({"position": F.col("item_start") + step, "is_own": F.get("own_flags", step), "found": found})
+        .groupBy(*alignment, "position", "original", "is_own")
+        .agg(F.when(F.max(F.col("found") == original), original).otherwise(F.mode("found", True)).alias("found"))
     )
-    kind = F.col("original").bitwiseAND(KIND_BITS)
-    is_inner_slot = (kind != WORD) & F.col("position").between(1, F.col("item_tokens") - 2)
+    is_tested = (kind != WORD) & F.col("found").isNotNull()
 
-    def repeats_counterpart(value: str, counterpart: str):
-        in_order = Window.partitionBy(*alignment, value).orderBy("position")
-        return F.lag(F.when(is_inner_slot, F.col(counterpart))).over(in_order) == F.col(counterpart)
+    def repeats_counterpart(value: str, counterpart: str) -> Column:
+        in_order = Window.partitionBy(*alignment, is_tested, value).orderBy("position")
+        return F.lag(counterpart).over(in_order) == F.col(counterpart)
 
     backwards = F.when(kind != NUMBER, repeats_counterpart("found", "original"))
-    agrees = F.when(is_inner_slot, F.least(repeats_counterpart("original", "found"), backwards))
+    agrees = F.when(is_tested, F.least(repeats_counterpart("original", "found"), backwards))
     return (
         tokens.withColumn("agrees", agrees.cast("double"))
         .withColumn("consistency", F.avg("agrees").over(Window.partitionBy(*alignment)))
         .where(F.coalesce("consistency", F.lit(1.0)) >= min_consistency)
-        .withColumn("changed", is_inner_slot & (F.col("original") != F.col("found")))
+        .withColumn("changed", is_tested & (original != F.col("found")))
     )
 
 
-def _vocabulary(items: DataFrame, n_words: int) -> BloomFilter:
-    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words = pc.ascii_split_whitespace(rows["text"]).flatten().unique()
-            yield pa.record_batch({"key": Tokens.of(words).vocabulary_keys()})
-
-    return build_bloom_filter(items.select("text").mapInArrow(list_words, "key long"), n_words)
-
-
-def _item_windows(items: DataFrame, vocabulary: BloomFilter, rule: MatchRule) -> DataFrame:
-    def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        canonicalise = Canonicaliser(vocabulary)
-        for rows in text_slices(batches):
-            tokens = canonicalise(rows["text"])
-            widths = np.where(tokens.sizes >= rule.min_item_tokens, np.minimum(tokens.sizes, rule.window_tokens), 0)
-            yield _window_rows(rows, tokens, widths, *template_windows(tokens, widths))
-
-    return items.mapInArrow(list_windows, _WINDOWS)
-
-
-def _document_windows(texts: DataFrame, vocabulary: BloomFilter, wanted: BloomFilter, widths: list[int]) -> DataFrame:
-    def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        canonicalise = Canonicaliser(vocabulary)
-        for rows in text_slices(batches, 2 * SLICE_BYTES):
-            tokens = canonicalise(rows["text"])
-            for width in widths:
-                same_widths = np.full(len(rows), width)
-                hashes, starts = template_windows(tokens, same_widths)
-                hit = wanted.may_hold(hashes)
-                yield _window_rows(rows, tokens, same_widths, hashes[hit], starts[hit])
-
-    return texts.mapInArrow(list_windows, _WINDOWS)
-
-
-def _window_rows(
-    rows: pa.RecordBatch, tokens: Ragged, widths: np.ndarray, hashes: np.ndarray, starts: np.ndarray
-) -> pa.RecordBatch:
-    owners = np.searchsorted(tokens.offsets, starts, "right") - 1
-    values = Ragged(tokens.values[ranges(starts, widths[owners])].view(np.int64), offsets_of(widths[owners]))
-    columns = [tokens.sizes[owners], hashes, starts - tokens.offsets[owners], values.to_arrow()]
-    names = [*DOCUMENT, "n_tokens", "window", "start", "values"]
-    return pa.record_batch([*rows.select(DOCUMENT).take(owners).columns, *columns], names)
+def _with_commonness(matches: DataFrame, docs: DataFrame, rule: MatchRule) -> DataFrame:
+    short = matches.where(F.col("item.n_tokens") < rule.min_template_tokens)
+    if short.isEmpty():
+        return matches.withColumn("is_common", F.lit(False))
+    is_frequent = F.count_distinct("doc.text_hash") > max(rule.common_texts, rule.common_share * docs.count())
+    is_common = is_frequent | (F.col("item.n_characters") < rule.min_characters)
+    phrases = as_lookup(short.groupBy("item").agg(is_common.alias("is_common")), "short-items", 48)
+    return matches.join(phrases, "item", "left").fillna({"is_common": False})

@@ -1,24 +1,33 @@
 """Texts as templates: their words without case or punctuation, and a typed slot for each number, name and unit.
 
-A token is a 64-bit hash of its folded text whose last two bits are its kind. What is a name is judged by the
-benchmark's own vocabulary, and so alike for a question and for its copy in capitals or in lower case: a word that
-the benchmark never writes in lower case is a name if the benchmark has it or if it is capitalised.
+A token is a 64-bit hash of its folded text whose last bits are its kind. Numbers and units are known by sight. Names
+are not, since a copy may use ordinary words for them or be in lower case. So only an item has name slots, judged by
+its own spelling, and in a document any one to three words fill one.
+
+A window is hashed symbol by symbol. From each of its tokens, a document follows all ways of reading on for as long as
+the hash so far is that of the beginning of some item's window.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tillcast.llm.arrays import Ragged, offsets_of, range_hashes, ranges, scramble
+from tillcast.llm.arrays import Ragged, offsets_of, ranges, runs, scramble
 from tillcast.llm.bloom import BloomFilter
 from tillcast.llm.words import WordCache, split_words
 
 WORD, NUMBER, NAME, UNIT = range(4)
 KIND_BITS = 3
+MAX_NAME_WORDS = 3
+# Marks a number that is spelled out, and a word that is spelled like a name, until the text has been looked at.
+_MARK = np.uint64(4)
+_END_OF_TEXT = _END_OF_WINDOW = 5
 
 _TOKEN = regex.compile(
     r"[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+|\p{L}"
@@ -45,83 +54,145 @@ _OPENERS = tuple(
 )
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """The tokens of some words before names are told from other words."""
-
-    values: Ragged
-    capitalised: np.ndarray
-    may_be_name: np.ndarray
-
-    @classmethod
-    def of(cls, words: pa.Array) -> "Tokens":
-        words = pc.utf8_normalize(words, "NFKC")
-        is_mixed = pc.invert(pc.match_substring_regex(words, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"))
-        parted = pa.array([" ".join(_TOKEN.findall(word)) for word in words.filter(is_mixed).to_pylist()], words.type)
-        by_word = pc.replace_with_mask(pc.ascii_rtrim(words, string.punctuation), is_mixed, parted)
-        spellings = pc.ascii_split_whitespace(by_word.filter(pc.not_equal(by_word, ""))).flatten()
-        folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(spellings)), "ß", "ss")
-        initials = pc.utf8_slice_codeunits(spellings, 0, 1)
-        is_number = pc.or_(pc.utf8_is_decimal(initials), pc.is_in(folded, pa.array(_NUMBER_WORDS)))
-        is_sign = pc.match_substring_regex(initials, r"[\p{Sc}%°]")
-        is_unit = pc.or_(is_sign, pc.is_in(folded, pa.array([*_UNIT_WORDS, *[f"{unit}s" for unit in _UNIT_WORDS]])))
-        kinds = np.select([np.asarray(is_number), np.asarray(is_unit)], [NUMBER, UNIT], WORD).astype(np.uint64)
-        return cls(
-            Ragged(split_words(folded).hashes() << 2 | kinds, split_words(by_word).offsets),
-            np.asarray(pc.utf8_is_upper(initials)),
-            (kinds == WORD) & ~np.asarray(pc.is_in(folded, pa.array(_OPENERS))),
-        )
-
-    def vocabulary_keys(self) -> np.ndarray:
-        """What a benchmark with these tokens adds to the vocabulary."""
-        values = self.values.values
-        return np.unique(np.concatenate([_in_any_case(values), _in_lower_case(values[~self.capitalised])]))
-
-    def with_names(self, vocabulary: BloomFilter) -> Ragged:
-        values = self.values.values
-        is_name = self.may_be_name & ~vocabulary.may_hold(_in_lower_case(values))
-        is_name &= self.capitalised | vocabulary.may_hold(_in_any_case(values))
-        return Ragged(np.where(is_name, values | NAME, values), self.values.offsets)
-
-
 class Canonicaliser:
-    """Turns texts into rows of tokens. Consecutive names are one slot, which goes by the last of them."""
+    """Turns texts into rows of tokens, and says which are spelled like names. "twenty five" is one number."""
 
-    def __init__(self, vocabulary: BloomFilter):
-        self._tokens_of = WordCache(lambda words: Tokens.of(words).with_names(vocabulary))
+    def __init__(self):
+        self._tokens_of = WordCache(_marked_tokens)
 
-    def __call__(self, texts: pa.Array) -> Ragged:
+    def __call__(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         tokens = self._tokens_of(texts)
-        values, kinds = tokens.values, (tokens.values & KIND_BITS).astype(np.uint8)
+        values, is_marked = tokens.values & ~_MARK, tokens.values & _MARK > 0
+        kinds = (values & KIND_BITS).astype(np.uint8)
         before, after = np.roll(kinds, 1), np.roll(kinds, -1)
         before[tokens.offsets[:-1][tokens.sizes > 0]] = WORD
         after[tokens.offsets[1:][tokens.sizes > 0] - 1] = WORD
         values[(kinds == UNIT) & (before != NUMBER) & (after != NUMBER)] -= UNIT - WORD
-        merged = np.flatnonzero((kinds == NAME) & (after == NAME))
-        return Ragged(np.delete(values, merged), tokens.offsets - np.searchsorted(merged, tokens.offsets))
+        merged = np.flatnonzero(is_marked & (kinds == NUMBER) & (before == NUMBER))
+        kept = np.delete(values, merged)
+        np.add.at(kept, merged - np.arange(len(merged)) - 1, values[merged] - NUMBER)
+        offsets = tokens.offsets - np.searchsorted(merged, tokens.offsets)
+        return Ragged(kept, offsets), np.delete(is_marked & (kinds == WORD), merged)
 
 
-def template_windows(tokens: Ragged, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the first token of every window of each text, for the text's own width; 0 gives none.
+@dataclass(frozen=True)
+class ItemWindows:
+    """Every window of some items: its `item`, its `start` in that item's `templates` row, and its `width`.
 
-    Slots are hashed by their kind alone. A window that is two thirds slots would then match nearly any table, so it
-    is hashed by its real values.
+    `paths` has the hash after each of a window's symbols, and last that of the closed window. An `is_literal` window
+    is hashed by its real values: so short an item, or so many slots, would match nearly anything as a template.
     """
-    n_windows = np.where(widths > 0, np.maximum(tokens.sizes - widths + 1, 0), 0)
-    starts, widths = ranges(tokens.offsets[:-1], n_windows), np.repeat(widths, n_windows)
-    kinds = tokens.values & KIND_BITS
-    is_word = kinds == WORD
-    hashes = range_hashes(np.where(is_word, tokens.values, kinds), starts, widths)
-    n_words_before = offsets_of(is_word)
-    vague = np.flatnonzero(3 * (n_words_before[starts + widths] - n_words_before[starts]) <= widths)
-    literal = tokens.values[ranges(starts[vague], widths[vague])]
-    hashes[vague] = range_hashes(literal, offsets_of(widths[vague])[:-1], widths[vague])
-    return hashes.view(np.int64), starts
-
-
-def _in_any_case(values: np.ndarray) -> np.ndarray:
-    return scramble(values).view(np.int64)
 
+    templates: Ragged
+    item: np.ndarray
+    start: np.ndarray
+    width: np.ndarray
+    is_literal: np.ndarray
+    paths: Ragged
 
-def _in_lower_case(values: np.ndarray) -> np.ndarray:
-    return scramble(~values).view(np.int64)
+    @classmethod
+    def of(cls, tokens: Ragged, is_capitalised: np.ndarray, width: int, min_template_tokens: int) -> "ItemWindows":
+        templates, bounds = _with_name_slots(tokens, is_capitalised)
+        widths = np.minimum(templates.sizes, width)
+        n_windows = np.where(widths > 0, templates.sizes - widths + 1, 0)
+        item, start = np.arange(len(widths)).repeat(n_windows), ranges(0, n_windows)
+        first, widths, kinds = templates.offsets[item] + start, widths[item], templates.values & KIND_BITS
+        before = (offsets_of(kinds == kind) for kind in (WORD, NAME))
+        n_words, n_names = (counts[first + widths] - counts[first] for counts in before)
+        is_literal = (widths < min_template_tokens) | (3 * n_words <= widths) | (3 * n_names > widths)
+
+        symbols = np.concatenate([tokens.values, np.where(kinds == WORD, templates.values, kinds)])
+        origins = np.where(is_literal, bounds[first], len(tokens.values) + first)
+        lengths = np.where(is_literal, bounds[first + widths] - bounds[first], widths)
+        offsets, states = offsets_of(lengths + 1), np.zeros(len(item), np.uint64)
+        paths = np.zeros(offsets[-1], np.uint64)
+        for step in range(lengths.max(initial=0)):
+            going = np.flatnonzero(lengths > step)
+            paths[offsets[going] + step] = states[going] = _after(states[going], symbols[origins[going] + step])
+        paths[offsets[1:] - 1] = _after(states, _END_OF_WINDOW)
+        return cls(templates, item, start, widths, is_literal, Ragged(paths.view(np.int64), offsets))
+
+    @property
+    def hashes(self) -> np.ndarray:
+        return self.paths.values[self.paths.offsets[1:] - 1]
+
+    @property
+    def values(self) -> Ragged:
+        places = ranges(self.templates.offsets[self.item] + self.start, self.width)
+        return Ragged(self.templates.values[places].view(np.int64), offsets_of(self.width))
+
+
+def matching_windows(tokens: Ragged, paths: BloomFilter) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Ragged]]:
+    """Text, first token, hash and values of every window whose whole path the filter may hold.
+
+    A name goes by its last word. Where one at the edge of a window begins or ends is unknown, so it takes one word.
+    """
+    values = np.insert(tokens.values, tokens.offsets[1:], 0)
+    kinds = np.insert((tokens.values & KIND_BITS).astype(np.uint8), tokens.offsets[1:], _END_OF_TEXT)
+    slot_kinds, text_starts = np.where(kinds == WORD, np.uint8(NAME), kinds), offsets_of(tokens.sizes + 1)
+    at = np.flatnonzero(kinds != _END_OF_TEXT)
+    states, sources, trail = np.zeros(len(at), np.uint64), at, []
+    for step in count():
+        as_is, as_slot = _after(states, values[at]), _after(states, slot_kinds[at])
+        literal, slots = (np.flatnonzero(paths.may_hold(reached)) for reached in (as_is, as_slot))
+        moves = [(literal, as_is[literal], at[literal]), (slots, as_slot[slots], at[slots])]
+        names = slots[kinds[at[slots]] == WORD] if step else slots[:0]
+        for further in range(1, MAX_NAME_WORDS):
+            names = names[kinds[at[names] + further] == WORD]
+            moves.append((names, as_slot[names], at[names] + further))
+        movers, states, last_tokens = map(np.concatenate, zip(*moves))
+        trail.append((sources[movers], last_tokens))
+
+        closed = _after(states[: len(literal) + len(slots)], _END_OF_WINDOW)
+        if len(back := np.flatnonzero(paths.may_hold(closed))):
+            hashes, found = closed[back].view(np.int64), []
+            for earlier, taken in reversed(trail):
+                found.insert(0, values[taken[back]].view(np.int64))
+                back = earlier[back]
+            texts = np.searchsorted(text_starts, back, "right") - 1
+            found = Ragged(np.column_stack(found).ravel(), len(trail) * np.arange(len(back) + 1))
+            yield texts, back - text_starts[texts], hashes, found
+        if not len(sources := np.flatnonzero(kinds[last_tokens + 1] != _END_OF_TEXT)):
+            return
+        at, states = last_tokens[sources] + 1, states[sources]
+
+
+def _after(states: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
+    return scramble(states + symbols)
+
+
+def _with_name_slots(tokens: Ragged, is_capitalised: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The items with a slot for each name, and the token at which each of their positions begins.
+
+    A name is a short run of capitalised words, none of which the same item also writes in lower case.
+    """
+    rows = tokens.row_numbers
+    own_words = tokens.values + scramble(rows)
+    is_name = is_capitalised & ~np.isin(own_words, own_words[~is_capitalised])
+    starts, sizes = runs(rows, is_name)
+    is_name &= np.repeat(sizes <= MAX_NAME_WORDS, sizes)
+    is_last = ~is_name
+    is_last[starts + sizes - 1] = True
+    values = np.where(is_name, tokens.values | NAME, tokens.values)[is_last]
+    return Ragged(values, offsets_of(is_last)[tokens.offsets]), np.append(0, np.flatnonzero(is_last) + 1)
+
+
+def _marked_tokens(words: pa.Array) -> Ragged:
+    words = pc.utf8_normalize(words, "NFKC")
+    is_mixed = pc.invert(pc.match_substring_regex(words, r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"))
+    parted = pa.array([" ".join(_TOKEN.findall(word)) for word in words.filter(is_mixed).to_pylist()], words.type)
+    by_word = pc.replace_with_mask(pc.ascii_rtrim(words, string.punctuation), is_mixed, parted)
+    spellings = pc.ascii_split_whitespace(by_word.filter(pc.not_equal(by_word, ""))).flatten()
+    folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(spellings)), "ß", "ss")
+    initials = pc.utf8_slice_codeunits(spellings, 0, 1)
+
+    def is_among(listed) -> np.ndarray:
+        return np.asarray(pc.is_in(folded, pa.array(listed)))
+
+    is_spelled_out, is_sign = is_among(_NUMBER_WORDS), np.asarray(pc.match_substring_regex(initials, r"[\p{Sc}%°]"))
+    is_number = is_spelled_out | np.asarray(pc.utf8_is_decimal(initials))
+    is_unit = is_sign | is_among([*_UNIT_WORDS, *[f"{unit}s" for unit in _UNIT_WORDS]])
+    kinds = np.select([is_number, is_unit], [NUMBER, UNIT], WORD).astype(np.uint64)
+    is_capitalised = np.asarray(pc.and_not(pc.utf8_is_upper(initials), pc.utf8_is_upper(spellings)))
+    marks = _MARK * (is_spelled_out | is_capitalised & (kinds == WORD) & ~is_among(_OPENERS))
+    return Ragged(split_words(folded).hashes() << 3 | marks | kinds, split_words(by_word).offsets)
