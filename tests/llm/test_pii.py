@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import docs, with_clashing_columns
 from tillcast.llm.pii import bootstrap_span_model, find_personal_data, fit_span_model, masked
 from tillcast.llm.pii_examples import made_up_examples
+from tillcast.llm.pii_features import TokenisedTexts
 from tillcast.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tillcast.llm.queries import personal_data_spans
 from tillcast.llm.semi_markov import Lattice, SemiMarkovCrf, marginals
@@ -92,6 +93,62 @@ def test_decoding_and_marginals_agree_with_enumeration(seed):
     assert list(zip(kept[best], labels[best])) == segments[odds.argmax()]
 
 
+def test_every_short_span_is_scored_as_if_on_its_own(model):
+    texts = ["no digit, no sign (é) and no name in\nthese two long lines of more than eight words", "", "a." * 20]
+    texts += [text for text, _ in made_up_examples([], 200, seed=5)]
+    tokens, expected = TokenisedTexts(texts), []
+    for row, text in enumerate(texts):
+        found = list(re.finditer(r"\w+|\S", text))
+        pairs = ((first, last) for at, first in enumerate(found) for last in found[at : at + 16])
+        spans = ((row, first.start(), last.end()) for first, last in pairs)
+        expected += [span for span in spans if re.fullmatch(r"(?=[\w(+])(\S+ +){0,7}\S*\w", text[span[1] : span[2]])]
+    ((starts, ends),) = tokens.candidates()
+    assert list(zip(tokens.rows[starts], tokens.first_characters[starts], tokens.end_characters[ends - 1])) == expected
+    assert np.allclose(model.scores(tokens, starts, ends), model.field.scores(tokens.features(starts, ends)), atol=1e-4)
+
+
+# Written by hand, apart from the forms that the training lines are made of. Personal data stand between « and ».
+WRITTEN_LINES = """Please forward the parcel to «Sarah Whitlock» before noon.
+The applicant, «Tendai Moyo», has ten years of experience.
+Hello «Yuki Tanaka», your order has shipped.
+Kind regards, «Bjørn Ødegård»
+This report was prepared by «Nkechi Obi» and reviewed last week.
+«Dmitri Volkov» said the plant would close in spring.
+According to Prof. «Lindqvist» the effect is small.
+Customer name: «Siobhan O'Malley»
+Yesterday «Rajesh Iyer» joined the board.
+I spoke with «Thomas van Dijk» about the lease.
+Owner: «LUCIA FERRARI»
+Mrs «Abernathy» lives at «14 Larkspur Lane» with two cats.
+The wifi password is «purplemonkeydishwasher» until Friday.
+db.password=«hunter2»
+Use the passphrase "«OpenSesameStreetNow»" to unlock it.
+You can reach me on «415-555-0132» after six.
+Her date of birth is «12 March 1987», according to the form.
+Transfer it to «DE44 5001 0517 5407 3249 31» today.
+Mail «sam [at] sample [dot] net» for details.
+Passport no. «X12345678» expires soon.
+Your password must be changed every month.
+The password is required for this step.
+Customer satisfaction rose in the third quarter.
+The author argues that prices will fall.
+We flew from Los Angeles to Santa Barbara.
+She studied at George Mason University.
+The Supreme Court heard the case in October.
+Machine Learning and Data Science are popular courses.
+Thanks for the quick reply. Next week works too.
+Hello World is the first program that most people write.
+The name of the file is printed on top.
+It was published by Northwind Press in 1998.""".splitlines()
+
+
+def test_lines_that_the_generator_did_not_make_are_labelled(model):
+    expected = {(row, span) for row, line in enumerate(WRITTEN_LINES) for span in re.findall("«(.*?)»", line)}
+    texts = [re.sub("[«»]", "", line) for line in WRITTEN_LINES]
+    found = {(row, span) for row, text in enumerate(texts) for _, span in found_in(model, text)}
+    assert len(found & expected) >= 0.75 * max(len(found), len(expected))
+
+
 def test_held_out_examples_are_labelled(model):
     examples = list(made_up_examples(["quite other Words stand around these, like so.".split()], 600, seed=99))
     expected = {(row, *span) for row, (_, spans) in enumerate(examples) for span in spans}
@@ -112,6 +169,10 @@ def test_held_out_examples_are_labelled(model):
         ("He was born on 1980-04-12 but it opened on 2021-03-14", [("birth_date", "1980-04-12")]),
         (f'set token = "{"0a1b" * 10}" after commit {"9f3c" * 10} landed', [("secret", "0a1b" * 10)]),
         ("Licensed under CC BY-NC 4.0, version 3. It cost $1,234.50 in 1999-2004.", []),
+        ("My name is Kevin Brown", [("person", "Kevin Brown")]),
+        ("Patient: Wei Zhang", [("person", "Wei Zhang")]),
+        ("password: correcthorsebatterystaple", [("secret", "correcthorsebatterystaple")]),
+        ("At San Jose Airport we read about Julia Programming", []),
         ("the numbers 4111111111111112 and 300.1.2.3 are not valid", []),
     ],
 )

@@ -1,6 +1,7 @@
 """Finding and masking personal data: fixed patterns first, and a semi-Markov CRF for what they cannot settle."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -11,15 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import SLICE_BYTES, offsets_of, text_slices
+from tillcast.llm.arrays import SLICE_BYTES, text_slices
 from tillcast.llm.documents import sampled
 from tillcast.llm.pii_examples import Example, made_up_examples
-from tillcast.llm.pii_features import TRIGGER_PATTERN, TokenisedLines
+from tillcast.llm.pii_features import TokenisedTexts
 from tillcast.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tillcast.llm.semi_markov import Lattice, SemiMarkovCrf
 
 LINES_PER_STEP = 64
 PASSAGE_CHARACTERS = 240
+_IN_EVERY_PATTERN = "[0-9@]"
 SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
 
@@ -32,46 +34,49 @@ class SpanModel:
     field: SemiMarkovCrf
 
     def tag(self, texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
-        """Row, kind, start and end of the spans in the best labelling of each line that has a trigger."""
-        by_text = pc.split_pattern(texts, "\n")
-        lines, rows = by_text.flatten(), by_text.value_parent_indices().to_numpy()
-        before = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
-        shifts = before[:-1] - before[by_text.offsets.to_numpy()[rows]]
-        lines = pa.record_batch({"row": rows, "shift": shifts, "text": lines})
-        for some in text_slices([lines.filter(_has_trigger(lines["text"]))], SLICE_BYTES // 4):
-            tokens, contenders = TokenisedLines(some["text"].to_pylist()), []
-            for starts, ends in tokens.candidates():
-                scores = self.field.scores(tokens.features(starts, ends))
-                kept, labels = np.nonzero(self.field.can_win(scores))
-                contenders.append((starts[kept], ends[kept], labels, scores[kept, labels]))
+        """Row, kind, start and end of the spans in the best labelling of every line."""
+        rows = pa.record_batch({"row": np.arange(len(texts)), "text": texts.fill_null("")})
+        for some in text_slices([rows], SLICE_BYTES // 4):
+            tokens, first_row = TokenisedTexts(some["text"].to_pylist()), some["row"][0].as_py()
+            contenders = [self._contenders(tokens, *chunk) for chunk in tokens.candidates()]
             starts, ends, labels, scores = map(np.concatenate, zip(*contenders))
             for chosen in self.field.best_segments(starts, ends, labels, scores):
-                row, shift = (some[name][tokens.lines[starts[chosen]]].as_py() for name in ("row", "shift"))
                 start, end = tokens.first_characters[starts[chosen]], tokens.end_characters[ends[chosen] - 1]
-                yield row, self.kinds[labels[chosen] - 1], shift + int(start), shift + int(end)
+                yield first_row + int(tokens.rows[starts[chosen]]), self.kinds[labels[chosen] - 1], int(start), int(end)
+
+    def scores(self, tokens: TokenisedTexts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each candidate's score under each label, with what candidates have in common scored once."""
+        first = starts.min(initial=len(tokens.rows))
+        bounds, (examples, makes) = np.arange(first, ends.max(initial=0) + 1), tokens.makes(starts, ends)
+        scores = self.field.scores(tokens.span_features(starts[examples], ends[examples])).take(makes, axis=0)
+        scores += self.field.scores(tokens.opening_features(bounds)).take(starts - first, axis=0)
+        scores += self.field.scores(tokens.closing_features(bounds)).take(ends - first, axis=0)
+        return scores
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """All pattern spans of each text, and those of the field that overlap none of them."""
-        suspects = np.flatnonzero(_has_trigger(texts).to_numpy(zero_copy_only=False))
-        found, taken = [], []
-        for text in texts.take(suspects).to_pylist():
-            found.append([(*span, True) for span in pattern_spans(text)])
-            taken.append(np.zeros(len(text), bool))
-            for _, start, end, _ in found[-1]:
-                taken[-1][start:end] = True
-        for row, kind, start, end in self.tag(texts.take(suspects)):
-            if not taken[row][start:end].any():
+        found, taken = defaultdict(list), {}
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _IN_EVERY_PATTERN)).to_pylist():
+            text = texts[row].as_py()
+            found[row], taken[row] = [(*span, True) for span in pattern_spans(text)], np.zeros(len(text), bool)
+            for _, start, end, _ in found[row]:
+                taken[row][start:end] = True
+        for row, kind, start, end in self.tag(texts):
+            if row not in taken or not taken[row][start:end].any():
                 found[row].append((kind, start, end, False))
-        sizes = np.zeros(len(texts), np.int64)
-        sizes[suspects] = [len(spans) for spans in found]
-        ordered = [span for spans in found for span in sorted(spans, key=lambda s: (self.kinds.index(s[0]), s[1]))]
-        return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), pa.array(ordered, _SPAN))
+        ordered = [sorted(found[row], key=lambda s: (self.kinds.index(s[0]), s[1])) for row in range(len(texts))]
+        return pa.array(ordered, pa.list_(_SPAN))
+
+    def _contenders(self, tokens: TokenisedTexts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        scores = self.scores(tokens, starts, ends)
+        kept, labels = np.divmod(np.flatnonzero(self.field.can_win(scores)), scores.shape[1])
+        return starts[kept], ends[kept], labels, scores[kept, labels]
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add `spans`: `kind`, `start`, exclusive `end` in code points and `by_pattern`, by kind and then by start.
 
-    Whole texts are read, and nothing is shuffled. A null or empty text has no spans. Every row gets its own result,
+    Every line is scored, and nothing is shuffled. A null or empty text has no spans. Every row gets its own result,
     whatever its id. Pattern spans of different kinds may overlap; of labellings with equal scores, the field takes
     the one that it meets first.
     """
@@ -102,7 +107,7 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def fit_span_model(annotated: DataFrame, max_examples: int = 10_000) -> SpanModel:
-    """Fit the field to at most `max_examples` rows, drawn by hash, of a one-line `text` and its `spans`.
+    """Fit the field to at most `max_examples` rows, drawn by hash, of a short `text` and its `spans`.
 
     A span that is no candidate, or does not start and end with a token, cannot be learned and is passed over.
     """
@@ -110,18 +115,17 @@ def fit_span_model(annotated: DataFrame, max_examples: int = 10_000) -> SpanMode
     return _fit([(text, [(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows])
 
 
-def bootstrap_span_model(docs: DataFrame, n_examples: int = 4000, n_passages: int = 1000, seed: int = 0) -> SpanModel:
+def bootstrap_span_model(docs: DataFrame, n_examples: int = 6000, n_passages: int = 1000, seed: int = 0) -> SpanModel:
     """Fit the field without annotations, to made-up data set amid words from `n_passages` short passages of the corpus.
 
-    Words with a trigger might be real personal data without a label, so they are left out of the passages.
+    Words with a digit or an at sign might be real personal data without a label, so they are left out.
     """
     text = F.col("text").cast("string")
     draw = F.xxhash64(F.lit(seed), "doc_id", text)
     start = F.pmod(draw, F.greatest(F.length(text) - PASSAGE_CHARACTERS, F.lit(1))) + 1
     drawn = sampled(docs, n_passages, draw, F.substr(text, start, F.lit(PASSAGE_CHARACTERS)))
-    trigger = re.compile(TRIGGER_PATTERN)
     passages = [passage.split() for (passage,) in drawn.collect() if passage]
-    harmless = [[word for word in words if not trigger.search(word)] for words in passages]
+    harmless = [[word for word in words if not re.search(_IN_EVERY_PATTERN, word)] for words in passages]
     return _fit(list(made_up_examples(harmless, n_examples, seed)))
 
 
@@ -136,15 +140,11 @@ def _fit(examples: list[Example]) -> SpanModel:
 def _lattices(examples: Iterable[Example], kinds: tuple[str, ...]) -> Iterator[Lattice]:
     examples = iter(examples)
     while some := list(islice(examples, LINES_PER_STEP)):
-        tokens = TokenisedLines([text for text, _ in some])
+        tokens = TokenisedTexts([text for text, _ in some])
         starts, ends = map(np.concatenate, zip(*tokens.candidates()))
-        lines = tokens.lines[starts]
+        rows, lines = tokens.rows[starts], tokens.lines[starts]
         truth = {(n, *bounds): 1 + kinds.index(kind) for n, (_, spans) in enumerate(some) for kind, *bounds in spans}
-        places = zip(lines.tolist(), tokens.first_characters[starts].tolist(), tokens.end_characters[ends - 1].tolist())
+        places = zip(rows.tolist(), tokens.first_characters[starts].tolist(), tokens.end_characters[ends - 1].tolist())
         labels = np.array([truth.get(place, 0) for place in places], np.int64)
-        shifts = tokens.line_starts[lines]
+        shifts = tokens.breaks[lines] + 1
         yield Lattice(lines, starts - shifts, ends - shifts, tokens.features(starts, ends), labels)
-
-
-def _has_trigger(texts: pa.Array) -> pa.BooleanArray:
-    return pc.match_substring_regex(texts, TRIGGER_PATTERN).fill_null(False)

@@ -4,7 +4,17 @@ import random
 import string
 from collections.abc import Iterator, Sequence
 
-from tillcast.llm.pii_features import CUES, GIVEN_NAMES, MONTHS, STREET_WORDS, TITLES, TOP_DOMAINS
+from tillcast.llm.pii_features import (
+    CUES,
+    GIVEN_NAMES,
+    MONTHS,
+    PARTICLES,
+    PLACE_WORDS,
+    STREET_WORDS,
+    THING_WORDS,
+    TITLES,
+    TOP_DOMAINS,
+)
 from tillcast.llm.pii_patterns import passes_luhn
 
 Example = tuple[str, list[tuple[str, int, int]]]
@@ -36,7 +46,19 @@ _FORMS = {
         "{cue}«###-####»",
         "{cue}«##########»",
     ],
-    "person": ["«{given} {Word}»", "«{given} {letter}. {Word}»", "{title} «{Word}»", "{title} «{given} {Word}»"],
+    "person": [
+        "«{given} {surname}»",
+        "«{given} {Word}»",
+        "{title} «{Word}»",
+        "{title} «{full_name}»",
+        "{label}: «{full_name}»",
+        "{label}: «{loud_name}»",
+        "{label}{copula}«{full_name}»",
+        "{label}{copula}«{Word} {Word}»",
+        "{greeting} «{full_name}»",
+        "{introduction} «{full_name}»",
+        "«{Word} {Word}» {speaks}",
+    ],
     "address": ["«{house} {Word} {street}»", "«{house} {Word} {Word} {street}»"],
     "birth_date": ["{cue}«19##-0#-1#»", "{cue}«0#/1#/19##»", "{cue}«{day} {month} 19##»", "{cue}«{month} {day}, 19##»"],
     "national_id": ["{hint}«###-##-####»", "{cue}«#########»", "{cue}«{letter}########»"],
@@ -46,7 +68,10 @@ _FORMS = {
         "{hint}«{letter}{letter}## {letter}{letter}{letter}{letter} #### #### #### ##»",
     ],
     "secret": ['{cue}"«{hex}»"', "{cue}«{hex}»", "{cue}'«{key}»'", "{cue}«{key}»", "{cue}«{Word}{word}###»"],
+    "password": ["{label}{assignment}«{word}»", "{label}{copula}«{password}»", '{label}{copula}"«{password}»"'],
 }
+# Names are written in the most ways, so they get the most lines.
+_SHARES = {kind: 4 if kind == "person" else 1 for kind in _FORMS}
 # Text that resembles personal data and is none.
 _LOOK_ALIKES = [
     "{hint}{number}",
@@ -81,11 +106,27 @@ _LOOK_ALIKES = [
     "{given}",
     "{given} {word}",
     "{given}. {Word}",
+    "{Word} {Word}",
+    "{Word} {Word} {Word}",
+    "{given} {thing}",
+    "{place} {given} {Word}",
+    "{place} {given} {thing}",
+    "{full_name} {thing}",
+    "{introduction} {Word} {thing}",
+    "{any_label} {word} {word}",
+    "{any_label} is {word}",
+    "{any_label} {thing}",
+    "{any_label}. {Word} {word}",
+    "{any_label} {word}. {Word}",
     "{word} dot {word}",
     "@{word}",
     "{word} @ #.##",
     "{word}#.{word}.{domain}/{word}/####",
 ]
+_SURNAMES = [*["{Word}"] * 5, "{letter}. {Word}", "{Word}-{Word}", "{Word} {Word}", "{particle} {Word}", "O'{Word}"]
+_INTRODUCTIONS = ["I am", "I'm", "met", "named", "by"]
+_SPEECH_VERBS = ["said", "says", "told", "wrote"]
+_PASSWORDS = ["{word}{word}{word}{word}", "{Word}{Word}{Word}{Word}", "{word}{day}", "{Word}{word}{house}", "{key}"]
 _KEY_CHARACTERS = string.ascii_letters + string.digits
 _PLAIN_WORDS = "a and as at but for from has here in is it not of on please said that the this to was with".split()
 
@@ -103,12 +144,13 @@ def made_up_examples(passages: Sequence[Sequence[str]], n_examples: int, seed: i
     for _ in range(n_examples):
         text, spans = context(), []
         for _ in range(chance.choice([1, 1, 2])):
-            kind = chance.choice(list(_FORMS)) if chance.random() < 0.5 else "impersonal"
+            kind = chance.choices(list(_SHARES), _SHARES.values())[0] if chance.random() < 0.5 else "impersonal"
             form = chance.choice(_FORMS.get(kind, _LOOK_ALIKES))
             form = "".join(chance.choice(string.digits) if character == "#" else character for character in form)
             value = form.format_map(_Filler(chance, kind))
             if "«" in value:
-                spans.append((kind, len(text) + value.index("«"), len(text) + value.index("»") - 1))
+                start, end = len(text) + value.index("«"), len(text) + value.index("»") - 1
+                spans.append(("secret" if kind == "password" else kind, start, end))
             text += value.replace("«", "").replace("»", "")
             text += chance.choice([" ", " ", " ", ". ", ", ", "! "]) + context()
         yield text, spans
@@ -121,13 +163,27 @@ class _Filler:
         pick = chance.choice
         self._chance = chance
         self._makers = {
-            "cue": lambda: pick([str.lower, str.title, str.upper])(pick(CUES[kind])) + self["link"],
+            "label": lambda: pick([str.lower, str.title, str.upper])(pick(CUES[kind])),
+            "any_label": lambda: pick([str.lower, str.title])(pick(CUES[pick(["password", "person", "greeting"])])),
+            "assignment": lambda: pick([": ", " = ", "="]),
+            "copula": lambda: pick([self["assignment"], " is ", " "]),
+            "cue": lambda: self["label"] + self["link"],
             "link": lambda: pick([" ", ": ", " = ", "=", " is ", " on ", " number ", " me at ", " no. "]),
             "hint": lambda: pick(["", self["cue"]]),
             "word": lambda: self._drawn(string.ascii_lowercase, chance.randint(4, 8)),
             "Word": lambda: self["word"].title(),
             "letter": lambda: pick(string.ascii_uppercase),
             "given": lambda: pick(GIVEN_NAMES),
+            "surname": lambda: pick(_SURNAMES).format_map(self),
+            "full_name": lambda: f"{self[pick(['given', 'Word', 'Word'])]} {self['surname']}",
+            "loud_name": lambda: f"{self['Word']} {self['Word']}".upper(),
+            "particle": lambda: pick(PARTICLES),
+            "greeting": lambda: pick(CUES["greeting"]).title() + pick(["", ","]),
+            "introduction": lambda: pick(_INTRODUCTIONS),
+            "speaks": lambda: pick(_SPEECH_VERBS),
+            "place": lambda: pick(PLACE_WORDS),
+            "thing": lambda: pick(THING_WORDS),
+            "password": lambda: pick(_PASSWORDS).format_map(self),
             "title": lambda: pick(TITLES) + pick(["", "."]),
             "street": lambda: pick(STREET_WORDS),
             "month": lambda: pick(MONTHS),

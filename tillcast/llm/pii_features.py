@@ -1,24 +1,30 @@
 """Candidate spans of personal data in lines of text, and the features of each span as a whole.
 
-A candidate has at most `MAX_SPAN_TOKENS` tokens of one line, and holds a trigger: a digit, an at sign, the word
-`dot`, a common given name, or the capitalised word after a title.
+Every span of at most `MAX_SPAN_TOKENS` tokens and `MAX_SPAN_WORDS` words of one line is a candidate. The word lists
+only supply features, whose weights are learned.
+
+A span's features are those of its opening, of its closing, and of the span as a whole. The first two belong to a token,
+and the last are equal for all spans of one make, so scoring every span costs little more than reading every token.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from tillcast.llm.arrays import offsets_of, range_hashes, scramble
+from tillcast.llm.arrays import Ragged, from_bytes, offsets_of, range_hashes, ranges, scramble
 from tillcast.llm.pii_patterns import LUHN_DOUBLES, is_octet
+from tillcast.llm.words import split_words
 
 MAX_SPAN_TOKENS = 16
 MAX_SPAN_WORDS = 8
 CUE_REACH = 4
-STARTS_PER_CHUNK = 2048
+LONG_WORD = 15
+STARTS_PER_CHUNK = 8192
 
 # Common given names, and the forms of address that a surname follows.
 GIVEN_NAMES = """Ahmed Aisha Alice Andrew Anna Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily
@@ -30,6 +36,12 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sr Sra".split()
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Way".split()
 MONTHS = "January February March April May June July August September October November December".split()
 TOP_DOMAINS = "com edu gov info io net org".split()
+# Words that make a name that of a place or a thing, endings of nouns that are hardly ever surnames, and name particles.
+PLACE_WORDS = "Fort Lake Las Los Mount New Port Saint San Santa St".split()
+THING_WORDS = """Academy Airport Award Bank Bay Bridge Center Centre Church City College Company Corp County Group
+Hospital Hotel Inc Institute Island Library License Ltd Museum Prize River School Service Support Team Valley""".split()
+THING_ENDINGS = ("ics", "ing", "ity", "ment", "ogy", "sion", "tion", "ware")
+PARTICLES = "al bin da de del di van von".split()
 # Words that announce a kind of data, or a number that is nobody's personal data.
 CUES = {
     "email": "contact email mail".split(),
@@ -39,49 +51,52 @@ CUES = {
     "birth_date": "birth birthday born dob".split(),
     "national_id": "passport ssn taxpayer".split(),
     "iban": "account iban".split(),
-    "secret": "api_key apikey bearer key passwd password secret token".split(),
+    "secret": "api_key apikey bearer key secret token".split(),
+    "password": "passcode passphrase passwd password pwd".split(),
+    "person": "applicant attn author client customer employee guest name owner patient student surname".split(),
+    "greeting": "dear hello hi regards sincerely thanks".split(),
     "impersonal": "build checksum commit invoice isbn item order page ref serial ticket total version".split(),
 }
 
-# A line without a match has no trigger. This is for Arrow's RE2, which scans in linear time.
-TRIGGER_PATTERN = rf"[0-9@]|\b(?:[Dd][Oo][Tt]|{'|'.join(GIVEN_NAMES + TITLES)})\b"
-_TOKEN = re.compile(r"\w+|\S")
 _WORD_CLASSES = (
     dict.fromkeys(GIVEN_NAMES, "given")
     | dict.fromkeys(TITLES, "title")
     | dict.fromkeys(STREET_WORDS, "street")
     | dict.fromkeys(MONTHS, "month")
+    | dict.fromkeys(PLACE_WORDS, "place")
+    | dict.fromkeys(THING_WORDS, "thing")
+    | dict.fromkeys(PARTICLES, "particle")
 )
 _FOLDED_CLASSES = dict.fromkeys(TOP_DOMAINS, "domain") | {"at": "at", "dot": "dot"}
 _CUE_NUMBERS = {word: number for number, words in enumerate(CUES.values(), 1) for word in words}
-_TRAITS = ("word", "fine", "coarse", "cue", "digits", "odd_sum", "even_sum")
-_FLAGS = ("trigger", "title", "capitalised", "opens", "closes", "letters", "plain", "above_octet")
-_COUNTED = ("trigger", "digits", "letters", "plain", "above_octet")
-
-
-class TokenisedLines:
-    """The tokens of some lines in a row, with an empty token before, between and after the lines."""
-
-    def __init__(self, lines: list[str]):
-        matches = [list(_TOKEN.finditer(line)) for line in lines]
-        spellings = ["", *chain.from_iterable([*(match[0] for match in line), ""] for line in matches)]
-        bounds = [(-1, -1), *chain.from_iterable([*(match.span() for match in line), (-1, -1)] for line in matches)]
-        self.line_starts = 1 + offsets_of([len(line) + 1 for line in matches])
-        self.lines = np.searchsorted(self.line_starts, np.arange(len(spellings)), "right") - 1
-        self.first_characters, self.end_characters = np.array(bounds).T
-
-        coded = pa.array(spellings, pa.string()).dictionary_encode()
-        described = np.array([_describe(token) for token in coded.dictionary.to_pylist()], np.int64)
-        traits = self._traits = dict(zip(_TRAITS + _FLAGS, described.T[:, coded.indices.to_numpy()]))
-        positions = np.arange(len(spellings))
-        self._glued = (self.first_characters == np.roll(self.end_characters, 1)).astype(np.int64)
-        after_title = np.roll(traits["title"], 1) | np.roll(traits["title"], 2) & np.roll(1 - traits["closes"], 1)
-        traits["trigger"] |= after_title & traits["capitalised"] & (np.roll(self.lines, 1) == self.lines)
-        last_cue = np.roll(np.maximum.accumulate(np.where(traits["cue"] > 0, positions, 0)), 1)
-        in_reach = (positions - last_cue <= CUE_REACH) & (self.lines[last_cue] == self.lines)
-        self._cue_before = np.where(in_reach, traits["cue"][last_cue], 0)
+_LISTED = (*PARTICLES, *_FOLDED_CLASSES, *_CUE_NUMBERS)
+_TRAITS = ("fine", "coarse", "make", "cue", "digits", "odd_sum", "even_sum")
+_FLAGS = ("opens", "closes", "letters", "plain", "above_octet", "is_break")
+_COUNTED = ("digits", "letters", "plain", "above_octet")
+
+
+class TokenisedTexts:
+    """The tokens of some texts in a row: runs of word characters, other visible characters, and line breaks.
+
+    There is also a break before, between and after the texts. A token has its text's number in `rows`, and its
+    position in that text in `first_characters` and `end_characters`.
+    """
+
+    def __init__(self, texts: list[str]):
+        starts, ends, spellings = _tokenise("\n".join(["", *texts, ""]))
+        text_starts = 1 + offsets_of([len(text) + 1 for text in texts])
+        self.rows = np.searchsorted(text_starts, starts, "right") - 1
+        self.first_characters, self.end_characters = starts - text_starts[self.rows], ends - text_starts[self.rows]
+        self._glued = (starts == np.roll(ends, 1)).astype(np.int64)
+        traits = self._traits = _traits_of(spellings)
+        self.breaks, self.lines = np.flatnonzero(traits["is_break"]), np.cumsum(traits["is_break"]) - 1
+        self._glued[self.breaks] = self._glued[self.breaks[:-1] + 1] = 0
+
+        positions = np.arange(len(starts))
+        last_cue = np.roll(np.maximum.accumulate(np.where(traits["cue"] | traits["is_break"], positions, 0)), 1)
+        self._cue_before = np.where(positions - last_cue <= CUE_REACH, traits["cue"][last_cue], 0)
+        self._cue_distance = np.where(self._cue_before, positions - last_cue, 0)
         self._before = {name: offsets_of(traits[name]) for name in _COUNTED}
-        self._before["gaps"] = offsets_of(1 - self._glued)
         # Which digits the Luhn sum doubles depends on where the span ends, so there is a running sum for either case.
         ends_odd = self._before["digits"][1:] % 2
         self._luhn_before = np.stack(
@@ -90,29 +105,56 @@ class TokenisedLines:
 
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """First tokens and exclusive ends of all candidates, in order and in chunks of bounded size."""
-        n_tokens = len(self.lines)
-        firsts = np.flatnonzero(self._traits["opens"])
-        firsts = firsts[self._count("trigger", firsts, np.minimum(firsts + MAX_SPAN_TOKENS, n_tokens)) > 0]
+        firsts, word_numbers = np.flatnonzero(self._traits["opens"]), np.cumsum(1 - self._glued)
         for chunk in np.array_split(firsts, 1 + len(firsts) // STARTS_PER_CHUNK):
-            starts = np.repeat(chunk, MAX_SPAN_TOKENS)
-            ends = np.minimum(starts + np.tile(np.arange(1, MAX_SPAN_TOKENS + 1), len(chunk)), n_tokens)
-            possible = (self._traits["closes"][ends - 1] > 0) & (self.lines[starts] == self.lines[ends - 1])
-            possible &= self._count("trigger", starts, ends) > 0
-            possible &= self._count("gaps", starts + 1, ends) < MAX_SPAN_WORDS
-            yield starts[possible], ends[possible]
+            by_words = np.searchsorted(word_numbers, word_numbers[chunk] + MAX_SPAN_WORDS)
+            n_ends = np.minimum(np.minimum(by_words, self.breaks[self.lines[chunk] + 1]) - chunk, MAX_SPAN_TOKENS)
+            lasts = ranges(chunk, n_ends)
+            possible = self._traits["closes"][lasts] > 0
+            yield chunk.repeat(n_ends)[possible], lasts[possible] + 1
 
     def features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One row of feature keys per candidate."""
+        return np.hstack([self.opening_features(starts), self.closing_features(ends), self.span_features(starts, ends)])
+
+    def opening_features(self, starts: np.ndarray) -> np.ndarray:
         word, fine, coarse = (self._traits[name] for name in ("word", "fine", "coarse"))
-        glued, cue, last = self._glued, self._cue_before[starts], ends - 1
-        left, far_left, right, far_right = starts - 1, starts - 2, ends, np.minimum(ends + 1, len(word) - 1)
+        glued, cue, left, far_left = self._glued, self._cue_before[starts], starts - 1, starts - 2
+        on_line = 1 - self._traits["is_break"][left]
+        return _keys(
+            100,
+            (cue,),
+            (fine[starts],),
+            (word[left],),
+            (word[left], coarse[starts]),
+            (fine[left], glued[starts], coarse[starts]),
+            (fine[far_left] * on_line, fine[left], coarse[starts]),
+            (coarse[far_left] * glued[left], coarse[left], glued[starts]),
+            (cue, self._cue_distance[starts], word[left] * (self._cue_distance[starts] > 1), fine[starts]),
+        )
+
+    def closing_features(self, ends: np.ndarray) -> np.ndarray:
+        word, fine, coarse = (self._traits[name] for name in ("word", "fine", "coarse"))
+        glued, last, right, far_right = self._glued, ends - 1, ends, np.minimum(ends + 1, len(word) - 1)
+        return _keys(
+            200,
+            (fine[last],),
+            (word[right],),
+            (word[right], coarse[last]),
+            (fine[right], glued[right], coarse[last]),
+            (coarse[far_right] * glued[far_right], coarse[right], glued[right]),
+        )
+
+    def span_features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        fine, coarse, cue = self._traits["fine"], self._traits["coarse"], self._cue_before[starts]
         n_digits, n_plain = np.minimum(self._count("digits", starts, ends), 24), self._count("plain", starts, ends)
         has_letters = self._count("letters", starts, ends) > 0
         parity = self._before["digits"][ends] % 2
         passes_luhn = (self._luhn_before[parity, ends] - self._luhn_before[parity, starts]) % 10 == 0
         card_like = np.where((n_digits >= 13) & (n_digits <= 19) & ~has_letters, 1 + passes_luhn, 0)
         fine_shape, coarse_shape = self._shape(fine, starts, ends), self._shape(coarse, starts, ends)
-        templates = [
+        return _keys(
+            300,
             (np.zeros_like(starts),),
             (ends - starts,),
             (fine_shape,),
@@ -124,18 +166,15 @@ class TokenisedLines:
             (n_digits, has_letters),
             (card_like,),
             (n_plain,),
-            (cue,),
-            (fine[starts],),
-            (fine[last],),
-            (fine[starts], fine[last]),
-            (word[left],),
-            (word[right],),
-            (fine[left], glued[starts], coarse[starts]),
-            (fine[right], glued[right], coarse[last]),
-            (coarse[far_left] * glued[left], coarse[left], glued[starts]),
-            (coarse[far_right] * glued[far_right], coarse[right], glued[right]),
-        ]
-        return np.stack([_key(number, parts) for number, parts in enumerate(templates, 1)], axis=1)
+            (fine[starts], fine[ends - 1]),
+        )
+
+    def makes(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One span of each make, and each span's make. Spans of one make have the same `span_features`."""
+        coded = pa.array(self._shape(self._traits["make"], starts, ends) + self._cue_before[starts]).dictionary_encode()
+        makes, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+        examples[makes] = np.arange(len(makes))
+        return examples, makes
 
     def _count(self, name: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._before[name][ends] - self._before[name][starts]
@@ -147,45 +186,84 @@ class TokenisedLines:
         return range_hashes(inner, starts + 1 - near.start, ends - starts - 1).view(np.int64) + shapes[starts]
 
 
-def _key(template: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:
-    key = np.full(len(parts[0]), template, np.uint64)
-    for part in parts:
-        key = key * 0x9E3779B97F4A7C15 + part.astype(np.uint64)
-    return key
+def _keys(first_template: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
+    keys = np.zeros((len(templates), len(templates[0][0])), np.uint64)
+    for number, (key, parts) in enumerate(zip(keys, templates), first_template):
+        key += number
+        for part in parts:
+            key *= 0x9E3779B97F4A7C15
+            key += part.astype(np.uint64)
+    return keys.T
+
+
+def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """Start, end and spelling of each token of a text that begins and ends with a line break."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    in_word, is_visible = np.zeros((2, points.max() + 1), bool)
+    for point in np.flatnonzero(np.bincount(points)).tolist():
+        in_word[point] = chr(point).isalnum() or chr(point) == "_"
+        is_visible[point] = not chr(point).isspace() or chr(point) == "\n"
+    in_word, is_visible = in_word[points], is_visible[points]
+    goes_on = in_word & np.roll(in_word, 1)
+    starts, ends = np.flatnonzero(is_visible & ~goes_on), np.flatnonzero(is_visible & ~np.roll(goes_on, -1)) + 1
+    coded = Ragged(points[is_visible], offsets_of(ends - starts)).to_binary().dictionary_encode()
+    distinct = from_bytes(coded.dictionary)
+    joined = distinct.values.tobytes().decode("utf-32-le")
+    spellings = [joined[start:end] for start, end in pairwise((distinct.offsets // 4).tolist())]
+    return starts, ends, pa.DictionaryArray.from_arrays(coded.indices, spellings)
+
+
+def _traits_of(tokens: pa.DictionaryArray) -> dict[str, np.ndarray]:
+    """Most distinct tokens are short words in lower case, which are all described as one."""
+    distinct, places = tokens.dictionary, tokens.indices.to_numpy()
+    is_short_word = pc.and_(pc.utf8_is_alpha(distinct), pc.less(pc.utf8_length(distinct), LONG_WORD))
+    is_ordinary = pc.and_not(pc.and_(is_short_word, pc.utf8_is_lower(distinct)), pc.is_in(distinct, pa.array(_LISTED)))
+    typical = pc.if_else(is_ordinary, "word", distinct).dictionary_encode()
+    described = np.array([_describe(token) for token in typical.dictionary.to_pylist()], np.int64)
+    traits = dict(zip(_TRAITS + _FLAGS, described.T.take(typical.indices.to_numpy()[places], axis=1)))
+    words = split_words(pc.replace_substring(pc.utf8_lower(distinct), "\n", "\\n")).hashes().view(np.int64)
+    return traits | {"word": np.where(traits["digits"], traits["fine"], words[places])}
 
 
 def _describe(token: str) -> tuple[int, ...]:
     """The `_TRAITS` and `_FLAGS` of a token. Its Luhn sums are for an odd and an even number of digits after it."""
     digits = [] if token.isalpha() else [int(character) for character in reversed(token) if "0" <= character <= "9"]
-    is_word, is_number = token[:1].isalnum() or token[:1] == "_", 0 < len(digits) == len(token)
+    is_word, is_number = token[0].isalnum() or token[0] == "_", 0 < len(digits) == len(token)
     word_class = _WORD_CLASSES.get(token) or _FOLDED_CLASSES.get(token.lower())
-    if word_class or not is_word:
+    if word_class == "given":
+        fine, coarse = word_class, "Aa"
+    elif word_class or not is_word:
         fine = coarse = word_class or token
     elif is_number:
         fine, coarse = f"9*{min(len(token), 20)}", "9"
     elif digits:
         fine, coarse = _mixed_shape(token), "a9"
     else:
-        fine = coarse = "AA" if token.isupper() else "Aa" if token[0].isupper() else "aa"
-    word = fine if digits else token.lower()
-    hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in (word, fine, coarse)]
+        fine, coarse = _letter_shapes(token)
     luhn_sums = [sum(digits[1 - first :: 2]) + sum(LUHN_DOUBLES[d] for d in digits[first::2]) for first in (0, 1)]
     return (
-        *hashes,
+        *[xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in (fine, coarse, token if digits else fine)],
         _CUE_NUMBERS.get(token.lower(), 0),
         len(digits),
         *luhn_sums,
-        bool(digits) or token == "@" or word_class in ("given", "dot"),
-        word_class == "title",
-        token[:1].isupper(),
         is_word or token in ("(", "+"),
         is_word,
         is_word and not is_number,
         coarse in ("aa", "AA"),
         is_number and not is_octet(token),
+        token == "\n",
     )
 
 
+def _letter_shapes(token: str) -> tuple[str, str]:
+    coarse = "AA" if token.isupper() else "Aa" if token[0].isupper() else "aa"
+    if len(token) >= LONG_WORD:
+        return f"{coarse}*long", coarse
+    if coarse == "Aa" and len(token) > 6 and token.endswith(THING_ENDINGS):
+        return "thing", "thing"
+    return coarse, coarse
+
+
 def _mixed_shape(token: str) -> str:
     if re.fullmatch(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,27})?", token):
         return f"AA99*{len(token) > 4}"

@@ -60,13 +60,14 @@ class SemiMarkovCrf:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each candidate's score under each label."""
-        return sum(self.weights[find(self.features, column)] for column in features.T)
+        return sum(self.weights.take(find(self.features, column), axis=0) for column in features.T)
 
     def can_win(self, scores: np.ndarray) -> np.ndarray:
         """Which candidates and labels beat outside tokens in their place for some neighbours. Only those can win."""
         entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
         leaving = (self.transitions - self.transitions[[OUTSIDE]]).max(axis=1)
-        return (scores + entering + leaving > 0) & (np.arange(len(entering)) != OUTSIDE)
+        floors = np.where(np.arange(len(entering)) == OUTSIDE, np.inf, -entering - leaving)
+        return scores >= floors.astype(scores.dtype)
 
     def best_segments(self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> list[int]:
         """The Viterbi path: those of the labelled candidates that the best labelling consists of, in order."""
