@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -78,6 +79,22 @@ def test_odd_pages_make_the_round_trip_with_each_payload_stored_once(spark, outp
     assert references - ids == {None}
 
 
+def test_random_pages_equal_brute_force_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    chance, folder = random.Random(8), "viewfs://archives/mounted/crawl"
+    bodies = [chance.randbytes(chance.randrange(3000)) + b"WARC/" * (n % 3) for n in range(150)]
+    rows = [(n, "http://a.example/", chance.choice(bodies) if n % 3 else bodies[0]) for n in range(600)]
+    rows.append((600, "http://a.example/", b"WWARC\0" * 3_000_000))
+    write_deduplicated(small_table(spark, rows, "page_id long, url string, html binary").coalesce(3), folder)
+    last = {payload: page_id for page_id, _, payload in rows}
+    resolved = resolve_revisits(read_captures(spark, folder))["page_id", "payload_bytes", "payload_digest", "refers_to"]
+    assert sorted(resolved.collect()) == [
+        (page_id, len(payload), digest(payload), None if last[payload] == page_id else last[payload])
+        for page_id, _, payload in rows
+    ]
+    assert [path.name for path in (tmp_path / "crawl").iterdir() if path.is_dir()] == ["manifest"]
+
+
 def test_small_payloads_are_all_responses_and_files_of_lost_tasks_are_ignored(spark, output):
     rows = [(n, "http://a.example/", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     write_deduplicated(pages(spark, rows), output, min_payload_bytes=3)

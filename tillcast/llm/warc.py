@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import as_lookup, broadcast_if_small
-from tillcast.llm.warc_files import archive_paths, read_archives, write_archives
-from tillcast.sources.scratch import stored
+from tillcast.llm.warc_files import read_archives, write_archives
+from tillcast.sources.scratch import releases_scratch, stored
 
 # The base32 alphabet of RFC 4648, and the WARC 1.1 profile of a revisit whose payload is unchanged.
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -19,6 +19,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 END_OF_HTTP_HEADER = b"\r\n\r\n"
 
 
+@releases_scratch
 def write_deduplicated(
     pages: DataFrame, folder: str, min_payload_bytes: int = 0, captured_at: datetime | None = None, **file_options
 ) -> DataFrame:
@@ -28,6 +29,7 @@ def write_deduplicated(
     `min_payload_bytes`, the one with the largest id becomes the response and the others revisit it. A null id is the
     smallest, and of several rows with the largest exactly one is the response. A null URL becomes `about:blank`,
     and line breaks and spaces in one are percent-encoded. Other columns are ignored; no pages give no files.
+    A payload of any length is written whole.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages)
@@ -80,7 +82,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     payload = F.when(is_http, F.coalesce(body, F.lit(b""))).otherwise(block)
     stated_digest = F.upper(F.substring_index(fields["warc-payload-digest"], ":", -1))
     return (
-        read_archives(archive_paths(spark, folder))
+        read_archives(spark, folder)
         .withColumn("record_type", fields["warc-type"])
         .where(F.col("record_type").isin("response", "revisit"))
         .withColumn("payload", F.when(is_response, payload))

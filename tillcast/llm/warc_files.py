@@ -1,87 +1,115 @@
-"""WARC 1.1 files (ISO 28500) as tables of records: a map of header `fields` and a `block`."""
+"""WARC 1.1 files (ISO 28500) as tables of records: a map of header `fields` and a `block`.
+
+All bytes pass through Spark's text source, which leaves them as they are. So archives can lie on any file system that
+Spark reaches, with its credentials and its commit protocol.
+"""
 
 import gzip
 import io
+import json
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillcast.llm.arrays import from_bytes, runs
+from tillcast.session import map_concurrently
 from tillcast.sources import files
-from tillcast.sources.tables import write_table
+from tillcast.sources.scratch import releases_scratch, working_folder
+from tillcast.sources.tables import small_table, write_table
 
 MANIFEST = "manifest"
 BATCH_BYTES = 4 << 20
+START_OF_RECORD = "WARC/"
 END_OF_RECORD = b"\r\n\r\n"
+# A gzip member ends with its length, so below 16 MB with a zero byte. That serves the text source as its line end.
+MEMBER_BYTES = 1 << 23
 RECORDS = pa.schema([("archive", pa.string()), ("fields", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
+_MEMBERS = pa.schema([("name", pa.string()), ("offset", pa.int64()), ("data", pa.binary())])
+_MANIFEST = "name string, n_records long, n_bytes long"
 
 
+@releases_scratch
 def write_archives(
     records: DataFrame, folder: str, date: str, max_file_bytes: int = 1 << 28, level: int = 4
 ) -> DataFrame:
-    """Write `.warc.gz` files, one gzip member per record, and return their manifest: `name`, `n_records`, `n_bytes`.
+    """Write `.warc.gz` files, a gzip member per record, and return their manifest: `name`, `n_records`, `n_bytes`.
 
-    Each task writes its own rows, and begins another file after `max_file_bytes`. Every attempt of a task uses new
-    names, and Spark commits only those of successful attempts to `<folder>/manifest`, so what a lost executor leaves
-    behind is not part of the archive. A folder that already has a manifest is refused.
+    Each task writes its own rows, and begins another file after `max_file_bytes`. Spark commits the files of successful
+    attempts, which then get their names. They count once `<folder>/manifest` exists, so what a lost executor or a
+    stopped run leaves behind is not part of the archive. A folder that already has a manifest is refused.
     """
-    location = files.qualified(records.sparkSession, folder)
-
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _file_system(location)
-        rows = (row for batch in batches for row in zip(batch["fields"].to_pylist(), batch["block"]))
-        prefix = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}"
-        for number, first_row in zip(count(), rows):
-            name, n_records = f"{prefix}-{number:03d}.warc.gz", 0
-            file_system.create_dir(root)
-            with file_system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as stream:
-                n_bytes = stream.write(gzip.compress(_file_record(name, date), level, mtime=0))
-                for fields, block in chain([first_row], rows):
-                    n_bytes += stream.write(gzip.compress(format_record(fields, block.as_py()), level, mtime=0))
-                    n_records += 1
-                    if n_bytes >= max_file_bytes:
-                        break
-            yield pa.record_batch({"name": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
-
-    written = records.select("fields", "block").mapInArrow(write_files, "name string, n_records long, n_bytes long")
-    return write_table(written, f"{folder}/{MANIFEST}")
-
-
-def archive_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of each file in the folder's manifest or, without one, of each WARC file in it."""
+    spark, run = records.sparkSession, uuid.uuid4().hex
     if files.exists(spark, f"{folder}/{MANIFEST}"):
-        path = F.concat(F.lit(files.qualified(spark, folder) + "/"), "name")
-        return spark.read.parquet(f"{folder}/{MANIFEST}").select(path.alias("path"))
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path")
-
+        raise FileExistsError(f"{folder}/{MANIFEST} already exists")
 
-def read_archives(paths: DataFrame) -> DataFrame:
-    """Stream the files, a task for each, into rows of `archive`, `fields` with names in lower case, and `block`.
-
-    A file that is cut short or is no WARC file stops the job with its path.
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(batch["fields"].to_pylist(), batch["block"]))
+        texts = (format_record(fields, block.as_py()) for fields, block in rows)
+        for number, first in zip(count(), texts):
+            name, n_bytes = f"{run}-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz", 0
+            for n_records, text in enumerate(chain([_file_record(name, date), first], texts)):
+                for start in range(0, len(text), MEMBER_BYTES):
+                    member = gzip.compress(text[start : start + MEMBER_BYTES], level, mtime=0)
+                    yield name, n_bytes, member[:-1]
+                    n_bytes += len(member)
+                if n_records and n_bytes >= max_file_bytes:
+                    break
+            yield MANIFEST, number, json.dumps({"name": name, "n_records": n_records, "n_bytes": n_bytes}).encode()
+
+    def give_name(part: str) -> None:
+        files.move(spark, part, f"{folder}/{part.split('/')[-2].removeprefix('name=')}")
+
+    staging = working_folder(spark, "staging", beside=folder)
+    lines = records.select("fields", "block").mapInArrow(
+        lambda batches: _batched(members(batches), _MEMBERS), from_arrow_schema(_MEMBERS)
+    )
+    in_order = lines.sortWithinPartitions("name", "offset").select("name", F.col("data").cast("string"))
+    in_order.write.partitionBy("name").option("maxRecordsPerFile", 0).text(staging, compression="none", lineSep="\0")
+    parts = files.matching(spark, staging, "name=*.warc.gz/part-*")
+    map_concurrently(spark, give_name, parts)
+    listing = spark.read.json(f"{staging}/name={MANIFEST}", _MANIFEST, lineSep="\0") if parts else None
+    return write_table(listing or small_table(spark, [], _MANIFEST), f"{folder}/{MANIFEST}")
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The records in a folder as rows of `archive`, `fields` with names in lower case, and `block`.
+
+    With a manifest, only the files of its run are read. A `.warc.gz` file is streamed by one task; a plain `.warc` file
+    is held whole, since Spark would otherwise cut it anywhere. One that is cut short or is no WARC file stops the job
+    with its path.
     """
 
-    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            file_system, name = _file_system(path)
-            with io.BufferedReader(file_system.open_input_stream(name), 1 << 20) as stream:
-                rows, n_bytes = [], 0
-                for fields, block in parse_records(stream, path):
-                    rows.append({"archive": path, "fields": list(fields.items()), "block": block})
-                    n_bytes += len(block) + 64 * len(fields)
-                    if n_bytes >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORDS)
-                        rows, n_bytes = [], 0
-                yield pa.RecordBatch.from_pylist(rows, RECORDS)
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+        for batch in batches:
+            for start, n_rows in zip(*runs(batch["path"].dictionary_encode().indices.to_numpy())):
+                yield batch["path"][start].as_py(), from_bytes(batch["data"].slice(start, n_rows)).values.data
 
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(read_files, from_arrow_schema(RECORDS))
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for path, own in groupby(chunks(batches), itemgetter(0)):
+            stream = io.BufferedReader(_Joined(map(itemgetter(1), own)), 1 << 20)
+            stream.read(len(START_OF_RECORD))
+            yield from ((path, list(fields.items()), block) for fields, block in parse_records(stream, path))
+
+    pattern = "*.warc"
+    if files.exists(spark, f"{folder}/{MANIFEST}"):
+        listed = spark.read.parquet(f"{folder}/{MANIFEST}").first()
+        pattern = f"{listed.name.split('-')[0] if listed else MANIFEST}-{pattern}"
+    compressed = spark.read.text(folder, lineSep=START_OF_RECORD, pathGlobFilter=f"{pattern}.gz")
+    plain = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    # The separator is put back before every piece, and skipped again before a file's first.
+    data = F.concat(F.lit(START_OF_RECORD.encode()), F.col("value").cast("binary")).alias("data")
+    pieces = [source.select(F.col("_metadata.file_path").alias("path"), data) for source in (compressed, plain)]
+    return DataFrame.union(*pieces).mapInArrow(
+        lambda batches: _batched(records(batches), RECORDS), from_arrow_schema(RECORDS)
+    )
 
 
 def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
@@ -119,6 +147,30 @@ def _file_record(name: str, date: str) -> bytes:
     return format_record(fields.items(), b"software: tillcast\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it."""
-    return FileSystem.from_uri(location.removeprefix("file:").replace("s3a://", "s3://", 1))
+def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size from rows whose last value is their bulk."""
+    some, n_bytes = [], 0
+    for row in rows:
+        some.append(row)
+        n_bytes += len(row[-1]) + 1024
+        if n_bytes >= BATCH_BYTES:
+            yield pa.record_batch(list(map(list, zip(*some))), schema)
+            some, n_bytes = [], 0
+    if some:
+        yield pa.record_batch(list(map(list, zip(*some))), schema)
+
+
+class _Joined(io.RawIOBase):
+    """Chunks of bytes, none of them empty, as one stream."""
+
+    def __init__(self, chunks: Iterator[memoryview]):
+        self._chunks, self._rest = chunks, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._rest or next(self._chunks, self._rest)
+        taken, self._rest = chunk[: len(buffer)], chunk[len(buffer) :]
+        buffer[: len(taken)] = taken
+        return len(taken)
