@@ -24,7 +24,7 @@ from tillcast.llm.components import connected_components
 from tillcast.llm.documents import DOCUMENT, as_lookup, broadcast_if_small, keyed_texts, total
 from tillcast.llm.pigeonhole import Similarity
 from tillcast.llm.shuffles import Entries, meet_in_tiles, shared_keys
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import releases_scratch, stored
 
 # What tells distinct sets apart: the first half of the set's 128-bit hash, and its smallest document.
 SET = ["set_key", "doc_id"]
@@ -32,15 +32,32 @@ SET = ["set_key", "doc_id"]
 N_VOTES = 8
 BLOCK_BYTES = 1 << 20
 TILE_BYTES = 2 * BLOCK_BYTES
+SHINGLES_PER_PIECE = 1 << 16
 
 
+@releases_scratch
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the rows with the smallest `doc_id` of each component, and those without an id, with all their columns."""
-    later = near_duplicate_classes(docs, similarity).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    later = as_lookup(later, "near-duplicates")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    """Keep the rows with the smallest `doc_id` of each component, and those without an id, with all their columns.
+
+    Of rows that agree in id and text, one is kept, chosen by a hash of the whole row. Only those are shuffled.
+    """
+    classes = near_duplicate_classes(docs, similarity).where(F.col("doc_id").isNotNull())
+    is_later = F.max(F.col("component_id") < F.col("doc_id")).alias("is_later")
+    by_id = classes.groupBy("doc_id").agg(is_later, F.count("*").alias("n_rows"))
+    exceptions = stored(by_id.where("is_later OR n_rows > 1"), "near-duplicates")
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], how)
+
+    if (repeated := exceptions.where("NOT is_later")).isEmpty():
+        return joined(exceptions, "left_anti")
+    copies = joined(repeated, "left_semi").select(F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    once = copies.groupBy("row.doc_id", F.xxhash64("row.text")).agg(chosen).select("row.*")
+    return joined(exceptions, "left_anti").union(once)
 
 
+@releases_scratch
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
 ) -> DataFrame:
@@ -54,7 +71,7 @@ def near_duplicate_classes(
 
     A null or blank text has an empty set and links with nothing. A row without a `doc_id` links with nothing and has
     no component. Rows with the same id are one node: each keeps its row, and all get the same component. Other columns
-    are ignored, and no rows give no rows.
+    are ignored, a text of any length is shingled whole, and no rows give no rows.
     """
     texts = keyed_texts(docs)
     profiles = stored(_profiles(texts, similarity), "shingle-profiles")
@@ -140,19 +157,26 @@ def _seed_labels(crowded: DataFrame, set_texts: DataFrame, similarity: Similarit
             yield rows.select(["doc_id", "label"]).filter(linked)
 
     standing = F.struct((F.size("keys") / F.col("n_subsets")).alias("shared_part"), "n_copies", *SET)
-    voters = crowded.select(*SET, standing.alias("standing"), F.explode(F.slice("keys", 1, N_VOTES)).alias("key"))
+    votes = F.explode(F.slice("keys", 1, N_VOTES)).alias("key")
+    voters = crowded.select(*SET, "n_shingles", standing.alias("standing"), votes)
     hubs = as_lookup(voters.groupBy("key").agg(F.max("standing").alias("hub")), "hubs", 40)
     pairs = (
         voters.join(hubs, "key")
         .where(F.col("hub") > F.col("standing"))
-        .groupBy(*SET)
+        .groupBy(*SET, "n_shingles")
         .agg(F.mode("hub", deterministic=True).alias("hub"))
-        .select(*SET, F.col("hub.set_key").alias("hub_key"), F.col("hub.doc_id").alias("label"))
+        .select(*SET, "n_shingles", F.col("hub.set_key").alias("hub_key"), F.col("hub.doc_id").alias("label"))
     )
-    hub_texts = set_texts.select(*SET, "text").toDF("hub_key", "label", "hub_text")
+    # A large family meets its hub in pieces, each with a copy of the hub's text.
+    pairs, hub = stored(pairs, "hub-pairs"), ["hub_key", "label"]
+    n_pieces = F.ceil(F.sum("n_shingles") / SHINGLES_PER_PIECE).alias("n_pieces")
+    families = as_lookup(pairs.groupBy(*hub).agg(n_pieces), "families")
+    members = pairs.join(families, hub).select(*SET, *hub, F.pmod("set_key", "n_pieces").alias("piece"))
+    hub_texts = set_texts.select(*SET, "text").toDF(*hub, "hub_text").join(families, hub)
+    hub_texts = hub_texts.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
     return (
-        set_texts.join(as_lookup(pairs, "hub-pairs"), SET)
-        .join(hub_texts, ["hub_key", "label"])
+        set_texts.join(as_lookup(members, "family-members"), SET)
+        .join(hub_texts.hint("merge"), [*hub, "piece"])
         .select("doc_id", "label", "text", "hub_text")
         .mapInArrow(verify, "doc_id long, label long")
         .groupBy("doc_id")
@@ -179,9 +203,12 @@ def _beyond_spare(sets: DataFrame) -> DataFrame:
 def _in_blocks(set_texts: DataFrame) -> DataFrame:
     """Deal the sets into blocks by their smallest hash, which similar sets tend to share."""
     set_texts = stored(set_texts, "contested-texts")
+    return set_texts.withColumn("block", F.pmod(F.xxhash64("min_hash"), _piece_count(set_texts, BLOCK_BYTES)))
+
+
+def _piece_count(set_texts: DataFrame, piece_bytes: int) -> int:
     n_cores = set_texts.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(n_cores, total(set_texts, F.octet_length("text")) // BLOCK_BYTES)
-    return set_texts.withColumn("block", F.pmod(F.xxhash64("min_hash"), n_blocks))
+    return max(n_cores, total(set_texts, F.octet_length("text")) // piece_bytes)
 
 
 def _visits(blocks: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,6 +234,8 @@ def _visits(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 
     index_names = ["key", "block", "member"]
     offer_names = [*SET, "label", "band", "n_dispensable", "segment", "depth", "key"]
+    # A text turns into hundreds of rows, so the texts are spread over tasks first, by their bytes.
+    blocks = blocks.repartition(_piece_count(blocks, TILE_BYTES), *SET)
     entries = blocks.drop("keys").mapInArrow(index, _longs(index_names))
     offers = blocks.mapInArrow(offer, _longs(offer_names))
     labels = [F.min("member").alias("lowest"), F.max("member").alias("highest")]
