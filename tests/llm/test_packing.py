@@ -1,7 +1,11 @@
+import math
+import operator
 import os
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import astuple
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +47,11 @@ def gapless(rows, group: str, position: str) -> dict:
     return groups
 
 
+def padding(lengths: list[int]) -> float:
+    """The share of padding if every sequence whose length is no power of two is padded to 4,096."""
+    return 1 - sum(lengths) / sum(length if length.bit_count() == 1 else 4096 for length in lengths)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*"aB's1Σİ .\n\x0b\x1c\x85 ́", "<|endoftext|>", "'ll"]) | st.text(max_size=2)))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(ids_of, encode_by_word, parts):
@@ -75,13 +84,53 @@ def test_the_query_places_every_id_once_with_little_padding_and_no_shuffle(spark
     packed = packed_documents(spark, data_dir)
     pieces, texts = packed.collect(), dict(read_table(spark, data_dir, "documents")["doc_id", "text"].collect())
     by_document = gapless(pieces, "doc_id", "start")
-    assert by_document.keys() == texts.keys() and "Exchange" not in plan_of(packed)
+    assert by_document.keys() == texts.keys()
+    assert "Exchange" not in plan_of(pack_examples(read_table(spark, data_dir, "documents"), word_vocabulary()))
     for doc_id, own in by_document.items():
         ids = np.array([*ids_of(texts[doc_id]), 2], "<u4")
         assert sum(row.length for row in own) == own[0].doc_tokens == len(ids)
         assert all(row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length]) for row in own)
     lengths = sorted(sum(row.length for row in own) for own in gapless(pieces, "sequence_id", "offset").values())
-    assert set(lengths[1:]) == {4096}
+    assert lengths.count(4096) == sum(lengths) // 4096 and padding(lengths) < 0.001
+
+
+@pytest.mark.parametrize("limits", [Limits(200, 64, 200), Limits(200, 64, 70), Limits(200, 4, 200)])
+def test_the_placement_is_that_of_a_plain_dot_product_packer(limits):
+    chance, capacity = random.Random(2), astuple(limits)
+    examples = [piece(n, length := chance.randint(1, 60), chance.randrange(length)) for n in range(150)]
+    waiting, expected = {example.doc_id: example.demand for example in examples}, []
+    weights = [Fraction(sum(needs), limit**3) for needs, limit in zip(zip(*waiting.values()), capacity)]
+    while waiting:
+        room, placed = capacity, []
+        while fitting := [n for n, demand in waiting.items() if all(map(operator.le, demand, room))]:
+            placed.append(max(fitting, key=lambda n: sum(map(math.prod, zip(weights, waiting[n], room)))))
+            room = list(map(operator.sub, room, waiting.pop(placed[-1])))
+        expected.append(placed)
+    sequences = fill_sequences(iter(examples), limits, fill_gaps=False)
+    assert [[placed.doc_id for placed in sequence] for sequence in sequences] == expected
+
+
+@pytest.mark.parametrize("shortest, longest, n_tasks", [(11, 11, 1), (1, 1, 1), (11, 11, 211), (1, 900, 211)])
+def test_short_texts_and_many_small_tasks_need_next_to_no_padding(shortest, longest, n_tasks):
+    chance = random.Random(3)
+    examples = [piece(n, chance.randint(shortest, longest)) for n in range(5000)]
+    by_task = (fill_sequences(iter(examples[task::n_tasks]), Limits(), True, True) for task in range(n_tasks))
+    sequences = [sequence for own in by_task for sequence in own]
+    assert padding([sum(len(placed.ids) for placed in sequence) for sequence in sequences]) < 0.01
+    assert max(map(len, sequences)) <= Limits().segments
+    pieces = sorted((one for sequence in sequences for one in sequence), key=lambda one: (one.doc_id, one.start))
+    assert np.array_equal(*[np.concatenate([one.ids for one in side]) for side in (pieces, examples)])
+
+
+def test_dialogue_is_packed_under_a_loss_limit_that_binds(spark, data_dir, ids_of):
+    prompt = "lag(text) OVER (PARTITION BY conv_id ORDER BY turn) AS prompt"
+    turns = read_table(spark, data_dir, "conversations").selectExpr("conv_id AS doc_id", "role", "text", prompt)
+    answers, limits = turns.where("role = 'assistant'").coalesce(1), Limits(4096, 128, 512)
+    pieces = pack_examples(answers, word_vocabulary(), limits, prompt_column="prompt").collect()
+    sequences = gapless(pieces, "sequence_id", "offset").values()
+    losses = sorted(sum(row.loss_tokens for row in own) for own in sequences)
+    assert sum(losses) == sum(len(ids_of(row.text)) + 1 for row in answers.collect()) < sum(r.length for r in pieces)
+    assert losses[-1] <= 512 and np.median(losses) > 0.95 * 512
 
 
 def test_prompts_bear_no_loss_under_any_tokenizer(spark):

@@ -5,9 +5,10 @@ the dot-product heuristic (Panigrahy et al., "Heuristics for Vector Bin Packing"
 still fit, take the one whose demand points most along the room that is left.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass, replace
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tillcast.llm.tokens import ID_TYPE, Vocabulary
 # A task chooses among this many examples at a time, which bounds its memory and the cost of each choice.
 POOL_SIZE = 2048
 TOKENS_PER_BATCH = 1 << 20
+# A sequence that lacks no more than this share of its tokens is padded rather than cut back to a power of two.
+TOLERATED_PADDING = 0.01
 _COUNTS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 PIECES = pa.schema([*[(name, pa.int64()) for name in _COUNTS], ("ids", pa.binary())])
 
@@ -71,6 +74,7 @@ def pack_examples(
     limits: Limits = Limits(),
     prompt_column: str | None = None,
     fill_gaps: bool = False,
+    powers_of_two: bool = False,
 ) -> DataFrame:
     """Tokenize the examples and place every id in exactly one piece of one sequence.
 
@@ -78,8 +82,11 @@ def pack_examples(
     It stays whole unless it exceeds a limit by itself. With `fill_gaps`, an example is also cut where that fills
     the room in which no whole one fits.
 
-    Each task packs its own rows, so nothing is shuffled, a lost task is redone on its own, and each task leaves
-    one sequence unfinished. Sequence ids are unique but not consecutive.
+    A sequence stays short if its segments or loss tokens run out first, or its task's rows do. `powers_of_two` is for
+    trainers that take such lengths unpadded: the sequence is cut back to one, and the rest opens the next.
+
+    Each task packs its own rows, so nothing is shuffled and a lost task is redone on its own. Sequence ids are unique
+    but not consecutive.
 
     Returns one row per piece: `doc_id`, `start` (the example's ids before it), `length`, `doc_tokens`,
     `sequence_id`, `offset` in the sequence, `loss_tokens` (the piece's last ids) and `ids` as little-endian
@@ -103,7 +110,7 @@ def pack_examples(
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 32
-        sequences = enumerate(fill_sequences(pieces_of(batches), limits, fill_gaps), first_id)
+        sequences = enumerate(fill_sequences(pieces_of(batches), limits, fill_gaps, powers_of_two), first_id)
         while some := list(islice(sequences, 1 + TOKENS_PER_BATCH // limits.tokens)):
             rows = [row for sequence_id, pieces in some for row in _rows_of(sequence_id, pieces)]
             yield pa.record_batch([list(column) for column in zip(*rows)], PIECES)
@@ -113,10 +120,13 @@ def pack_examples(
     return rows.mapInArrow(pack_partition, from_arrow_schema(PIECES))
 
 
-def fill_sequences(pieces: Iterator[Piece], limits: Limits, fill_gaps: bool) -> Iterator[list[Piece]]:
+def fill_sequences(
+    pieces: Iterator[Piece], limits: Limits, fill_gaps: bool, powers_of_two: bool = False
+) -> Iterator[list[Piece]]:
     """Fill one sequence after the other from a pool of pieces, none of which exceeds a limit by itself."""
     capacity = np.array(astuple(limits), float)
     pool: list[Piece] = []
+    carried: list[Piece] = []
     while pool := pool + list(islice(pieces, POOL_SIZE - len(pool))):
         # One column per piece. That of a placed piece is NaN, and so never fits again.
         demands = np.array([piece.demand for piece in pool], float).T.copy()
@@ -124,7 +134,7 @@ def fill_sequences(pieces: Iterator[Piece], limits: Limits, fill_gaps: bool) ->
         weights = demands.mean(axis=1) / capacity**3
         n_waiting, n_kept_back = len(pool), POOL_SIZE // 2 if len(pool) == POOL_SIZE else 0
         while n_waiting > n_kept_back:
-            sequence, room = [], capacity.copy()
+            sequence, room = list(carried), capacity - np.sum([piece.demand for piece in carried], axis=0)
             while room[1] and (fits := (demands[0] <= room[0]) & (demands[2] <= room[2])).any():
                 best = np.where(fits, (weights * room) @ demands, -1).argmax()
                 sequence.append(pool[best])
@@ -137,8 +147,26 @@ def fill_sequences(pieces: Iterator[Piece], limits: Limits, fill_gaps: bool) ->
                     head, pool[best] = pool[best].cut(length)
                     sequence.append(head)
                     demands[:, best] = pool[best].demand
+            if powers_of_two:
+                sequence, carried = _cut_back(sequence, limits)
             yield sequence
         pool = [pool[waiting] for waiting in np.flatnonzero(~np.isnan(demands[0]))]
+    while carried:
+        sequence, carried = _cut_back(carried, limits)
+        yield sequence
+
+
+def _cut_back(sequence: list[Piece], limits: Limits) -> tuple[list[Piece], list[Piece]]:
+    """The longest beginning that needs next to no padding, and the rest."""
+    ends = list(accumulate(len(piece.ids) for piece in sequence))
+    if ends[-1] >= (1 - TOLERATED_PADDING) * limits.tokens:
+        return sequence, []
+    length = 1 << ends[-1].bit_length() - 1
+    last = bisect_left(ends, length)
+    if ends[last] == length:
+        return sequence[: last + 1], sequence[last + 1 :]
+    head, tail = sequence[last].cut(len(sequence[last].ids) - (ends[last] - length))
+    return [*sequence[:last], head], [tail, *sequence[last + 1 :]]
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
