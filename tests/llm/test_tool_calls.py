@@ -1,11 +1,13 @@
 """The conversations are made up for these tests."""
 
 import json
+import random
 
 import pytest
 
 from tests.llm.corpora import as_if_large, with_clashing_columns
 from tillcast.llm import json_values
+from tillcast.llm.queries import formatted_conversations
 from tillcast.llm.tool_calls import TURN_COLUMNS, dependency_order, format_conversations
 from tillcast.sources.tables import read_table, small_table
 
@@ -57,6 +59,8 @@ CASES = {
         [asks(call("x", '{"b": 10}')), answers("x")],
         ["invalid_arguments add $.a: required", "invalid_arguments add $.b: maximum"],
     ),
+    "deep": ([asks(call("x", '{"a": 1, "c": ' + "[" * 400 + "]" * 400 + "}")), answers("x")], []),
+    "bottomless": ([asks(call("x", '{"a": ' * 10**5 + "1" + "}" * 10**5)), answers("x")], ["arguments_too_deep"]),
     "null call": ([asks(None)], ["missing_id", "unknown_tool"]),
 }
 
@@ -89,9 +93,7 @@ def test_independent_items_keep_their_order_and_cycles_block_their_dependants():
     assert dependency_order([{2}, set(), {1}, set(), {5}, {4}, {4}]) == ([1, 2, 0, 3], [4, 5, 6])
 
 
-@pytest.mark.parametrize(
-    "text", ['{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5], ids=len
-)
+@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "1e999", '"\\ud800"'], ids=len)
 def test_ambiguous_json_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
@@ -120,7 +122,7 @@ def test_a_schema_that_cannot_be_enforced_is_refused(spark):
 
 def test_plain_conversations_make_the_round_trip(spark, data_dir):
     table = read_table(spark, data_dir, "conversations")
-    found = sorted(format_conversations(table, {})["conv_id", "json"].collect())
+    found = sorted(formatted_conversations(spark, data_dir)["conv_id", "json"].collect())
     messages = [(conv_id, m["role"], m["content"]) for conv_id, text in found for m in json.loads(text)["messages"]]
     assert messages == [(row.conv_id, row.role, row.text) for row in sorted(table.collect())]
 
@@ -130,16 +132,63 @@ def test_odd_rows_and_conversations_too_large_for_one_record(spark):
     tied = [(2, 0, "user", str(n), None, None) for n in range(200)]
     odd = [(None, 1, "user", "long " * 200_000, [], None)] * 2 + [(None, None, None, None, None, None)]
     table = with_clashing_columns(turns(spark, long + tied + odd), "message", "faults", "call_id")
-    found = format_conversations(table, TOOLS, turns_per_record=10).collect()
+    found = format_conversations(table, TOOLS, fragment_messages=10).collect()
     assert all(row.valid for row in found)
-    parts = sorted((row.part, row.n_messages, row.n_linked) for row in found if row.conv_id == 1)
+    parts = sorted((row.fragment, row.n_messages, row.n_linked) for row in found if row.conv_id == 1)
     assert parts == [(0, 11, 1), (1, 10, 0), (2, 5, 0)]
-    pieces = [row.n_messages for row in found if row.conv_id == 2]
-    assert sum(pieces) == 200 and max(pieces) < 40
+    assert [row.n_messages for row in found if row.conv_id == 2] == [10] * 20
     (nameless,) = [json.loads(row.json)["messages"] for row in found if row.conv_id is None]
     assert nameless == [{"role": None, "content": None}, {"role": "user", "content": "long " * 200_000}]
 
 
+def by_brute_force(said: list[tuple]) -> tuple[str, list[str]]:
+    """The JSON and the faults of a conversation in which every call has an id of its own."""
+    made = {one["id"]: at for at, (_, _, calls, _) in enumerate(said) for one in calls or []}
+    linked = {call_id: at for at, (*_, call_id) in reversed(list(enumerate(said))) if call_id in made}
+    messages, faults = [], {"unanswered_call"} if made.keys() - linked.keys() else set()
+    for at, (role, text, calls, call_id) in enumerate(said):
+        if role != "tool":
+            waiting, done = [one | {"arguments": json.loads(one["arguments"])} for one in calls or []], []
+            while waiting:
+                blocked = [{"a": {"$result": one["id"]}} for one in waiting]
+                done.append(next(one for one in waiting if one["arguments"] not in blocked))
+                waiting.remove(done[-1])
+            messages.append({"role": role, "content": text} | ({"tool_calls": done} if done else {}))
+            results = [said[linked[one["id"]]] for one in done if one["id"] in linked]
+        elif linked.get(call_id) == at:
+            results = []
+            faults |= {"result_before_call"} if at < made[call_id] else set()
+        else:
+            results = [said[at]]
+            faults.add("duplicate_result" if call_id in made else "orphan_result")
+        messages += [{"role": "tool", "content": result[1], "tool_call_id": result[3]} for result in results]
+    return json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":")), sorted(faults)
+
+
+def test_fragments_join_to_the_brute_force_json_however_the_turns_are_numbered(spark):
+    def conversation(n_exchanges: int) -> list[tuple]:
+        said = []
+        for n in range(n_exchanges):
+            calls = [call(f"{n}a"), using(f"{n}b", f"{n}a"), using(f"{n}c", f"{n}b")][: chance.randint(0, 3)]
+            said += [("user", f"question {n}", None, None), asks(*chance.sample(calls, len(calls)))]
+            for one in calls + [call("lost")] * (chance.random() < 0.05):
+                for copy in range(chance.choices([1, 0, 2], [30, 1, 1])[0]):
+                    said.insert(chance.choices([len(said), 0], [30, 1])[0], answers(one["id"], str(copy)))
+        return said
+
+    chance = random.Random(7)
+    spoken = [conversation(chance.choice([1, 2, 3, 30])) for _ in range(40)]
+    rows = [(n, (turn - 5) * 1000 ** (n % 3), *row) for n, said in enumerate(spoken) for turn, row in enumerate(said)]
+    with as_if_large(spark):
+        found = sorted(format_conversations(turns(spark, rows + rows[::3]), TOOLS, fragment_messages=9).collect())
+    for conv_id, (text, faults) in enumerate(map(by_brute_force, spoken)):
+        own = [row for row in found if row.conv_id == conv_id]
+        assert "".join(row.json for row in own) == text and (len(own) == 1) == ("question 9" not in text)
+        assert [(row.fragment, row.n_fragments, row.faults) for row in own] == [
+            (number, len(own), faults) for number in range(len(own))
+        ]
+
+
 def test_repeated_rows_change_no_record(spark, records):
     rows = [(n, turn, *message) for n, (said, _) in enumerate(CASES.values()) for turn, message in enumerate(said)]
     assert sorted(format_conversations(turns(spark, rows * 3), TOOLS).collect()) == list(records.values())

@@ -9,7 +9,6 @@ from typing import Any
 
 # An argument `{"$result": "<call id>"}` stands for the result of another call, and so satisfies any schema.
 RESULT_KEY = "$result"
-MAX_DEPTH = 100
 
 # JSON Schema's names for the types of parsed values. An integer is also a number.
 _TYPE_NAMES = {
@@ -39,19 +38,12 @@ _ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examp
 def parse(text: str) -> Any:
     """The value of a JSON text, with whole numbers as integers.
 
-    Raises ValueError also for what has no single meaning: a repeated key, a number that is not finite, half a
-    surrogate pair, or nesting beyond `MAX_DEPTH`.
+    Raises ValueError also for what has no single meaning: a repeated key, a number that is not finite, or half a
+    surrogate pair. Nesting that the interpreter's own parser cannot follow, thousands of levels, is a RecursionError.
     """
-    try:
-        value = json.loads(text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object)
-        canonical(value).encode()
-    except RecursionError:
-        raise ValueError("the value is nested too deeply") from None
-    level = [value]
-    for _ in range(MAX_DEPTH):
-        if not (level := [child for parent in level for child in _children(parent)]):
-            return value
-    raise ValueError("the value is nested too deeply")
+    value = json.loads(text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object)
+    canonical(value).encode()
+    return value
 
 
 def canonical(value: Any) -> str:
@@ -60,9 +52,11 @@ def canonical(value: Any) -> str:
 
 
 def referenced_calls(value: Any) -> set[str]:
-    if _is_reference(value):
-        return {value[RESULT_KEY]}
-    return {call_id for child in _children(value) for call_id in referenced_calls(child)}
+    used, level = set(), [value]
+    while level:
+        used.update(part[RESULT_KEY] for part in level if _is_reference(part))
+        level = [child for part in level for child in _children(part)]
+    return used
 
 
 def check_schema(schema: Mapping | bool) -> None:

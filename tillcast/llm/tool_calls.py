@@ -1,7 +1,6 @@
 """Chat transcripts with tool use as canonical JSON, each result linked to its call and each call checked."""
 
 import heapq
-import json
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
@@ -13,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from tillcast.llm import json_values
 from tillcast.llm.documents import as_lookup
-from tillcast.sources.scratch import stored
+from tillcast.operators.ranking import with_rank
+from tillcast.sources.scratch import releases_scratch, stored
 
 TURN_COLUMNS = {
     "conv_id": "long",
@@ -33,7 +33,8 @@ _MESSAGE, _CALL, _RESULT, _FAULT = range(4)
 ROWS_PER_SLICE = 256
 
 
-def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_record: int = 512) -> DataFrame:
+@releases_scratch
+def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], fragment_messages: int = 512) -> DataFrame:
     """Link calls and results by identifier, order and validate the calls, and write each conversation as JSON.
 
     `turns` has the `TURN_COLUMNS`; the last two may be absent. A row with the role `tool` is the result of the call
@@ -42,14 +43,15 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], turns_p
     Messages follow their turns. A message's calls are sorted so that each comes after those whose results it uses,
     and otherwise stay as they were; their results follow the message in that order, wherever they were logged.
 
-    Returns `conv_id`, `part`, `piece`, the canonical `json`, `n_messages`, `n_calls`, `n_linked` results, the sorted
-    `faults` and whether the record is `valid`, that is without any. Nothing is dropped for a fault. A record holds
-    `turns_per_record` turn numbers, so a longer conversation has several parts, linked across their borders. A part
-    whose turn numbers repeat so often that it has over twice that many rows is dealt into pieces.
+    Returns `conv_id`, `fragment` (from 0) of `n_fragments`, `json`, its `n_messages`, `n_calls` and `n_linked` results,
+    the conversation's sorted `faults`, and whether it is `valid`, that is without any. Nothing is dropped for a fault.
+    A conversation is one row, unless it has over `fragment_messages` messages beside its linked results. Then it comes
+    in fragments, which no task holds together and whose `json`, joined in order, is its one canonical text.
 
-    Identical rows are one message; different ones with one turn number are ordered by a hash. A null turn comes first,
-    a null role or text is written as null, and the rows without a `conv_id` are one conversation. Of calls or results
-    with one identifier, the first is linked and the others are faults. Other columns are ignored.
+    Only the order of the turn numbers matters. Identical rows are one message; different ones with one turn number are
+    ordered by a hash of their content. A null turn comes first, a null role or text is written as null, texts of any
+    length are written whole, and the rows without a `conv_id` are one conversation. Of calls or results with one
+    identifier, the first is linked and the others are faults. Other columns are ignored; no rows give no rows.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
@@ -77,7 +79,7 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Mapping], turns_p
         .union(_entries(linked_results, _RESULT, result_place, result_faults, "call_id", "text"))
         .union(_entries(_link_faults(calls, links), _FAULT, call_place, F.array("fault")))
     )
-    return _records(entries, messages, turns_per_record)
+    return _records(entries, messages, fragment_messages)
 
 
 def dependency_order(needs: list[set[int]]) -> tuple[list[int], list[int]]:
@@ -100,7 +102,7 @@ def _messages(turns: DataFrame) -> DataFrame:
     absent = {name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in turns.columns}
     typed = turns.withColumns(absent).to(StructType.fromDDL(", ".join(" ".join(item) for item in TURN_COLUMNS.items())))
     # Unlike a hash of the bare values, a hash of their JSON tells which of them are null.
-    return typed.withColumn("message", F.xxhash64(F.to_json(F.struct(*TURN_COLUMNS))))
+    return typed.withColumn("message", F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id"))))
 
 
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -133,14 +135,15 @@ def _checked_call(call: dict, tools: Mapping[str, Mapping]) -> dict:
     name, text = call.get("name"), call.get("arguments") or ""
     faults = [] if name in tools else ["unknown_tool"]
     try:
-        arguments = json_values.parse(text.strip() or "{}")
-    except ValueError:
-        arguments = None
+        arguments, fault = json_values.parse(text.strip() or "{}"), "malformed_arguments"
+        written = json_values.canonical(arguments)
+    except (ValueError, RecursionError) as error:
+        arguments, fault = None, "malformed_arguments" if isinstance(error, ValueError) else "arguments_too_deep"
     if not isinstance(arguments, dict):
-        arguments, faults = text, [*faults, "malformed_arguments"]
+        arguments, written, faults = text, json_values.canonical(text), [*faults, fault]
     elif name in tools:
         faults = [f"invalid_arguments {name} {place}" for place in json_values.violations(arguments, tools[name])]
-    body = json_values.canonical({"id": call.get("id"), "name": name, "arguments": arguments})
+    body = f'{{"arguments":{written},{json_values.canonical({"id": call.get("id"), "name": name})[1:]}'
     return {"call_id": call.get("id"), "body": body, "faults": faults, "uses": json_values.referenced_calls(arguments)}
 
 
@@ -195,46 +198,70 @@ def _entries(rows: DataFrame, kind: int, place: Column, faults: Column, label: s
     return rows.select("conv_id", entry.alias("entry"))
 
 
-def _records(entries: DataFrame, messages: DataFrame, turns_per_record: int) -> DataFrame:
-    @F.arrow_udf("string")
-    def serialise(records: pa.Array) -> pa.Array:
-        return pa.array([_as_json(record.as_py()) for record in records], pa.string())
+def _records(entries: DataFrame, messages: DataFrame, fragment_messages: int) -> DataFrame:
+    conversation = F.struct("conv_id").alias("conversation")
+    sizes = messages.groupBy(conversation).count().where(F.col("count") > fragment_messages)
+    long = as_lookup(sizes.drop("count"), "long-conversations", 16)
+    entries = entries.select(conversation, "entry")
+    whole = entries.join(long, "conversation", "left_anti")
+    records = _serialised(whole.withColumns({"fragment": F.lit(0).cast("long"), "n_fragments": F.lit(1).cast("long")}))
+    if not long.isEmpty():
+        cut = _in_fragments(stored(entries.join(long, "conversation").distinct(), "long-entries"), fragment_messages)
+        records = records.unionByName(_with_all_faults(stored(_serialised(cut), "fragments")))
+    return records.select("conversation.*", *records.columns[1:], (F.size("faults") == 0).alias("valid"))
+
+
+def _in_fragments(entries: DataFrame, fragment_messages: int) -> DataFrame:
+    """Number each conversation's messages by a range sort, and cut it after every so many."""
+    entries = entries.withColumn("place", F.struct("entry.turn", "entry.message"))
+    places = with_rank(entries.select("conversation", "place").distinct(), ["conversation", "place"], "number")
+    n_fragments = F.ceil(F.count("*") / fragment_messages).alias("n_fragments")
+    extents = as_lookup(places.groupBy("conversation").agg(F.min("number").alias("first"), n_fragments), "extents", 16)
+    numbered = entries.join(places.join(extents, "conversation"), ["conversation", "place"])
+    return numbered.withColumn("fragment", F.floor((F.col("number") - F.col("first")) / fragment_messages))
+
 
-    def record_of(turn: str) -> Column:
-        part = F.greatest(F.floor(F.col(turn) / turns_per_record), F.lit(0))
-        return F.struct("conv_id", part.alias("part")).alias("record")
+def _with_all_faults(fragments: DataFrame) -> DataFrame:
+    named = fragments.select("conversation", F.explode_outer("faults").alias("fault"))
+    faults = named.groupBy("conversation").agg(F.sort_array(F.collect_set("fault")).alias("faults"))
+    faults = as_lookup(faults, "conversation-faults", F.octet_length(F.array_join("faults", " " * 16)) + 48)
+    return fragments.drop("faults").join(faults, "conversation")
+
+
+def _serialised(entries: DataFrame) -> DataFrame:
+    @F.arrow_udf("string")
+    def listed(records: pa.Array) -> pa.Array:
+        return pa.array([_message_list(record.as_py()) for record in records], pa.string())
 
     def count(condition) -> Column:
         return F.size(F.filter("entries", condition)).cast("long")
 
-    n_pieces = F.ceil(F.count("*") / (2 * turns_per_record)).alias("n_pieces")
-    crowded = as_lookup(messages.groupBy(record_of("turn")).agg(n_pieces).where("n_pieces > 1"), "crowded-records", 24)
-    faults = F.sort_array(F.array_distinct(F.flatten("entries.faults")))
+    opening = F.when(F.col("fragment") == 0, '{"messages":[').otherwise(",")
+    closing = F.when(F.col("fragment") == F.col("n_fragments") - 1, "]}").otherwise("")
+    fragment = ["conversation", "fragment", "n_fragments"]
     return (
-        entries.select(record_of("entry.turn"), "entry")
-        .join(crowded, "record", "left")
-        .groupBy("record", F.pmod("entry.message", F.coalesce("n_pieces", F.lit(1))).alias("piece"))
+        entries.groupBy(*fragment)
         .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
         .select(
-            "record.*",
-            "piece",
-            serialise("entries").alias("json"),
+            *fragment,
+            F.concat(opening, listed("entries"), closing).alias("json"),
             count(lambda entry: entry["kind"].isin(_MESSAGE, _RESULT)).alias("n_messages"),
             count(lambda entry: entry["kind"] == _CALL).alias("n_calls"),
             count(lambda entry: entry["is_moved"]).alias("n_linked"),
-            faults.alias("faults"),
-            (F.size(faults) == 0).alias("valid"),
+            F.sort_array(F.array_distinct(F.flatten("entries.faults"))).alias("faults"),
         )
     )
 
 
-def _as_json(entries: list[dict]) -> str:
-    messages = []
+def _message_list(entries: list[dict]) -> str:
+    """The messages between commas. The calls are canonical already, and their key sorts last in a message."""
+    messages: list[tuple[dict, list[str]]] = []
     for entry in entries:
         if entry["kind"] == _MESSAGE:
-            messages.append({"role": entry["label"], "content": entry["text"]})
+            messages.append(({"role": entry["label"], "content": entry["text"]}, []))
         elif entry["kind"] == _CALL:
-            messages[-1].setdefault("tool_calls", []).append(json.loads(entry["text"]))
+            messages[-1][1].append(entry["text"])
         elif entry["kind"] == _RESULT:
-            messages.append({"role": "tool", "tool_call_id": entry["label"], "content": entry["text"]})
-    return json_values.canonical({"messages": messages})
+            messages.append(({"role": "tool", "tool_call_id": entry["label"], "content": entry["text"]}, []))
+    written = ((json_values.canonical(fields), ",".join(calls)) for fields, calls in messages)
+    return ",".join(f'{text[:-1]},"tool_calls":[{calls}]}}' if calls else text for text, calls in written)
