@@ -2,7 +2,9 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import with_clashing_columns
-from tillcast.sources.scratch import stored
+from tillcast.llm.documents import ARROW_BATCH_SETTING
+from tillcast.sources import files
+from tillcast.sources.scratch import shared_folder
 from tillcast.sources.tables import read_table, small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -34,7 +36,7 @@ def stages(spark, data_dir):
     docs = with_clashing_columns(docs, "score", "contaminated")
     kept = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
-        kept[name] = docs = stored(stage(spark, docs, data_dir), name)
+        kept[name] = docs = stage(spark, docs, data_dir)
     return kept
 
 
@@ -47,8 +49,8 @@ def planted(rows) -> list[int]:
     [
         ("language_id", [0, 9001, 9001, 9002, 9003, 9004, 9005, 9006, 9007]),
         ("line_dedup", [0, 9001, 9001, 9002, 9004, 9005, 9006, 9007]),
-        ("near_duplicates", [0, 9001, 9001, 9002, 9004, 9006, 9007]),
-        ("decontamination", [0, 9001, 9001, 9002, 9004, 9007]),
+        ("near_duplicates", [0, 9001, 9002, 9004, 9006, 9007]),
+        ("decontamination", [0, 9001, 9002, 9004, 9007]),
     ],
 )
 def test_a_stage_drops_its_own_cases_and_keeps_the_columns(stages, name, survivors):
@@ -68,7 +70,19 @@ def test_all_that_is_left_is_packed(stages):
     assert firsts.count() == stages["decontamination"].count()
 
 
-def test_no_documents_give_no_sequences(spark, data_dir, tmp_path):
+def test_documents_need_neither_a_language_nor_a_length(spark, data_dir, caplog):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (3, "12"), (4, None)]
+    docs = small_table(spark, rows, "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, data_dir)
+    assert sorted(docs.collect()) == [rows[0], (2, "d")] and "no document states its language" in caplog.text
+
+
+def test_no_documents_give_no_sequences_and_a_run_leaves_only_its_result(spark, data_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    scratch = f"{shared_folder(spark)}/tillcast"
+    before = set(files.list_names(spark, scratch))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert [name.split("-")[0] for name in set(files.list_names(spark, scratch)) - before] == ["pack_sequences"]
+    assert spark.conf.get(ARROW_BATCH_SETTING, None) is None

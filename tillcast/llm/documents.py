@@ -1,24 +1,46 @@
 """Carrying findings about documents back to their rows, without moving more text than is needed."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import Workspace, stored
 
 # What tells documents apart. With the hash, findings about one text never reach another under the same id.
 DOCUMENT = ["doc_id", "text_hash"]
 MAX_BROADCAST_BYTES = 64 << 20
 ARROW_BATCH_BYTES = 4 << 20
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Pass rows to Python a few megabytes at a time, unless the session has a limit of its own.
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, pass rows to Python a few megabytes at a time, unless the session has a limit of its own.
 
     Spark's default lets a batch of documents grow to tens of megabytes, which every task then holds several times.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(ARROW_BATCH_SETTING)
+
+
+def corpus_job(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a session to its end: the result is written as Parquet, and nothing else is left behind."""
+
+    @wraps(compute)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with Workspace(spark) as workspace, small_arrow_batches(spark):
+            return workspace.keep(stored(compute(spark, *args, **kwargs), compute.__name__))
+
+    return run
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillcast.llm.components import connected_components, smallest_reachable
 from tillcast.llm.documents import as_lookup, sampled
 from tillcast.llm.multi_index import MultiIndex, pairs_by_brute_force, row_blocks, turned_by, unit_rows
 from tillcast.llm.shuffles import meet_in_tiles
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import releases_scratch, stored
 
 SAMPLES_PER_CODEWORD = 16
 N_RECALL_QUERIES = 2000
@@ -59,6 +59,7 @@ class TunedIndex:
         return cell - cell % self.grid.shape[1] % self.strip_cells
 
 
+@releases_scratch
 def embedding_classes(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """For each row of `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.documents import DOCUMENT, as_lookup, keyed_texts, merged_spans, with_findings
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import releases_scratch, stored
 
 
+@releases_scratch
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """Remove every line that is covered by a later occurrence of a window of consecutive lines.
 
     Lines end at a line feed and are compared as they are, by a 128-bit hash of each window. Of equal windows, the
     one with the smallest `doc_id` and then the smallest position is the first, so a document can also repeat
     itself. Windows are judged on the input. Only their hashes are shuffled, and a frequent window is reduced to
-    its first occurrence by partial aggregation.
+    its first occurrence by partial aggregation. A text of any length is read whole.
 
     Returns the input with the remaining `text`, `n_lines` before the removal, `n_lines_removed`, and
     `removed_lines`, the merged ranges of line numbers from 0 with exclusive ends.

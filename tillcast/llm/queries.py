@@ -5,13 +5,14 @@ each other.
 """
 
 import os
+from collections.abc import Mapping
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import flag_contaminated
-from tillcast.llm.documents import limit_arrow_batches
+from tillcast.llm.documents import corpus_job
 from tillcast.llm.embedding_dedup import embedding_classes
 from tillcast.llm.hard_negatives import mine_hard_negatives
 from tillcast.llm.jaccard_join import near_duplicate_classes
@@ -23,64 +24,79 @@ from tillcast.llm.pii import bootstrap_span_model, find_personal_data
 from tillcast.llm.pii_patterns import PATTERN_KINDS
 from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.tokens import Vocabulary
+from tillcast.llm.tool_calls import format_conversations
 from tillcast.llm.vector_codes import compress, fit_codebooks, with_label_error
 from tillcast.llm.warc import read_captures, resolve_revisits, write_deduplicated
-from tillcast.sources.scratch import new_folder, stored
+from tillcast.sources.scratch import stored, working_folder
 from tillcast.sources.tables import read_table
 
 
+@corpus_job
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, as it is or with other numbers, names or units."""
-    flagged = flag_contaminated(_open(spark, data_dir, "documents"), _open(spark, data_dir, "benchmark"))
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "item_ids", "max_coverage", "reparameterised")
 
 
+@corpus_job
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and its component under a Jaccard similarity of 0.8 or more."""
-    return near_duplicate_classes(_open(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occur earlier in the corpus."""
-    cleaned = remove_repeated_lines(_open(spark, data_dir, "documents"))
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_lines_removed")
 
 
+@corpus_job
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages, written to archives that hold each payload once and read back, with every revisit resolved."""
-    folder = new_folder(spark, "archives")
-    write_deduplicated(_open(spark, data_dir, "pages"), folder)
+    folder = working_folder(spark, "archives")
+    write_deduplicated(read_table(spark, data_dir, "pages"), folder)
     resolved = resolve_revisits(read_captures(spark, folder))
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+@corpus_job
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 or more, its component, and whether it is the one to keep."""
-    return embedding_classes(_open(spark, data_dir, "embeddings"))
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
 
 
+@corpus_job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them are `held_out` from training, to measure the accuracy."""
-    docs = _open(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     predicted = identify_languages(docs, fit_language_models(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str, tools: Mapping | None = None) -> DataFrame:
+    """Each conversation as canonical JSON. If the turns have tool calls, these are linked and checked by `tools`."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), tools or {})
+
+
+@corpus_job
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = pack_examples(_open(spark, data_dir, "documents"), word_vocabulary(), fill_gaps=True)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_examples(docs, word_vocabulary(), fill_gaps=True, powers_of_two=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
+@corpus_job
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 50-word windows of earlier documents, and a checksum of the others."""
-    cleaned = remove_repeated_passages(_open(spark, data_dir, "documents"), separator=" ")
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), separator=" ")
     checksum = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", checksum)
 
 
+@corpus_job
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a checksum of what the patterns find, and all `spans` as text."""
 
@@ -90,7 +106,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    docs = _open(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     by_pattern = F.filter("spans", lambda span: span.by_pattern)
     return find_personal_data(docs, bootstrap_span_model(docs)).select(
         "doc_id",
@@ -107,7 +123,7 @@ def hard_negatives(embeddings: DataFrame) -> DataFrame:
 
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's code of 16 bytes, its squared error and that of its label, and the checksum of the codebooks."""
-    vectors = _open(spark, data_dir, "embeddings")
+    vectors = read_table(spark, data_dir, "embeddings")
     codebooks = fit_codebooks(vectors)
     coded = stored(compress(vectors, codebooks).select("vec_id", "label", "code", "error"), "vector-codes")
     code, checksum = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.sha256).alias("codebooks_sha256")
@@ -116,7 +132,7 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten nearest others by Euclidean distance."""
-    vectors = _open(spark, data_dir, "embeddings")
+    vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
@@ -128,8 +144,3 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def reference_sql(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
-
-
-def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    limit_arrow_batches(spark)
-    return read_table(spark, data_dir, name)

@@ -24,7 +24,7 @@ from tillcast.llm.documents import DOCUMENT, broadcast_if_small, keyed_texts, me
 from tillcast.llm.shuffles import MIN_SHARDS_PER_TASK, Entries, meet_in_tiles, shared_keys
 from tillcast.llm.words import Words, split_words
 from tillcast.session import shuffle_width
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import releases_scratch, stored
 
 # The text of the passages in one automaton, and of what one call streams through it.
 TILE_BYTES = 1 << 20
@@ -69,6 +69,7 @@ class Windows:
         return self.words.phrases(self.first_words[firsts], n_windows + self.width - 1)
 
 
+@releases_scratch
 def remove_repeated_passages(docs: DataFrame, window_words: int = 50, separator: str | None = None) -> DataFrame:
     """Remove each word covered by a window of words that also occurs in a document with a smaller `doc_id`.
 
@@ -81,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, separator:
 
     A null text has no words and stays null. A text shorter than a window is never changed, and neither is one that
     only repeats itself. Rows with the same id do not precede each other. Rows without an id neither lose words nor
-    cause a loss.
+    cause a loss. A text of any length is read whole, and no rows give no rows.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
