@@ -1,63 +1,91 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the columns that they were given, so
-the result of one is the input of the next.
+Each stage is a function of `(spark, docs, sf_dir)` that writes its result as Parquet and returns it as read back. All
+but the last return the columns that they were given, whatever those are called, so the result of one is the input of
+the next. Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import flag_contaminated
-from tillcast.llm.documents import limit_arrow_batches
+from tillcast.llm.documents import corpus_job
 from tillcast.llm.jaccard_join import drop_near_duplicates
-from tillcast.llm.language_id import fit_language_models, identify_languages
+from tillcast.llm.language_id import LanguageModels, fit_language_models, identify_languages
 from tillcast.llm.line_dedup import remove_repeated_lines
 from tillcast.llm.packing import pack_examples
 from tillcast.llm.queries import word_vocabulary
-from tillcast.sources.scratch import stored
+from tillcast.sources.scratch import Workspace
 from tillcast.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
 
+logger = logging.getLogger(__name__)
+
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+@corpus_job
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, models: LanguageModels | None = None
+) -> DataFrame:
     """Drop the documents without a letter, and those for which no language is as likely as all others together.
 
-    An unknown language counts among the others, so a text that no learned one can compress goes too. The languages
-    are learned from the documents that state one; if none does, all are dropped. A document that states none gets
-    the predicted one.
+    An unknown language counts among the others, so a text that no learned one can compress goes too, as do null and
+    empty ones. Of two tied languages the first in the alphabet wins. Repeated rows are each judged alike, and a null
+    `lang` becomes the predicted one.
+
+    Without `models`, the languages are learned from the documents that state one. If none does, no language can be
+    rejected: the stage warns, and keeps every document that has a letter.
     """
-    limit_arrow_batches(spark)
-    predicted = identify_languages(_boxed(docs), fit_language_models(docs))
-    identified = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    models = models or fit_language_models(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None)))
+    if models.languages.isEmpty():
+        logger.warning("no document states its language, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_boxed(docs), models).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unboxed(identified, lang=F.coalesce("row.lang", "lang_pred"))
 
 
+@corpus_job
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the runs of three lines that occurred before, and the documents of which that leaves only white space."""
+    """Remove the runs of three lines that occurred before, and the documents of which that leaves only white space.
+
+    The smaller id, and then the earlier line, comes first. Null and empty texts pass unchanged, and rows that agree in
+    id and text are one occurrence and all stay. `n_chars` is brought up to date if there is such a column.
+    """
     cleaned = remove_repeated_lines(_boxed(docs))
     is_changed = F.col("n_lines_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
     return _unboxed(cleaned.where(~is_changed | F.col("text").rlike(r"\S")), text=F.col("text"), n_chars=n_chars)
 
 
+@corpus_job
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    limit_arrow_batches(spark)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that agree in id and text, one stays. Null or blank texts and rows without an id link with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
+@corpus_job
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark` table."""
-    limit_arrow_batches(spark)
+    """Drop the documents that hold an item of the folder's `benchmark` table.
+
+    Each row is judged by its own text, also with a null or repeated id. Null and empty texts stay.
+    """
     flagged = flag_contaminated(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unboxed(flagged.where(~F.col("contaminated")))
 
 
+@corpus_job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences of 4,096 tokens, each with its ids and their checksum."""
-    limit_arrow_batches(spark)
-    return pack_examples(docs, word_vocabulary(), fill_gaps=True).withColumn("ids_crc32", F.crc32("ids"))
+    """The pieces of the training sequences of up to 4,096 tokens, each with its ids and their checksum.
+
+    Every row is packed, a null or empty text as its end id alone. Of rows that fit equally well, the earlier is taken.
+    """
+    pieces = pack_examples(docs, word_vocabulary(), fill_gaps=True, powers_of_two=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -70,11 +98,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's `documents`. A stage's table is released once the next one has been written."""
+    with Workspace(spark) as workspace:
+        docs = read_table(spark, sf_dir, "documents")
+        for _, stage in STAGES:
+            docs = stage(spark, docs, sf_dir)
+            workspace.sweep(docs)
+        return workspace.keep(docs)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -83,7 +113,8 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def _unboxed(boxed: DataFrame, **changes) -> DataFrame:
+    """The rows again, with the changes to those columns that they have."""
     row = F.col("row")
-    for name, value in changes.items():
-        row = row.withField(name, value)
+    for name in changes.keys() & set(boxed.schema["row"].dataType.names):
+        row = row.withField(name, changes[name])
     return boxed.select(row.alias("row")).select("row.*")
