@@ -4,7 +4,7 @@ import corpus_pipeline
 from tests.llm.corpora import with_clashing_columns
 from tillcast.llm.documents import ARROW_BATCH_SETTING
 from tillcast.sources import files
-from tillcast.sources.scratch import shared_folder
+from tillcast.sources.scratch import shared_folder, stored
 from tillcast.sources.tables import read_table, small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,7 +36,7 @@ def stages(spark, data_dir):
     docs = with_clashing_columns(docs, "score", "contaminated")
     kept = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
-        kept[name] = docs = stage(spark, docs, data_dir)
+        kept[name] = docs = stored(stage(spark, docs, data_dir), name)
     return kept
 
 

@@ -33,12 +33,17 @@ def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
 
 
 def corpus_job(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a function of a session to its end: the result is written as Parquet, and nothing else is left behind."""
+    """Run a function of a session with small Arrow batches, and leave only the scratch tables that its result reads.
+
+    In a session that has no limit of its own, the limit ends with the call, so the result is computed and stored first.
+    """
 
     @wraps(compute)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        has_limit = spark.conf.get(ARROW_BATCH_SETTING, None) is not None
         with Workspace(spark) as workspace, small_arrow_batches(spark):
-            return workspace.keep(stored(compute(spark, *args, **kwargs), compute.__name__))
+            rows = compute(spark, *args, **kwargs)
+            return workspace.keep(rows if has_limit else stored(rows, compute.__name__))
 
     return run
 
