@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from tillcast.llm.arrays import find, runs
 
@@ -40,11 +41,12 @@ class SemiMarkovCrf:
         cls, batches: Sequence[Lattice], n_labels: int, n_epochs: int = 3, rate: float = 0.3, min_count: int = 3
     ) -> "SemiMarkovCrf":
         """Maximise the conditional likelihood by AdaGrad, one step per batch. Rare features get no weight."""
-        keys, counts = np.unique(np.concatenate([batch.features.ravel() for batch in batches]), return_counts=True)
-        keys = keys[counts >= min_count]
+        keys, counts = pa.chunked_array([batch.features.ravel("K") for batch in batches]).value_counts().flatten()
+        keys = np.sort(keys.to_numpy()[counts.to_numpy() >= min_count])
         weights, transitions = np.zeros((len(keys) + 1, n_labels)), np.zeros((n_labels, n_labels))
         weight_squares, transition_squares = np.full_like(weights, 0.1), np.full_like(transitions, 0.1)
-        indexed = [np.unique(find(keys, batch.features.ravel()), return_inverse=True) for batch in batches]
+        coded = (pa.array(batch.features.ravel()).dictionary_encode() for batch in batches)
+        indexed = [(find(keys, own.dictionary.to_numpy()), own.indices.to_numpy()) for own in coded]
         for _ in range(n_epochs):
             for batch, (used, places) in zip(batches, indexed):
                 scores = weights[used][places.reshape(batch.features.shape)].sum(axis=1)
@@ -60,7 +62,12 @@ class SemiMarkovCrf:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each candidate's score under each label."""
-        return sum(self.weights.take(find(self.features, column), axis=0) for column in features.T)
+        scores = np.zeros((len(features), self.weights.shape[1]), self.weights.dtype)
+        for column in features.T:
+            coded = pa.array(column).dictionary_encode()
+            weights = self.weights.take(find(self.features, coded.dictionary.to_numpy()), axis=0)
+            scores += weights.take(coded.indices.to_numpy(), axis=0)
+        return scores
 
     def can_win(self, scores: np.ndarray) -> np.ndarray:
         """Which candidates and labels beat outside tokens in their place for some neighbours. Only those can win."""
