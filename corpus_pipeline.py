@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of `(spark, docs, sf_dir)` that writes its result as Parquet and returns it as read back. All
-but the last return the columns that they were given, whatever those are called, so the result of one is the input of
-the next. Every stage reads texts of any length whole, and gives no rows for no rows.
+Each stage is a function of `(spark, docs, sf_dir)`. All but the last return the columns that they were given, whatever
+those are called, so the result of one is the input of the next. Every stage reads texts of any length whole, and
+gives no rows for no rows.
 """
 
 import logging
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import flag_contaminated
-from tillcast.llm.documents import corpus_job
+from tillcast.llm.documents import corpus_job, small_arrow_batches
 from tillcast.llm.jaccard_join import drop_near_duplicates
 from tillcast.llm.language_id import LanguageModels, fit_language_models, identify_languages
 from tillcast.llm.line_dedup import remove_repeated_lines
 from tillcast.llm.packing import pack_examples
 from tillcast.llm.queries import word_vocabulary
-from tillcast.sources.scratch import Workspace
+from tillcast.sources.scratch import Workspace, stored
 from tillcast.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -46,7 +46,6 @@ def keep_identified_languages(
     return _unboxed(identified, lang=F.coalesce("row.lang", "lang_pred"))
 
 
-@corpus_job
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the runs of three lines that occurred before, and the documents of which that leaves only white space.
 
@@ -59,22 +58,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _unboxed(cleaned.where(~is_changed | F.col("text").rlike(r"\S")), text=F.col("text"), n_chars=n_chars)
 
 
-@corpus_job
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
     Of rows that agree in id and text, one stays. Null or blank texts and rows without an id link with nothing.
     """
-    return drop_near_duplicates(docs)
+    with small_arrow_batches(spark):
+        return drop_near_duplicates(docs)
 
 
-@corpus_job
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's `benchmark` table.
 
     Each row is judged by its own text, also with a null or repeated id. Null and empty texts stay.
     """
-    flagged = flag_contaminated(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
+    with small_arrow_batches(spark):
+        flagged = flag_contaminated(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unboxed(flagged.where(~F.col("contaminated")))
 
 
@@ -98,11 +97,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. A stage's table is released once the next one has been written."""
-    with Workspace(spark) as workspace:
+    """Apply the stages to the folder's `documents`. Each result is written, read again, and released after the next."""
+    with Workspace(spark) as workspace, small_arrow_batches(spark):
         docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES:
-            docs = stage(spark, docs, sf_dir)
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
             workspace.sweep(docs)
         return workspace.keep(docs)
 
