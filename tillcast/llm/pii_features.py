@@ -24,7 +24,7 @@ MAX_SPAN_TOKENS = 16
 MAX_SPAN_WORDS = 8
 CUE_REACH = 4
 LONG_WORD = 15
-STARTS_PER_CHUNK = 8192
+STARTS_PER_CHUNK = 1 << 14
 
 # Common given names, and the forms of address that a surname follows.
 GIVEN_NAMES = """Ahmed Aisha Alice Andrew Anna Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily
@@ -69,7 +69,8 @@ _WORD_CLASSES = (
 )
 _FOLDED_CLASSES = dict.fromkeys(TOP_DOMAINS, "domain") | {"at": "at", "dot": "dot"}
 _CUE_NUMBERS = {word: number for number, words in enumerate(CUES.values(), 1) for word in words}
-_LISTED = (*PARTICLES, *_FOLDED_CLASSES, *_CUE_NUMBERS)
+_LISTED = (*map(str.lower, _WORD_CLASSES), *_FOLDED_CLASSES, *_CUE_NUMBERS)
+_THING_ENDING = f"({'|'.join(THING_ENDINGS)})$"
 _TRAITS = ("fine", "coarse", "make", "cue", "digits", "odd_sum", "even_sum")
 _FLAGS = ("opens", "closes", "letters", "plain", "above_octet", "is_break")
 _COUNTED = ("digits", "letters", "plain", "above_octet")
@@ -214,11 +215,13 @@ def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
 
 
 def _traits_of(tokens: pa.DictionaryArray) -> dict[str, np.ndarray]:
-    """Most distinct tokens are short words in lower case, which are all described as one."""
+    """Most distinct tokens are short words on no list. Of those, only one of either case is described."""
     distinct, places = tokens.dictionary, tokens.indices.to_numpy()
     is_short_word = pc.and_(pc.utf8_is_alpha(distinct), pc.less(pc.utf8_length(distinct), LONG_WORD))
-    is_ordinary = pc.and_not(pc.and_(is_short_word, pc.utf8_is_lower(distinct)), pc.is_in(distinct, pa.array(_LISTED)))
-    typical = pc.if_else(is_ordinary, "word", distinct).dictionary_encode()
+    is_ordinary = pc.and_not(is_short_word, pc.is_in(pc.utf8_lower(distinct), pa.array(_LISTED)))
+    is_namelike = pc.and_not(pc.utf8_is_title(distinct), pc.match_substring_regex(distinct, _THING_ENDING))
+    stand_ins = pc.if_else(pc.utf8_is_lower(distinct), "word", pc.if_else(is_namelike, "Word", distinct))
+    typical = pc.if_else(is_ordinary, stand_ins, distinct).dictionary_encode()
     described = np.array([_describe(token) for token in typical.dictionary.to_pylist()], np.int64)
     traits = dict(zip(_TRAITS + _FLAGS, described.T.take(typical.indices.to_numpy()[places], axis=1)))
     words = split_words(pc.replace_substring(pc.utf8_lower(distinct), "\n", "\\n")).hashes().view(np.int64)
