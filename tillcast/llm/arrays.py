@@ -137,9 +137,11 @@ def range_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | i
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each slice holds about `max_bytes` of `text` and at most one text more."""
+    # The worker outlives its tasks. With one allocator, NumPy and Arrow reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
         for start, n_rows in zip(*runs(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, n_rows)
-    # The worker outlives the task, and would keep Arrow's freed memory while it is idle.
     pa.default_memory_pool().release_unused()

@@ -101,7 +101,7 @@ class LanguageGroup:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (rows) takes in each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
-        for grams, first_text, starts in _gram_runs(texts, self.order):
+        for grams, first_text, starts in _gram_runs(texts, self.order, SLICE_BYTES // 2):
             coded = pa.array(grams).dictionary_encode()
             distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
             places = coded.indices.to_numpy().astype(np.intp)
@@ -163,7 +163,7 @@ def fit_language_models(
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 8 * SLICE_BYTES):
             for lang in rows["lang"].unique():
-                for grams, _, _ in _gram_runs(rows["text"].filter(pc.equal(rows["lang"], lang)), order):
+                for grams, _, _ in _gram_runs(rows["text"].filter(pc.equal(rows["lang"], lang)), order, SLICE_BYTES):
                     grams, counts = np.unique(grams[grams != NO_GRAM], return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
@@ -226,7 +226,7 @@ def _stored_winners(docs: DataFrame, group: LanguageGroup) -> DataFrame:
 def _winner(group: LanguageGroup, text: Column) -> Column:
     @F.arrow_udf(_WINNER)
     def predict(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})], 4 * SLICE_BYTES)
+        slices = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([group.winners(rows["text"]) for rows in slices])
 
     # Otherwise a filter on the result would be pushed below this step, and every text would be coded twice.
@@ -237,7 +237,7 @@ def _first_bytes(grams: np.ndarray, n_bytes: int) -> np.ndarray:
     return grams & ((1 << 8 * n_bytes) - 1)
 
 
-def _gram_runs(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+def _gram_runs(texts: pa.Array, order: int, run_length: int) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
     """The gram that ends at each byte of the lower-cased texts, each of which is taken to follow spaces.
 
     The grams come in runs of bounded length, each with its first text and the positions at which its texts start.
@@ -245,8 +245,8 @@ def _gram_runs(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, int, n
     padded = padded_bytes(pc.utf8_lower(texts), order, 8)
     all_grams, text_starts = eight_bytes_at(padded.values), padded.offsets[:-1]
     padding = (padded.offsets[1:, None] - np.arange(order + 8, 0, -1)).ravel()
-    for start in range(0, len(all_grams), SLICE_BYTES):
-        grams = _first_bytes(all_grams[start : start + SLICE_BYTES], order + 1).view(np.int64)
+    for start in range(0, len(all_grams), run_length):
+        grams = _first_bytes(all_grams[start : start + run_length], order + 1).view(np.int64)
         end = start + len(grams)
         grams[padding[slice(*np.searchsorted(padding, [start, end]))] - start] = NO_GRAM
         first, last = np.searchsorted(text_starts, [start, end - 1], "right") - 1

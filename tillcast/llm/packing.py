@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillcast.llm.arrays import SLICE_BYTES, text_slices
+from tillcast.llm.arrays import text_slices
 from tillcast.llm.tokens import ID_TYPE, Vocabulary
 
 # A task chooses among this many examples at a time, which bounds its memory and the cost of each choice.
 POOL_SIZE = 2048
-TOKENS_PER_BATCH = 1 << 20
+TOKENS_PER_BATCH = 1 << 18
 # A sequence that lacks no more than this share of its tokens is padded rather than cut back to a power of two.
 TOLERATED_PADDING = 0.01
 _COUNTS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens")
@@ -99,7 +99,7 @@ def pack_examples(
 
     def pieces_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encode, end = vocabulary.encoder(), np.array([vocabulary.end_id], ID_TYPE)
-        for rows in text_slices(batches, 2 * SLICE_BYTES):
+        for rows in text_slices(batches):
             for doc_id, prompt, answer in zip(rows["doc_id"].to_pylist(), encode(rows["prompt"]), encode(rows["text"])):
                 ids = np.concatenate([prompt, answer, end])
                 rest = Piece(doc_id, len(ids), len(prompt), 0, ids)
