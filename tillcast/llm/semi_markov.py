@@ -15,6 +15,8 @@ from tillcast.llm.arrays import find, runs
 
 OUTSIDE = 0
 IMPOSSIBLE = -1e30
+_BUCKET_BITS = 20
+_SHARED_BUCKET = -2
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,15 @@ class Lattice:
 
 @dataclass(frozen=True)
 class SemiMarkovCrf:
-    """`weights` has a row per sorted feature key, a last row of zeros for unknown ones, and a column per label."""
+    """`weights` has a row per sorted feature key, a last row of zeros for unknown ones, and a column per label.
+
+    `directory` has the row of the one key in each hash bucket, which spares most keys a search.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    directory: np.ndarray | None = None
 
     @classmethod
     def fit(
@@ -42,7 +48,7 @@ class SemiMarkovCrf:
     ) -> "SemiMarkovCrf":
         """Maximise the conditional likelihood by AdaGrad, one step per batch. Rare features get no weight."""
         keys, counts = pa.chunked_array([batch.features.ravel("K") for batch in batches]).value_counts().flatten()
-        keys = np.sort(keys.to_numpy()[counts.to_numpy() >= min_count])
+        keys = np.sort(keys.to_numpy()[counts.to_numpy() >= min(min_count, counts.to_numpy().max())])
         weights, transitions = np.zeros((len(keys) + 1, n_labels)), np.zeros((n_labels, n_labels))
         weight_squares, transition_squares = np.full_like(weights, 0.1), np.full_like(transitions, 0.1)
         coded = (pa.array(batch.features.ravel()).dictionary_encode() for batch in batches)
@@ -58,15 +64,16 @@ class SemiMarkovCrf:
                 weights[used] -= rate * gradient / np.sqrt(weight_squares[used])
                 transition_squares += transition_errors**2
                 transitions -= rate * transition_errors / np.sqrt(transition_squares)
-        return cls(keys, weights.astype(np.float32), transitions)
+        return cls(keys, weights.astype(np.float32), transitions, _directory(keys))
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each candidate's score under each label."""
         scores = np.zeros((len(features), self.weights.shape[1]), self.weights.dtype)
         for column in features.T:
-            coded = pa.array(column).dictionary_encode()
-            weights = self.weights.take(find(self.features, coded.dictionary.to_numpy()), axis=0)
-            scores += weights.take(coded.indices.to_numpy(), axis=0)
+            rows = self.directory.take(_buckets(column)).astype(np.intp)
+            shared = np.flatnonzero(rows == _SHARED_BUCKET)
+            rows[shared] = find(self.features, column[shared])
+            scores += self.weights.take(np.where(self.features.take(rows) == column, rows, -1), axis=0)
         return scores
 
     def can_win(self, scores: np.ndarray) -> np.ndarray:
@@ -133,6 +140,16 @@ def marginals(lattice: Lattice, scores: np.ndarray, transitions: np.ndarray) ->
     return of_segments, of_transitions * steps
 
 
+def _buckets(keys: np.ndarray) -> np.ndarray:
+    return (keys * 0x9E3779B97F4A7C15 >> 64 - _BUCKET_BITS).view(np.int64)
+
+
+def _directory(keys: np.ndarray) -> np.ndarray:
+    rows, buckets = np.full(1 << _BUCKET_BITS, -1, np.int32), _buckets(keys)
+    rows[buckets] = np.where(np.bincount(buckets)[buckets] > 1, _SHARED_BUCKET, np.arange(len(keys)))
+    return rows
+
+
 def _gradients(lattice: Lattice, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Expected less true counts of segments and of transitions."""
     of_segments, of_transitions = marginals(lattice, scores, transitions)
