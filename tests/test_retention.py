@@ -66,8 +66,8 @@ class TestExpiry:
         promote(spark, run.forecaster, output)
         promoted, loser, newest = publish(forecaster_versions(spark, candidate), 2)
         listing = expire(spark, output, keep=1)
-        found = states(listing)
-        assert [found[one] for one in (replaced, promoted, loser, newest)] == ["expired", "referenced", "expired", "kept"]
+        found = list(map(states(listing).get, [replaced, promoted, loser, newest]))
+        assert found == ["expired", "referenced", "expired", "kept"]
         remove_listed(listing)
         assert load_forecaster(spark, output).predict(history).first().predicted_sales == 100
         with pytest.raises(InputError, match="as a whole"):
