@@ -84,5 +84,5 @@ def test_no_documents_give_no_sequences_and_a_run_leaves_only_its_result(spark,
     scratch = f"{shared_folder(spark)}/tillcast"
     before = set(files.list_names(spark, scratch))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-    assert [name.split("-")[0] for name in set(files.list_names(spark, scratch)) - before] == ["pack_sequences"]
+    assert [name.split("-")[0] for name in set(files.list_names(spark, scratch)) - before] == ["packing"]
     assert spark.conf.get(ARROW_BATCH_SETTING, None) is None
