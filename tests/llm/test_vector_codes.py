@@ -7,11 +7,21 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm.corpora import as_if_large, embeddings, unordered
 from tillcast.llm.hadamard import nearest_entries, walsh_hadamard
 from tillcast.llm.queries import compressed_vectors
-from tillcast.llm.vector_codes import Codebooks, CodeSettings, compress, fit_codebooks, reconstruct, with_label_error
+from tillcast.llm.vector_codes import (
+    Codebooks,
+    CodeSettings,
+    compress,
+    fit_codebooks,
+    load_codebooks,
+    reconstruct,
+    save_codebooks,
+    with_label_error,
+)
 from tillcast.sources.tables import read_table
 
 
@@ -72,14 +82,18 @@ def test_padded_parts_a_hot_label_and_saved_codebooks(spark, output):
     vectors = [[chance.randint(-700, 700) / 1024 for _ in range(6)] for _ in range(200)]
     rows = [(n, vectors[n if n % 3 else 0], None if n % 2 else n) for n in range(200)]
     table = embeddings(spark, rows[::-1])
-    fit_codebooks(table, chosen).save(spark, output)
-    codebooks, (expected, checksum) = Codebooks.load(spark, output), by_brute_force(rows, 3, chosen)
+    save_codebooks(spark, fit_codebooks(table, chosen), output)
+    codebooks, (expected, checksum) = load_codebooks(spark, output), by_brute_force(rows, 3, chosen)
     with as_if_large(spark):
         assert (coded_rows(table, codebooks), codebooks.sha256) == (unordered(expected), checksum)
     for row in reconstruct(compress(table, codebooks), codebooks).collect():
         assert sum((floor(256 * x) - 256 * y) ** 2 for x, y in zip(rows[row.vec_id][1], row.embedding)) == row.error
 
 
+def test_codebooks_reach_executors_that_lack_the_library():
+    assert b"tillcast.sources" not in cloudpickle.dumps(Codebooks(np.zeros((1, 1, 1), np.int64), 256))
+
+
 def test_odd_rows(spark):
     dropped = [(-1, None, 1), (-2, [1, None], 1), (-3, [nan], 1), (-4, [-inf], None), (-5, [1e30], 1)]
     rows = [(1, [], None), (2, [-0.001], None), (3, [1, 2, 3], 1), (3, [1, 2, 3], 1), (4, [0, 0], 2), (5, [4e6, 1], 2)]

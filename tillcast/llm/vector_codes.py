@@ -42,15 +42,6 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
-        state = files.read_json(spark, path)
-        return cls(np.array(state["entries"], np.int64).reshape(state["shape"]), state["scale"])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        state = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
-        files.write_json(spark, path, state)
-
     @property
     def dimension(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]
@@ -89,6 +80,16 @@ def fit_codebooks(vectors: DataFrame, settings: CodeSettings = CodeSettings()) -
     return codebooks
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    state = {"scale": codebooks.scale, "shape": codebooks.entries.shape, "entries": codebooks.entries.ravel().tolist()}
+    files.write_json(spark, path, state)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    state = files.read_json(spark, path)
+    return Codebooks(np.array(state["entries"], np.int64).reshape(state["shape"]), state["scale"])
+
+
 def compress(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add each `embedding`'s `code`, the byte of the nearest entry for each part, and its summed squared `error`.
 
