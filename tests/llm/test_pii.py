@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,19 @@ def test_every_short_span_is_scored_as_if_on_its_own(model):
         expected += [span for span in spans if re.fullmatch(r"(?=[\w(+])(\S+ +){0,7}\S*\w", text[span[1] : span[2]])]
     ((starts, ends),) = tokens.candidates()
     assert list(zip(tokens.rows[starts], tokens.first_characters[starts], tokens.end_characters[ends - 1])) == expected
-    assert np.allclose(model.scores(tokens, starts, ends), model.field.scores(tokens.features(starts, ends)), atol=1e-4)
+    # Under these transitions every candidate can win, so none is held back.
+    eager = replace(model, field=replace(model.field, transitions=1e3 * np.eye(1 + len(model.kinds))))
+    *_, scores = eager.contenders(tokens, *next(tokens.stretches()))
+    assert np.allclose(scores, model.field.scores(tokens.features(starts, ends))[:, 1:].ravel(), atol=1e-4)
+
+
+def test_the_ceilings_hold_back_no_candidate_that_can_win(spark, data_dir, model):
+    texts = [row.text or "" for row in read_table(spark, data_dir, "documents").collect()]
+    for some in (texts, *[[text] for text, _ in made_up_examples([], 150, seed=6)], ["(", "+ ("], [""]):
+        tokens = TokenisedTexts(some)
+        for stretches, (starts, ends) in zip(tokens.stretches(), tokens.candidates(), strict=True):
+            kept, labels = np.nonzero(model.field.can_win(model.field.scores(tokens.features(starts, ends))))
+            assert np.array_equal(model.contenders(tokens, *stretches)[:3], [starts[kept], ends[kept], labels])
 
 
 # Written by hand, apart from the forms that the training lines are made of. Personal data stand between « and ».

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import SLICE_BYTES, text_slices
+from tillcast.llm.arrays import SLICE_BYTES, runs, text_slices
 from tillcast.llm.documents import sampled
 from tillcast.llm.pii_examples import Example, made_up_examples
 from tillcast.llm.pii_features import TokenisedTexts
@@ -38,20 +38,35 @@ class SpanModel:
         rows = pa.record_batch({"row": np.arange(len(texts)), "text": texts.fill_null("")})
         for some in text_slices([rows], SLICE_BYTES // 4):
             tokens, first_row = TokenisedTexts(some["text"].to_pylist()), some["row"][0].as_py()
-            contenders = [self._contenders(tokens, *chunk) for chunk in tokens.candidates()]
+            contenders = [self.contenders(tokens, *chunk) for chunk in tokens.stretches()]
             starts, ends, labels, scores = map(np.concatenate, zip(*contenders))
             for chosen in self.field.best_segments(starts, ends, labels, scores):
                 start, end = tokens.first_characters[starts[chosen]], tokens.end_characters[ends[chosen] - 1]
                 yield first_row + int(tokens.rows[starts[chosen]]), self.kinds[labels[chosen] - 1], int(start), int(end)
 
-    def scores(self, tokens: TokenisedTexts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Each candidate's score under each label, with what candidates have in common scored once."""
-        first = starts.min(initial=len(tokens.rows))
-        bounds, (examples, makes) = np.arange(first, ends.max(initial=0) + 1), tokens.makes(starts, ends)
-        scores = self.field.scores(tokens.span_features(starts[examples], ends[examples])).take(makes, axis=0)
-        scores += self.field.scores(tokens.opening_features(bounds)).take(starts - first, axis=0)
-        scores += self.field.scores(tokens.closing_features(bounds)).take(ends - first, axis=0)
-        return scores
+    def contenders(self, tokens: TokenisedTexts, firsts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end, label and score of every candidate of these stretches that can be part of a best labelling.
+
+        A stretch's ceiling is the best score of any of its prefixes as a whole, plus that of its opening, plus the best
+        of any closing. No candidate exceeds it, so only stretches whose ceiling can win are added up span by span.
+        """
+        examples, contexts = tokens.openings(firsts)
+        opening = self.field.scores(tokens.opening_features(firsts[examples])).take(contexts, axis=0)
+        bounds = np.arange(firsts.min(initial=len(tokens.rows)), limits.max(initial=0)) + 1
+        examples, contexts = tokens.closings(bounds)
+        closing = self.field.scores(tokens.closing_features(bounds[examples]))
+
+        ceilings = self._best_prefix_scores(tokens, firsts, limits)
+        ceilings += opening
+        ceilings += closing.max(axis=0, initial=-np.inf)
+        hopeful = np.unique(np.flatnonzero(self.field.can_win(ceilings)) // ceilings.shape[1])
+
+        numbers, ends = tokens.prefixes(firsts[hopeful], limits[hopeful])
+        starts = firsts[hopeful[numbers]]
+        scores = self._span_scores(tokens, starts, ends) + opening[hopeful[numbers]]
+        scores += closing[contexts[np.searchsorted(bounds, ends)]]
+        kept, labels = np.nonzero(self.field.can_win(scores))
+        return starts[kept], ends[kept], labels, scores[kept, labels]
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """All pattern spans of each text, and those of the field that overlap none of them."""
@@ -67,10 +82,18 @@ class SpanModel:
         ordered = [sorted(found[row], key=lambda s: (self.kinds.index(s[0]), s[1])) for row in range(len(texts))]
         return pa.array(ordered, pa.list_(_SPAN))
 
-    def _contenders(self, tokens: TokenisedTexts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        scores = self.scores(tokens, starts, ends)
-        kept, labels = np.divmod(np.flatnonzero(self.field.can_win(scores)), scores.shape[1])
-        return starts[kept], ends[kept], labels, scores[kept, labels]
+    def _span_scores(self, tokens: TokenisedTexts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        examples, makes = tokens.makes(starts, ends)
+        return self.field.scores(tokens.span_features(starts[examples], ends[examples])).take(makes, axis=0)
+
+    def _best_prefix_scores(self, tokens: TokenisedTexts, firsts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Stretches of one make have prefixes of the same makes, so one of them stands for all."""
+        examples, makes = tokens.makes(firsts, limits)
+        numbers, ends = tokens.prefixes(firsts[examples], limits[examples])
+        scores, (heads, _) = self._span_scores(tokens, firsts[examples[numbers]], ends), runs(numbers)
+        best = np.full((len(examples), scores.shape[1]), -np.inf, scores.dtype)
+        best[numbers[heads]] = np.maximum.reduceat(scores, heads)
+        return best.take(makes, axis=0)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

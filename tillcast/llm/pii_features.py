@@ -9,14 +9,14 @@ and the last are equal for all spans of one make, so scoring every span costs li
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillcast.llm.arrays import Ragged, from_bytes, offsets_of, range_hashes, ranges, scramble
+from tillcast.llm.arrays import offsets_of, ranges, scramble
 from tillcast.llm.pii_patterns import LUHN_DOUBLES, is_octet
 from tillcast.llm.words import split_words
 
@@ -24,7 +24,8 @@ MAX_SPAN_TOKENS = 16
 MAX_SPAN_WORDS = 8
 CUE_REACH = 4
 LONG_WORD = 15
-STARTS_PER_CHUNK = 8192
+STARTS_PER_CHUNK = 1 << 14
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 # Common given names, and the forms of address that a surname follows.
 GIVEN_NAMES = """Ahmed Aisha Alice Andrew Anna Barbara Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily
@@ -103,16 +104,31 @@ class TokenisedTexts:
         self._luhn_before = np.stack(
             [offsets_of(np.where(ends_odd == parity, traits["even_sum"], traits["odd_sum"])) for parity in (0, 1)]
         )
+        powers, self._inverse_powers = _powers(1 << len(starts).bit_length())
+        self._hashes_before = {
+            name: offsets_of((scramble(traits[name] + self._glued) * powers[: len(starts)]).view(np.int64))
+            for name in ("fine", "coarse", "make")
+        }
+
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each token that can open a span, and the farthest end of such a span, in chunks of bounded size."""
+        firsts, word_numbers = np.flatnonzero(self._traits["opens"]), np.cumsum(1 - self._glued) - 1
+        word_starts = np.flatnonzero(self._glued == 0)
+        for chunk in np.array_split(firsts, 1 + len(firsts) // STARTS_PER_CHUNK):
+            by_words = word_starts.take(word_numbers[chunk] + MAX_SPAN_WORDS, mode="clip")
+            yield chunk, np.minimum(np.minimum(by_words, self.breaks[self.lines[chunk] + 1]), chunk + MAX_SPAN_TOKENS)
+
+    def prefixes(self, firsts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that open the given stretches: the number of each one's stretch, and its exclusive end."""
+        lasts = ranges(firsts, limits - firsts)
+        possible = self._traits["closes"][lasts] > 0
+        return np.arange(len(firsts)).repeat(limits - firsts)[possible], lasts[possible] + 1
 
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """First tokens and exclusive ends of all candidates, in order and in chunks of bounded size."""
-        firsts, word_numbers = np.flatnonzero(self._traits["opens"]), np.cumsum(1 - self._glued)
-        for chunk in np.array_split(firsts, 1 + len(firsts) // STARTS_PER_CHUNK):
-            by_words = np.searchsorted(word_numbers, word_numbers[chunk] + MAX_SPAN_WORDS)
-            n_ends = np.minimum(np.minimum(by_words, self.breaks[self.lines[chunk] + 1]) - chunk, MAX_SPAN_TOKENS)
-            lasts = ranges(chunk, n_ends)
-            possible = self._traits["closes"][lasts] > 0
-            yield chunk.repeat(n_ends)[possible], lasts[possible] + 1
+        for firsts, limits in self.stretches():
+            numbers, ends = self.prefixes(firsts, limits)
+            yield firsts[numbers], ends
 
     def features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One row of feature keys per candidate."""
@@ -147,13 +163,13 @@ class TokenisedTexts:
         )
 
     def span_features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        fine, coarse, cue = self._traits["fine"], self._traits["coarse"], self._cue_before[starts]
+        fine, cue = self._traits["fine"], self._cue_before[starts]
         n_digits, n_plain = np.minimum(self._count("digits", starts, ends), 24), self._count("plain", starts, ends)
         has_letters = self._count("letters", starts, ends) > 0
         parity = self._before["digits"][ends] % 2
         passes_luhn = (self._luhn_before[parity, ends] - self._luhn_before[parity, starts]) % 10 == 0
         card_like = np.where((n_digits >= 13) & (n_digits <= 19) & ~has_letters, 1 + passes_luhn, 0)
-        fine_shape, coarse_shape = self._shape(fine, starts, ends), self._shape(coarse, starts, ends)
+        fine_shape, coarse_shape = self._shape("fine", starts, ends), self._shape("coarse", starts, ends)
         return _keys(
             300,
             (np.zeros_like(starts),),
@@ -172,19 +188,40 @@ class TokenisedTexts:
 
     def makes(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One span of each make, and each span's make. Spans of one make have the same `span_features`."""
-        coded = pa.array(self._shape(self._traits["make"], starts, ends) + self._cue_before[starts]).dictionary_encode()
-        makes, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
-        examples[makes] = np.arange(len(makes))
-        return examples, makes
+        return _distinct(self._shape("make", starts, ends) + self._cue_before[starts])
+
+    def openings(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One start for each context, and each start's context. Starts in one have the same `opening_features`."""
+        left, cue = starts - 1, (self._cue_before[starts], self._cue_distance[starts])
+        shape = self._shape("fine", np.maximum(left - 1, 0), starts + 1)
+        return _distinct(_keys(0, (shape, self._traits["word"][left], *cue))[:, 0])
+
+    def closings(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One end for each context, and each end's context. Ends in one have the same `closing_features`."""
+        shape = self._shape("fine", ends - 1, np.minimum(ends + 2, len(self.rows)))
+        return _distinct(_keys(0, (shape, self._traits["word"][ends]))[:, 0])
 
     def _count(self, name: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._before[name][ends] - self._before[name][starts]
 
-    def _shape(self, shapes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of the tokens' shapes and of where white space parts them."""
-        near = slice(starts.min(initial=len(shapes)), ends.max(initial=0) + 1)
-        inner = scramble(shapes[near] + self._glued[near])
-        return range_hashes(inner, starts + 1 - near.start, ends - starts - 1).view(np.int64) + shapes[starts]
+    def _shape(self, name: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A polynomial hash of the tokens' shapes and of where white space parts them."""
+        running = self._hashes_before[name].view(np.uint64)
+        inner = scramble((running[ends] - running[starts + 1]) * self._inverse_powers[starts + 1])
+        return inner.view(np.int64) + self._traits[name][starts]
+
+
+@lru_cache(maxsize=2)
+def _powers(n_powers: int) -> list[np.ndarray]:
+    return [np.cumprod(np.full(n_powers, factor, np.uint64)) for factor in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct key, and each key's number among those."""
+    coded = pa.array(keys).dictionary_encode()
+    numbers, examples = coded.indices.to_numpy().astype(np.intp), np.zeros(len(coded.dictionary), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return examples, numbers
 
 
 def _keys(first_template: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray:
@@ -192,26 +229,25 @@ def _keys(first_template: int, *templates: tuple[np.ndarray, ...]) -> np.ndarray
     for number, (key, parts) in enumerate(zip(keys, templates), first_template):
         key += number
         for part in parts:
-            key *= 0x9E3779B97F4A7C15
+            key *= _HASH_BASE
             key += part.astype(np.uint64)
     return keys.T
 
 
 def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
     """Start, end and spelling of each token of a text that begins and ends with a line break."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    in_word, is_visible = np.zeros((2, points.max() + 1), bool)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
+    utf8, points = text.encode(), np.frombuffer(text.encode("utf-32-le"), "<u4")
+    in_word, is_visible = np.zeros((2, max(points.max(), 127) + 1), bool)
+    for point in [*range(128), *pa.array(points[points > 127]).unique().to_pylist()]:
         in_word[point] = chr(point).isalnum() or chr(point) == "_"
         is_visible[point] = not chr(point).isspace() or chr(point) == "\n"
     in_word, is_visible = in_word[points], is_visible[points]
     goes_on = in_word & np.roll(in_word, 1)
     starts, ends = np.flatnonzero(is_visible & ~goes_on), np.flatnonzero(is_visible & ~np.roll(goes_on, -1)) + 1
-    coded = Ragged(points[is_visible], offsets_of(ends - starts)).to_binary().dictionary_encode()
-    distinct = from_bytes(coded.dictionary)
-    joined = distinct.values.tobytes().decode("utf-32-le")
-    spellings = [joined[start:end] for start, end in pairwise((distinct.offsets // 4).tolist())]
-    return starts, ends, pa.DictionaryArray.from_arrays(coded.indices, spellings)
+    first_bytes = np.flatnonzero(np.frombuffer(utf8 + b" ", np.uint8) & 0xC0 != 0x80)
+    cuts = first_bytes[np.column_stack([starts, ends]).ravel()].astype(np.int32)
+    tokens_and_gaps = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
+    return starts, ends, tokens_and_gaps[::2].dictionary_encode()
 
 
 def _traits_of(tokens: pa.DictionaryArray) -> dict[str, np.ndarray]:
@@ -223,7 +259,9 @@ def _traits_of(tokens: pa.DictionaryArray) -> dict[str, np.ndarray]:
     stand_ins = pc.if_else(pc.utf8_is_lower(distinct), "word", pc.if_else(is_namelike, "Word", distinct))
     typical = pc.if_else(is_ordinary, stand_ins, distinct).dictionary_encode()
     described = np.array([_describe(token) for token in typical.dictionary.to_pylist()], np.int64)
-    traits = dict(zip(_TRAITS + _FLAGS, described.T.take(typical.indices.to_numpy()[places], axis=1)))
+    kinds = typical.indices.to_numpy().astype(np.intp)[places]
+    columns = [*described.T[: len(_TRAITS)], *described.T[len(_TRAITS) :].astype(np.int8)]
+    traits = {name: column.take(kinds) for name, column in zip(_TRAITS + _FLAGS, columns)}
     words = split_words(pc.replace_substring(pc.utf8_lower(distinct), "\n", "\\n")).hashes().view(np.int64)
     return traits | {"word": np.where(traits["digits"], traits["fine"], words[places])}
 
