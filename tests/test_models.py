@@ -1,5 +1,6 @@
 """The learners on small inputs whose right answers are known or can be had by brute force."""
 
+from contextlib import closing
 from dataclasses import replace
 from itertools import count
 from unittest.mock import Mock
@@ -8,11 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.support import Stop, column, day, store, table
 from tillcast.functions.errors import rmspe_ratio
 from tillcast.models import early_stopping, multipliers, stages
+from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import best_round, boost_until_stalled, last_round
 from tillcast.models.ensembles import RoundError, combine, errors_by_round, members
@@ -59,6 +62,34 @@ class TestFixedRounds:
         assert [point.valid_rmspe for point in curve] == pytest.approx(errors)
 
 
+class TestBinnedLearner:
+    SETTINGS = BoostingSettings(rounds=1, depth=4, rate=0.1, bins=8)
+
+    @staticmethod
+    def labelled(spark, label: str):
+        return learning_rows(spark, label).select("features", F.col("sales_amount").alias("label"))
+
+    def test_new_labels_give_the_tree_of_a_whole_new_fit(self, spark):
+        with closing(BinnedLearner(self.labelled(spark, "0"), self.SETTINGS)) as learner:
+            for label in ("400 * a + c * c", "pmod(xxhash64(id), 200) - 90 * b"):
+                rows = self.labelled(spark, label)
+                trees = learner.grow(rows, seed=1), DecisionTreeRegressor(**self.SETTINGS.shape).fit(rows)
+                grown, expected = (column(tree.transform(rows), "prediction") for tree in trees)
+                assert grown == pytest.approx(expected) and trees[0].numNodes == trees[1].numNodes > 15
+
+    def test_a_tree_reads_each_row_once(self, spark):
+        n_read, plain = spark.sparkContext.accumulator(0), self.labelled(spark, "400 * a + c")
+
+        def counted(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        with closing(BinnedLearner(plain, self.SETTINGS)) as learner:
+            learner.grow(plain.mapInArrow(counted, plain.schema), seed=1)
+        assert n_read.value == plain.count()
+
+
 class TestColumnsPerTree:
     SETTINGS = BoostingSettings(rounds=5, depth=5, rate=0.3, column_sample=0.7, column_draw="tree")
 

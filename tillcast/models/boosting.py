@@ -62,11 +62,15 @@ class BoostingSettings:
         """The limits of a single tree, under MLlib's names."""
         return {"maxDepth": self.depth, "maxBins": self.bins, "minInstancesPerNode": self.min_leaf_rows}
 
+    @property
+    def columns_per_split(self) -> str:
+        """How many of a tree's columns each split may choose from, as MLlib spells it."""
+        return "all" if self.column_sample == 1 or self.column_draw == "tree" else str(self.column_sample)
+
     @property
     def sampling(self) -> dict:
         """The row sample and a column sample per split, under MLlib's names."""
-        columns = "all" if self.column_sample == 1 else str(self.column_sample)
-        return {"subsamplingRate": self.row_sample, "featureSubsetStrategy": columns}
+        return {"subsamplingRate": self.row_sample, "featureSubsetStrategy": self.columns_per_split}
 
 
 _TUNED = {"depth": 10, "rate": 0.03, "target_scale": "log2", "row_sample": 0.9, "column_sample": 0.7}

@@ -1,7 +1,8 @@
 """Boosting one tree at a time, for what MLlib's own booster cannot do: resume, wait, or sample columns per tree.
 
 MLlib grows each round's tree on the residuals that all earlier trees leave. Some rounds form a stage. The rows are
-stored once per stage, with the ensemble's `output` so far, and within it only the stage's own trees are scored.
+stored once per stage, with the ensemble's `output` so far, and within it only the stage's own trees are scored. The
+bins are found once, so a round reads the rows once.
 """
 
 import random
@@ -9,12 +10,12 @@ from collections.abc import Sequence
 from contextlib import closing
 from fractions import Fraction
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.exceptions import InputError
+from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.ensembles import WeightedTree, add_output, combine
 from tillcast.operators.splits import is_train
@@ -29,32 +30,38 @@ class Residuals:
 
     def __init__(self, rows: DataFrame, settings: BoostingSettings):
         self.rows, self.settings = rows.withColumn("output", F.lit(0.0)), settings
-        self._n_features, self._is_stored = rows.first().features.size, False
+        self._learner, self._is_stored = BinnedLearner(self._labelled(self.rows), settings), False
 
     def mean_tree(self) -> WeightedTree:
         """The mean residual of the training side, as a tree without splits."""
-        return WeightedTree(DecisionTreeRegressor(maxDepth=0).fit(self._labelled([])), 1.0)
+        return WeightedTree(DecisionTreeRegressor(maxDepth=0).fit(self._labelled(self.rows)), 1.0)
 
     def grow(self, rounds: range) -> list[WeightedTree]:
         """The trees of a stage's rounds, which are counted from 1."""
         stage: list[WeightedTree] = []
+        rows = self.rows
         for round_no in rounds:
-            stage.append(_grow_tree(self._labelled(stage), self._n_features, self.settings, round_no))
+            # Added one by one, each tree is sent to the executors only once.
+            rows = add_output(rows, stage[-1:])
+            stage.append(_grow_tree(self._learner, self._labelled(rows), self.settings, round_no))
         return stage
 
     def advance(self, trees: Sequence[WeightedTree]) -> None:
         """Store the rows with these trees' predictions added, in place of the copy before."""
         rows = checkpointed(add_output(self.rows.withColumn("start", F.col("output")), trees))
-        self.close()
+        self._discard_rows()
         self.rows, self._is_stored = rows, True
 
     def close(self) -> None:
+        self._discard_rows()
+        self._learner.close()
+
+    def _discard_rows(self) -> None:
         if self._is_stored:
             discard_checkpoint(self.rows)
 
-    def _labelled(self, stage: Sequence[WeightedTree]) -> DataFrame:
-        rows = add_output(self.rows.where(is_train()), stage)
-        return rows.select("features", (self.settings.label - F.col("output")).alias("label"))
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.where(is_train()).select("features", (self.settings.label - F.col("output")).alias("label"))
 
 
 def fit_trees(
@@ -80,17 +87,8 @@ def sampled_columns(n_features: int, settings: BoostingSettings, round_no: int)
     return set(random.Random(f"{settings.seed}/{round_no}").sample(range(n_features), n_drawn))
 
 
-def _grow_tree(labelled: DataFrame, n_features: int, settings: BoostingSettings, round_no: int) -> WeightedTree:
-    """Columns outside a tree's sample are zeroed. A constant offers no split, and the others keep their positions.
-
-    MLlib's single tree cannot draw columns per split, so for that the round's tree is grown as a forest of one.
-    """
-    weight = 1.0 if round_no == 1 and settings.patience is None else settings.rate
-    seed = settings.seed + round_no
-    if settings.column_draw == "split":
-        forest = RandomForestRegressor(numTrees=1, bootstrap=False, seed=seed, **settings.sampling, **settings.shape)
-        return WeightedTree(forest.fit(labelled).trees[0], weight)
-    drawn = sampled_columns(n_features, settings, round_no)
-    mask = ElementwiseProduct(scalingVec=[float(at in drawn) for at in range(n_features)], inputCol="features")
-    learner = DecisionTreeRegressor(featuresCol=mask.getOutputCol(), seed=settings.seed, **settings.shape)
-    return WeightedTree(learner.fit(mask.transform(labelled.sample(float(settings.row_sample), seed))), weight)
+def _grow_tree(learner: BinnedLearner, labelled: DataFrame, settings: BoostingSettings, round_no: int) -> WeightedTree:
+    weight, hidden = 1.0 if round_no == 1 and settings.patience is None else settings.rate, set()
+    if settings.column_draw == "tree":
+        hidden = set(range(learner.n_features)) - sampled_columns(learner.n_features, settings, round_no)
+    return WeightedTree(learner.grow(labelled, settings.seed + round_no, hidden), weight)
