@@ -82,7 +82,10 @@ def test_keys_are_shared_only_between_different_owners(spark, monkeypatch):
         for owner in owners[key]:
             expected[owner].append(key)
     monkeypatch.setattr(shuffles, "ENTRIES_PER_SHARD", 20)
-    assert dict(shared_keys(docs(spark, rows), entries_of, len(rows)).collect()) == expected
+    shared = shared_keys(docs(spark, rows), entries_of, len(rows))
+    assert dict(shared.collect()) == expected
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(owner" in plan and "hashpartitioning(shard" not in plan
 
 
 def pairs(residents: pa.Table, visitors: pa.Table) -> pa.Table:

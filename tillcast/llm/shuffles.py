@@ -1,6 +1,7 @@
 """Two ways to bring related rows together in groups of bounded size, however frequent a key is."""
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tillcast.llm.documents import as_lookup
 from tillcast.session import shuffle_width
 
 ENTRIES_PER_SHARD = 500_000
-# Shards are hashed to tasks, so a task has to get several for the tasks to come out even.
+# Tiles are hashed to tasks, so a task has to get several shards' tiles for the tasks to come out even.
 MIN_SHARDS_PER_TASK = 4
 
 Entries = tuple[np.ndarray, np.ndarray]
@@ -26,9 +27,11 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
     packed, one row per block of the input and shard of the keys.
 
     A block sends each key to the key's shard only once. Further owners of it within the block already know that
-    it is shared, and are spread over all shards.
+    it is shared, and are spread over all shards. Shards go to the tasks in turn, since hashing so few groups would
+    give some tasks several times their share.
     """
-    n_shards = max(n_entries // ENTRIES_PER_SHARD, MIN_SHARDS_PER_TASK * shuffle_width(texts.sparkSession))
+    n_tasks = shuffle_width(texts.sparkSession)
+    n_shards = n_tasks * max(1, ceil(n_entries / ENTRIES_PER_SHARD / n_tasks))
 
     def pack(block: list[Entries]) -> pa.RecordBatch:
         keys, owners = (np.concatenate(column).view(np.int64) for column in zip(*block))
@@ -40,7 +43,7 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
             name: Ragged(column[order], offsets_of(sizes)).to_binary()
             for name, column in (("keys", keys), ("owners", owners), ("shared", shared))
         }
-        return pa.record_batch({"shard": shards[order[starts]].view(np.int64), **cells})
+        return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), **cells})
 
     def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[Entries] = []
@@ -60,7 +63,8 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
         return pa.table({"owner": owners[order[starts]], "keys": Ragged(keys[order], offsets_of(sizes)).to_arrow()})
 
     return (
-        texts.mapInArrow(pack_blocks, "shard long, keys binary, owners binary, shared binary")
+        texts.mapInArrow(pack_blocks, "shard int, keys binary, owners binary, shared binary")
+        .repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(keep_shared, "owner long, keys array<long>")
         .groupBy("owner")
