@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -22,6 +23,7 @@ from tillcast.queries.ingest import (
     recover_quarantined_days,
     validate_day_files,
 )
+from tillcast.sources import deliveries
 from tillcast.sources.deliveries import LINES_PER_BLOCK, OpenFolder, read_quarantine
 from tillcast.sources.versions import Versions
 
@@ -193,3 +195,16 @@ def test_the_wide_export_has_the_features_of_the_loaded_tables(spark, data_dir,
     wide = features_for_any_layout(spark, data_dir)
     assert "Remark" in wide.columns
     assert_same_rows(wide.drop("Remark", "Remark_2"), features.widen(features.transform(history)))
+
+
+def test_a_load_sorts_no_lines_and_leaves_the_session_as_it_was(spark, tmp_path, output, monkeypatch):
+    store, write = Mock(wraps=deliveries.stored), Mock(wraps=deliveries.write_table)
+    monkeypatch.setattr(deliveries, "stored", store)
+    monkeypatch.setattr(deliveries, "write_table", write)
+    days, open_files = DayTable(spark, output), "spark.sql.maxConcurrentOutputFileWriters"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        days.load(write_folder(tmp_path / "days", [(1, "days.csv", "Store\n" + "1\nx\n" * 300)]))
+    assert store.called and not any("SortAggregate" in plan_of(call.args[0]) for call in store.call_args_list)
+    assert int(write.call_args.args[0]._jdf.sparkSession().conf().get(open_files)) > 3
+    assert spark.conf.get(open_files) == "0"
+    assert sorted(column(days.rows(), "line_no")) == list(range(2, 602, 2)) and days.quarantine().count() == 300
