@@ -8,12 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import components, docs
+from tests.support import session_settings
 from tillcast.llm import shuffles
 from tillcast.llm.arrays import Ragged, offsets_of, range_hashes, scramble, text_slices
 from tillcast.llm.bloom import build_bloom_filter
 from tillcast.llm.components import connected_components, smallest_reachable
 from tillcast.llm.shuffles import meet_in_tiles, shared_keys
 from tillcast.llm.words import WordCache, split_words
+from tillcast.session import shuffle_width
 from tillcast.sources.tables import small_table
 
 TEXTS = st.lists(st.none() | st.text("ab\x00é 😀 \t\n\x0b\r\x1c", max_size=40), max_size=6)
@@ -88,6 +90,21 @@ def test_keys_are_shared_only_between_different_owners(spark, monkeypatch):
     assert "hashpartitioning(owner" in plan and "hashpartitioning(shard" not in plan
 
 
+def test_shared_keys_return_in_fewer_rows_than_there_are_owners(spark):
+    def entries_of(rows: pa.RecordBatch):
+        owners = np.repeat(rows["doc_id"].to_numpy(), 40)
+        return owners // 2 * 40 + np.arange(len(owners)) % 40, owners
+
+    n_owners = 8 * shuffle_width(spark) ** 2
+    shared = shared_keys(docs(spark, [(n, "") for n in range(n_owners)]), entries_of, 40 * n_owners)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert dict(shared.collect()) == {n: list(range(n // 2 * 40, n // 2 * 40 + 40)) for n in range(n_owners)}
+    step = shared._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("shuffleRecordsWritten").value() < n_owners
+
+
 def pairs(residents: pa.Table, visitors: pa.Table) -> pa.Table:
     met = [left * 1000 + right for left in residents["id"].to_pylist() for right in visitors["id"].to_pylist()]
     return pa.table({"pair": met, "load": [max(len(residents), len(visitors))] * len(met)})

@@ -15,6 +15,8 @@ from tillcast.session import shuffle_width
 ENTRIES_PER_SHARD = 500_000
 # Tiles are hashed to tasks, so a task has to get several shards' tiles for the tasks to come out even.
 MIN_SHARDS_PER_TASK = 4
+# Only the shared entries go back to their owners, so a group of owners can take those of several shards.
+SHARDS_PER_OWNER_GROUP = 4
 
 Entries = tuple[np.ndarray, np.ndarray]
 
@@ -29,21 +31,19 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
     A block sends each key to the key's shard only once. Further owners of it within the block already know that
     it is shared, and are spread over all shards. Shards go to the tasks in turn, since hashing so few groups would
     give some tasks several times their share.
+
+    The shared entries return packed too, one row per shard and group of owners. An owner's keys lie in many shards,
+    so a row per shard and owner would multiply two counts that both grow with the input.
     """
     n_tasks = shuffle_width(texts.sparkSession)
     n_shards = n_tasks * max(1, ceil(n_entries / ENTRIES_PER_SHARD / n_tasks))
+    n_groups = max(MIN_SHARDS_PER_TASK * n_tasks, n_shards // SHARDS_PER_OWNER_GROUP)
 
     def pack(block: list[Entries]) -> pa.RecordBatch:
         keys, owners = (np.concatenate(column).view(np.int64) for column in zip(*block))
         keys, owners, shared, is_first = _combined(keys, owners, np.zeros(len(keys), bool))
         shards = scramble(np.where(is_first, keys, keys + owners)) % n_shards
-        order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-        starts, sizes = runs(shards[order])
-        cells = {
-            name: Ragged(column[order], offsets_of(sizes)).to_binary()
-            for name, column in (("keys", keys), ("owners", owners), ("shared", shared))
-        }
-        return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), **cells})
+        return _packed_by("shard", shards, n_shards, keys=keys, owners=owners, shared=shared)
 
     def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[Entries] = []
@@ -58,7 +58,13 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
     def keep_shared(shard: pa.Table) -> pa.Table:
         keys, owners = (from_bytes(shard[name]).values.view(np.int64) for name in ("keys", "owners"))
         keys, owners, shared, _ = _combined(keys, owners, from_bytes(shard["shared"]).values.view(bool))
-        order = np.flatnonzero(shared)[np.argsort(owners[shared])]
+        keys, owners = keys[shared], owners[shared]
+        return pa.table(_packed_by("owner_group", scramble(owners) % n_groups, n_groups, keys=keys, owners=owners))
+
+    def list_by_owner(group: pa.Table) -> pa.Table:
+        keys, owners = (from_bytes(group[name]).values.view(np.int64) for name in ("keys", "owners"))
+        order = np.lexsort((keys, owners))
+        order = order[runs(owners[order], keys[order])[0]]
         starts, sizes = runs(owners[order])
         return pa.table({"owner": owners[order[starts]], "keys": Ragged(keys[order], offsets_of(sizes)).to_arrow()})
 
@@ -66,12 +72,20 @@ def shared_keys(texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries
         texts.mapInArrow(pack_blocks, "shard int, keys binary, owners binary, shared binary")
         .repartitionById(n_tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(keep_shared, "owner long, keys array<long>")
-        .groupBy("owner")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("keys")))).alias("keys"))
+        .applyInArrow(keep_shared, "owner_group int, keys binary, owners binary")
+        .groupBy("owner_group")
+        .applyInArrow(list_by_owner, "owner long, keys array<long>")
     )
 
 
+def _packed_by(name: str, numbers: np.ndarray, n_numbers: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each number that occurs, with the values of its entries in each column as bytes."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(n_numbers)), kind="stable")
+    starts, sizes = runs(numbers[order])
+    cells = {column: Ragged(values[order], offsets_of(sizes)).to_binary() for column, values in columns.items()}
+    return pa.record_batch({name: numbers[order[starts]].astype(np.int32), **cells})
+
+
 def _combined(keys: np.ndarray, owners: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct entries in their own order, whether each one's key is shared, and a mark on one entry per key."""
     order = np.argsort(keys)
