@@ -19,10 +19,12 @@ from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import boost_until_stalled
 from tillcast.models.ensembles import errors_by_round
+from tillcast.models.forecaster import TrainingSet
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
 from tillcast.models.stages import fit_trees, sampled_columns
 from tillcast.queries.forecasting import BACKTEST_CUTS
+from tillcast.sources.scratch import shared_folder
 
 SETTINGS = BoostingSettings(rounds=3, depth=4, rate=0.3, target_scale="log2", bins=256, min_leaf_rows=20)
 STUMPS = BoostingSettings(rounds=2, depth=1, rate=0.5)
@@ -60,6 +62,24 @@ def one_store(spark):
     return table(spark, "history_days", days), table(spark, "stores", [store(1)])
 
 
+@pytest.fixture
+def copies_at_each_fit(spark, monkeypatch):
+    """How many new tables of training rows lie on disk whenever a model has been fitted."""
+    before, counts, fit = training_tables(spark), [], TrainingSet.fit
+
+    def fit_and_count(training, settings):
+        forecaster = fit(training, settings)
+        counts.append(len(training_tables(spark) - before))
+        return forecaster
+
+    monkeypatch.setattr(TrainingSet, "fit", fit_and_count)
+    return counts
+
+
+def training_tables(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("tillcast/training-rows-*"))
+
+
 def packed_rows(rows, settings):
     return closing(PackedRows(rows.withColumn("output", F.lit(0.0)), fit_binning(rows, settings), settings))
 
@@ -138,3 +158,19 @@ def test_checkpoints_of_a_long_run_change_nothing_and_do_not_stay(spark, rows, m
     monkeypatch.setattr(packed, "TREES_PER_CHECKPOINT", 2)
     assert column(fit_trees(rows, settings).transform(rows), "prediction") == pytest.approx(expected)
     assert held() <= before
+
+
+def test_a_backtest_holds_one_copy_of_the_history_at_a_time(one_store, copies_at_each_fit):
+    result = experiments.backtest(*one_store, BACKTEST_CUTS[:2], STUMPS)
+    assert column(result, "n_train") == [20, 40] and copies_at_each_fit == [1, 1]
+
+
+def test_closing_packed_rows_frees_their_shuffle_files(spark, rows):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    with packed_rows(rows, STUMPS) as kept:
+        kept.grow(seed=1)
+        newest = max(shuffle_files(), key=lambda path: int(path.name.split("_")[1]))
+    assert not newest.exists()

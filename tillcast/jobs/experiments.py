@@ -1,4 +1,4 @@
-"""Experiments that train several throwaway forecasters, side by side, and compare their errors in percent."""
+"""Experiments that train several throwaway forecasters and compare their errors in percent."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.models.boosting import COMPACT, BoostingSettings
-from tillcast.models.forecaster import TrainingSet
+from tillcast.models.forecaster import TrainingSet, trainings_at_once
 from tillcast.operators.cleaning import selling_days
 from tillcast.plans.encoding import LOOKUP_SUFFIXES
 from tillcast.plans.features import FORECAST_PLAN, FeaturePlan
@@ -74,5 +74,5 @@ def backtest(
         n_train, errors = _try_plan(history.where(day < cut), stores, month, plan, settings)
         return cut, n_train, *errors
 
-    results = map_concurrently(spark, test_cut, cut_dates)
+    results = map_concurrently(spark, test_cut, cut_dates, trainings_at_once(history))
     return small_table(spark, results, f"cut_date date, n_train bigint, n_test bigint, {_ERRORS}")
