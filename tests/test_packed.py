@@ -174,3 +174,8 @@ def test_closing_packed_rows_frees_their_shuffle_files(spark, rows):
         kept.grow(seed=1)
         newest = max(shuffle_files(), key=lambda path: int(path.name.split("_")[1]))
     assert not newest.exists()
+
+
+def test_a_comparison_holds_one_copy_of_the_history_at_a_time(one_store, copies_at_each_fit):
+    result = experiments.compare_plans(*one_store, one_store[0], experiments.store_encoding_plans(), STUMPS)
+    assert column(result, "n_scored") == [40] * 3 and copies_at_each_fit == [1] * 3

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def compare_plans(
 ) -> DataFrame:
     """One row per named `plan` with its holdout errors; `is_best` marks one with the least."""
     spark = history.sparkSession
-    results = map_concurrently(spark, lambda plan: _try_plan(history, stores, holdout, plan, settings), plans.values())
+    try_plan = partial(_try_plan, history, stores, holdout, settings=settings)
+    results = map_concurrently(spark, try_plan, plans.values(), trainings_at_once(history))
     errors = {name: row for name, (_, row) in zip(plans, results)}
     best = min(errors, key=lambda name: errors[name].rmspe if errors[name].n_scored else float("inf"))
     rows = [(name, *row, name == best) for name, row in errors.items()]
