@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, column, day, store, table
 from tillcast.jobs import experiments, score
-from tillcast.jobs.train import train
+from tillcast.jobs.train import retrain, train
 from tillcast.models import packed
 from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
@@ -179,3 +179,10 @@ def test_closing_packed_rows_frees_their_shuffle_files(spark, rows):
 def test_a_comparison_holds_one_copy_of_the_history_at_a_time(one_store, copies_at_each_fit):
     result = experiments.compare_plans(*one_store, one_store[0], experiments.store_encoding_plans(), STUMPS)
     assert column(result, "n_scored") == [40] * 3 and copies_at_each_fit == [1] * 3
+
+
+def test_retraining_holds_one_copy_of_the_history_and_leaves_none(spark, one_store, output, copies_at_each_fit):
+    (history, stores), before = one_store, training_tables(spark)
+    result = retrain(history, table(spark, "day_reports", []), stores, history, output, STUMPS)
+    assert column(result, "n_scored") == [40, 40] and copies_at_each_fit == [1, 1]
+    assert training_tables(spark) == before and score.evaluate(history, output).first().n_scored == 40
