@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
@@ -20,10 +21,14 @@ from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import boost_until_stalled
 from tillcast.models.ensembles import errors_by_round
 from tillcast.models.forecaster import TrainingSet
+from tillcast.models.histograms import Binning
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
 from tillcast.models.stages import fit_trees, sampled_columns
+from tillcast.plans.encoding import EncodingPlan
+from tillcast.plans.features import FeaturePlan
 from tillcast.queries.forecasting import BACKTEST_CUTS
+from tillcast.session import ARROW_BYTES_SETTING, NO_BYTE_LIMIT
 from tillcast.sources.scratch import shared_folder
 
 SETTINGS = BoostingSettings(rounds=3, depth=4, rate=0.3, target_scale="log2", bins=256, min_leaf_rows=20)
@@ -80,6 +85,12 @@ def training_tables(spark) -> set[Path]:
     return set(Path(urlparse(shared_folder(spark)).path).glob("tillcast/training-rows-*"))
 
 
+def unless_bytes_are_measured(rows):
+    """The rows, or none in a task that measures the bytes of its Arrow batches."""
+    is_free = F.udf(lambda: TaskContext.get().getLocalProperty(ARROW_BYTES_SETTING) == NO_BYTE_LIMIT, "boolean")
+    return rows.where(is_free())
+
+
 def packed_rows(rows, settings):
     return closing(PackedRows(rows.withColumn("output", F.lit(0.0)), fit_binning(rows, settings), settings))
 
@@ -186,3 +197,35 @@ def test_retraining_holds_one_copy_of_the_history_and_leaves_none(spark, one_sto
     result = retrain(history, table(spark, "day_reports", []), stores, history, output, STUMPS)
     assert column(result, "n_scored") == [40, 40] and copies_at_each_fit == [1, 1]
     assert training_tables(spark) == before and score.evaluate(history, output).first().n_scored == 40
+
+
+@pytest.mark.parametrize("one_hot, n_masks", [((), 0), (("store_type", "store_id"), 2)])
+def test_training_rows_are_stored_narrow_and_pack_like_their_vectors(spark, output, one_hot, n_masks):
+    days = [day(n, "2021-07-05", 100.0 + n, customers=3 * n, promo=n % 2) for n in range(1, 41)]
+    history, stores = table(spark, "history_days", days), table(spark, "stores", [store(n) for n in range(1, 41)])
+    plan = FeaturePlan(encoding=EncodingPlan(one_hot=one_hot, frequency=("store_id",)))
+    training = TrainingSet.build(history, stores, output, plan, valid_share=0)
+    kept = spark.read.parquet(*training.rows.inputFiles()).columns
+    assert len(set(kept) - {"side", *training.features.columns}) == n_masks
+
+    expected = training.matrix.assemble(training.features.transform(history))
+    vectors = [dict(each["sales_amount", "features"].collect()) for each in (training.rows, expected)]
+    assert vectors[0] == vectors[1]
+    codes = []
+    for each in (training.rows, training.rows.drop(packed.INPUTS)):
+        with packed_rows(each, SETTINGS) as own:
+            codes.append(own.blocks.map(lambda block: (block.key, block.codes.tolist())).collectAsMap())
+    assert codes[0] == codes[1]
+
+
+@pytest.mark.parametrize("n_edges", [0, 1, 64, 65, 255])
+def test_a_value_on_an_edge_lies_in_the_bin_below(n_edges):
+    edges, values = np.arange(float(n_edges)), np.append(np.arange(-1, 257, 0.5), [np.nan, np.inf, -np.inf])
+    assert Binning([edges]).encode([values], len(values)).tolist() == [np.searchsorted(edges, values).tolist()]
+
+
+def test_packing_does_not_measure_its_batches_row_by_row(spark, rows):
+    started = unless_bytes_are_measured(rows).withColumn("output", F.lit(0.0))
+    with closing(PackedRows(started, fit_binning(rows, STUMPS), STUMPS)) as kept:
+        assert spark.sparkContext.getLocalProperty(ARROW_BYTES_SETTING) is None
+        assert kept.grow(seed=1).cells[0].real == 3000
