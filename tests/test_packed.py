@@ -27,7 +27,7 @@ from tillcast.models.packed import PackedRows, fit_binning
 from tillcast.models.stages import fit_trees, sampled_columns
 from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import FeaturePlan
-from tillcast.queries.forecasting import BACKTEST_CUTS
+from tillcast.queries.forecasting import BACKTEST_CUTS, save_compact_model
 from tillcast.session import ARROW_BYTES_SETTING, NO_BYTE_LIMIT
 from tillcast.sources.scratch import shared_folder
 
@@ -229,3 +229,11 @@ def test_packing_does_not_measure_its_batches_row_by_row(spark, rows):
     with closing(PackedRows(started, fit_binning(rows, STUMPS), STUMPS)) as kept:
         assert spark.sparkContext.getLocalProperty(ARROW_BYTES_SETTING) is None
         assert kept.grow(seed=1).cells[0].real == 3000
+
+
+def test_training_rows_are_gone_before_a_saved_model_scores(spark, one_store, output):
+    for name, own in zip(("history_days", "stores"), one_store):
+        own.write.parquet(f"{output}/{name}.parquet")
+    before = training_tables(spark)
+    model_dir = save_compact_model(spark, output, settings=STUMPS)
+    assert training_tables(spark) == before and score.evaluate(one_store[0], model_dir).first().n_scored == 40
