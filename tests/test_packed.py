@@ -237,3 +237,9 @@ def test_training_rows_are_gone_before_a_saved_model_scores(spark, one_store, ou
     before = training_tables(spark)
     model_dir = save_compact_model(spark, output, settings=STUMPS)
     assert training_tables(spark) == before and score.evaluate(one_store[0], model_dir).first().n_scored == 40
+
+
+def test_the_errors_by_round_do_not_measure_their_batches_row_by_row(rows):
+    ensemble = fit_trees(rows, STUMPS)
+    expected = np.array(errors_by_round(rows, ensemble, STUMPS.scale))
+    assert np.array(errors_by_round(unless_bytes_are_measured(rows), ensemble, STUMPS.scale)) == pytest.approx(expected)
