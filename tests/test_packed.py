@@ -19,12 +19,12 @@ from tillcast.models import packed
 from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import boost_until_stalled
-from tillcast.models.ensembles import errors_by_round
+from tillcast.models.ensembles import add_output, errors_by_round
 from tillcast.models.forecaster import TrainingSet
 from tillcast.models.histograms import Binning
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
-from tillcast.models.stages import fit_trees, sampled_columns
+from tillcast.models.stages import PackedResiduals, fit_trees, sampled_columns
 from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import FeaturePlan
 from tillcast.queries.forecasting import BACKTEST_CUTS, save_compact_model
@@ -243,3 +243,10 @@ def test_the_errors_by_round_do_not_measure_their_batches_row_by_row(rows):
     ensemble = fit_trees(rows, STUMPS)
     expected = np.array(errors_by_round(rows, ensemble, STUMPS.scale))
     assert np.array(errors_by_round(unless_bytes_are_measured(rows), ensemble, STUMPS.scale)) == pytest.approx(expected)
+
+
+def test_starting_from_the_mean_makes_no_vectors(rows):
+    with closing(PackedResiduals(rows, STUMPS)) as residuals:
+        started = add_output(rows.drop("features").withColumn("output", F.lit(1.0)), [residuals.mean_tree()])
+    mean = rows.where("side = 'train'").agg(F.avg("sales_amount")).first()[0]
+    assert column(started, "output") == pytest.approx([1 + mean] * 3000, rel=1e-12)
