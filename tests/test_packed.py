@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tests.support import Stop, column, day, store, table
 from tillcast.jobs import experiments, score
 from tillcast.jobs.train import retrain, train
-from tillcast.models import packed
+from tillcast.models import histograms, packed
 from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import boost_until_stalled
 from tillcast.models.ensembles import add_output, errors_by_round
 from tillcast.models.forecaster import TrainingSet
-from tillcast.models.histograms import Binning
+from tillcast.models.histograms import Binning, Block, Router, Tree
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
 from tillcast.models.stages import PackedResiduals, fit_trees, sampled_columns
@@ -250,3 +250,31 @@ def test_starting_from_the_mean_makes_no_vectors(rows):
         started = add_output(rows.drop("features").withColumn("output", F.lit(1.0)), [residuals.mean_tree()])
     mean = rows.where("side = 'train'").agg(F.avg("sales_amount")).first()[0]
     assert column(started, "output") == pytest.approx([1 + mean] * 3000, rel=1e-12)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 6, 10])
+def test_rows_reach_their_leaves_without_a_lookup_on_the_upper_levels(monkeypatch, depth):
+    chance, sizes = np.random.default_rng(depth), np.array([2, 2, 3, 5, 7, 55, 64, 200, 256])
+    bins, binning = chance.integers(0, sizes, (500, len(sizes))), Binning([np.arange(size - 1.0) for size in sizes])
+    tree, level = Tree.of_leaves(np.zeros(1, complex)), np.array([0])
+    for _ in range(depth):
+        level = chance.permutation(level)[: 1 + 3 * len(level) // 4]
+        features = chance.integers(0, len(sizes), len(level))
+        level = tree.split(level, features, chance.integers(0, sizes[features] - 1), 1, np.zeros(len(level))).ravel()
+
+    def leaf_of(row, node=0):
+        if tree.features[node] < 0:
+            return node
+        return leaf_of(row, tree.left[node] + (row[tree.features[node]] > tree.last_bins[node]))
+
+    codes, tables = binning.encode(bins.T, len(bins)), []
+    monkeypatch.setattr(histograms, "looked_up", lambda values, places: tables.append(values) or values.take(places))
+    assert Router(tree, binning).leaves(codes).tolist() == list(map(leaf_of, bins))
+    assert sum(each is codes for each in tables) == max(0, depth - 5)
+
+
+@pytest.mark.parametrize("share", [1e-9, 0.3, 0.9, 1 - 1e-9])
+def test_the_row_sample_is_that_of_uniform_draws(share):
+    block = Block((3, 4), True, np.zeros((1, 20_001), np.uint8), np.zeros(20_001))
+    expected = packed._generator(7, *block.key).random(20_001, np.float32) < share
+    assert packed._is_drawn(block, share, 7).tolist() == expected.tolist()
