@@ -1,5 +1,6 @@
 """The learner for many rows, made to run on few, and held against MLlib."""
 
+import gc
 from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
@@ -278,3 +279,13 @@ def test_the_row_sample_is_that_of_uniform_draws(share):
     block = Block((3, 4), True, np.zeros((1, 20_001), np.uint8), np.zeros(20_001))
     expected = packed._generator(7, *block.key).random(20_001, np.float32) < share
     assert packed._is_drawn(block, share, 7).tolist() == expected.tolist()
+
+
+def test_a_worker_that_sums_rows_no_longer_walks_through_its_libraries_after_each_task(spark):
+    def walked_and_spared(blocks):
+        root = Tree.of_leaves(np.zeros(1, complex))
+        list(packed._sum(Binning([np.zeros(1)]), root, np.array([0]), 1, 0, blocks))
+        yield gc.get_freeze_count(), any(each is vars(np) for each in gc.get_objects())
+
+    [(n_spared, is_numpy_walked)] = spark.sparkContext.parallelize([], 1).mapPartitions(walked_and_spared).collect()
+    assert n_spared > 0 and not is_numpy_walked
