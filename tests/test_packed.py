@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import Stop, column, day, store, table
+from tests.support import Stop, assert_same_rows, column, day, plan_of, session_settings, store, table
 from tillcast.jobs import experiments, score
 from tillcast.jobs.train import retrain, train
 from tillcast.models import histograms, packed
@@ -26,6 +26,7 @@ from tillcast.models.histograms import Binning, Block, Router, Tree
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
 from tillcast.models.stages import PackedResiduals, fit_trees, sampled_columns
+from tillcast.operators import joins
 from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import FeaturePlan
 from tillcast.queries.forecasting import BACKTEST_CUTS, save_compact_model
@@ -289,3 +290,22 @@ def test_a_worker_that_sums_rows_no_longer_walks_through_its_libraries_after_eac
 
     [(n_spared, is_numpy_walked)] = spark.sparkContext.parallelize([], 1).mapPartitions(walked_and_spared).collect()
     assert n_spared > 0 and not is_numpy_walked
+
+
+def test_days_that_dwarf_modest_stores_are_not_shuffled_to_join_them(spark, one_store, output, monkeypatch):
+    history, stores = one_store
+    many = history.crossJoin(spark.range(1000)).withColumn("sales_amount", 100 + F.rand(1)).drop("id")
+    many.write.parquet(f"{output}/many")
+    features, many = FeaturePlan().fit(history, stores, f"{output}/state"), spark.read.parquet(f"{output}/many")
+
+    def joined(days, threshold):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            counted = features.transform(days).withColumn("sales_amount", F.round("sales_amount", 1))
+            counted = counted.groupBy(counted.columns).count()
+            return "BroadcastHashJoin" in plan_of(counted), counted.toArrow()
+
+    (is_broadcast, broadcast), (is_forced, shuffled) = joined(many, "1"), joined(many, "-1")
+    assert is_broadcast and not is_forced and not joined(history, "1")[0]
+    assert_same_rows(broadcast, shuffled)
+    monkeypatch.setattr(joins, "MAX_LOPSIDED_BYTES", 10)
+    assert not joined(many, "1")[0]
