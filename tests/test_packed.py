@@ -309,3 +309,18 @@ def test_days_that_dwarf_modest_stores_are_not_shuffled_to_join_them(spark, one_
     assert_same_rows(broadcast, shuffled)
     monkeypatch.setattr(joins, "MAX_LOPSIDED_BYTES", 10)
     assert not joined(many, "1")[0]
+
+
+def test_stored_training_rows_leave_no_shuffled_copy_of_the_history(spark, one_store, output):
+    def large_shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        paths = [path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")]
+        return {path for path in paths if spark._jvm.java.io.File(str(path)).length() > 100_000}
+
+    history, stores = one_store
+    many = history.crossJoin(spark.range(2000)).withColumn("sales_amount", 100 + F.rand(1)).drop("id")
+    many.coalesce(1).write.parquet(f"{output}/many")
+    before = large_shuffle_files()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        training = TrainingSet.build(spark.read.parquet(f"{output}/many"), stores, f"{output}/state")
+    assert large_shuffle_files() <= before and training.rows.count() == 80_000
