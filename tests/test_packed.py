@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, column, day, plan_of, session_settings, store, table
@@ -324,3 +324,22 @@ def test_stored_training_rows_leave_no_shuffled_copy_of_the_history(spark, one_s
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         training = TrainingSet.build(spark.read.parquet(f"{output}/many"), stores, f"{output}/state")
     assert large_shuffle_files() <= before and training.rows.count() == 80_000
+
+
+@pytest.mark.parametrize("one_hot", [(), ("store_type", "store_id")])
+def test_batches_are_scored_as_by_mllib(spark, output, monkeypatch, one_hot):
+    def days(customers):
+        pairs = [(n, k) for n in range(1, 41) for k in customers]
+        own = [day(n, "2021-07-05", 50.0 + (n * 37 + (k or 0) * 11) % 89, customers=k) for n, k in pairs]
+        return table(spark, "history_days", [*own, day(1, None, 70.0), day(99, "2021-07-05", 70.0)])
+
+    stores = table(spark, "stores", [store(n) for n in range(1, 41)])
+    plan, settings = FeaturePlan(encoding=EncodingPlan(one_hot=one_hot)), replace(SETTINGS, depth=8, min_leaf_rows=1)
+    forecaster = TrainingSet.build(days(range(0, 40, 2)), stores, output, plan, valid_share=0).fit(settings)
+    # The odd numbers lie on the thresholds.
+    unseen = days([None, *range(-1, 42)])
+    expected = forecaster.score(forecaster.inputs_of(unseen))
+    expected = expected["store_id", "sale_date", "sales_amount", "predicted_sales"]
+    monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
+    assert_same_rows(forecaster.predict(unseen), expected)
+    assert forecaster.predict(unseen.where("store_id = 99")).collect() == []
