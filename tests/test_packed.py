@@ -343,3 +343,11 @@ def test_batches_are_scored_as_by_mllib(spark, output, monkeypatch, one_hot):
     monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
     assert_same_rows(forecaster.predict(unseen), expected)
     assert forecaster.predict(unseen.where("store_id = 99")).collect() == []
+
+
+def test_the_validation_error_needs_no_vector_per_row(one_store, output, monkeypatch):
+    training = TrainingSet.build(*one_store, output)
+    forecaster = training.fit(STUMPS)
+    expected = forecaster.score(training.rows.where("side = 'valid'")).agg(*forecaster.errors()).first().rmspe
+    monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
+    assert training.valid_rmspe(forecaster) == pytest.approx(expected, rel=1e-12)
