@@ -351,3 +351,11 @@ def test_the_validation_error_needs_no_vector_per_row(one_store, output, monkeyp
     expected = forecaster.score(training.rows.where("side = 'valid'")).agg(*forecaster.errors()).first().rmspe
     monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
     assert training.valid_rmspe(forecaster) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_published_forecaster_scores_its_history_from_the_trees_as_saved(one_store, output, monkeypatch):
+    forecaster = train(*one_store, output, STUMPS, valid_share=0).forecaster
+    for method in ("transform", "save"):
+        monkeypatch.setattr(GBTRegressionModel, method, Stop.here)
+    predicted = dict(forecaster.predict(one_store[0])["sales_amount", "predicted_sales"].collect())
+    assert predicted == pytest.approx({100: 105, 120: 115, 160: 165, 180: 175})
