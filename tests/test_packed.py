@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, column, day, plan_of, session_settings, store, table
 from tillcast.jobs import experiments, score
-from tillcast.jobs.train import retrain, train
+from tillcast.jobs.train import retrain, train, tune
 from tillcast.models import histograms, packed
 from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
@@ -359,3 +359,18 @@ def test_a_published_forecaster_scores_its_history_from_the_trees_as_saved(one_s
         monkeypatch.setattr(GBTRegressionModel, method, Stop.here)
     predicted = dict(forecaster.predict(one_store[0])["sales_amount", "predicted_sales"].collect())
     assert predicted == pytest.approx({100: 105, 120: 115, 160: 165, 180: 175})
+
+
+def test_candidates_of_one_scale_share_their_packed_rows(one_store, output, monkeypatch):
+    candidates = [replace(STUMPS, rate=rate, target_scale=on) for rate in (0.1, 0.9) for on in ("identity", "log2")]
+    training = TrainingSet.build(*one_store, f"{output}/alone")
+    expected = [training.valid_rmspe(training.fit(settings)) for settings in candidates]
+    scales, pack = [], PackedRows.__init__
+
+    def pack_and_note(self, rows, binning, settings):
+        scales.append(settings.target_scale)
+        pack(self, rows, binning, settings)
+
+    monkeypatch.setattr(PackedRows, "__init__", pack_and_note)
+    assert column(tune(*one_store, output, candidates), "valid_rmspe") == pytest.approx(expected, rel=1e-12)
+    assert scales == ["identity", "log2"]
