@@ -374,3 +374,10 @@ def test_candidates_of_one_scale_share_their_packed_rows(one_store, output, monk
     monkeypatch.setattr(PackedRows, "__init__", pack_and_note)
     assert column(tune(*one_store, output, candidates), "valid_rmspe") == pytest.approx(expected, rel=1e-12)
     assert scales == ["identity", "log2"]
+
+
+def test_written_predictions_need_no_vector_per_row(one_store, output, monkeypatch):
+    train(*one_store, output, STUMPS, valid_share=0)
+    monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
+    predicted = column(score.write_predictions(one_store[0], output, output), "predicted_sales")
+    assert sorted(predicted) == pytest.approx(np.repeat([105, 115, 165, 175], 10))
