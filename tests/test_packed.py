@@ -381,3 +381,10 @@ def test_written_predictions_need_no_vector_per_row(one_store, output, monkeypat
     monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
     predicted = column(score.write_predictions(one_store[0], output, output), "predicted_sales")
     assert sorted(predicted) == pytest.approx(np.repeat([105, 115, 165, 175], 10))
+
+
+def test_planned_days_are_forecast_without_a_vector_per_row(one_store, output, monkeypatch):
+    train(*one_store, output, STUMPS, FeaturePlan().without("customers"), valid_share=0)
+    monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
+    forecasts = score.write_forecasts(one_store[0].drop("sales_amount", "customers"), output, output)
+    assert sorted(column(forecasts, "predicted_sales")) == pytest.approx(np.repeat([105, 115, 165, 175], 10))
