@@ -21,7 +21,7 @@ from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import boost_until_stalled
 from tillcast.models.ensembles import add_output, errors_by_round
-from tillcast.models.forecaster import TrainingSet
+from tillcast.models.forecaster import TrainingSet, load_forecaster
 from tillcast.models.histograms import Binning, Block, Router, Tree
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
@@ -32,6 +32,8 @@ from tillcast.plans.features import FeaturePlan
 from tillcast.queries.forecasting import BACKTEST_CUTS, save_compact_model
 from tillcast.session import ARROW_BYTES_SETTING, NO_BYTE_LIMIT
 from tillcast.sources.scratch import shared_folder
+from tillcast.streaming.reports import ScoredReports
+from tillcast.streaming.runner import read_feed
 
 SETTINGS = BoostingSettings(rounds=3, depth=4, rate=0.3, target_scale="log2", bins=256, min_leaf_rows=20)
 STUMPS = BoostingSettings(rounds=2, depth=1, rate=0.5)
@@ -388,3 +390,13 @@ def test_planned_days_are_forecast_without_a_vector_per_row(one_store, output, m
     monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
     forecasts = score.write_forecasts(one_store[0].drop("sales_amount", "customers"), output, output)
     assert sorted(column(forecasts, "predicted_sales")) == pytest.approx(np.repeat([105, 115, 165, 175], 10))
+
+
+def test_a_stream_is_scored_without_a_vector_per_row(spark, one_store, output, monkeypatch):
+    train(*one_store, output, STUMPS, valid_share=0)
+    one_store[0].withColumn("report_id", F.col("sales_amount").cast("bigint")).write.parquet(f"{output}/feed")
+    monkeypatch.setattr(GBTRegressionModel, "transform", Stop.here)
+    job = ScoredReports(spark, f"{output}/stream")
+    job.run(read_feed(spark, f"{output}/feed"), load_forecaster(spark, output).predict)
+    predicted = job.read().orderBy("report_id")
+    assert column(predicted, "predicted_sales") == pytest.approx([105, 115, 165, 175])
