@@ -1,9 +1,11 @@
 """The learner for many rows, made to run on few, and held against MLlib."""
 
 import gc
+import socket
 from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
 from urllib.parse import urlparse
 
 import numpy as np
@@ -14,9 +16,10 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBT
 from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, column, day, plan_of, session_settings, store, table
+from tillcast import session
 from tillcast.jobs import experiments, score
 from tillcast.jobs.train import retrain, train, tune
-from tillcast.models import histograms, packed
+from tillcast.models import histograms, packed, stages
 from tillcast.models.binned import BinnedLearner
 from tillcast.models.boosting import BoostingSettings, fit_ensemble
 from tillcast.models.early_stopping import boost_until_stalled
@@ -400,3 +403,33 @@ def test_a_stream_is_scored_without_a_vector_per_row(spark, one_store, output, m
     job.run(read_feed(spark, f"{output}/feed"), load_forecaster(spark, output).predict)
     predicted = job.read().orderBy("report_id")
     assert column(predicted, "predicted_sales") == pytest.approx([105, 115, 165, 175])
+
+
+def test_a_worker_that_sums_rows_sends_its_reply_without_delay(spark):
+    def connections_without_delay(blocks):
+        root = Tree.of_leaves(np.zeros(1, complex))
+        list(packed._sum(Binning([np.zeros(1)]), root, np.array([0]), 1, 0, blocks))
+        for connection in session._prepared_worker():
+            if connection.fileno() >= 0:
+                yield bool(connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+
+    assert set(spark.sparkContext.parallelize([], 1).mapPartitions(connections_without_delay).collect()) == {True}
+
+
+def test_a_stage_grows_while_the_trees_of_the_last_are_handed_to_mllib(rows, tmp_path, monkeypatch):
+    is_growing, overlaps, grow, convert = Event(), [], PackedResiduals.grow, stages.as_ensemble
+
+    def note_and_grow(residuals, rounds):
+        if rounds.start == 3:
+            is_growing.set()
+        return grow(residuals, rounds)
+
+    def wait_and_convert(spark, trees, *rest):
+        if len(trees) == 2:
+            overlaps.append(is_growing.wait(20))
+        return convert(spark, trees, *rest)
+
+    monkeypatch.setattr(PackedResiduals, "grow", note_and_grow)
+    monkeypatch.setattr(stages, "as_ensemble", wait_and_convert)
+    ensemble, curve = boost_until_stalled(rows, replace(STUMPS, rounds=3, patience=9), str(tmp_path), 2)
+    assert overlaps == [True] and len(curve) == ensemble.getNumTrees - 1 == 3
