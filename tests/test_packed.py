@@ -433,3 +433,27 @@ def test_a_stage_grows_while_the_trees_of_the_last_are_handed_to_mllib(rows, tmp
     monkeypatch.setattr(stages, "as_ensemble", wait_and_convert)
     ensemble, curve = boost_until_stalled(rows, replace(STUMPS, rounds=3, patience=9), str(tmp_path), 2)
     assert overlaps == [True] and len(curve) == ensemble.getNumTrees - 1 == 3
+
+
+def test_a_tree_caches_only_the_new_residuals(spark, rows):
+    def cached() -> dict[int, int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+        held = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {each.id(): each.memSize() + each.diskSize() for each in held}
+
+    wide = F.array(*[F.pmod(F.xxhash64("sales_amount", F.lit(n)), F.lit(200)) for n in range(16)])
+    with packed_rows(rows.withColumn("features", array_to_vector(wide)), STUMPS) as kept:
+        tree, before = kept.grow(seed=1), cached()
+        kept.add([(tree, 1.0)])
+        assert kept.grow(seed=2).values[0] == pytest.approx(0, abs=1e-6)
+        assert 8 < sum(size for number, size in cached().items() if number not in before) / 3000 < 12
+
+
+def test_blocks_meet_their_own_residuals_again_after_they_are_lost(rows):
+    started = rows.repartition(7).withColumn("output", F.lit(0.0))
+    with closing(PackedRows(started, fit_binning(rows, STUMPS), STUMPS, with_labels=True)) as kept:
+        kept.add([(Tree.of_leaves(np.array([1 + 100j])), 1.0)])
+        for places in kept.blocks.map(lambda block: (sum(block.key), block.key, block.on_train)).glom().collect():
+            assert places == sorted(places)
+        kept._inputs.unpersist(blocking=True)
+        assert kept.blocks.map(lambda block: int((block.labels - 100 == block.residuals).sum())).sum() == 3000
