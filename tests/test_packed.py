@@ -88,6 +88,28 @@ def copies_at_each_fit(spark, monkeypatch):
     return counts
 
 
+@pytest.fixture
+def looked_up_rows(monkeypatch):
+    """How many rows have their own split's input fetched from the codes, each time that any do."""
+    counts = []
+
+    def count_and_look_up(values, places):
+        if values.ndim == 2:
+            counts.append(len(places))
+        return values.take(places)
+
+    monkeypatch.setattr(histograms, "looked_up", count_and_look_up)
+    return counts
+
+
+def lopsided_tree() -> tuple[Tree, Binning, np.ndarray]:
+    """A tree that predicts its only input, and 1000 rows. Each of its ten levels splits off one of them."""
+    tree, node = Tree.of_leaves(np.array([1000 + 9945j])), np.array([0])
+    for value in range(10):
+        node = tree.split(node, 0, value, 1, np.array([complex(1, value)]))[:, 1]
+    return tree, Binning([np.arange(10.0)]), np.arange(1000).clip(max=10).astype(np.uint8)[None]
+
+
 def training_tables(spark) -> set[Path]:
     return set(Path(urlparse(shared_folder(spark)).path).glob("tillcast/training-rows-*"))
 
@@ -457,3 +479,34 @@ def test_blocks_meet_their_own_residuals_again_after_they_are_lost(rows):
             assert places == sorted(places)
         kept._inputs.unpersist(blocking=True)
         assert kept.blocks.map(lambda block: int((block.labels - 100 == block.residuals).sum())).sum() == 3000
+
+
+def test_rows_reach_a_busy_leaf_without_a_lookup(looked_up_rows):
+    tree, binning, codes = lopsided_tree()
+    assert tree.values[Router(tree, binning).leaves(codes)].tolist() == codes[0].tolist()
+    assert max(looked_up_rows, default=0) == 0
+
+
+@pytest.mark.parametrize("most_compared", [25, 224])
+def test_only_rows_off_the_busy_paths_are_looked_up(looked_up_rows, monkeypatch, most_compared):
+    monkeypatch.setattr(histograms, "MOST_COMPARED_SPLITS", most_compared)
+    bins, binning = np.random.default_rng(1).random((10, 5000)) < 0.12, Binning([np.zeros(1)] * 10)
+    tree, expected = Tree.of_leaves(np.array([5000 + 0j])), np.zeros(5000, int)
+    for feature, goes_right in enumerate(bins):
+        level, own = np.unique(expected, return_inverse=True)
+        expected = tree.split(level, feature, 0, 1, np.bincount(own, ~goes_right))[own, goes_right.astype(int)]
+    assert Router(tree, binning).leaves(binning.encode(bins, 5000)).tolist() == expected.tolist()
+    assert 0 < max(looked_up_rows) <= 5000 - 2500 * (most_compared > 25)
+
+
+@pytest.mark.parametrize("n_nodes, n_additions", [(1, 3), (16, 3), (17, 4), (300, 5)])
+def test_few_nodes_are_summed_two_bytes_at_a_time(n_nodes, n_additions):
+    chance, sizes = np.random.default_rng(n_nodes), np.array([2, 7, 64, 64, 200, 256])
+    binning = Binning([np.arange(size - 1.0) for size in sizes])
+    codes, residuals = binning.encode(chance.integers(0, sizes, (900, len(sizes))).T, 900), np.arange(900.0)
+    counted, lines = np.arange(0, 900, 2), chance.integers(0, n_nodes, 450)
+    sums, expected = histograms.Sums(binning, n_nodes), np.zeros(n_nodes * sum(binning.widths), complex)
+    sums.add(codes, residuals, counted, lines)
+    for part, line in zip(binning.by_byte(expected), codes):
+        np.add.at(part, (lines, line[counted]), 1 + 1j * residuals[counted])
+    assert sums.histogram().tolist() == expected.tolist() and len(sums._groups) == n_additions
