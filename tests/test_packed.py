@@ -510,3 +510,18 @@ def test_few_nodes_are_summed_two_bytes_at_a_time(n_nodes, n_additions):
     for part, line in zip(binning.by_byte(expected), codes):
         np.add.at(part, (lines, line[counted]), 1 + 1j * residuals[counted])
     assert sums.histogram().tolist() == expected.tolist() and len(sums._groups) == n_additions
+
+
+def test_few_values_have_their_bin_searched(monkeypatch):
+    values = np.random.default_rng(1).lognormal(6, 0.5, 20_000)
+    edges, search, searched = np.append(np.quantile(values, np.arange(1, 255) / 255), 1e12), np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda among, some: searched.append(len(some)) or search(among, some))
+    assert Binning([edges]).encode([values], len(values)).tolist() == [search(edges, values).tolist()]
+    assert sum(searched) < len(values) / 10
+
+
+@pytest.mark.parametrize("size", [5e-324, 1e-300, 1e-3, 1, 1e300, 1e306])
+def test_bins_are_exact_beside_edges_of_any_size(size):
+    edges = np.arange(-127, 128) * size
+    values = np.hstack([edges, np.nextafter(edges, np.inf), np.nextafter(edges, -np.inf), np.nan, np.inf, -np.inf])
+    assert Binning([edges]).encode([values], len(values)).tolist() == [np.searchsorted(edges, values).tolist()]
