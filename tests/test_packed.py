@@ -28,7 +28,9 @@ from tillcast.models.forecaster import TrainingSet, load_forecaster
 from tillcast.models.histograms import Binning, Block, Router, Tree
 from tillcast.models.importance import rank_features
 from tillcast.models.packed import PackedRows, fit_binning
+from tillcast.models.scoring import BatchScorer
 from tillcast.models.stages import PackedResiduals, fit_trees, sampled_columns
+from tillcast.models.tree_files import as_ensemble
 from tillcast.operators import joins
 from tillcast.plans.encoding import EncodingPlan
 from tillcast.plans.features import FeaturePlan
@@ -525,3 +527,13 @@ def test_bins_are_exact_beside_edges_of_any_size(size):
     edges = np.arange(-127, 128) * size
     values = np.hstack([edges, np.nextafter(edges, np.inf), np.nextafter(edges, -np.inf), np.nan, np.inf, -np.inf])
     assert Binning([edges]).encode([values], len(values)).tolist() == [np.searchsorted(edges, values).tolist()]
+
+
+def test_saved_trees_also_send_rows_to_a_busy_leaf_without_a_lookup(spark, output, looked_up_rows):
+    tree, binning, codes = lopsided_tree()
+    ensemble = as_ensemble(spark, [(tree, 1.0)], binning, SETTINGS.shape)
+    ensemble.save(output)
+    scorer = BatchScorer.read(spark, ensemble, output)
+    [(router, values)] = scorer.trees
+    assert values[router.leaves(scorer.binning.encode(codes, 1000))].tolist() == codes[0].tolist()
+    assert max(looked_up_rows, default=0) == 0
